@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import broadcast_if_small
-from riskloom.sources.workspace import SavedTable, Scratch
+from riskloom.sources.workspace import Scratch
 
 # Row ids stay below 2**56 for up to eight million partitions; the bits above carry the degree.
 _DEGREE_SHIFT = 56
@@ -117,7 +117,7 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("name").agg(F.count("*").alias("degree"), F.sum("is_source").alias("sent"))
 
 
-def _numbered(edges: DataFrame, degrees: DataFrame, scratch: Scratch) -> tuple[DataFrame, SavedTable]:
+def _numbered(edges: DataFrame, degrees: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Unique numbers (name, node) for the nodes in ``degrees``, and the edges among them.
 
     Hubs get the lowest numbers, since labels that start there spread in the fewest passes;
