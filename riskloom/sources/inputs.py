@@ -33,11 +33,10 @@ def read_transactions(spark: SparkSession, location: str, source_format: str = "
     if source_format != "csv":
         return read_declared(spark, location, schemas.TXN_LOG, source_format)
     complaint = F.format_string("%s, line %d: bad %s", "file_name", "line_no", "reject_reason")
-    txn_id = F.when(F.col("reject_reason").isNull(), F.col("line_id")).otherwise(
-        F.raise_error(complaint)
-    )
-    parsed = parse_lines(read_lines(spark, location))
-    return parsed.select(txn_id.alias("txn_id"), *schemas.TRANSACTION_COLUMNS)
+    # As a filter the check runs whichever columns a query goes on to use.
+    is_sound = F.when(F.col("reject_reason").isNull(), True).otherwise(F.raise_error(complaint))
+    parsed = parse_lines(read_lines(spark, location)).where(is_sound)
+    return parsed.select(F.col("line_id").alias("txn_id"), *schemas.TRANSACTION_COLUMNS)
 
 
 def read_scores(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
@@ -46,10 +45,3 @@ def read_scores(spark: SparkSession, location: str, source_format: str = "parque
     if source_format == "csv" and "risk_score" in spark.read.csv(location, header=True).columns:
         schema = schemas.SCORED_TRANSACTIONS
     return read_declared(spark, location, schema, source_format).select(*schemas.SCORE_LOG.names)
-
-
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make a Parquet table that a job wrote available to SQL as a view called ``name``."""
-    table = spark.read.parquet(path)
-    table.createOrReplaceTempView(name)
-    return table

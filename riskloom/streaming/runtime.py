@@ -5,6 +5,7 @@ state therefore grows with the keys seen; it is kept in RocksDB, on disk and spr
 shuffle partitions, and checkpointed beside the job's output.
 """
 
+import threading
 from collections.abc import Callable, Mapping
 from types import MappingProxyType
 
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -65,13 +67,17 @@ def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int)
     return spark.read.schema(rows.schema).parquet(partition)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, path: str, trigger: Trigger) -> StreamingQuery:
-    """Start a query. It copies the session's settings, so ours need to be set only for a moment."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger).start()
-    finally:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a query. It copies the session's settings, so ours are set only for that moment."""
+    writer = writer.option("checkpointLocation", f"{path}_checkpoint").trigger(**trigger)
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
