@@ -58,10 +58,10 @@ class ModelBundle:
         ``SchemaMismatch`` if a column that the features need is missing or of another type.
         """
         scored = self.scaler.transform(self.encoder.transform(rows))
-        if self.detector:
-            scored = self.detector.with_score(scored)
         if self.forest:
             scored = classifier.with_probability(self.forest, scored.drop("fraud_probability"))
+        if self.detector:
+            scored = self.detector.with_score(scored)
         return scored.drop("features")
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:

@@ -1,35 +1,22 @@
 """The fraud classifier: Spark ML's random forest with balanced class weights."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import transactions
 from riskloom.models.settings import ModelSettings
+from riskloom.operators.spreading import task_count
 from riskloom.sources.records import literal_table
 
-MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 250_000
-
 # Multiples of 1/64 add up without rounding, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def task_count(spark: SparkSession, row_count: int) -> int:
-    """How many tasks should share rows that each pass through hundreds of trees.
-
-    Splitting by file size would leave cores idle, since the cost lies in the work per row.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(row_count / (MAX_ROWS_PER_TASK * cores))
-    return max(1, min(waves * cores, row_count // MIN_ROWS_PER_TASK))
-
-
 def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificationModel:
     """Train on labelled transactions that carry ``features``; both classes weigh the same in total.
 
@@ -42,14 +29,11 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificati
         raise ValueError("there are no labelled rows to train the classifier on")
     class_sizes = (row_count - frauds, frauds)
     weights = [round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes]
-    examples = (
-        vectors.repartition(task_count(vectors.sparkSession, row_count), "txn_id")
-        .sortWithinPartitions(*_similarity_order(), "txn_id")
-        .select(
-            array_to_vector("features").alias("vector"),
-            F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.get(F.lit(weights), "is_fraud").alias("weight"),
-        )
+    dealt = vectors.repartition(task_count(vectors.sparkSession, row_count), "txn_id")
+    examples = similar_rows_together(dealt).select(
+        array_to_vector("features").alias("vector"),
+        F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.get(F.lit(weights), "is_fraud").alias("weight"),
     )
     forest = RandomForestClassifier(
         featuresCol="vector",
@@ -60,13 +44,18 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificati
         cacheNodeIds=True,
         checkpointInterval=2 * settings.classifier_depth,
     )
-    # A copy leaves out the training summary, which would drag the session into every scoring task.
-    return forest.fit(examples).copy().setRawPredictionCol("").setPredictionCol("")
+    try:
+        fitted = forest.fit(examples.persist())
+    finally:
+        examples.unpersist()
+    # A copy leaves out the training summary, which would drag the session into every task.
+    return fitted.copy().setRawPredictionCol("").setPredictionCol("")
 
 
 def with_probability(forest: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
-    """Add ``fraud_probability`` to rows that carry ``features``."""
-    predicted = forest.transform(vectors.withColumn("vector", array_to_vector("features")))
+    """Add ``fraud_probability`` to transactions that carry ``features``."""
+    ordered = similar_rows_together(vectors)
+    predicted = forest.transform(ordered.withColumn("vector", array_to_vector("features")))
     return predicted.select(*vectors.columns, vector_to_array("probability")[1].alias("fraud_probability"))
 
 
@@ -78,17 +67,18 @@ def importances(spark: SparkSession, forest: RandomForestClassificationModel, na
     return literal_table(spark, rows, "feature string, importance double, rank int")
 
 
-def _similarity_order() -> list[Column]:
-    """An order that puts rows next to others that tend to land in the same tree nodes.
+def similar_rows_together(rows: DataFrame) -> DataFrame:
+    """Sort each partition so that neighbouring rows tend to pass through the same tree nodes.
 
-    Their split statistics then stay in the processor's cache, which saves a third of the time.
+    Those nodes then stay in the processor's cache, which saves about a third of the time.
     """
-    return [
-        F.col("txn_type"),
+    return rows.sortWithinPartitions(
+        "txn_type",
         transactions.sender_was_emptied(),
         transactions.receiver_was_empty(),
         F.signum(transactions.sender_balance_error()),
         F.signum(transactions.receiver_balance_error()),
         F.floor(F.ln("amount")),
-        F.col("old_balance_orig"),
-    ]
+        "old_balance_orig",
+        "txn_id",
+    )

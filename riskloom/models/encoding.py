@@ -1,6 +1,7 @@
 """Turning transactions into the fixed-length number arrays that the models read."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,14 @@ class FeatureEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``features``. Missing values become 0, and an unseen type sets no indicator."""
         conform(rows, _INPUT_SCHEMA)
-        numbers = [F.coalesce(value, F.lit(0.0)) for value in numeric_features(self.high_amount_cutoff)]
-        indicators = [F.col("txn_type").eqNullSafe(name).cast("double") for name in self.types]
-        return rows.withColumn("features", F.array(*numbers, *indicators))
+        return rows.withColumn("features", self._vector)
+
+    @cached_property
+    def _vector(self) -> Column:
+        zero, txn_type = F.lit(0.0), F.col("txn_type")
+        numbers = [F.coalesce(value, zero) for value in numeric_features(self.high_amount_cutoff)]
+        indicators = [F.equal_null(txn_type, F.lit(name)).cast("double") for name in self.types]
+        return F.array(*numbers, *indicators)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the ordered feature names and the fitted values as JSON."""
@@ -78,7 +84,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, vectors: DataFrame) -> "Scaler":
-        """Measure every feature in one pass. Without rows, all scaled values will be null."""
+        """Measure every feature in one pass. Without rows, the scaler has no entries."""
         is_constant = F.min("value") == F.max("value")
         entries = vectors.select(F.posexplode("features").alias("position", "value"))
         per_feature = entries.groupBy("position").agg(
@@ -88,17 +94,13 @@ class Scaler:
         measured = sorted(per_feature.collect())
         return cls(tuple(row.mean for row in measured), tuple(row.scale for row in measured))
 
-    def mean_at(self, position: Column) -> Column:
-        """The mean of the feature at a position."""
-        return F.get(F.lit(list(self.means)).cast("array<double>"), position)
-
-    def scale_at(self, position: Column) -> Column:
-        """The scale of the feature at a position."""
-        return F.get(F.lit(list(self.scales)).cast("array<double>"), position)
-
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Standardise ``features``."""
-        scaled = F.transform("features", lambda value, at: (value - self.mean_at(at)) / self.scale_at(at))
+        """Standardise ``features``, entry by entry: a lambda would not run as generated code."""
+        entries = (
+            f"(features[{position}] - {mean!r}D) / {scale!r}D"
+            for position, (mean, scale) in enumerate(zip(self.means, self.scales))
+        )
+        scaled = F.expr(f"array({', '.join(entries)})").cast("array<double>")
         return vectors.withColumn("features", scaled)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import isolation_tree
@@ -56,7 +56,8 @@ class IsolationForest:
         @F.arrow_udf("double")
         def anomaly_score(features: pa.Array) -> pa.Array:
             points = features.flatten().to_numpy().reshape(len(features), -1)
-            total = sum(isolation_tree.path_lengths(points, *tree) for tree in trees)
+            columns = np.ascontiguousarray(points.T)
+            total = sum(isolation_tree.path_lengths(columns, *tree) for tree in trees)
             return pa.array(np.exp2(-total / usual_total))
 
         return vectors.withColumn("anomaly_score", anomaly_score("features"))
@@ -88,7 +89,7 @@ def _candidates(vectors: DataFrame, row_count: int, settings: ModelSettings) ->
     per_tree = settings.isolation_sample + 8 * math.sqrt(settings.isolation_sample) + 32
     pool_size = min(row_count, settings.isolation_trees * per_tree)
 
-    def ticket(purpose: str, *columns: str):
+    def ticket(purpose: str, *columns: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{purpose} {settings.seed}"), *columns), F.lit(_TICKETS))
 
     pool = vectors.where(ticket("pool", "txn_id") <= int(_TICKETS * pool_size / row_count))

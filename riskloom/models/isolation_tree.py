@@ -37,12 +37,14 @@ def grow(points: np.ndarray, height: int, random: np.random.Generator) -> tuple[
     return features, thresholds, lengths
 
 
-def path_lengths(points: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The path length of every point in one tree."""
-    width = len(lengths)
-    row_starts = np.arange(len(points)) * points.shape[1]
-    nodes = np.ones(len(points), np.intp)
+def path_lengths(
+    columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The path length of every point in one tree; ``columns`` has one row per feature."""
+    width, point_count = len(lengths), columns.shape[1]
+    points, column_starts = np.arange(point_count), features * point_count
+    nodes = np.ones(point_count, np.intp)
     for _ in range(width.bit_length() - 1):
-        above = points.take(row_starts + features.take(nodes)) > thresholds.take(nodes)
+        above = columns.take(column_starts.take(nodes) + points) > thresholds.take(nodes)
         nodes += nodes + above
     return lengths.take(nodes - width)

@@ -55,6 +55,17 @@ def clean(raw: DataFrame) -> DataFrame:
     return with_rule_columns(keep_first(standardise(raw)))
 
 
+def clean_largest(raw: DataFrame, k: int, probe_rows: int = 1000) -> DataFrame:
+    """A part of the clean table that is sure to hold its ``k`` largest amounts.
+
+    If the largest raw rows are at least ``k`` different transactions, nothing smaller matters
+    and only they are cleaned. If they are mostly copies of each other, the whole log is.
+    """
+    largest = raw.where(F.col("amount") > 0).orderBy(F.desc("amount")).limit(probe_rows)
+    found, floor = largest.select(*DUPLICATE_KEY).distinct().agg(txn_count(), F.min("amount")).first()
+    return clean(raw.where(F.col("amount") >= floor) if found >= k else raw)
+
+
 def count_copies(raw: DataFrame) -> DataFrame:
     """The first of each set of rows equal in all eleven columns, with the set's size as ``copies``."""
     sets = raw.groupBy(*TRANSACTION_COLUMNS).agg(F.min("txn_id").alias("txn_id"), txn_count("copies"))

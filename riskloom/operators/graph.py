@@ -7,8 +7,9 @@ read plain stored tables, the shape in which adaptive execution splits a hub's p
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import broadcast_if_small
@@ -19,30 +20,28 @@ _DEGREE_SHIFT = 56
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """(name, component) for every node, ignoring direction. ``edges`` must hold no self-loops.
+    """(name, component) for every node, ignoring direction.
 
     In each pass every node merges into the lowest-numbered node near it, and the edges between
     the merged groups form the next, smaller graph. Numbers are scattered, so even a long chain
     shrinks by a constant factor per pass.
     """
     nodes, remaining = _numbered(edges, _degrees(edges), scratch)
-    merges = []
+    merges = [nodes.toDF("node", "label")]
     while not remaining.isEmpty():
-        ends = remaining.select(F.explode(F.array("src", "dst")).alias("node"), F.least("src", "dst").alias("label"))
-        nearest = ends.groupBy("node").agg(F.min("label").alias("label"))
-        merges.append(scratch.save(_follow(nearest, nearest)))
-        between = _with_end_values(remaining, merges[-1], "node", "label").where("src_label != dst_label")
-        groups = ["src_label", "dst_label"]
-        smaller = scratch.save(between.select(F.least(*groups).alias("src"), F.greatest(*groups).alias("dst")).distinct())
-        scratch.drop(remaining)
-        remaining = smaller
-
-    labels = nodes.select(F.col("name").alias("node"), F.col("node").alias("label"))
-    merges.insert(0, labels)
-    final = merges.pop()
-    while merges:
-        final = _follow(merges.pop(), final)
-    return final.toDF("name", "component")
+        ends = remaining.selectExpr("explode(array(src, dst)) AS node", "least(src, dst) AS label")
+        nearest = scratch.save(ends.groupBy("node").agg(F.min("label").alias("label")))
+        merges.append(_follow(nearest, nearest))
+        between_groups = (
+            _with_end_values(remaining, merges[-1])
+            .where("src_label != dst_label")
+            .selectExpr("least(src_label, dst_label)", "greatest(src_label, dst_label)")
+        )
+        previous, remaining = remaining, scratch.save(between_groups.toDF("src", "dst").distinct())
+        scratch.drop(previous)
+    # Composing from the last merge backwards keeps all joins but the final ones small.
+    labels = reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+    return labels.toDF("name", "component")
 
 
 def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,20 +51,19 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     two agree, the node is in that number's component. Two nodes of one component always learn
     the same pair, so edges between different pairs are discarded and the rest is searched again.
     """
-    passing = _degrees(edges).where((F.col("sent") > 0) & (F.col("sent") < F.col("degree")))
-    nodes, remaining = _numbered(edges, passing, scratch)
-    members = nodes.select("node", F.col("node").alias("component")).limit(0)
-    is_open = F.col("component").isNull()
-    open_edges = remaining
-    while not open_edges.isEmpty():
-        lowest = _lowest_relatives(open_edges, scratch)
-        alike = _with_end_values(open_edges, lowest, "node", "lowest").where("src_lowest = dst_lowest")
-        ancestor, descendant = F.col("src_lowest.ancestor"), F.col("src_lowest.descendant")
-        sorted_out = scratch.save(
-            alike.select("src", "dst", F.when(ancestor == descendant, ancestor).alias("component"))
+    nodes, remaining = _numbered(edges, _passed_through(edges), scratch)
+    members = nodes.selectExpr("node", "node AS component").limit(0)
+    while not remaining.isEmpty():
+        alike = _with_end_values(remaining, _lowest_relatives(remaining, scratch))
+        kept = scratch.save(
+            alike.where("src_lowest = dst_lowest").select("src", "dst", "src_lowest.*")
         )
-        members = members.union(sorted_out.where(~is_open).select("src", "component"))
-        open_edges = scratch.save(_without_dead_ends(sorted_out.where(is_open).select("src", "dst")))
+        members = members.union(kept.where("ancestor = descendant").select("src", "ancestor"))
+        unsettled = kept.where("ancestor != descendant")
+        if unsettled.isEmpty():
+            break
+        candidates = scratch.save(_passed_through(unsettled))
+        remaining = scratch.save(_with_end_values(unsettled, candidates).select("src", "dst"))
     return nodes.join(members.distinct(), "node").select("name", "component")
 
 
@@ -77,9 +75,8 @@ def earliest_arrivals(timed_edges: DataFrame, starts: DataFrame, scratch: Scratc
     """
 
     def onward(_: DataFrame, news: DataFrame) -> DataFrame:
-        reached = news.select(F.col("node").alias("src"), F.col("time").alias("since"))
-        usable = timed_edges.join(reached, "src").where(F.col("time") >= F.col("since"))
-        return usable.select(F.col("dst").alias("node"), "time")
+        usable = timed_edges.join(news.toDF("src", "since"), "src").where("time >= since")
+        return usable.selectExpr("dst AS node", "time")
 
     return _lower_until_stable(starts, ["node"], "time", onward, scratch)
 
@@ -92,19 +89,15 @@ def directed_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     neighbours are never paired up, and the work stays within edges**1.5 (Suri and
     Vassilvitskii, 2011).
     """
-    passing = _degrees(edges).where((F.col("sent") > 0) & (F.col("sent") < F.col("degree")))
-    degrees = scratch.save(passing.select("name", "degree"))
-    climbs = F.struct(F.col("src_degree").alias("degree"), F.col("src").alias("name")) < F.struct(
-        F.col("dst_degree").alias("degree"), F.col("dst").alias("name")
-    )
-    ranked = scratch.save(_with_end_values(edges, degrees, "name", "degree").withColumn("climbs", climbs))
+    with_degrees = _with_end_values(edges, scratch.save(_passed_through(edges)))
+    climbs = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
+    ranked = scratch.save(with_degrees.selectExpr("src", "dst", "weight", f"{climbs} AS climbs"))
 
-    def legs(rows: DataFrame, name: str, source: str, target: str) -> DataFrame:
-        leg = F.struct("src", "dst", "weight").alias(name)
-        return rows.select(leg, F.col("src").alias(source), F.col("dst").alias(target))
+    def legs(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.selectExpr("struct(src, dst, weight)", "src", "dst").toDF(*names)
 
     return (
-        legs(ranked.where(~F.col("climbs")), "inward", "before", "corner")
+        legs(ranked.where("NOT climbs"), "inward", "before", "corner")
         .join(legs(ranked.where("climbs"), "outward", "corner", "after"), "corner")
         .join(legs(ranked, "closing", "after", "before"), ["after", "before"])
         .select(F.array("inward", "outward", "closing").alias("legs"))
@@ -117,61 +110,61 @@ def _degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("name").agg(F.count("*").alias("degree"), F.sum("is_source").alias("sent"))
 
 
-def _numbered(edges: DataFrame, degrees: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _passed_through(edges: DataFrame) -> DataFrame:
+    """(name, degree) of the nodes with edges both in and out; no others can be on a cycle."""
+    return _degrees(edges).where("sent > 0 AND sent < degree").drop("sent")
+
+
+def _numbered(
+    edges: DataFrame, degrees: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Unique numbers (name, node) for the nodes in ``degrees``, and the edges among them.
 
     Hubs get the lowest numbers, since labels that start there spread in the fewest passes;
     otherwise the order is that of a hash. The numbers are stored before anything uses them,
     because a recomputation might assign others.
     """
-    busyness = F.shiftleft(F.floor(F.log2("degree")), _DEGREE_SHIFT)
+    number = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("degree")), _DEGREE_SHIFT)
     scattered = degrees.sortWithinPartitions(F.xxhash64("name"))
-    nodes = scratch.save(scattered.select("name", (F.monotonically_increasing_id() - busyness).alias("node")))
-    numbered = _with_end_values(edges, nodes, "name", "node").select("src_node", "dst_node")
+    nodes = scratch.save(scattered.select("name", number.alias("node")))
+    numbered = _with_end_values(edges, nodes).select("src_node", "dst_node")
     return nodes, scratch.save(numbered.toDF("src", "dst"))
 
 
-def _with_end_values(edges: DataFrame, lookup: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``src_<value>`` and ``dst_<value>``, dropping edges with an end that is not listed."""
+def _with_end_values(edges: DataFrame, lookup: DataFrame) -> DataFrame:
+    """From a (node, x) table add ``src_x`` and ``dst_x``; edges with an unlisted end drop out."""
+    _, value = lookup.columns
     for end in ("src", "dst"):
-        edges = edges.join(lookup.select(F.col(key).alias(end), F.col(value).alias(f"{end}_{value}")), end)
+        edges = edges.join(lookup.toDF(end, f"{end}_{value}"), end)
     return edges
 
 
 def _follow(labels: DataFrame, relabelling: DataFrame) -> DataFrame:
     """Replace each label that is itself a node in ``relabelling`` by that node's label."""
-    onward = relabelling.toDF("label", "next")
-    return labels.join(onward, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
-
-
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges that nothing leads to or that lead nowhere; they are on no cycle."""
-    entered, left = edges.select(F.col("dst").alias("src")), edges.select(F.col("src").alias("dst"))
-    return edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi")
+    joined = labels.join(relabelling.toDF("label", "next"), "label", "left")
+    return joined.selectExpr("node", "coalesce(next, label) AS label")
 
 
 def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """(node, lowest): the lowest number that reaches the node and that it reaches, itself included.
+    """(node, lowest): the lowest number that reaches the node and the lowest that it reaches.
 
     Labels travel along the edges and against them at once. A node also listens to the node
     whose number it currently holds, which lets a label cross a long ring in few passes.
     """
-
-    def arc(forward: bool, source: str, target: str) -> Column:
-        return F.struct(F.lit(forward).alias("forward"), F.col(source).alias("source"), F.col(target).alias("node"))
-
-    arcs = edges.select(F.inline(F.array(arc(True, "src", "dst"), arc(False, "dst", "src"))))
+    arcs = edges.selectExpr("stack(2, true, dst, src, false, src, dst) AS (forward, node, source)")
 
     def offers(state: DataFrame, news: DataFrame) -> DataFrame:
-        listeners = arcs.unionByName(state.withColumnRenamed("label", "source"))
-        return listeners.join(news.withColumnRenamed("node", "source"), ["forward", "source"]).drop("source")
+        listeners = arcs.union(state)
+        speakers = news.toDF("forward", "source", "label")
+        return listeners.join(speakers, ["forward", "source"]).drop("source")
 
-    neighbours = arcs.select("forward", "node", F.least("source", "node").alias("label"))
-    sources = arcs.select("forward", F.col("source").alias("node"), F.col("source").alias("label"))
-    labels = _lower_until_stable(neighbours.union(sources), ["forward", "node"], "label", offers, scratch)
+    first_offers = arcs.selectExpr(
+        "forward", "stack(2, node, least(source, node), source, source) AS (node, label)"
+    )
+    labels = _lower_until_stable(first_offers, ["forward", "node"], "label", offers, scratch)
     lowest = F.struct(
-        F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),
-        F.min(F.when(~F.col("forward"), F.col("label"))).alias("descendant"),
+        F.expr("min(label) FILTER (WHERE forward) AS ancestor"),
+        F.expr("min(label) FILTER (WHERE NOT forward) AS descendant"),
     )
     return scratch.save(labels.groupBy("node").agg(lowest.alias("lowest")))
 
@@ -185,20 +178,23 @@ def _lower_until_stable(
 ) -> DataFrame:
     """Keep the lowest value offered to each key, until no offer improves on any.
 
-    ``offers_from(state, news)`` makes the next offers from the rows that just improved.
+    All tables have the keys and then the value as columns. ``offers_from(state, news)`` makes
+    the next offers from the rows that just improved.
     """
-    is_news = F.col("is_news")
-    first = first_offers.groupBy(*keys).agg(F.min(value).alias(value), F.lit(True).alias("is_news"))
-    saved = scratch.save(first)
-    while news_count := saved.where(is_news).count():
-        state = saved.drop("is_news")
-        news = broadcast_if_small(saved.where(is_news).drop("is_news"), news_count)
-        candidates = state.withColumn("held", F.col(value)).unionByName(
-            offers_from(state, news), allowMissingColumns=True
-        )
-        best = candidates.groupBy(*keys).agg(
-            F.min(value).alias(value), (~F.min(value).eqNullSafe(F.min("held"))).alias("is_news")
-        )
-        previous, saved = saved, scratch.save(best)
+    lowest = F.min(value).alias(value)
+    improved = F.expr(f"min({value}) IS DISTINCT FROM min(held) AS is_news")
+
+    def settle(state: DataFrame, offers: DataFrame) -> DataFrame:
+        held = state.selectExpr("*", f"{value} AS held")
+        candidates = held.union(offers.selectExpr("*", "NULL"))
+        return scratch.save(candidates.groupBy(*keys).agg(lowest, improved))
+
+    saved = settle(first_offers.limit(0), first_offers)
+    while True:
+        state, news = saved.drop("is_news"), saved.where("is_news").drop("is_news")
+        news_count = news.count()
+        if not news_count:
+            return state
+        offers = offers_from(state, broadcast_if_small(news, news_count))
+        previous, saved = saved, settle(state, offers)
         scratch.drop(previous)
-    return saved.drop("is_news")

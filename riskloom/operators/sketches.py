@@ -9,7 +9,7 @@ from riskloom.functions import clock, transactions
 from riskloom.functions.aggregates import sums, txn_count
 
 # A quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 10_000
 # 2**14 HyperLogLog registers give distinct counts a standard error of 0.8 %.
 REGISTER_BITS = 14
 # Counters kept per receiver that could be reported; counts are then off by well under one unit.
@@ -43,16 +43,21 @@ def active_accounts(raw: DataFrame) -> DataFrame:
         # Sketches skip empty strings, which are names like any other.
         return F.hll_sketch_agg(F.concat(F.lit("@"), account), REGISTER_BITS)
 
+    def estimate(role: str) -> Column:
+        # A sketch that was never merged remembers the order of its rows. Merging it with itself
+        # makes the estimate depend on the set of names alone.
+        merged = F.hll_union_agg(role)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(role)
+
     days = (
         raw.where(transactions.has_valid_amount())
         .dropna(subset="step")
         .groupBy(clock.week().alias("week"), clock.day().alias("day"))
         .agg(txn_count(), *[sketch(account).alias(role) for role, account in roles.items()])
     )
+    grain = F.when(F.grouping("day") == 0, "day").when(F.grouping("week") == 0, "week")
     periods = days.rollup("week", "day").agg(
-        F.when(F.grouping("day") == 0, "day").when(F.grouping("week") == 0, "week").otherwise("total").alias("grain"),
-        *sums("txn_count"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(role)).alias(role) for role in roles],
+        grain.otherwise("total").alias("grain"), *sums("txn_count"), *map(estimate, roles)
     )
     return periods.select("grain", F.coalesce("day", "week").alias("period"), "txn_count", *roles)
 

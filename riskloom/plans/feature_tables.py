@@ -1,5 +1,7 @@
 """Writing features for use outside the training job."""
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +51,10 @@ def standardize(raw: DataFrame, output: str, first_later_step: int = FIRST_LATER
             lambda: scaler.save(spark, f"{output}/scaler"),
         )
     extremes = (
-        stored.select(F.posexplode(F.array(*names)).alias("position", "value"))
-        .groupBy("position")
+        stored.unpivot([], list(names), "feature", "value")
+        .groupBy("feature")
         .agg(F.min("value").alias("scaled_min"), F.max("value").alias("scaled_max"))
     )
-    listed = literal_table(spark, enumerate(names), "position int, feature string")
-    return listed.join(F.broadcast(extremes), "position", "left").select(
-        "feature",
-        scaler.mean_at(F.col("position")).alias("mean"),
-        scaler.scale_at(F.col("position")).alias("scale"),
-        "scaled_min",
-        "scaled_max",
-    )
+    fitted = zip_longest(names, scaler.means, scaler.scales)
+    listed = literal_table(spark, fitted, "feature string, mean double, scale double")
+    return listed.join(F.broadcast(extremes), "feature", "left")

@@ -1,19 +1,16 @@
 """One restartable job from the raw log to the star schema, the alert queue and the report."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators import kpis, thresholds, validation
 from riskloom.plans import clean_table, reports, star_export, training, tuning
+from riskloom.plans.progress import Progress, fingerprint
 from riskloom.policy import DEFAULT_COSTS, Costs
-from riskloom.sources import files, schemas
+from riskloom.sources import schemas
 from riskloom.sources.inputs import read_declared, read_transactions
-from riskloom.sources.records import literal_table, read_record, row_counts, write_record
+from riskloom.sources.records import read_record, row_counts, write_record
 from riskloom.sources.tables import CSV_DIALECT
 
 _PARQUET_TABLES = (
@@ -39,11 +36,11 @@ def run(
     """Run the stages that ``output`` does not record as finished; return its tables' row counts.
 
     A stage is recorded only after all its tables are written, and later stages read only those
-    of recorded stages, so nothing half-written is passed on. An output folder belongs to one
-    refresh: start the same command again to resume it, and use a new folder for new data.
+    of recorded stages, so nothing half-written is passed on. Starting the same command again
+    resumes it; if the input files or the settings have changed, every stage runs anew.
     """
     raw = read_transactions(spark, source, source_format)
-    _claim(spark, output, f"{source_format} {source}, {settings}, {costs}")
+    progress = Progress(spark, f"{output}/progress", f"{fingerprint(raw)} {settings} {costs}")
 
     def scored() -> DataFrame:
         return read_declared(spark, f"{output}/{training.SCORED_TABLE}", schemas.SCORED_TRANSACTIONS)
@@ -58,39 +55,16 @@ def run(
         rows = scored()
         star_export.export_compact(rows, output, kpis.kpi_cards(rows, held_out_quality, recommended))
 
-    stages = partial(_run_unfinished, spark, output)
-    stages(validate=validate, clean=lambda: clean_table.build(raw, output))
-    stages(train=lambda: training.run(raw, output, settings))
-    stages(
+    progress.run(validate=validate, clean=lambda: clean_table.build(raw, output))
+    progress.run(train=lambda: training.run(raw, output, settings))
+    progress.run(
         tune=lambda: tuning.run(scored(), output, costs),
         alerts=lambda: reports.publish_alert_queue(scored(), output),
     )
-    stages(star=export_star, report=lambda: reports.executive_report(spark, output))
+    progress.run(star=export_star, report=lambda: reports.executive_report(spark, output))
     return _table_sizes(spark, output)
 
 
-def _claim(spark: SparkSession, output: str, request: str) -> None:
-    """Note what the folder is being filled from, and refuse to resume it with anything else."""
-    path, schema = f"{output}/progress/request", "request string"
-    if not files.is_complete(spark, path):
-        write_record(literal_table(spark, [(request,)], schema), path)
-    elif (earlier := read_record(spark, path, schema).first().request) != request:
-        raise ValueError(f"{output} holds another refresh ({earlier}); choose a new output folder")
-
-
-def _run_unfinished(spark: SparkSession, output: str, **stages: Callable[[], object]) -> None:
-    """Run independent stages side by side, skipping those that finished in an earlier attempt."""
-
-    def run_stage(name: str) -> None:
-        marker = f"{output}/progress/{name}"
-        if not files.is_complete(spark, marker):
-            stages[name]()
-            finished = literal_table(spark, [(name,)], "stage string")
-            write_record(finished.withColumn("finished_at", F.current_timestamp()), marker)
-
-    run_together(spark, *[partial(run_stage, name) for name in stages])
-
-
 def _table_sizes(spark: SparkSession, output: str) -> DataFrame:
     tables = {name: spark.read.parquet(f"{output}/{name}") for name in _PARQUET_TABLES}
     for name in _CSV_TABLES:

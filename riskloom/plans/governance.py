@@ -14,8 +14,9 @@ from riskloom.models.bundle import ModelBundle
 from riskloom.models.encoding import FeatureEncoder
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators import cases, cleaning, evaluation, kpis
+from riskloom.operators.spreading import spread_over_cores
 from riskloom.plans.feature_tables import FIRST_LATER_STEP
-from riskloom.plans.scoring import score_once_each, spread_for_scoring
+from riskloom.plans.scoring import score_once_each
 from riskloom.plans.training import MODELS, fit_on_holdout
 from riskloom.sources import schemas
 from riskloom.sources.records import write_record
@@ -38,7 +39,7 @@ def detect_anomalies(raw: DataFrame, output: str, settings: ModelSettings = DEFA
             lambda: evaluation.fraud_share(distinct),
         )
         models = ModelBundle.fit(split.training_rows(rows), encoder, settings, with_forest=False)
-        scored = models.score(spread_for_scoring(rows))
+        scored = models.score(spread_over_cores(rows, "txn_id"))
         scores = scratch.save(scored.select("txn_id", "is_fraud", "split", "anomaly_score"))
         cutoff = evaluation.outlier_cutoff(split.training_rows(scores), share)
         marked = scores.withColumn("is_outlier", flag(F.col("anomaly_score") > cutoff))
@@ -70,7 +71,7 @@ def validate_out_of_time(
         labelled = scratch.save(cleaning.distinct_rows(raw).where(is_labelled()))
         earlier = labelled.where(~is_later)
         models = ModelBundle.fit(earlier, FeatureEncoder.fit(earlier), settings, with_detector=False)
-        later = models.score(spread_for_scoring(labelled.where(is_later)))
+        later = models.score(spread_over_cores(labelled.where(is_later), "txn_id"))
         columns = ["txn_id", "step", "is_fraud", "fraud_probability", predicted_fraud().alias("predicted_fraud")]
         scores = write_table(later.select(*columns), f"{output}/later_scores")
     write_record(kpis.model_quality(scores, evaluation.CLASSIFIER).drop("iso_auc"), f"{output}/later_metrics")

@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.risk import predicted_fraud
 from riskloom.models.bundle import ModelBundle
-from riskloom.models.classifier import task_count
 from riskloom.operators.risk import with_risk
+from riskloom.operators.spreading import spread_over_cores
 from riskloom.sources.tables import write_table
 
 
-def spread_for_scoring(rows: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores; a large one has enough file splits and is not shuffled."""
-    tasks = task_count(rows.sparkSession, rows.count())
-    return rows.repartition(tasks, "txn_id") if tasks <= rows.sparkSession.sparkContext.defaultParallelism else rows
-
-
 def score_once_each(models: ModelBundle, rows: DataFrame) -> DataFrame:
     """Score every ``txn_id`` once, however often it was delivered."""
-    return models.score(spread_for_scoring(rows.dropDuplicates()))
+    return models.score(spread_over_cores(rows.distinct(), "txn_id", rows.count()))
 
 
 def score_batch(rows: DataFrame, model_folder: str, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The main batch job: train both models, score every transaction and publish the results."""
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -18,7 +19,7 @@ from riskloom.models.encoding import FeatureEncoder
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators import cleaning, evaluation, exploration, features, kpis, risk, star
 from riskloom.operators.risk import AnomalyRange
-from riskloom.plans.scoring import spread_for_scoring
+from riskloom.operators.spreading import spread_over_cores
 from riskloom.sources import schemas
 from riskloom.sources.records import as_metric_rows, combine, write_record
 from riskloom.sources.tables import write_csv, write_table
@@ -55,63 +56,85 @@ def train_for_serving(raw: DataFrame, folder: str, settings: ModelSettings = DEF
     with Scratch(raw.sparkSession, "training") as scratch:
         distinct = scratch.save(cleaning.distinct_rows(raw))
         models, _ = fit_on_holdout(distinct, settings)
-        anomalies = replace(models, forest=None).score(spread_for_scoring(distinct))
+        anomalies = replace(models, forest=None).score(spread_over_cores(distinct, "txn_id"))
         models = replace(models, anomaly_range=AnomalyRange.of(anomalies))
     models.save(raw.sparkSession, folder)
     return models
 
 
-def train_and_measure(raw: DataFrame, output: str, settings: ModelSettings = DEFAULT_SETTINGS) -> TrainingRun:
-    """Train, write ``scored_transactions``, and write the ``metrics`` record as JSON and as a table."""
-    started = time.monotonic()
+def run(
+    raw: DataFrame,
+    output: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    measure_only: bool = False,
+) -> TrainingRun:
+    """Write ``scored_transactions``, the ``metrics`` record, the ``models`` and the CSV reports.
+
+    With ``measure_only``, a trial run leaves out the saved models and the reports.
+    """
+    spark, started = raw.sparkSession, time.monotonic()
+    models, scored = _train_and_score(raw, f"{output}/{SCORED_TABLE}", settings)
+
+    def write_metrics() -> DataFrame:
+        record = _metrics_record(raw, scored, models.outlier_cutoff, time.monotonic() - started)
+        stored = write_record(record, f"{output}/{METRICS}")
+        write_csv(as_metric_rows(stored), f"{output}/summary/kpis")
+        return stored
+
+    def export(name: str, report: Callable[[], DataFrame]) -> None:
+        write_csv(report(), f"{output}/{name}")
+
+    actions = [write_metrics]
+    if not measure_only:
+        actions.append(partial(models.save, spark, f"{output}/{MODELS}"))
+        actions += [partial(export, *report) for report in _reports(models, scored).items()]
+    metrics, *_ = run_together(spark, *actions)
+    return TrainingRun(models, scored, metrics)
+
+
+def _train_and_score(
+    raw: DataFrame, path: str, settings: ModelSettings
+) -> tuple[ModelBundle, DataFrame]:
+    """The models' outputs are stored first, since the risk score needs their extremes."""
     with Scratch(raw.sparkSession, "training") as scratch:
-        distinct = scratch.save(cleaning.distinct_rows(raw))
-        models, rows = fit_on_holdout(distinct, settings)
-        scores = scratch.save(models.score(spread_for_scoring(rows)))
-        anomaly_range = AnomalyRange.of(scores)
-        stamped = risk.with_risk(scores, anomaly_range).withColumn("scored_at", F.lit(datetime.now(UTC)))
-        scored, cutoff = run_together(
+        models, rows = fit_on_holdout(scratch.save(cleaning.distinct_rows(raw)), settings)
+        scores = scratch.save(models.score(spread_over_cores(rows, "txn_id")))
+        anomaly_range, fraud_share = AnomalyRange.of(scores), evaluation.fraud_share(scores)
+        stamped = scores.withColumn("scored_at", F.lit(datetime.now(UTC)))
+        scored = risk.with_risk(stamped, anomaly_range).select(*schemas.SCORED_TRANSACTIONS.names)
+        stored, cutoff = run_together(
             raw.sparkSession,
-            lambda: write_table(stamped.select(*schemas.SCORED_TRANSACTIONS.names), f"{output}/{SCORED_TABLE}"),
-            lambda: evaluation.outlier_cutoff(split.training_rows(scores), evaluation.fraud_share(scores)),
+            lambda: write_table(scored, path),
+            lambda: evaluation.outlier_cutoff(split.training_rows(scores), fraud_share),
         )
-    record = _metrics_record(raw, scored, cutoff, runtime=time.monotonic() - started)
-    metrics = write_record(record, f"{output}/{METRICS}")
-    write_csv(as_metric_rows(metrics), f"{output}/summary/kpis")
-    return TrainingRun(replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), scored, metrics)
+    return replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), stored
 
 
-def run(raw: DataFrame, output: str, settings: ModelSettings = DEFAULT_SETTINGS) -> TrainingRun:
-    """``train_and_measure``, then save the ``models`` and export the reports as CSV."""
-    spark = raw.sparkSession
-    result = train_and_measure(raw, output, settings)
-    models, scored = result.models, result.scored
+def _reports(models: ModelBundle, scored: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The CSV reports by path. Some run jobs while they are built, so they are built on demand."""
     held_out = split.held_out_rows(scored)
-    numbers = scored.select(*features.numeric_features(models.encoder.high_amount_cutoff), "is_fraud")
-    reports = {
-        f"csv/{SCORED_TABLE}": lambda: scored,
-        f"csv/{TOP_RISK_TABLE}": lambda: risk.riskiest(scored),
-        "exploration/correlations": lambda: exploration.correlations(numbers, numbers.columns),
-        "exploration/category_counts": lambda: exploration.category_counts(scored),
-        "exploration/amount_histogram": lambda: exploration.amount_histogram(scored),
+    numeric = features.numeric_features(models.encoder.high_amount_cutoff)
+    numbers = scored.select(*numeric, "is_fraud")
+    return {
         "evaluation/roc_curves": lambda: evaluation.roc_curves(held_out),
         "evaluation/precision_recall_curve": lambda: evaluation.precision_recall_curve(held_out),
         "evaluation/classification_report": lambda: evaluation.classification_report(held_out),
         "evaluation/confusion_matrix": lambda: evaluation.confusion_matrix(held_out),
+        "exploration/correlations": lambda: exploration.correlations(numbers, numbers.columns),
+        "exploration/category_counts": lambda: exploration.category_counts(scored),
+        "exploration/amount_histogram": lambda: exploration.amount_histogram(scored),
+        f"csv/{SCORED_TABLE}": lambda: scored,
+        f"csv/{TOP_RISK_TABLE}": lambda: risk.riskiest(scored),
         "summary/by_type": lambda: star.type_dimension(scored),
         "summary/risk_levels": lambda: risk.level_summary(scored),
         "summary/top_high_risk": lambda: risk.riskiest(scored, SUMMARY_TOP_ROWS),
-        "summary/feature_importance": lambda: models.feature_importances(spark),
+        "summary/feature_importance": lambda: models.feature_importances(scored.sparkSession),
     }
 
-    def export(name: str) -> None:
-        write_csv(reports[name](), f"{output}/{name}")
-
-    run_together(spark, lambda: models.save(spark, f"{output}/{MODELS}"), *[partial(export, name) for name in reports])
-    return result
 
-
-def _metrics_record(raw: DataFrame, scored: DataFrame, outlier_cutoff: float, runtime: float) -> DataFrame:
+def _metrics_record(
+    raw: DataFrame, scored: DataFrame, outlier_cutoff: float, runtime: float
+) -> DataFrame:
     """Load counters and alerts over all rows; model quality over the held-out rows only."""
     held_out = split.held_out_rows(scored)
     caught = F.count_if(is_fraud() & (F.col("anomaly_score") > outlier_cutoff))
@@ -121,5 +144,8 @@ def _metrics_record(raw: DataFrame, scored: DataFrame, outlier_cutoff: float, ru
         kpis.model_quality(held_out),
         held_out.agg(or_zero(rounded_ratio(caught, F.count_if(is_fraud()))).alias("iso_recall")),
     )
-    derived = {"dup_removed": F.col("raw_rows") - F.col("clean_rows"), "runtime_sec": F.lit(round(runtime, 1))}
+    derived = {
+        "dup_removed": F.col("raw_rows") - F.col("clean_rows"),
+        "runtime_sec": F.lit(round(runtime, 1)),
+    }
     return record.withColumns(derived).select(*StructType.fromDDL(kpis.METRICS_SCHEMA).names)

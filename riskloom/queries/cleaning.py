@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import cleaning, validation
+from riskloom.operators.spreading import spread_over_cores
 from riskloom.plans import clean_table
 from riskloom.plans.incremental_clean import IncrementalCleanTable
 from riskloom.plans.ingest import LandingZone
@@ -14,7 +15,7 @@ from riskloom.sources.workspace import new_folder
 def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV lines; returns each line's values or the reason for its quarantine."""
     zone = LandingZone(spark, new_folder(spark, "landing"))
-    zone.load_lines(load(spark, data_dir, "txn_csv"))
+    zone.load_lines(spread_over_cores(load(spark, data_dir, "txn_csv"), "line_id"))
     return zone.outcomes()
 
 

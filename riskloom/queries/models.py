@@ -27,8 +27,8 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score, and return the run's metrics record without its run time."""
-    result = training.train_and_measure(load(spark, data_dir, "txn_log"), new_folder(spark, "run-metrics"))
-    return result.metrics.drop("runtime_sec")
+    raw, output = load(spark, data_dir, "txn_log"), new_folder(spark, "run-metrics")
+    return training.run(raw, output, measure_only=True).metrics.drop("runtime_sec")
 
 
 def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

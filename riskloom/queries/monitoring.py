@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import monitoring
+from riskloom.operators import cleaning, monitoring
 from riskloom.queries.inputs import CLEAN_CTE, FRAUDS_SQL, clean_log
-from riskloom.sources.tables import publish
+from riskloom.sources.tables import load, publish
 from riskloom.sources.workspace import new_folder
 
 
@@ -26,7 +26,7 @@ LARGE_HIGH_RISK_TRANSACTIONS_SQL = f"{LARGE_TRANSACTIONS_SQL} AND suspicious_typ
 
 def top_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest transactions."""
-    return monitoring.top_amounts(clean_log(spark, data_dir))
+    return monitoring.top_amounts(cleaning.clean_largest(load(spark, data_dir, "txn_log"), 10), 10)
 
 
 TOP_AMOUNTS_SQL = f"""

@@ -5,20 +5,27 @@ which line it failed or why. A quarantine needs all of that, so lines are read a
 checked with regular expressions, still inside the JVM.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, IntegerType, StringType
 
 from riskloom.sources.schemas import MAX_TEXT_LENGTHS, MONEY, TRANSACTION, TRANSACTION_COLUMNS
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
-_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_MONEY = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+\z"
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INTEGER = r" *+[+-]?[0-9]++ *+"
+_DECIMAL = r" *+[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+"
+_FIELD_PATTERNS = {
+    StringType(): _ANY_FIELD,
+    IntegerType(): f'(?:{_INTEGER}|"{_INTEGER}"|""|)',
+    MONEY: f'(?:{_DECIMAL}|"{_DECIMAL}"|""|)',
+}
+_RIGHT_SHAPE = r"\A" + ",".join(_ANY_FIELD for _ in TRANSACTION) + r"\z"
+_RIGHT_SYNTAX = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in TRANSACTION) + r"\z"
 
 
 def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
@@ -61,18 +68,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     records = lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
-    split = records.withColumn("_fields", _fields(text))
-    unquoted = split.withColumns(
-        {
-            f"_text_{name}": _unquote(F.get("_fields", index))
-            for index, name in enumerate(TRANSACTION_COLUMNS)
-        }
-    )
-    typed = unquoted.withColumns(
-        {field.name: _typed(F.col(f"_text_{field.name}"), field.dataType) for field in TRANSACTION}
+    texts = {name: F.get("_fields", index) for index, name in enumerate(TRANSACTION_COLUMNS)}
+    typed = records.withColumn("_fields", _fields(text)).withColumns(
+        {field.name: _typed(texts[field.name], field.dataType) for field in TRANSACTION}
     )
     accepted = F.col("reject_reason").isNull()
-    return typed.withColumn("reject_reason", _reject_reason()).select(
+    return typed.withColumn("reject_reason", _reject_reason(texts)).select(
         *lines.columns,
         "reject_reason",
         *[F.when(accepted, F.col(name)).alias(name) for name in TRANSACTION_COLUMNS],
@@ -80,38 +81,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def _fields(text: Column) -> Column:
-    """The line's fields, still in their quotes; null if the line has the wrong shape."""
-    around_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(text.contains('"'), around_quotes).otherwise(F.split(text, ","))
-    return F.when(text.rlike(_RECORD), fields)
+    """The line's fields without their quotes; null unless each has the syntax of its type."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    fields = F.when(text.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(text, ","))
+    return F.when(text.rlike(_RIGHT_SYNTAX), fields)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, kind: DataType) -> Column:
-    """The field's value; null if the field is empty or not a valid number."""
+    """The field's value; null if the field is empty or its number does not fit the type."""
     if kind == StringType():
-        return text
+        return F.nullif(text, F.lit(""))
     if kind != MONEY:
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+        return text.try_cast(kind)
     # Sizing the number as a double first keeps absurd exponents away from exact arithmetic.
     size = F.abs(text.try_cast("double"))
-    cents = F.when(size < 0.001, F.lit(0).cast(kind)).when(size < 1e14, text.try_cast(kind))
-    return F.when(text.rlike(_MONEY), cents)
+    return F.when(size < 0.001, "0").when(size < 1e14, text).try_cast(kind)
 
 
-def _reject_reason() -> Column:
-    unreadable = [
-        F.col(f"_text_{name}").isNotNull() & F.col(name).isNull()
-        for name in TRANSACTION_COLUMNS
+def _reject_reason(texts: Mapping[str, Column]) -> Column:
+    too_large = [
+        (text != "") & F.col(name).isNull()
+        for name, text in texts.items()
         if name not in MAX_TEXT_LENGTHS
     ]
     too_long = [F.length(name) > longest for name, longest in MAX_TEXT_LENGTHS.items()]
+    syntax_error = F.when(F.col("line_text").rlike(_RIGHT_SHAPE), "number").otherwise("shape")
     return (
-        F.when(F.col("_fields").isNull(), "shape")
-        .when(reduce(or_, unreadable), "number")
+        F.when(F.col("_fields").isNull(), syntax_error)
+        .when(reduce(or_, too_large), "number")
         .when(reduce(or_, too_long), "length")
     )

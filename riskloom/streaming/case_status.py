@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.cases import case_states
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming import runtime
+from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 
@@ -16,5 +17,6 @@ def status_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_case_status(edits: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the current state of every case. An old edit that arrives late overwrites nothing newer."""
-    states = case_states(edits.drop("note").dropDuplicates(["edit_id"]), ["case_status", "assignee"])
-    return runtime.upsert_into(states.drop("last_edited_at"), status_table(edits.sparkSession, path), trigger)
+    distinct_edits = first_arrivals(edits.drop("note"), ["edit_id"])
+    states = case_states(distinct_edits, ["case_status", "assignee"]).drop("last_edited_at")
+    return runtime.upsert_into(states, status_table(edits.sparkSession, path), trigger)

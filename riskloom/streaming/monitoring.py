@@ -15,9 +15,11 @@ from riskloom.functions.aggregates import fraud_count, total_amount, txn_count
 from riskloom.functions.numeric import MONEY_TOTAL
 from riskloom.functions.transactions import has_valid_amount
 from riskloom.operators import behaviour, cleaning, monitoring
+from riskloom.operators.cleaning import DUPLICATE_KEY
 from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming import runtime
+from riskloom.streaming.copies import first_arrivals, thin_copies
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 # When step 0 of the feed began.
@@ -28,7 +30,7 @@ SPIKE_SCHEMA = "txn_id bigint, name_orig string, step int, amount decimal(15,2),
 
 def clean_feed(feed: DataFrame) -> DataFrame:
     """The feed in the shape of the clean table, with the first copy of each transaction to arrive."""
-    return cleaning.with_rule_columns(cleaning.standardise(feed).dropDuplicates(list(cleaning.DUPLICATE_KEY)))
+    return cleaning.with_rule_columns(first_arrivals(cleaning.standardise(feed), DUPLICATE_KEY))
 
 
 def start_cleaning(feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -47,7 +49,9 @@ def start_structuring_alerts(feed: DataFrame, path: str, trigger: Trigger = UNTI
 
     Counts and sums only grow, so an alert never has to be taken back.
     """
-    alerts = monitoring.structuring_days(clean_feed(feed.dropna(subset=["step", "name_orig"])))
+    valid = feed.where(has_valid_amount()).dropna(subset=["step", "name_orig"])
+    transactions = first_arrivals(valid.select(*DUPLICATE_KEY), DUPLICATE_KEY)
+    alerts = monitoring.structuring_days(transactions.withColumn("day", clock.ledger_day()))
     return runtime.upsert_into(alerts, structuring_table(feed.sparkSession, path), trigger)
 
 
@@ -62,8 +66,9 @@ def start_hourly_volume(
 ) -> StreamingQuery:
     """Keep volume, fraud and money per hour, and how many rows were sent after their hour ended."""
     is_late = F.col("sent_at") >= clock.hours_after(F.lit(epoch), F.col("step").cast("long") + 1)
-    messages = feed.where(has_valid_amount()).dropna(subset="step").dropDuplicates(["txn_id"])
-    hours = messages.groupBy("step").agg(
+    valid = feed.where(has_valid_amount()).dropna(subset="step")
+    messages = valid.select("txn_id", "sent_at", "step", "amount", "is_fraud")
+    hours = first_arrivals(messages, ["txn_id"]).groupBy("step").agg(
         txn_count(), fraud_count(), total_amount(), F.count_if(is_late).alias("late_count")
     )
     return runtime.upsert_into(hours, hourly_table(feed.sparkSession, path), trigger)
@@ -82,7 +87,7 @@ def start_spike_alerts(
     if not files.is_complete(spark, totals_path):
         totals.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(totals_path)
     spikes = behaviour.spikes_against(
-        feed.select("txn_id", "name_orig", "step", "amount"),
+        thin_copies(feed.select("txn_id", "name_orig", "step", "amount"), ["txn_id"]),
         spark.read.schema(totals.schema).parquet(totals_path),
         like=history,
     )

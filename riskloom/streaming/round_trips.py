@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.clock import HOURS_PER_DAY
 from riskloom.functions.transactions import has_valid_amount
 from riskloom.streaming import runtime
+from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 ROUND_TRIP_SCHEMA = "first_txn_id bigint, second_txn_id bigint, name_orig string, name_dest string, hours_apart int"
@@ -27,7 +28,6 @@ def start_round_trips(
         feed.where(has_valid_amount() & (F.col("name_orig") != F.col("name_dest")))
         .dropna(subset="step")
         .select("txn_id", "step", "name_orig", "name_dest")
-        .dropDuplicates(["txn_id"])
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ def start_round_trips(
         known = near.withColumn("is_old", F.col("batch") < batch_id)
         runtime.write_batch(spark, _round_trips(new, known, within_hours), path, batch_id)
 
-    return runtime.for_each_batch(legs, path, handle, trigger)
+    return runtime.for_each_batch(first_arrivals(legs, ["txn_id"]), path, handle, trigger)
 
 
 def _round_trips(new: DataFrame, known: DataFrame, within_hours: int) -> DataFrame:

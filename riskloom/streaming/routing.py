@@ -10,6 +10,7 @@ from riskloom.models.bundle import ModelBundle
 from riskloom.operators.risk import with_risk
 from riskloom.sources.tables import read_or_empty
 from riskloom.streaming import runtime
+from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 SCORED_FEED = "scored_feed"
@@ -28,17 +29,17 @@ def score_and_route(models: ModelBundle, rows: DataFrame) -> DataFrame:
 
 def start_routing(feed: DataFrame, model_folder: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each transaction to ``scored_feed`` once, and the urgent ones to ``live_alert_queue``."""
-    spark = feed.sparkSession
+    spark, path = feed.sparkSession, f"{output}/{SCORED_FEED}"
     models = ModelBundle.load(spark, model_folder)
     if not (models.forest and models.detector and models.anomaly_range):
         raise ValueError(f"routing needs both models and their anomaly range, which {model_folder} lacks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = runtime.write_batch(spark, score_and_route(models, batch), f"{output}/{SCORED_FEED}", batch_id)
+        scored = runtime.write_batch(spark, score_and_route(models, batch), path, batch_id)
         urgent = scored.where(F.col("route").isin(policy.CRITICAL.route, policy.HIGH.route))
         runtime.write_batch(spark, urgent, f"{output}/{LIVE_ALERTS}", batch_id)
 
-    return runtime.for_each_batch(feed.dropDuplicates(["txn_id"]), f"{output}/{SCORED_FEED}", handle, trigger)
+    return runtime.for_each_batch(first_arrivals(feed, ["txn_id"]), path, handle, trigger)
 
 
 def read_routes(spark: SparkSession, output: str) -> DataFrame:

@@ -20,8 +20,8 @@ from riskloom.sources.keyed_table import KeyedTable
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-# Bounds each micro-batch, and with it the rows that one busy key can send to a single task.
-MAX_BATCH_BYTES = 1 << 30
+# A backlog is worked off in micro-batches of about one file split for every core.
+BATCH_BYTES_PER_CORE = 128 << 20
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +34,9 @@ _STARTING = threading.Lock()
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, or a single file, as a stream."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    if files_per_batch:
+        limit = {"maxFilesPerTrigger": files_per_batch}
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")

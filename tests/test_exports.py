@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import cleaning, kpis, risk, star, thresholds
+from riskloom.operators import cleaning, kpis, monitoring, risk, star, thresholds
 from riskloom.plans import audit_export, clean_table, feature_tables, reports, star_export, tuning
 from riskloom.policy import Costs
 from riskloom.queries.inputs import scored_log
@@ -41,6 +41,13 @@ def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     assert_same_rows(cleaning.clean(clean), clean)
 
 
+@pytest.mark.parametrize("probe_rows", [5, 22])
+def test_copies_cannot_crowd_out_the_largest_amounts(spark, probe_rows):
+    raw = frame(spark, "txn_log", [txn(n, amount=min(n, 10)) for n in range(30)])
+    largest = monitoring.top_amounts(cleaning.clean_largest(raw, 3, probe_rows), 3)
+    assert [row.txn_id for row in largest.collect()] == [10, 9, 8]
+
+
 def test_audit_rerun_replaces_exports_and_writes_empty_ones(spark, awkward_dir, tmp_path):
     audit_export.run(load(spark, awkward_dir, "txn_log"), str(tmp_path))
     sizes = dict(audit_export.run(frame(spark, "txn_log", [txn(1)]), str(tmp_path)).collect())

@@ -1,35 +1,51 @@
 """Stopping and resuming the full refresh."""
 
+from functools import partial
+
 import pytest
 
 from riskloom.plans import clean_table, full_refresh, star_export, training
+from riskloom.plans.progress import Progress, fingerprint
 from riskloom.queries.models import REFRESHED_TABLE_SIZES_SQL
+from riskloom.sources.tables import load
 from tests.comparison import assert_matches_sql
 from tests.outputs import csv_rows, json_record
-from tests.samples import SMALL_MODELS
+from tests.samples import SMALL_MODELS, txn, write_tables
 
 
 def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_refresh_resumes_after_its_finished_stages(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
-    def refresh(data_dir=awkward_dir):
-        return full_refresh.run(spark, f"{data_dir}/txn_log.parquet", str(tmp_path), settings=SMALL_MODELS)
-
+def test_a_stopped_refresh_skips_its_finished_stages(spark, awkward_dir, tmp_path, monkeypatch):
+    source = f"{awkward_dir}/txn_log.parquet"
+    refresh = partial(full_refresh.run, spark, source, str(tmp_path), settings=SMALL_MODELS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(star_export, "check_keys", stop)
         refresh()
     for part in (tmp_path / "fact_transactions").glob("*.parquet"):
-        part.unlink()
+        part.write_bytes(b"half-written")
 
     monkeypatch.setattr(training, "run", stop)
     monkeypatch.setattr(clean_table, "build", stop)
     assert_matches_sql(refresh(), REFRESHED_TABLE_SIZES_SQL, awkward_dir)
 
     metrics = json_record(tmp_path / "metrics")
-    cards = {row["metric"]: float(row["value"]) for row in csv_rows(tmp_path / "csv" / "kpi_measures")}
-    assert cards["Model ROC AUC"] == metrics["rf_auc"]
+    cards = {row["metric"]: row["value"] for row in csv_rows(tmp_path / "csv" / "kpi_measures")}
+    assert float(cards["Model ROC AUC"]) == metrics["rf_auc"]
     assert len(csv_rows(tmp_path / "csv" / "alert_queue")) == metrics["high_risk_flagged"]
-    with pytest.raises(ValueError, match="holds another refresh"):
-        refresh(empty_dir)
+
+
+def test_progress_counts_only_for_the_latest_request(spark, tmp_path):
+    ran = []
+    for request in ("monday", "monday", "tuesday", "monday"):
+        Progress(spark, str(tmp_path), request).run(only_stage=partial(ran.append, request))
+    assert ran == ["monday", "tuesday", "monday"]
+
+
+def test_new_data_at_the_same_path_changes_the_fingerprint(spark, tmp_path):
+    data_dir = write_tables(tmp_path, txn_log=[txn(1)])
+    before = fingerprint(load(spark, data_dir, "txn_log"))
+    assert fingerprint(load(spark, data_dir, "txn_log")) == before
+    write_tables(tmp_path, txn_log=[txn(1), txn(2)])
+    assert fingerprint(load(spark, data_dir, "txn_log")) != before

@@ -29,6 +29,10 @@ def pairwise_auc(rows, score):
     return (np.sign(frauds[:, None] - legitimate).mean() + 1) / 2
 
 
+def trial_run(raw, folder):
+    return training.run(raw, str(folder), SMALL_MODELS, measure_only=True)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, typical_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("training")
@@ -111,7 +115,7 @@ def test_training_does_not_depend_on_how_rows_are_stored(spark, awkward_dir, tmp
     log = load(spark, awkward_dir, "txn_log")
     layouts = [log, log.repartition(5, "step").sortWithinPartitions(F.desc("txn_id"))]
     first, second = (
-        set(training.train_and_measure(rows, str(tmp_path), SMALL_MODELS).scored.drop("scored_at").collect())
+        set(trial_run(rows, tmp_path).scored.drop("scored_at").collect())
         for rows in layouts
     )
     assert first == second
@@ -120,7 +124,7 @@ def test_training_does_not_depend_on_how_rows_are_stored(spark, awkward_dir, tmp
 @pytest.mark.parametrize("label", [0, 1])
 def test_training_copes_with_one_class_and_constant_features(spark, tmp_path, label):
     rows = [txn(n, name_orig=f"C{n}", is_fraud=label) for n in range(6)]
-    run = training.train_and_measure(frame(spark, "txn_log", rows), str(tmp_path), SMALL_MODELS)
+    run = trial_run(frame(spark, "txn_log", rows), tmp_path)
     outputs = run.scored.select("fraud_probability", "anomaly_score_norm").distinct()
     assert outputs.collect() == [(float(label), 0.0)]
     assert run.metrics.first().rf_auc is None
@@ -147,7 +151,7 @@ def test_split_gives_every_range_of_ids_the_same_chance(spark):
 def test_a_tree_reports_depth_plus_the_expected_depth_of_its_leaf():
     points = np.array([[0.0, 7.0]] * 5 + [[1.0, 7.0]])
     tree = isolation_tree.grow(points, 3, np.random.default_rng(0))
-    lengths = isolation_tree.path_lengths(points, *tree)
+    lengths = isolation_tree.path_lengths(points.T, *tree)
     assert lengths == pytest.approx([1 + isolation_tree.expected_depth(5)] * 5 + [1])
     assert isolation_tree.expected_depth(256) == pytest.approx(10.2448, abs=1e-4)
 

@@ -5,6 +5,7 @@ import pytest
 
 from riskloom.operators import sketches
 from riskloom.sources.tables import load
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module", params=["awkward", "many accounts"])
@@ -52,6 +53,13 @@ def test_account_counts_are_within_five_percent(log):
         assert (row.senders, row.receivers) == pytest.approx(exact, rel=0.05)
 
 
+def test_account_counts_ignore_repetition_and_order(log):
+    rows, _ = log
+    once = sketches.active_accounts(rows.coalesce(1))
+    twice = sketches.active_accounts(rows.union(rows).repartition(5))
+    assert_same_rows(once.drop("txn_count"), twice.drop("txn_count"))
+
+
 def test_heavy_receivers_are_all_found_and_light_ones_are_not(log):
     rows, valid = log
     counts = valid.name_dest.value_counts()
