@@ -61,4 +61,6 @@ def hours_after(instant: Column, hours: Column) -> Column:
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """The complete seconds from one timestamp to a later one."""
-    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(MICROS_PER_SECOND))
+    return F.call_function(
+        "div", F.unix_micros(end) - F.unix_micros(start), F.lit(MICROS_PER_SECOND)
+    )

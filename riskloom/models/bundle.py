@@ -1,6 +1,7 @@
 """Everything that scoring needs, fitted together and saved in one folder."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators.risk import AnomalyRange
 from riskloom.sources.records import literal_table, read_record, write_record
 
-_MANIFEST = "has_forest boolean, has_detector boolean, anomaly_range array<double>, outlier_cutoff double"
+_MANIFEST = (
+    "has_forest boolean, has_detector boolean, anomaly_range array<double>, outlier_cutoff double"
+)
 
 
 @dataclass(frozen=True)
@@ -85,12 +88,13 @@ class ModelBundle:
         """Read a saved bundle; it scores exactly as it did before saving."""
         manifest = read_record(spark, f"{folder}/manifest", _MANIFEST).first()
         load_forest = RandomForestClassificationModel.read().session(spark).load
+        load_detector = partial(IsolationForest.load, spark)
         parts = run_together(
             spark,
             lambda: FeatureEncoder.load(spark, f"{folder}/features"),
             lambda: Scaler.load(spark, f"{folder}/scaler"),
             lambda: load_forest(f"{folder}/random_forest") if manifest.has_forest else None,
-            lambda: IsolationForest.load(spark, f"{folder}/isolation_forest") if manifest.has_detector else None,
+            lambda: load_detector(f"{folder}/isolation_forest") if manifest.has_detector else None,
         )
         anomaly_range = manifest.anomaly_range and AnomalyRange(*manifest.anomaly_range)
         return cls(*parts, anomaly_range, manifest.outlier_cutoff)

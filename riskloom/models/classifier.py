@@ -28,7 +28,9 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificati
     if not row_count:
         raise ValueError("there are no labelled rows to train the classifier on")
     class_sizes = (row_count - frauds, frauds)
-    weights = [round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes]
+    weights = [
+        round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes
+    ]
     dealt = vectors.repartition(task_count(vectors.sparkSession, row_count), "txn_id")
     examples = similar_rows_together(dealt).select(
         array_to_vector("features").alias("vector"),
@@ -56,10 +58,14 @@ def with_probability(forest: RandomForestClassificationModel, vectors: DataFrame
     """Add ``fraud_probability`` to transactions that carry ``features``."""
     ordered = similar_rows_together(vectors)
     predicted = forest.transform(ordered.withColumn("vector", array_to_vector("features")))
-    return predicted.select(*vectors.columns, vector_to_array("probability")[1].alias("fraud_probability"))
+    return predicted.select(
+        *vectors.columns, vector_to_array("probability")[1].alias("fraud_probability")
+    )
 
 
-def importances(spark: SparkSession, forest: RandomForestClassificationModel, names: Sequence[str]) -> DataFrame:
+def importances(
+    spark: SparkSession, forest: RandomForestClassificationModel, names: Sequence[str]
+) -> DataFrame:
     """Each feature's share of the forest's decrease in Gini impurity, ranked."""
     shares = dict(zip(names, forest.featureImportances.toArray().tolist(), strict=True))
     ranked = sorted(shares, key=lambda name: (-shares[name], name))

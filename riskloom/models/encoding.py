@@ -16,7 +16,9 @@ from riskloom.sources.tables import SchemaMismatch, conform
 # Each type is a dimension of every vector. More spellings than this mean a broken column.
 MAX_TYPES = 10_000
 
-_INPUT_SCHEMA = StructType([TRANSACTION[name] for name in ("step", "txn_type", "name_dest", *MONEY_COLUMNS)])
+_INPUT_SCHEMA = StructType(
+    [TRANSACTION[name] for name in ("step", "txn_type", "name_dest", *MONEY_COLUMNS)]
+)
 _ENCODER_RECORD = "features array<string>, types array<string>, high_amount_cutoff double"
 _SCALER_RECORD = "means array<double>, scales array<double>"
 
@@ -33,7 +35,9 @@ class FeatureEncoder:
         """Learn the high-amount cutoff and the transaction types, as they are written."""
         spellings = rows.select("txn_type").dropna().distinct()
         cutoff, types = run_together(
-            rows.sparkSession, lambda: high_amount_cutoff(rows), lambda: spellings.take(MAX_TYPES + 1)
+            rows.sparkSession,
+            lambda: high_amount_cutoff(rows),
+            lambda: spellings.take(MAX_TYPES + 1),
         )
         if len(types) > MAX_TYPES:
             raise ValueError(f"txn_type has more than {MAX_TYPES} different values")
@@ -67,7 +71,9 @@ class FeatureEncoder:
         saved = read_record(spark, path, _ENCODER_RECORD).first()
         encoder = cls(saved.high_amount_cutoff, tuple(saved.types))
         if encoder.names != saved.features:
-            raise SchemaMismatch(f"the models expect the features {saved.features}, not {encoder.names}")
+            raise SchemaMismatch(
+                f"the models expect the features {saved.features}, not {encoder.names}"
+            )
         return encoder
 
 

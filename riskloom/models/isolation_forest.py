@@ -17,7 +17,10 @@ from riskloom.sources.tables import write_table
 # The tree code travels with the tasks, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(isolation_tree)
 
-_TREE_SCHEMA = "tree int, sample_size int, features array<int>, thresholds array<double>, lengths array<double>"
+_TREE_SCHEMA = (
+    "tree int, sample_size int, "
+    "features array<int>, thresholds array<double>, lengths array<double>"
+)
 _TICKETS = 1 << 62
 
 
@@ -30,7 +33,7 @@ class IsolationForest:
 
     @classmethod
     def fit(cls, vectors: DataFrame, settings: ModelSettings) -> "IsolationForest":
-        """Grow each tree on its own random sample of rows that carry ``txn_id`` and ``features``."""
+        """Grow each tree on its own random sample of rows with ``txn_id`` and ``features``."""
         row_count = vectors.count()
         if not row_count:
             raise ValueError("there are no rows to fit the isolation forest to")
@@ -40,7 +43,8 @@ class IsolationForest:
         def grow(candidates: pa.Table) -> pa.Table:
             tree = candidates["tree"][0].as_py()
             sample = candidates.sort_by("ticket").slice(0, sample_size)
-            points = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+            values = sample["features"].combine_chunks().flatten().to_numpy()
+            points = values.reshape(len(sample), -1)
             arrays = isolation_tree.grow(points, height, np.random.default_rng([seed, tree]))
             columns = [[np.int32(tree)], [np.int32(sample_size)], *([array] for array in arrays)]
             return pa.table(columns, ["tree", "sample_size", "features", "thresholds", "lengths"])
@@ -75,7 +79,10 @@ class IsolationForest:
     @classmethod
     def _from_table(cls, table: DataFrame) -> "IsolationForest":
         rows = sorted(table.collect())
-        trees = tuple((np.array(row.features), np.array(row.thresholds), np.array(row.lengths)) for row in rows)
+        trees = tuple(
+            (np.array(row.features), np.array(row.thresholds), np.array(row.lengths))
+            for row in rows
+        )
         return cls(rows[0].sample_size, trees)
 
 
@@ -94,7 +101,9 @@ def _candidates(vectors: DataFrame, row_count: int, settings: ModelSettings) ->
 
     pool = vectors.where(ticket("pool", "txn_id") <= int(_TICKETS * pool_size / row_count))
     return (
-        pool.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(settings.isolation_trees - 1))))
+        pool.withColumn(
+            "tree", F.explode(F.sequence(F.lit(0), F.lit(settings.isolation_trees - 1)))
+        )
         .select("tree", ticket("tree", "tree", "txn_id").alias("ticket"), "features")
         .where(F.col("ticket") <= int(_TICKETS * min(1.0, per_tree / pool_size)))
     )

@@ -20,7 +20,9 @@ def grow(points: np.ndarray, height: int, random: np.random.Generator) -> tuple[
     A branch that ends early keeps an infinite threshold, which sends rows down its left edge.
     """
     width = 1 << height
-    features, thresholds, lengths = np.zeros(width, np.int32), np.full(width, np.inf), np.zeros(width)
+    features = np.zeros(width, np.int32)
+    thresholds = np.full(width, np.inf)
+    lengths = np.zeros(width)
     pending = [(1, 0, points)]
     while pending:
         node, depth, members = pending.pop()
@@ -31,9 +33,13 @@ def grow(points: np.ndarray, height: int, random: np.random.Generator) -> tuple[
             continue
         feature = varying[random.integers(varying.size)]
         drawn = random.uniform(lowest[feature], highest[feature])
-        features[node], thresholds[node] = feature, drawn if drawn < highest[feature] else lowest[feature]
+        features[node] = feature
+        thresholds[node] = drawn if drawn < highest[feature] else lowest[feature]
         above = members[:, feature] > thresholds[node]
-        pending += [(2 * node, depth + 1, members[~above]), (2 * node + 1, depth + 1, members[above])]
+        pending += [
+            (2 * node, depth + 1, members[~above]),
+            (2 * node + 1, depth + 1, members[above]),
+        ]
     return features, thresholds, lengths
 
 

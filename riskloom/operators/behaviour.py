@@ -21,7 +21,9 @@ from riskloom.sources.records import stack
 
 def sender_totals(rows: DataFrame) -> DataFrame:
     """Each sender's exact sum and number of amounts, from which averages follow without error."""
-    return rows.groupBy("name_orig").agg(total_amount("amount_total"), F.count("amount").alias("amount_count"))
+    return rows.groupBy("name_orig").agg(
+        total_amount("amount_total"), F.count("amount").alias("amount_count")
+    )
 
 
 def average_amount() -> Column:
@@ -40,7 +42,10 @@ def sender_averages(clean: DataFrame) -> DataFrame:
 
 
 def spikes_against(
-    rows: DataFrame, totals: DataFrame, factor: int = policy.SPIKE_FACTOR, like: DataFrame | None = None
+    rows: DataFrame,
+    totals: DataFrame,
+    factor: int = policy.SPIKE_FACTOR,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows far above their sender's average in ``totals``. ``rows`` may be a stream."""
     known = rows.dropna(subset=["name_orig", "amount"])
@@ -80,7 +85,9 @@ def _step_with_null_last() -> Column:
 
 def running_totals(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """What each sender has sent up to and including the transaction's hour."""
-    window = SlicedWindow(clean, ["name_orig"], [_step_with_null_last()], spread_by="txn_id", like=like)
+    window = SlicedWindow(
+        clean, ["name_orig"], [_step_with_null_last()], spread_by="txn_id", like=like
+    )
     totals = window.running_sums(running_total="amount")
     return totals.select("txn_id", "name_orig", "step", F.col("running_total").cast(MONEY_TOTAL))
 
@@ -93,8 +100,12 @@ def amount_ranks(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
 def previous_amounts(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Each transaction beside the amount of the same sender's previous one."""
-    window = SlicedWindow(clean, ["name_orig"], [_step_with_null_last(), F.col("txn_id")], like=like)
-    return window.lag("amount", "prev_amount").select("txn_id", "name_orig", "step", "amount", "prev_amount")
+    window = SlicedWindow(
+        clean, ["name_orig"], [_step_with_null_last(), F.col("txn_id")], like=like
+    )
+    return window.lag("amount", "prev_amount").select(
+        "txn_id", "name_orig", "step", "amount", "prev_amount"
+    )
 
 
 def rule_profile(clean: DataFrame) -> DataFrame:

@@ -31,18 +31,24 @@ def case_states(distinct_edits: DataFrame, fields: Sequence[str] = EDITABLE_FIEL
     return (
         distinct_edits.dropna(subset="txn_id")
         .groupBy("txn_id")
-        .agg(*map(_latest, fields), txn_count("edit_count"), F.max("edited_at").alias("last_edited_at"))
+        .agg(
+            *map(_latest, fields),
+            txn_count("edit_count"),
+            F.max("edited_at").alias("last_edited_at"),
+        )
     )
 
 
 def _with_status(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """Add ``case_status`` and ``reviewed``. Repeated edits change neither, so they may stay in."""
     states = case_states(edits, ["case_status"])
-    return rows.join(states.select("txn_id", "case_status", F.lit(True).alias("reviewed")), "txn_id", "left")
+    return rows.join(
+        states.select("txn_id", "case_status", F.lit(True).alias("reviewed")), "txn_id", "left"
+    )
 
 
 def relabel(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """Replace ``is_fraud`` by the analysts' verdict where there is one, marking it ``relabelled``."""
+    """Replace ``is_fraud`` by the analysts' verdict, if any, and mark changes ``relabelled``."""
     status = F.col("case_status")
     label = F.when(status == CONFIRMED, 1).when(status == DISMISSED, 0).otherwise(F.col("is_fraud"))
     changes = {"is_fraud": label, "relabelled": ~label.eqNullSafe(F.col("is_fraud"))}
@@ -52,6 +58,7 @@ def relabel(rows: DataFrame, edits: DataFrame) -> DataFrame:
 def feedback_summary(scored: DataFrame, edits: DataFrame) -> DataFrame:
     """Per risk level: the cases reviewed, their verdicts, and the verdicts against the label."""
     confirmed, dismissed = F.col("case_status") == CONFIRMED, F.col("case_status") == DISMISSED
+    contradicted = (confirmed & is_legitimate()) | (dismissed & is_fraud())
     totals = (
         _with_status(scored, edits)
         .groupBy("risk_level")
@@ -60,7 +67,7 @@ def feedback_summary(scored: DataFrame, edits: DataFrame) -> DataFrame:
             F.count("reviewed").alias("reviewed"),
             F.count_if(confirmed).alias("confirmed"),
             F.count_if(dismissed).alias("dismissed"),
-            F.count_if((confirmed & is_legitimate()) | (dismissed & is_fraud())).alias("contradicted"),
+            F.count_if(contradicted).alias("contradicted"),
         )
     )
     rate = ratio(F.col("confirmed"), F.col("confirmed") + F.col("dismissed"))

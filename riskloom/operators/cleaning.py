@@ -46,7 +46,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> DataFram
     Spark applies a ``row_number() = 1`` filter before the shuffle too, so each task sends on at
     most one row per key, however many copies there are.
     """
-    numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy("txn_id")))
+    numbered = rows.withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*keys).orderBy("txn_id"))
+    )
     return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -62,13 +64,17 @@ def clean_largest(raw: DataFrame, k: int, probe_rows: int = 1000) -> DataFrame:
     and only they are cleaned. If they are mostly copies of each other, the whole log is.
     """
     largest = raw.where(F.col("amount") > 0).orderBy(F.desc("amount")).limit(probe_rows)
-    found, floor = largest.select(*DUPLICATE_KEY).distinct().agg(txn_count(), F.min("amount")).first()
+    found, floor = largest.select(*DUPLICATE_KEY).distinct().agg(
+        txn_count(), F.min("amount")
+    ).first()
     return clean(raw.where(F.col("amount") >= floor) if found >= k else raw)
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
-    """The first of each set of rows equal in all eleven columns, with the set's size as ``copies``."""
-    sets = raw.groupBy(*TRANSACTION_COLUMNS).agg(F.min("txn_id").alias("txn_id"), txn_count("copies"))
+    """The first of each set of rows equal in all eleven columns, and the number of ``copies``."""
+    sets = raw.groupBy(*TRANSACTION_COLUMNS).agg(
+        F.min("txn_id").alias("txn_id"), txn_count("copies")
+    )
     return sets.select("txn_id", *TRANSACTION_COLUMNS, "copies")
 
 
@@ -80,7 +86,9 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The keys that ``clean`` finds more than once, with their row count and first ``txn_id``."""
     valid = raw.where(transactions.has_valid_amount())
-    keys = valid.groupBy(*DUPLICATE_KEY).agg(txn_count("dup_count"), F.min("txn_id").alias("first_txn_id"))
+    keys = valid.groupBy(*DUPLICATE_KEY).agg(
+        txn_count("dup_count"), F.min("txn_id").alias("first_txn_id")
+    )
     return keys.where(F.col("dup_count") > 1)
 
 
@@ -91,7 +99,9 @@ def mark_duplicates(raw: DataFrame) -> DataFrame:
     """
     columns = ["txn_id", "step", "name_orig", "name_dest", "amount"]
     valid = raw.where(transactions.has_valid_amount()).select(*columns)
-    marked = salted_join(valid, repeated_keys(raw), DUPLICATE_KEY, "txn_id", keep_unmatched=True, like=raw)
+    marked = salted_join(
+        valid, repeated_keys(raw), DUPLICATE_KEY, "txn_id", keep_unmatched=True, like=raw
+    )
     return marked.select(
         *columns,
         F.coalesce("dup_count", F.lit(1)).alias("dup_count"),

@@ -28,14 +28,18 @@ def population_stability(baseline: DataFrame, new: DataFrame, bins: int = 10) ->
         return [math.ceil(Fraction(count * k, bins)) - 1 for k in range(1, bins)]
 
     quantiles = order_statistics(baseline, list(features.values()), cut_ranks)
-    bin_numbers = F.array(*[_bin_of(F.col(name), cuts) for name, (_, cuts) in zip(names, quantiles)])
+    bin_numbers = F.array(
+        *[_bin_of(F.col(name), cuts) for name, (_, cuts) in zip(names, quantiles)]
+    )
 
     def counted(rows: DataFrame, label: str) -> DataFrame:
         values = rows.select(*[value.alias(name) for name, value in features.items()])
         binned = values.select(F.posexplode(bin_numbers).alias("position", "bin"))
         return binned.groupBy("position", "bin").agg(F.count("*").alias(label))
 
-    every_feature = literal_table(baseline.sparkSession, [(i,) for i in range(len(names))], "position int")
+    every_feature = literal_table(
+        baseline.sparkSession, [(i,) for i in range(len(names))], "position int"
+    )
     counts = (
         stack([counted(baseline, "baseline_rows"), counted(new, "new_rows"), every_feature])
         .fillna(0, ["baseline_rows", "new_rows"])
@@ -52,7 +56,9 @@ def population_stability(baseline: DataFrame, new: DataFrame, bins: int = 10) ->
         counts.withColumn("psi", (after - before) * F.ln(after / before))
         .groupBy("position")
         .agg(*sums("baseline_rows", "new_rows", "psi"))
-        .select(F.get(F.lit(names), "position").alias("feature"), "baseline_rows", "new_rows", "psi")
+        .select(
+            F.get(F.lit(names), "position").alias("feature"), "baseline_rows", "new_rows", "psi"
+        )
     )
 
 

@@ -56,7 +56,9 @@ def quality_ratios(divide: Division = rounded_ratio) -> dict[str, Column]:
 
 def confusion(scores: DataFrame) -> DataFrame:
     """One row with tp, fp, fn and tn of the classifier's verdicts."""
-    return scores.agg(*[count.alias(name) for name, count in confusion_counts(is_likelier_fraud()).items()])
+    return scores.agg(
+        *[count.alias(name) for name, count in confusion_counts(is_likelier_fraud()).items()]
+    )
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
@@ -85,7 +87,10 @@ def classification_report(scores: DataFrame) -> DataFrame:
             F.sum(support).alias("support"),
             F.sum("tp").alias("correct"),
             F.sum(F.col("tp") + F.col("fp")).alias("predicted"),
-            *[or_zero(ratio(F.sum(value * weight), F.sum(weight))).alias(name) for name, value in ratios.items()],
+            *[
+                or_zero(ratio(F.sum(value * weight), F.sum(weight))).alias(name)
+                for name, value in ratios.items()
+            ],
             or_zero(ratio(F.max("all_correct"), F.max("all_rows"))).alias("accuracy"),
         )
     )
@@ -94,7 +99,9 @@ def classification_report(scores: DataFrame) -> DataFrame:
 def _curve(scores: DataFrame, models: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Per model and distinct score: the rows at that score, and tp and fp at or above it."""
     labelled = scores.where(is_labelled())
-    named = labelled.select(*by, "is_fraud", *[F.col(score).alias(name) for name, score in models.items()])
+    named = labelled.select(
+        *by, "is_fraud", *[F.col(score).alias(name) for name, score in models.items()]
+    )
     rows = named.unpivot([*by, "is_fraud"], list(models), "model", "threshold")
     steps = rows.groupBy(*by, "model", "threshold").agg(
         fraud_count("frauds"), F.count_if(is_legitimate()).alias("legitimate")
@@ -185,7 +192,7 @@ def fraud_share(rows: DataFrame) -> Fraction | None:
 
 
 def outlier_cutoff(scores: DataFrame, share: Fraction | None) -> float | None:
-    """The anomaly score above which ``share`` of the rows lie; the highest score without a share."""
+    """The anomaly score above which ``share`` of the rows lie; without a share, the highest."""
     return interpolated_quantile(scores, "anomaly_score", 1 - Fraction(share or 0))
 
 
@@ -219,7 +226,10 @@ def daily_errors(
 
 
 def weekly_metrics(
-    scores: DataFrame, thresholds: Sequence[float] = (policy.OPERATING_THRESHOLD, policy.DEFAULT_THRESHOLD)
+    scores: DataFrame, thresholds: Sequence[float] = (
+        policy.OPERATING_THRESHOLD,
+        policy.DEFAULT_THRESHOLD,
+    )
 ) -> DataFrame:
     """Per week, the classifier's AUC and its precision, recall and F1 at each threshold."""
     weeks = scores.where(is_labelled()).dropna(subset="step").withColumn("week", clock.week())

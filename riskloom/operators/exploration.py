@@ -48,7 +48,9 @@ def amount_histogram(rows: DataFrame, legitimate_bins: int = 60, fraud_bins: int
     position = F.when(F.col("is_constant"), bins / 2).otherwise((F.col("x") - start) / width)
     filled = (
         points.join(F.broadcast(two_classes), "is_fraud")
-        .groupBy(*two_classes.columns, F.least(F.floor(position), bins - 1).cast("int").alias("bin_no"))
+        .groupBy(
+            *two_classes.columns, F.least(F.floor(position), bins - 1).cast("int").alias("bin_no")
+        )
         .count()
         .groupBy(*two_classes.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
@@ -86,14 +88,18 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     coefficient = F.covar_pop("x", "y") / (F.stddev_pop("x") * F.stddev_pop("y"))
     clipped = F.least(F.greatest(coefficient, F.lit(-1.0)), F.lit(1.0))
     triangle = (
-        paired.select("pair", where_both(first, second).alias("x"), where_both(second, first).alias("y"))
+        paired.select(
+            "pair", where_both(first, second).alias("x"), where_both(second, first).alias("y")
+        )
         .groupBy("pair")
         .agg(F.when(varies, F.when(first == second, 1.0).otherwise(clipped)).alias("correlation"))
     )
 
     def cell(row: Column, column: Column) -> Column:
         names = F.lit(list(columns))
-        return F.struct(F.get(names, row).alias("feature_a"), F.get(names, column).alias("feature_b"))
+        return F.struct(
+            F.get(names, row).alias("feature_a"), F.get(names, column).alias("feature_b")
+        )
 
     mirrored = F.array_distinct(F.array(cell(first, second), cell(second, first)))
     return triangle.select(F.inline(mirrored), "correlation")

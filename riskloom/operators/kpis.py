@@ -33,7 +33,9 @@ def portfolio_counters(scored: DataFrame) -> DataFrame:
     )
 
 
-def model_quality(scores: DataFrame, models: Mapping[str, str] = evaluation.BOTH_MODELS) -> DataFrame:
+def model_quality(
+    scores: DataFrame, models: Mapping[str, str] = evaluation.BOTH_MODELS
+) -> DataFrame:
     """One row with the confusion counts and the rounded quality ratios of the models."""
 
     def of(model: str, measure: str) -> Column:
@@ -52,12 +54,14 @@ def model_quality(scores: DataFrame, models: Mapping[str, str] = evaluation.BOTH
 
 def metrics_of_log(scored: DataFrame) -> DataFrame:
     """A metrics record for transactions that were scored elsewhere, measured on all of them."""
-    counters = portfolio_counters(scored).drop("total_amount").withColumn("raw_rows", F.col("clean_rows"))
+    counters = portfolio_counters(scored).drop("total_amount").withColumn(
+        "raw_rows", F.col("clean_rows")
+    )
     return combine(counters, model_quality(scored))
 
 
 def kpi_cards(scored: DataFrame, quality: DataFrame, recommended: DataFrame) -> DataFrame:
-    """The ten KPI cards as (metric, value), given ``model_quality`` and a threshold recommendation."""
+    """The ten KPI cards as (metric, value), given ``model_quality`` and a recommended cut."""
     cards = {
         "Total Transactions": "clean_rows",
         "Total Volume USD": "total_amount",
@@ -70,8 +74,14 @@ def kpi_cards(scored: DataFrame, quality: DataFrame, recommended: DataFrame) ->
         "Recommended Threshold": "recommended_threshold",
         "Expected Cost USD": "expected_cost_usd",
     }
-    record = combine(portfolio_counters(scored), quality.select("rf_recall", "rf_precision", "rf_auc"), recommended)
-    return as_metric_rows(record.select(*[F.col(field).alias(card) for card, field in cards.items()]))
+    record = combine(
+        portfolio_counters(scored),
+        quality.select("rf_recall", "rf_precision", "rf_auc"),
+        recommended,
+    )
+    return as_metric_rows(
+        record.select(*[F.col(field).alias(card) for card, field in cards.items()])
+    )
 
 
 def _count(value: Column) -> Column:

@@ -24,7 +24,9 @@ def large_transactions(clean: DataFrame, limit: float = policy.REPORTING_LIMIT)
     return clean.where(F.col("amount") > limit)
 
 
-def large_high_risk_transactions(clean: DataFrame, limit: float = policy.REPORTING_LIMIT) -> DataFrame:
+def large_high_risk_transactions(
+    clean: DataFrame, limit: float = policy.REPORTING_LIMIT
+) -> DataFrame:
     """Transfers and cash-outs above the reporting limit."""
     return large_transactions(clean, limit).where(is_high_risk_type())
 
@@ -40,7 +42,9 @@ def high_risk_type_counts(clean: DataFrame) -> DataFrame:
 
 
 def structuring_days(
-    clean: DataFrame, more_than: int = policy.STRUCTURING_COUNT, limit: float = policy.REPORTING_LIMIT
+    clean: DataFrame,
+    more_than: int = policy.STRUCTURING_COUNT,
+    limit: float = policy.REPORTING_LIMIT,
 ) -> DataFrame:
     """Days on which a sender's many transactions together pass the reporting limit."""
     days = clean.groupBy("name_orig", "day").agg(txn_count(), total_amount())
@@ -63,7 +67,9 @@ def circular_pairs(clean: DataFrame) -> DataFrame:
     pairs = (
         clean.dropna(subset=["name_orig", "name_dest"])
         .groupBy(F.least(sender, receiver).alias("low"), F.greatest(sender, receiver).alias("high"))
-        .agg(F.count_if(sender <= receiver).alias("up"), F.count_if(sender >= receiver).alias("down"))
+        .agg(
+            F.count_if(sender <= receiver).alias("up"), F.count_if(sender >= receiver).alias("down")
+        )
         .where((F.col("up") > 0) & (F.col("down") > 0))
     )
 
@@ -122,11 +128,15 @@ def balance_exceptions(clean: DataFrame, tolerance: float = policy.BALANCE_TOLER
 
     def side(name: str, account: str, error: str) -> Column:
         return F.struct(
-            F.lit(name).alias("side"), F.col(account).alias("account"), F.col(error).alias("error_amount")
+            F.lit(name).alias("side"),
+            F.col(account).alias("account"),
+            F.col(error).alias("error_amount"),
         )
 
     sides = F.array(
-        side("sender", "name_orig", "balance_error"), side("receiver", "name_dest", "dest_balance_error")
+        side("sender", "name_orig", "balance_error"), side(
+            "receiver", "name_dest", "dest_balance_error"
+        )
     )
     return (
         clean.select("*", F.inline(sides))
@@ -153,11 +163,12 @@ def fraud_by_type(clean: DataFrame) -> DataFrame:
     """Volume, fraud and average amount (exact, rounded half up to cents) per channel."""
     amounts = F.count("amount")
     mean_cents = F.call_function("div", F.sum("amount") * 200 + amounts, amounts * 2)
+    mean = F.when(amounts > 0, mean_cents).cast("decimal(20,0)") / 100
     return clean.groupBy("txn_type", "suspicious_type_flag").agg(
         txn_count(),
         fraud_count(),
         percent(F.count_if(is_fraud()), F.count("*")).alias("fraud_rate"),
-        (F.when(amounts > 0, mean_cents).cast("decimal(20,0)") / 100).cast(MONEY).alias("avg_amount"),
+        mean.cast(MONEY).alias("avg_amount"),
     )
 
 
@@ -165,7 +176,9 @@ def fraud_by_amount_range(clean: DataFrame) -> DataFrame:
     """Volume and fraud in three amount ranges. An unknown amount is treated as high."""
     amount = F.col("amount")
     band = F.when(amount < MEDIUM_RANGE_START, "Low").when(amount < HIGH_RANGE_START, "Medium")
-    return clean.groupBy(band.otherwise("High").alias("amount_range")).agg(txn_count(), fraud_count())
+    return clean.groupBy(band.otherwise("High").alias("amount_range")).agg(
+        txn_count(), fraud_count()
+    )
 
 
 def hourly_volume(clean: DataFrame) -> DataFrame:
@@ -184,7 +197,9 @@ def fraud_trend(clean: DataFrame) -> DataFrame:
     """Fraud by day and type, by each alone and in total, rolled up from the finest grain."""
     grain = F.get(F.lit(["day_type", "day", "type", "total"]), F.grouping_id().cast("int"))
     cells = clean.groupBy("day", "txn_type").agg(txn_count(), fraud_count())
-    grains = cells.cube("day", "txn_type").agg(grain.alias("grain"), *sums("txn_count", "fraud_count"))
+    grains = cells.cube("day", "txn_type").agg(
+        grain.alias("grain"), *sums("txn_count", "fraud_count")
+    )
     fraud_rate = percent(F.col("fraud_count"), F.col("txn_count")).alias("fraud_rate")
     return grains.select("grain", "day", "txn_type", "txn_count", "fraud_count", fraud_rate)
 

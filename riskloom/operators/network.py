@@ -17,9 +17,15 @@ from riskloom.sources.workspace import Scratch, materialize
 
 def transfer_links(clean: DataFrame) -> DataFrame:
     """The transfers between two different, known accounts, from ``src`` to ``dst``."""
-    transfers = clean.where((F.col("txn_type") == "TRANSFER") & (F.col("name_orig") != F.col("name_dest")))
+    transfers = clean.where(
+        (F.col("txn_type") == "TRANSFER") & (F.col("name_orig") != F.col("name_dest"))
+    )
     return transfers.select(
-        F.col("name_orig").alias("src"), F.col("name_dest").alias("dst"), "step", "amount", "is_fraud"
+        F.col("name_orig").alias("src"),
+        F.col("name_dest").alias("dst"),
+        "step",
+        "amount",
+        "is_fraud",
     )
 
 
@@ -61,7 +67,9 @@ def flow_rings(clean: DataFrame) -> DataFrame:
 def three_party_flows(clean: DataFrame) -> DataFrame:
     """Round trips through two intermediaries, written from the smallest account name on."""
     with Scratch(clean.sparkSession, "three-party-flows") as scratch:
-        cycles = graph.directed_triangles(_save_pairs(clean, scratch, total_amount("weight")), scratch)
+        cycles = graph.directed_triangles(
+            _save_pairs(clean, scratch, total_amount("weight")), scratch
+        )
         start = F.array_position("legs.src", F.array_min("legs.src")).cast("int") - 1
         legs = [F.get("legs", (start + offset) % 3) for offset in range(3)]
         flows = cycles.select(
@@ -94,4 +102,6 @@ def _save_pairs(clean: DataFrame, scratch: Scratch, *totals: Column) -> DataFram
 def _describe_members(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give each account its component's summary. One component usually holds most accounts."""
     described = salted_join(members, summaries, ["component"], "name")
-    return materialize(described.drop("component").withColumnRenamed("name", "account"), "network-members")
+    return materialize(
+        described.drop("component").withColumnRenamed("name", "account"), "network-members"
+    )

@@ -48,7 +48,9 @@ def order_statistics(
     counts = {column: bins[-1].below + bins[-1].size for column, bins in first_bins.items()}
     wanted = {column: list(ranks(count)) for column, count in counts.items()}
     holders = {
-        (column, rank): _holder(first_bins[column], rank) for column in wanted for rank in wanted[column]
+        (column, rank): _holder(first_bins[column], rank)
+        for column in wanted
+        for rank in wanted[column]
     }
     while unsettled := {
         (column, rank): holder
@@ -59,7 +61,10 @@ def order_statistics(
         for (column, rank), holder in unsettled.items():
             holders[column, rank] = _holder(finer[holder], rank)
     return [
-        (counts.get(column, 0), [_value_at(holders[column, rank], rank) for rank in wanted.get(column, ())])
+        (
+            counts.get(column, 0),
+            [_value_at(holders[column, rank], rank) for rank in wanted.get(column, ())],
+        )
         for column in range(len(columns))
     ]
 
@@ -107,9 +112,13 @@ def _subdivide(values: DataFrame, parents: Sequence[_Bin]) -> dict[_Bin, list[_B
         f"parent int, column int, low {kind}, high {kind}, width double",
     )
     value, width = F.col("value"), F.col("width")
-    inside = values.join(F.broadcast(ranges), "column").where(value.between(F.col("low"), F.col("high")))
+    inside = values.join(F.broadcast(ranges), "column").where(
+        value.between(F.col("low"), F.col("high"))
+    )
     share = F.try_divide(value.cast("double") - F.col("low").cast("double"), width)
-    counted = _count_bins(inside, "parent", F.floor(share * BINS_PER_RANGE), F.when(width == 0, value))
+    counted = _count_bins(
+        inside, "parent", F.floor(share * BINS_PER_RANGE), F.when(width == 0, value)
+    )
     return {
         parent: _in_order(parent.column, parent.below, counted[index])
         for index, parent in enumerate(parents)

@@ -42,8 +42,12 @@ def with_risk(scores: DataFrame, anomaly_range: AnomalyRange | None = None) -> D
     """
     extremes = anomaly_range or AnomalyRange.of(scores)
     return (
-        scores.withColumn("anomaly_score_norm", risk.normalised_anomaly(F.col("anomaly_score"), *extremes))
-        .withColumn("risk_score", risk.risk_score(F.col("fraud_probability"), F.col("anomaly_score_norm")))
+        scores.withColumn(
+            "anomaly_score_norm", risk.normalised_anomaly(F.col("anomaly_score"), *extremes)
+        )
+        .withColumn(
+            "risk_score", risk.risk_score(F.col("fraud_probability"), F.col("anomaly_score_norm"))
+        )
         .withColumn("risk_level", risk.risk_level(F.col("risk_score")))
         .withColumn("predicted_fraud", risk.predicted_fraud())
     )
@@ -57,7 +61,8 @@ def level_definitions(spark: SparkSession) -> DataFrame:
             (level.name, order, level.score_min, level.score_max, level.sla_hours, level.action)
             for order, level in enumerate(RISK_LEVELS, start=1)
         ],
-        "risk_level string, risk_order int, score_min int, score_max int, sla_hours int, action string",
+        "risk_level string, risk_order int, score_min int, score_max int, "
+        "sla_hours int, action string",
     )
 
 
@@ -70,12 +75,20 @@ def for_every_level(totals: DataFrame) -> DataFrame:
 
 def level_summary(scored: DataFrame) -> DataFrame:
     """Volume, fraud and money per risk level."""
-    return for_every_level(scored.groupBy("risk_level").agg(txn_count(), fraud_count(), total_amount()))
+    return for_every_level(
+        scored.groupBy("risk_level").agg(txn_count(), fraud_count(), total_amount())
+    )
 
 
 def riskiest(scored: DataFrame, k: int = 500) -> DataFrame:
     """The transactions with the highest risk, whatever their level."""
-    scores = ("fraud_probability", "anomaly_score_norm", "risk_score", "risk_level", "predicted_fraud")
+    scores = (
+        "fraud_probability",
+        "anomaly_score_norm",
+        "risk_score",
+        "risk_level",
+        "predicted_fraud",
+    )
     listed = scored.select("txn_id", *_DESCRIPTION, *BALANCE_COLUMNS, *scores, "is_fraud")
     return top(listed, k, F.desc("risk_score"), F.asc("txn_id"))
 
@@ -86,19 +99,24 @@ def quality_sample(scored: DataFrame, share: float = 0.01, seed: int = SEED) ->
     The draw is a hash of the id, so a row keeps its decision however the table grows or is stored.
     """
     ticket = F.pmod(F.xxhash64(F.lit(f"quality sample {seed}"), "txn_id"), F.lit(_SAMPLING_TICKETS))
-    drawn = scored.where((F.col("risk_score") < LOW.score_max) & (ticket < share * _SAMPLING_TICKETS))
+    drawn = scored.where(
+        (F.col("risk_score") < LOW.score_max) & (ticket < share * _SAMPLING_TICKETS)
+    )
     return drawn.select("txn_id", "step", "amount", "risk_score")
 
 
 def alerts(scored: DataFrame) -> DataFrame:
     """The High and Critical transactions with their ``sla_hours`` and their deadline ``due_at``."""
-    flagged = scored.where(risk.is_alert()).withColumn("sla_hours", risk.sla_hours(F.col("risk_score")))
+    flagged = scored.where(risk.is_alert()).withColumn(
+        "sla_hours", risk.sla_hours(F.col("risk_score"))
+    )
     return flagged.withColumn("due_at", hours_after(F.col("scored_at"), F.col("sla_hours")))
 
 
 def alert_queue(scored: DataFrame) -> DataFrame:
     """The alerts, numbered in working order: highest risk first, then the earlier id."""
-    queue = SlicedWindow(alerts(scored), [], [-F.col("risk_score"), F.col("txn_id")]).rank("queue_position")
+    working_order = SlicedWindow(alerts(scored), [], [-F.col("risk_score"), F.col("txn_id")])
+    queue = working_order.rank("queue_position")
     return queue.select(
         "txn_id", "queue_position", *_DESCRIPTION, "risk_score", "risk_level", "sla_hours", "due_at"
     )

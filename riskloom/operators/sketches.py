@@ -19,15 +19,18 @@ COUNTERS_PER_UNIT = 10
 def amount_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """Estimated percentiles of the positive amounts, over all rows and per channel."""
     amounts = raw.where(F.col("amount") > 0).withColumn("txn_type", transactions.standard_type())
+    shares = [percentile / 100 for percentile in percentiles]
     groups = amounts.rollup("txn_type").agg(
         F.when(F.grouping("txn_type") == 1, "all").otherwise("type").alias("scope"),
         txn_count("amount_count"),
-        F.percentile_approx("amount", [p / 100 for p in percentiles], QUANTILE_ACCURACY).alias("estimate"),
+        F.percentile_approx("amount", shares, QUANTILE_ACCURACY).alias("estimate"),
     )
     return (
         groups.where((F.col("scope") == "all") | F.col("txn_type").isNotNull())
         .withColumn("percentile", F.lit(list(percentiles)))
-        .select("scope", "txn_type", "amount_count", F.inline(F.arrays_zip("percentile", "estimate")))
+        .select(
+            "scope", "txn_type", "amount_count", F.inline(F.arrays_zip("percentile", "estimate"))
+        )
         .select("scope", "txn_type", "percentile", "amount_count", "estimate")
     )
 
@@ -69,7 +72,9 @@ def heavy_receivers(raw: DataFrame, resolution: int = 1000) -> DataFrame:
     more is reported, none of less than one, and estimates are off by less than half a unit.
     """
     rows = raw.where(transactions.has_valid_amount()).dropna(subset="name_dest")
-    frequent = F.expr(f"approx_top_k(name_dest, {resolution:d}, {resolution * COUNTERS_PER_UNIT:d})")
+    frequent = F.expr(
+        f"approx_top_k(name_dest, {resolution:d}, {resolution * COUNTERS_PER_UNIT:d})"
+    )
     return (
         rows.agg(frequent.alias("frequent"), txn_count("total_rows"))
         .select(F.inline("frequent").alias("name_dest", "estimated_count"), "total_rows")

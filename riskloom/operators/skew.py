@@ -20,7 +20,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Ask for a broadcast of narrow rows whose counted size allows it; else leave the join to shuffle."""
+    """Ask to broadcast narrow rows if their count allows it; else leave the join to shuffle."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
@@ -47,7 +47,9 @@ def salted_join(
     renamed = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
     right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), same_key, "left" if keep_unmatched else "inner")
+    joined = left.join(
+        right.withColumnsRenamed(renamed), same_key, "left" if keep_unmatched else "inner"
+    )
     return joined.drop("_salt", *renamed.values())
 
 
@@ -78,7 +80,9 @@ class SlicedWindow:
         self._by = list(by)
         self._order = list(order)
         group = F.xxhash64(*by) if by else F.lit(0)
-        place = F.struct(group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(order)])
+        place = F.struct(
+            group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(order)]
+        )
         cuts, cut_groups = _choose_cuts(rows if like is None else like, place)
         self._is_cut = group.isin(sorted(set(cut_groups)))
         self._rows = _with_slice(rows, F.when(self._is_cut, place), cuts, len(cut_groups))
@@ -182,5 +186,8 @@ def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) ->
     place, below = F.col("_place"), F.col("_below")
     for bit in reversed(range(cut_count.bit_length())):
         further = below + (1 << bit)
-        rows = rows.withColumn("_below", F.when(F.get(cuts, further - 1) < place, further).otherwise(below))
-    return rows.withColumn("_slice", below * 2 + flag(F.get(cuts, below) == place)).drop("_place", "_below")
+        rows = rows.withColumn(
+            "_below", F.when(F.get(cuts, further - 1) < place, further).otherwise(below)
+        )
+    on_cut = flag(F.get(cuts, below) == place)
+    return rows.withColumn("_slice", below * 2 + on_cut).drop("_place", "_below")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions import clock, transactions
 from riskloom.functions.aggregates import fraud_count, sums, total_amount, txn_count
-from riskloom.functions.numeric import MONEY_TOTAL, flag, hundredths, or_zero, percent, ratio, rounded_ratio
+from riskloom.functions.numeric import (
+    MONEY_TOTAL,
+    flag,
+    hundredths,
+    or_zero,
+    percent,
+    ratio,
+    rounded_ratio,
+)
 from riskloom.functions.risk import is_alert, is_critical
 from riskloom.operators.risk import level_definitions
 from riskloom.operators.skew import SlicedWindow
@@ -42,13 +50,14 @@ def numbered_fact(scored: DataFrame) -> DataFrame:
 def type_dimension(scored: DataFrame) -> DataFrame:
     """Volume, money, fraud and mean risk per transaction type as written."""
     amounts, frauds = F.count("amount"), F.count_if(transactions.is_fraud())
+    risk_hundredths = F.sum(hundredths(F.col("risk_score")))
     is_watched = transactions.standard_type().isin(*policy.HIGH_RISK_TYPES)
     types = scored.dropna(subset="txn_type").groupBy("txn_type")
     return types.agg(
         amounts.alias("transactions"),
         or_zero(F.sum("amount")).alias("total_amount"),
         frauds.alias("frauds"),
-        rounded_ratio(F.sum(hundredths(F.col("risk_score"))), F.count("*") * 100, digits=2).alias("avg_risk"),
+        rounded_ratio(risk_hundredths, F.count("*") * 100, digits=2).alias("avg_risk"),
         rounded_ratio(frauds * 100, amounts).alias("fraud_rate_pct"),
         F.when(is_watched, "High").otherwise("Standard").alias("monitoring_priority"),
     ).withColumnRenamed("txn_type", "type_key")
@@ -63,7 +72,12 @@ def time_dimension(rows: DataFrame) -> DataFrame:
     """The calendar fields of every hour that has a transaction."""
     hours = rows.select("step").dropna().distinct()
     return hours.withColumns(
-        {"day": clock.day(), "hour": clock.hour(), "week": clock.week(), "period_label": clock.part_of_day()}
+        {
+            "day": clock.day(),
+            "hour": clock.hour(),
+            "week": clock.week(),
+            "period_label": clock.part_of_day(),
+        }
     )
 
 
@@ -78,7 +92,9 @@ def destination_dimension(rows: DataFrame) -> DataFrame:
 
 
 def _accounts(rows: DataFrame, role: str, name: str, is_empty: Column) -> DataFrame:
-    accounts = rows.dropna(subset=name).groupBy(F.lit(role).alias("role"), F.col(name).alias("account"))
+    accounts = rows.dropna(subset=name).groupBy(
+        F.lit(role).alias("role"), F.col(name).alias("account")
+    )
     return accounts.agg(
         txn_count(),
         F.min("step").alias("first_step"),
@@ -150,10 +166,14 @@ def broken_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
     A dimension's first column is its key, and the fact has a column of that name. All of them
     are checked with one scan of the fact and one aggregation, which no busy key can skew.
     """
-    keys = {name: F.col(dimension.columns[0]).cast("string") for name, dimension in dimensions.items()}
+    keys = {
+        name: F.col(dimension.columns[0]).cast("string") for name, dimension in dimensions.items()
+    }
     used = fact.select(*[key.alias(name) for name, key in keys.items()])
     defined = [
-        dimension.select(F.lit(name).alias("dimension"), keys[name].alias("key"), F.lit(1).alias("defined"))
+        dimension.select(
+            F.lit(name).alias("dimension"), keys[name].alias("key"), F.lit(1).alias("defined")
+        )
         for name, dimension in dimensions.items()
     ]
     return (

@@ -73,11 +73,13 @@ def sweep(scores: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
 def sweep_series(swept: DataFrame) -> DataFrame:
     """A sweep in the long form that charts take: one row per series and threshold."""
     series = ["expected_cost", "precision", "recall", "f1", "alerts"]
-    return swept.unpivot("threshold", series, "series", "value").select("series", "threshold", "value")
+    return swept.unpivot("threshold", series, "series", "value").select(
+        "series", "threshold", "value"
+    )
 
 
 def recommendation(swept: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """One row: the cheapest cut of a sweep, what happens there, and the two do-nothing baselines."""
+    """One row: a sweep's cheapest cut, what happens there, and the cost of having no model."""
     chosen = swept.agg(
         F.min_by(F.struct("*"), F.struct("expected_cost", "threshold")).alias("best"),
         F.min_by("threshold", F.struct(-F.col("f1"), "threshold")).alias("max_f1_threshold"),
@@ -108,7 +110,8 @@ ALERT_RULES_SCHEMA = """
     cost_assumptions struct<missed_fraud_FN_usd: double, false_alarm_FP_usd: double>,
     recommended_threshold double,
     at_recommended struct<
-        alerts_per_period: bigint, frauds_caught: bigint, frauds_missed: bigint, false_alarms: bigint,
+        alerts_per_period: bigint,
+        frauds_caught: bigint, frauds_missed: bigint, false_alarms: bigint,
         expected_cost_usd: double, precision: double, recall: double, f1: double>,
     max_f1_threshold double,
     baseline_cost_review_everything double,
@@ -126,7 +129,9 @@ _COMPARISONS = (
 
 def alert_rules(recommended: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """A ``recommendation`` as the nested record of ``ALERT_RULES_SCHEMA``."""
-    outcome = [name for name in recommended.columns if name not in ("recommended_threshold", *_COMPARISONS)]
+    outcome = [
+        name for name in recommended.columns if name not in ("recommended_threshold", *_COMPARISONS)
+    ]
     urgent_first = RISK_LEVELS[::-1]
     return recommended.select(
         F.struct(

@@ -36,7 +36,8 @@ class DashboardSummary:
 
     def applied_runs(self) -> list[date]:
         """The dates of the runs that the summary includes."""
-        [runs] = self._table.read().select(F.explode("runs").alias("run")).agg(F.collect_set("run")).first()
+        included = self._table.read().select(F.explode("runs").alias("run"))
+        [runs] = included.agg(F.collect_set("run")).first()
         return sorted(runs)
 
     def refresh(self, scores: DataFrame) -> None:
@@ -45,7 +46,9 @@ class DashboardSummary:
         Only the days that those runs touch are restated, from their stored totals.
         """
         run = clock.utc_date(F.col("scored_at"))
-        groups = scores.where(~run.isin(self.applied_runs())).groupBy(clock.day().alias("day"), "txn_type")
+        groups = scores.where(~run.isin(self.applied_runs())).groupBy(
+            clock.day().alias("day"), "txn_type"
+        )
         additions = groups.agg(
             txn_count(),
             fraud_count(),

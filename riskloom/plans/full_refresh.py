@@ -43,7 +43,9 @@ def run(
     progress = Progress(spark, f"{output}/progress", f"{fingerprint(raw)} {settings} {costs}")
 
     def scored() -> DataFrame:
-        return read_declared(spark, f"{output}/{training.SCORED_TABLE}", schemas.SCORED_TRANSACTIONS)
+        return read_declared(
+            spark, f"{output}/{training.SCORED_TABLE}", schemas.SCORED_TRANSACTIONS
+        )
 
     def validate() -> None:
         clean_table.validate(raw, f"{output}/validation")
@@ -53,7 +55,9 @@ def run(
         held_out_quality = read_record(spark, f"{output}/{training.METRICS}", kpis.METRICS_SCHEMA)
         recommended = thresholds.flatten_rules(tuning.read_rules(spark, output))
         rows = scored()
-        star_export.export_compact(rows, output, kpis.kpi_cards(rows, held_out_quality, recommended))
+        star_export.export_compact(
+            rows, output, kpis.kpi_cards(rows, held_out_quality, recommended)
+        )
 
     progress.run(validate=validate, clean=lambda: clean_table.build(raw, output))
     progress.run(train=lambda: training.run(raw, output, settings))

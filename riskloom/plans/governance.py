@@ -24,7 +24,9 @@ from riskloom.sources.tables import read_or_empty, write_table
 from riskloom.sources.workspace import Scratch
 
 
-def detect_anomalies(raw: DataFrame, output: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+def detect_anomalies(
+    raw: DataFrame, output: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Write and return ``anomaly_scores``, and save the detector with its outlier cutoff.
 
     Labels only say how large a share of the training rows should count as outliers.
@@ -54,12 +56,17 @@ def detect_anomalies(raw: DataFrame, output: str, settings: ModelSettings = DEFA
 def rank_features(raw: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the classifier as the main job does and rank the features it relies on."""
     with Scratch(raw.sparkSession, "importance") as scratch:
-        models, _ = fit_on_holdout(scratch.save(cleaning.distinct_rows(raw)), settings, with_detector=False)
+        models, _ = fit_on_holdout(
+            scratch.save(cleaning.distinct_rows(raw)), settings, with_detector=False
+        )
     return models.feature_importances(raw.sparkSession)
 
 
 def validate_out_of_time(
-    raw: DataFrame, output: str, first_later_step: int = FIRST_LATER_STEP, settings: ModelSettings = DEFAULT_SETTINGS
+    raw: DataFrame,
+    output: str,
+    first_later_step: int = FIRST_LATER_STEP,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train on the earlier period; write and return ``later_scores``, with their ``later_metrics``.
 
@@ -70,18 +77,32 @@ def validate_out_of_time(
     with Scratch(raw.sparkSession, "out-of-time") as scratch:
         labelled = scratch.save(cleaning.distinct_rows(raw).where(is_labelled()))
         earlier = labelled.where(~is_later)
-        models = ModelBundle.fit(earlier, FeatureEncoder.fit(earlier), settings, with_detector=False)
+        models = ModelBundle.fit(
+            earlier, FeatureEncoder.fit(earlier), settings, with_detector=False
+        )
         later = models.score(spread_over_cores(labelled.where(is_later), "txn_id"))
-        columns = ["txn_id", "step", "is_fraud", "fraud_probability", predicted_fraud().alias("predicted_fraud")]
+        columns = [
+            "txn_id",
+            "step",
+            "is_fraud",
+            "fraud_probability",
+            predicted_fraud().alias("predicted_fraud"),
+        ]
         scores = write_table(later.select(*columns), f"{output}/later_scores")
-    write_record(kpis.model_quality(scores, evaluation.CLASSIFIER).drop("iso_auc"), f"{output}/later_metrics")
+    write_record(
+        kpis.model_quality(scores, evaluation.CLASSIFIER).drop("iso_auc"), f"{output}/later_metrics"
+    )
     return scores
 
 
 def retrain_with_feedback(
-    history: DataFrame, edits: DataFrame, new_rows: DataFrame, output: str, settings: ModelSettings = DEFAULT_SETTINGS
+    history: DataFrame,
+    edits: DataFrame,
+    new_rows: DataFrame,
+    output: str,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Train on the history with the analysts' verdicts as labels, save the model and score new rows.
+    """Retrain with the analysts' verdicts as labels, save the model and score new rows.
 
     Writes and returns ``rescored``, whose rows also say what the model was trained on.
     """
@@ -94,11 +115,17 @@ def retrain_with_feedback(
             F.count_if(is_fraud()).alias("training_frauds"),
             F.count_if("relabelled").alias("relabelled_rows"),
         ).first()
-        models = ModelBundle.fit(training, FeatureEncoder.fit(training), settings, with_detector=False)
+        models = ModelBundle.fit(
+            training, FeatureEncoder.fit(training), settings, with_detector=False
+        )
     provenance = [F.lit(count).cast("long").alias(name) for name, count in counts.asDict().items()]
-    scores = score_once_each(models, new_rows).select("txn_id", "is_fraud", "fraud_probability", *provenance)
+    scores = score_once_each(models, new_rows).select(
+        "txn_id", "is_fraud", "fraud_probability", *provenance
+    )
     stored, _ = run_together(
-        spark, lambda: write_table(scores, f"{output}/rescored"), lambda: models.save(spark, f"{output}/{MODELS}")
+        spark, lambda: write_table(scores, f"{output}/rescored"), lambda: models.save(
+            spark, f"{output}/{MODELS}"
+        )
     )
     return stored
 
@@ -109,6 +136,8 @@ def update_metrics_history(scores: DataFrame, path: str) -> DataFrame:
     ``scores`` must hold all rows of each week that it touches.
     """
     weeks = evaluation.weekly_metrics(scores)
-    writer = weeks.repartition("week").write.partitionBy("week").option("partitionOverwriteMode", "dynamic")
+    writer = weeks.repartition("week").write.partitionBy("week").option(
+        "partitionOverwriteMode", "dynamic"
+    )
     writer.mode("overwrite").parquet(path)
     return read_or_empty(scores.sparkSession, path, weeks.schema).select(*weeks.columns)

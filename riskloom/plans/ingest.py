@@ -8,7 +8,7 @@ from riskloom.concurrency import run_together
 from riskloom.sources import schemas
 from riskloom.sources.landed_csv import parse_lines, read_lines
 from riskloom.sources.records import stack
-from riskloom.sources.tables import not_in, read_or_empty
+from riskloom.sources.tables import append, not_in, read_or_empty
 from riskloom.sources.workspace import Scratch
 
 LINE_KEY = ("file_name", "line_no")
@@ -38,7 +38,9 @@ class LandingZone:
 
     def outcomes(self) -> DataFrame:
         """What became of every line so far: its values, or why it was rejected."""
-        lines = stack([self.transactions().withColumnRenamed("txn_id", "line_id"), self.quarantine()])
+        lines = stack(
+            [self.transactions().withColumnRenamed("txn_id", "line_id"), self.quarantine()]
+        )
         return lines.select("line_id", *LINE_KEY, "reject_reason", *schemas.TRANSACTION_COLUMNS)
 
     def load_files(self, path: str) -> None:
@@ -50,10 +52,11 @@ class LandingZone:
         """Load files that are already split into numbered lines. Each line is parsed once."""
         with Scratch(self._spark, "ingest") as scratch:
             parsed = scratch.save(parse_lines(not_in(lines, self.outcomes(), LINE_KEY)))
-            accepted = parsed.where(F.col("reject_reason").isNull()).withColumnRenamed("line_id", "txn_id")
-            rejected = parsed.where(F.col("reject_reason").isNotNull())
+            is_accepted = F.col("reject_reason").isNull()
+            accepted = parsed.where(is_accepted).withColumnRenamed("line_id", "txn_id")
+            rejected = parsed.where(~is_accepted)
             run_together(
                 self._spark,
-                lambda: accepted.select(*RAW_TABLE.names).write.mode("append").parquet(self._raw_path),
-                lambda: rejected.select(*QUARANTINE.names).write.mode("append").parquet(self._quarantine_path),
+                lambda: append(accepted.select(*RAW_TABLE.names), self._raw_path),
+                lambda: append(rejected.select(*QUARANTINE.names), self._quarantine_path),
             )

@@ -32,6 +32,11 @@ def executive_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "run": kpis.report_figures(metrics, kpis.RUN_FIGURES),
     }
     if files.exists(spark, f"{folder}/{tuning.ALERT_RULES}"):
-        sections["alerting"] = kpis.report_figures(tuning.read_rules(spark, folder), kpis.ALERTING_FIGURES)
-    run_together(spark, *[partial(write_csv, lines, f"{folder}/report/{name}") for name, lines in sections.items()])
+        sections["alerting"] = kpis.report_figures(
+            tuning.read_rules(spark, folder), kpis.ALERTING_FIGURES
+        )
+    run_together(
+        spark,
+        *[partial(write_csv, lines, f"{folder}/report/{name}") for name, lines in sections.items()],
+    )
     return sections

@@ -25,7 +25,7 @@ def measured_kpis(scored: DataFrame) -> DataFrame:
 
 
 def export_compact(scored: DataFrame, output: str, kpi_cards: DataFrame | None = None) -> DataFrame:
-    """Publish the numbered fact, three dimensions and the KPIs as Parquet and CSV; return the fact."""
+    """Publish the fact, three dimensions and the KPIs as Parquet and CSV; return the fact."""
     dimensions = star.compact_dimensions(scored)
     tables = {
         FACT_TABLE: star.numbered_fact(scored),
@@ -48,8 +48,13 @@ def export_wide(scored: DataFrame, output: str) -> DataFrame:
 
 def export_accounts(rows: DataFrame, output: str) -> DataFrame:
     """Write the origin and the destination dimension alone; return the rows of both."""
-    tables = {"dim_origin": star.origin_dimension(rows), "dim_destination": star.destination_dimension(rows)}
-    origins, destinations = _write_all(tables, lambda table, name: write_table(table, f"{output}/{name}")).values()
+    tables = {
+        "dim_origin": star.origin_dimension(rows),
+        "dim_destination": star.destination_dimension(rows),
+    }
+    origins, destinations = _write_all(
+        tables, lambda table, name: write_table(table, f"{output}/{name}")
+    ).values()
     return origins.union(destinations)
 
 
@@ -63,4 +68,9 @@ def _write_all(
     tables: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame]
 ) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, run_together(spark, *[partial(write, table, name) for name, table in tables.items()])))
+    return dict(
+        zip(
+            tables,
+            run_together(spark, *[partial(write, table, name) for name, table in tables.items()]),
+        )
+    )

@@ -8,7 +8,7 @@ from riskloom.operators.cases import EDITABLE_FIELDS, case_states
 from riskloom.operators.skew import salted_join
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import CASE_EDITS
-from riskloom.sources.tables import not_in, read_or_empty
+from riskloom.sources.tables import append, not_in, read_or_empty
 
 TRACKER_SCHEMA = (
     "txn_id bigint, risk_score double, case_status string, assignee string, note string, "
@@ -54,8 +54,12 @@ class InvestigationTracker:
             self._cases.upsert(self._with_states(touched))
 
         def set_aside() -> None:
-            matched = salted_join(edits, cases, ["txn_id"], "edit_id", keep_unmatched=True, like=delivery)
-            self._append_new(matched.where(F.col("risk_score").isNull()).drop("risk_score"), self._unmatched_path)
+            matched = salted_join(
+                edits, cases, ["txn_id"], "edit_id", keep_unmatched=True, like=delivery
+            )
+            self._append_new(
+                matched.where(F.col("risk_score").isNull()).drop("risk_score"), self._unmatched_path
+            )
 
         run_together(self._spark, update_cases, set_aside)
 
@@ -67,4 +71,4 @@ class InvestigationTracker:
         return read_or_empty(self._spark, path, CASE_EDITS)
 
     def _append_new(self, edits: DataFrame, path: str) -> None:
-        not_in(edits, self._edits(path), ["edit_id"]).write.mode("append").parquet(path)
+        append(not_in(edits, self._edits(path), ["edit_id"]), path)

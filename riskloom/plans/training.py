@@ -46,12 +46,18 @@ def fit_on_holdout(
 ) -> tuple[ModelBundle, DataFrame]:
     """Fit to the training part of distinct rows; also returns the rows with their ``split``."""
     rows, encoder = run_together(
-        rows.sparkSession, partial(split.stratified_split, rows, settings), partial(FeatureEncoder.fit, rows)
+        rows.sparkSession,
+        partial(split.stratified_split, rows, settings),
+        partial(FeatureEncoder.fit, rows),
     )
-    return ModelBundle.fit(split.training_rows(rows), encoder, settings, with_detector=with_detector), rows
+    return ModelBundle.fit(
+        split.training_rows(rows), encoder, settings, with_detector=with_detector
+    ), rows
 
 
-def train_for_serving(raw: DataFrame, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> ModelBundle:
+def train_for_serving(
+    raw: DataFrame, folder: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> ModelBundle:
     """Train both models and save them, without the scores and reports of a full run."""
     with Scratch(raw.sparkSession, "training") as scratch:
         distinct = scratch.save(cleaning.distinct_rows(raw))

@@ -12,10 +12,12 @@ ALERT_RULES = "alert_rules"
 
 
 def run(scores: DataFrame, output: str, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """Write the sweep as CSV and the ``alert_rules`` as JSON; return the recommendation as one row."""
+    """Write the sweep as CSV and the ``alert_rules`` as JSON; return the recommendation."""
     swept, sweep_path = thresholds.sweep(scores, costs), f"{output}/csv/{SWEEP_TABLE}"
     write_csv(swept, sweep_path)
-    recommended = thresholds.recommendation(read_csv(scores.sparkSession, sweep_path, swept.schema), costs)
+    recommended = thresholds.recommendation(
+        read_csv(scores.sparkSession, sweep_path, swept.schema), costs
+    )
     rules = write_record(thresholds.alert_rules(recommended, costs), f"{output}/{ALERT_RULES}")
     return thresholds.flatten_rules(rules)
 

@@ -17,7 +17,9 @@ def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk score, level and alert tier of every scored transaction."""
     tier = alert_tier(F.col("risk_score")).alias("alert_tier")
     scored = scored_log(spark, data_dir)
-    return scored.select("txn_id", "anomaly_score_norm", "risk_score", "risk_level", tier, "predicted_fraud")
+    return scored.select(
+        "txn_id", "anomaly_score_norm", "risk_score", "risk_level", tier, "predicted_fraud"
+    )
 
 
 RISK_SCORES_SQL = f"""

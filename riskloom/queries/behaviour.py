@@ -47,7 +47,8 @@ def dormant_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DORMANT_SENDERS_SQL = f"""
-WITH {CLEAN_CTE} SELECT name_orig, count(*) AS txn_count FROM clean GROUP BY ALL HAVING txn_count < 3
+WITH {CLEAN_CTE}
+SELECT name_orig, count(*) AS txn_count FROM clean GROUP BY ALL HAVING txn_count < 3
 """
 
 
@@ -75,7 +76,8 @@ def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 RUNNING_TOTALS_SQL = f"""
 WITH {CLEAN_CTE}
 SELECT txn_id, name_orig, step,
-    sum(amount) OVER (PARTITION BY name_orig ORDER BY step NULLS LAST)::DECIMAL(25,2) AS running_total
+    sum(amount) OVER (PARTITION BY name_orig ORDER BY step NULLS LAST)::DECIMAL(25,2)
+        AS running_total
 FROM clean
 """
 
@@ -122,7 +124,8 @@ WITH {CLEAN_CTE}, judged AS (
         count(*) OVER same_day > 5 AND sum(amount) OVER same_day > 200000 AS is_structured,
         count(*) OVER (PARTITION BY name_orig, name_dest) > 10 AS is_repeated,
         name_orig <> name_dest AND EXISTS (
-            FROM clean back WHERE back.name_orig = sent.name_dest AND back.name_dest = sent.name_orig
+            FROM clean back
+            WHERE back.name_orig = sent.name_dest AND back.name_dest = sent.name_orig
         ) AS is_returned,
         amount::DECIMAL(19,2) * count(amount) OVER sender > 3 * sum(amount) OVER sender AS is_spike
     FROM clean sent WHERE name_orig IS NOT NULL

@@ -7,7 +7,13 @@ from riskloom.operators.spreading import spread_over_cores
 from riskloom.plans import clean_table
 from riskloom.plans.incremental_clean import IncrementalCleanTable
 from riskloom.plans.ingest import LandingZone
-from riskloom.queries.inputs import CLEAN_COLUMNS_SQL, CLEAN_CTE, DISTINCT_CTE, FRAUDS_SQL, half_even_sql
+from riskloom.queries.inputs import (
+    CLEAN_COLUMNS_SQL,
+    CLEAN_CTE,
+    DISTINCT_CTE,
+    FRAUDS_SQL,
+    half_even_sql,
+)
 from riskloom.sources.tables import load
 from riskloom.sources.workspace import new_folder
 
@@ -115,7 +121,8 @@ UNION ALL SELECT txn_id, 'missing_value' FROM valid
 UNION ALL SELECT txn_id, 'unknown_type' FROM valid
     WHERE kind NOT IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
 UNION ALL SELECT txn_id, 'negative_balance' FROM valid
-    WHERE old_balance_orig < 0 OR new_balance_orig < 0 OR old_balance_dest < 0 OR new_balance_dest < 0
+    WHERE old_balance_orig < 0 OR new_balance_orig < 0
+        OR old_balance_dest < 0 OR new_balance_dest < 0
 UNION ALL SELECT txn_id, 'sender_balance' FROM valid
     WHERE kind IN ('TRANSFER', 'CASH_OUT') AND old_balance_orig - amount <> new_balance_orig
 UNION ALL SELECT txn_id, 'receiver_balance' FROM valid

@@ -8,7 +8,9 @@ from riskloom.queries.inputs import FRAUDS_SQL, LABELLED_CTE, half_even_sql
 from riskloom.sources.tables import load
 from riskloom.sources.workspace import new_folder
 
-CURVE_CTE = f"""{LABELLED_CTE}, models AS (SELECT unnest(['classifier', 'anomaly']) AS model), ranked AS (
+CURVE_CTE = f"""{LABELLED_CTE}, models AS (
+    SELECT unnest(['classifier', 'anomaly']) AS model
+), ranked AS (
     SELECT is_fraud, unnest(['classifier', 'anomaly']) AS model,
         unnest([fraud_probability, anomaly_score]) AS threshold
     FROM labelled
@@ -30,7 +32,8 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 RANKING_QUALITY_SQL = f"""
 WITH {CURVE_CTE}
 SELECT model, coalesce(max(tp), 0) AS positives, coalesce(max(fp), 0) AS negatives,
-    sum(frauds * (all_legitimate - fp + legitimate / 2)) / max(all_frauds * all_legitimate) AS roc_auc,
+    sum(frauds * (all_legitimate - fp + legitimate / 2))
+        / max(all_frauds * all_legitimate) AS roc_auc,
     sum(frauds * tp / (tp + fp)) / max(all_frauds) AS average_precision
 FROM models LEFT JOIN curve USING (model) GROUP BY model
 """
@@ -83,7 +86,8 @@ CLASSIFICATION_REPORT_SQL = f"""
 WITH cells AS ({CONFUSION_MATRIX_SQL}), counts AS (
     SELECT actual::TEXT AS label, sum(txn_count)::BIGINT AS support,
         sum(txn_count) FILTER (predicted = actual)::BIGINT AS correct,
-        (SELECT sum(txn_count) FROM cells said WHERE said.predicted = cells.actual)::BIGINT AS predicted
+        (SELECT sum(txn_count) FROM cells said WHERE said.predicted = cells.actual)::BIGINT
+            AS predicted
     FROM cells GROUP BY actual
 ), classes AS (
     SELECT *, coalesce(correct / nullif(predicted, 0), 0) AS "precision",
@@ -98,7 +102,8 @@ UNION ALL
 SELECT average, sum(support)::BIGINT, sum(correct)::BIGINT, sum(predicted)::BIGINT,
     sum("precision" * weight), sum(recall * weight), sum(f1 * weight), max(accuracy)
 FROM (
-    SELECT *, unnest(['macro avg', 'weighted avg']) AS average, unnest([0.5, share]) AS weight FROM classes
+    SELECT *, unnest(['macro avg', 'weighted avg']) AS average, unnest([0.5, share]) AS weight
+    FROM classes
 )
 GROUP BY average
 """
@@ -111,7 +116,8 @@ def outlier_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTLIER_RECALL_SQL = f"""
 WITH {LABELLED_CTE}, totals AS (
-    SELECT count(*) AS n, {FRAUDS_SQL} AS frauds, list(anomaly_score ORDER BY anomaly_score) AS scores,
+    SELECT count(*) AS n, {FRAUDS_SQL} AS frauds,
+        list(anomaly_score ORDER BY anomaly_score) AS scores,
         (n - 1) * (n - frauds) / nullif(n, 0) AS place
     FROM labelled
 ), limits AS (
@@ -136,14 +142,17 @@ SELECT floor(step / 24)::INT AS day,
     count(*) FILTER (is_fraud = 0 AND fraud_probability >= 0.06) AS fp,
     count(*) FILTER (is_fraud = 1) - tp AS fn, count(*) FILTER (is_fraud = 0) - fp AS tn,
     count(*) - tp - fp - fn - tn AS unlabelled, (500 * fn + 8 * fp)::DOUBLE AS expected_cost,
-    coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall
+    coalesce(tp / nullif(tp + fp, 0), 0) AS "precision",
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall
 FROM score_log GROUP BY 1
 """
 
 
 def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the classifier's quality per week, and return the stored table."""
-    return update_metrics_history(load(spark, data_dir, "score_log"), new_folder(spark, "metrics-history"))
+    return update_metrics_history(
+        load(spark, data_dir, "score_log"), new_folder(spark, "metrics-history")
+    )
 
 
 METRICS_HISTORY_SQL = f"""
@@ -164,7 +173,8 @@ WITH {LABELLED_CTE}, weeks AS (
 SELECT week, 'roc_auc' AS metric, NULL::DOUBLE AS threshold,
     {half_even_sql("ranks - p * (p + 1)", "2 * p * n")} AS value
 FROM rank_sums
-UNION ALL SELECT week, 'precision', threshold, coalesce({half_even_sql("tp", "alerts")}, 0) FROM counts
+UNION ALL
+SELECT week, 'precision', threshold, coalesce({half_even_sql("tp", "alerts")}, 0) FROM counts
 UNION ALL SELECT week, 'recall', threshold, coalesce({half_even_sql("tp", "frauds")}, 0) FROM counts
 UNION ALL
 SELECT week, 'f1', threshold, coalesce({half_even_sql("2 * tp", "alerts + frauds")}, 0) FROM counts
@@ -184,7 +194,8 @@ WITH {LABELLED_CTE}, judged AS (
         if(amount > 200000, 'large_amount', NULL),
         if(abs(old_balance_orig - amount - new_balance_orig) > 1, 'sender_mismatch', NULL),
         if(abs(new_balance_dest - old_balance_dest - amount) > 1, 'receiver_mismatch', NULL),
-        if(name_orig IS NOT NULL AND amount::DECIMAL(19,2) * count(*) FILTER (amount > 0) OVER sender
+        if(name_orig IS NOT NULL
+            AND amount::DECIMAL(19,2) * count(*) FILTER (amount > 0) OVER sender
             > 3 * sum(amount) FILTER (amount > 0) OVER sender, 'amount_spike', NULL)
     ]) AS firing
     FROM labelled WINDOW sender AS (PARTITION BY name_orig)

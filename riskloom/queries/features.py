@@ -12,7 +12,9 @@ from riskloom.sources.workspace import materialize, new_folder
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the named features of every distinct transaction."""
-    return feature_tables.write_features(load(spark, data_dir, "txn_log"), new_folder(spark, "features"))
+    return feature_tables.write_features(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "features")
+    )
 
 
 FEATURES_CTE = f"""{DISTINCT_CTE}, features AS (
@@ -26,7 +28,8 @@ FEATURES_CTE = f"""{DISTINCT_CTE}, features AS (
         amount::DOUBLE / nullif(old_balance_orig + 1, 0)::DOUBLE AS amt_to_orig_bal,
         if(name_dest LIKE 'M%', 1, 0) AS is_merchant_dest,
         (step % 24 + 24) % 24 AS hour,
-        if(amount > (SELECT quantile_cont(amount::DOUBLE, 0.99) FROM distinct_rows), 1, 0) AS high_amount,
+        if(amount > (SELECT quantile_cont(amount::DOUBLE, 0.99) FROM distinct_rows), 1, 0)
+            AS high_amount,
         floor(step / 24)::INT AS day, is_fraud
     FROM distinct_rows
 )"""
@@ -35,7 +38,9 @@ ENGINEERED_FEATURES_SQL = f"WITH {FEATURES_CTE} SELECT * FROM features"
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the number array that the models read for every distinct transaction."""
-    return feature_tables.write_vectors(load(spark, data_dir, "txn_log"), new_folder(spark, "vectors"))
+    return feature_tables.write_vectors(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "vectors")
+    )
 
 
 MODEL_INPUT_VECTORS_SQL = f"""
@@ -45,15 +50,18 @@ WITH {FEATURES_CTE}, numbers AS (
     FROM features
 )
 SELECT txn_id,
-    [coalesce(x, 0) FOR x IN numbers] || [if(x = txn_type, 1, 0)::DOUBLE FOR x IN spellings] AS features,
+    [coalesce(x, 0) FOR x IN numbers]
+        || [if(x = txn_type, 1, 0)::DOUBLE FOR x IN spellings] AS features,
     is_fraud
 FROM numbers JOIN distinct_rows USING (txn_id)
 """
 
 
 def standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise all transactions by the training period; returns the fitted values per feature."""
-    return feature_tables.standardize(load(spark, data_dir, "txn_log"), new_folder(spark, "standardized"))
+    """Standardise all transactions by the training period; returns each feature's fit."""
+    return feature_tables.standardize(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "standardized")
+    )
 
 
 STANDARDIZATION_SQL = f"""

@@ -51,7 +51,8 @@ SCORED_CTE = """normalised AS (
     FROM score_log
 ), scored AS (
     SELECT *,
-        round_even((0.7::DOUBLE * fraud_probability * 100 + 0.3::DOUBLE * anomaly_score_norm) * 100, 0)
+        round_even(
+            (0.7::DOUBLE * fraud_probability * 100 + 0.3::DOUBLE * anomaly_score_norm) * 100, 0)
             / 100 AS risk_score,
         CASE WHEN risk_score <= 25 THEN 'Low' WHEN risk_score <= 50 THEN 'Medium'
              WHEN risk_score <= 75 THEN 'High' ELSE 'Critical' END AS risk_level,
@@ -63,5 +64,6 @@ FRAUDS_SQL = "count(*) FILTER (is_fraud = 1)"
 
 
 def half_even_sql(numerator: str, denominator: str, digits: int = 4) -> str:
-    """SQL for a ratio of whole numbers rounded half to even. Scaling before dividing keeps ties exact."""
-    return f"(round_even(({numerator})::DOUBLE * {10**digits} / nullif({denominator}, 0), 0) / {10**digits})"
+    """SQL for a ratio of whole numbers rounded half to even. Scaling first keeps ties exact."""
+    scale = 10**digits
+    return f"(round_even(({numerator})::DOUBLE * {scale} / nullif({denominator}, 0), 0) / {scale})"

@@ -19,9 +19,25 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main batch job and return the scored transactions."""
-    scored = training.run(load(spark, data_dir, "txn_log"), new_folder(spark, "training-run")).scored
-    description = ["txn_id", "step", "txn_type", "amount", "name_orig", "name_dest", *BALANCE_COLUMNS]
-    outputs = ["fraud_probability", "anomaly_score", "anomaly_score_norm", "risk_score", "risk_level"]
+    scored = training.run(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "training-run")
+    ).scored
+    description = [
+        "txn_id",
+        "step",
+        "txn_type",
+        "amount",
+        "name_orig",
+        "name_dest",
+        *BALANCE_COLUMNS,
+    ]
+    outputs = [
+        "fraud_probability",
+        "anomaly_score",
+        "anomaly_score_norm",
+        "risk_score",
+        "risk_level",
+    ]
     return scored.select(*description, "is_fraud", "split", *outputs, "predicted_fraud")
 
 
@@ -37,7 +53,9 @@ def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFram
     model_folder = f"{output}/{training.MODELS}"
     training.train_for_serving(load(spark, data_dir, "txn_log"), model_folder)
     scored = scoring.score_batch(load(spark, data_dir, "txn_feed"), model_folder, output)
-    return scored.select("txn_id", "amount", "is_fraud", "fraud_probability", "anomaly_score", "predicted_fraud")
+    return scored.select(
+        "txn_id", "amount", "is_fraud", "fraud_probability", "anomaly_score", "predicted_fraud"
+    )
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +70,16 @@ UNION ALL SELECT unnest(['scored_transactions', 'fact_transactions']), count(*)
 UNION ALL SELECT 'top_high_risk', least(count(*), 500) FROM distinct_rows
 UNION ALL SELECT 'dim_transaction_type', count(DISTINCT txn_type) FROM txn_log
 UNION ALL SELECT 'dim_date', count(DISTINCT step) FROM txn_log
-UNION ALL VALUES ('dim_risk_level', 4), ('threshold_sweep', 99), ('alert_rules', 1), ('kpi_measures', 10)
+UNION ALL VALUES ('dim_risk_level', 4), ('threshold_sweep', 99),
+    ('alert_rules', 1), ('kpi_measures', 10)
 """
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct transaction with its isolation-forest score and outlier mark."""
-    return governance.detect_anomalies(load(spark, data_dir, "txn_log"), new_folder(spark, "anomaly-scores"))
+    return governance.detect_anomalies(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "anomaly-scores")
+    )
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +89,14 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's transactions, scored by a classifier that saw only the weeks before."""
-    return governance.validate_out_of_time(load(spark, data_dir, "txn_log"), new_folder(spark, "later-period"))
+    return governance.validate_out_of_time(
+        load(spark, data_dir, "txn_log"), new_folder(spark, "later-period")
+    )
 
 
 def feedback_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed, scored by a classifier retrained on the analysts' verdicts."""
-    history, edits, feed = (load(spark, data_dir, name) for name in ("score_log", "case_edits", "txn_feed"))
+    history, edits, feed = (
+        load(spark, data_dir, name) for name in ("score_log", "case_edits", "txn_feed")
+    )
     return governance.retrain_with_feedback(history, edits, feed, new_folder(spark, "retrained"))

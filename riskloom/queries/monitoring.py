@@ -252,7 +252,8 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ACTIVITY_SQL = f"""
-WITH {CLEAN_CTE} SELECT day, count(*) AS txn_count, {FRAUDS_SQL} AS fraud_count FROM clean GROUP BY ALL
+WITH {CLEAN_CTE}
+SELECT day, count(*) AS txn_count, {FRAUDS_SQL} AS fraud_count FROM clean GROUP BY ALL
 """
 
 
@@ -285,4 +286,6 @@ def missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.missed_fraud(clean_log(spark, data_dir))
 
 
-MISSED_FRAUD_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean WHERE is_fraud = 1 AND is_flagged_fraud = 0"
+MISSED_FRAUD_SQL = f"""
+WITH {CLEAN_CTE} SELECT * FROM clean WHERE is_fraud = 1 AND is_flagged_fraud = 0
+"""

@@ -48,7 +48,8 @@ WITH RECURSIVE {LINKS_CTE}, reach(origin, target) AS (
     SELECT origin, dst FROM reach JOIN links ON src = target
 ), members AS (
     SELECT origin AS account, min(target) AS ring_id, count(*) AS ring_size
-    FROM (SELECT origin, target FROM reach INTERSECT SELECT target, origin FROM reach) GROUP BY origin
+    FROM (SELECT origin, target FROM reach INTERSECT SELECT target, origin FROM reach)
+    GROUP BY origin
 )
 SELECT members.*, ring_amount
 FROM members JOIN (
@@ -66,7 +67,8 @@ def three_party_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 THREE_PARTY_FLOWS_SQL = f"""
-WITH {LINKS_CTE}, legs AS (SELECT src, dst, sum(amount)::DECIMAL(25,2) AS amount FROM links GROUP BY ALL)
+WITH {LINKS_CTE},
+legs AS (SELECT src, dst, sum(amount)::DECIMAL(25,2) AS amount FROM links GROUP BY ALL)
 SELECT ab.src AS account_a, bc.src AS account_b, ca.src AS account_c,
     ab.amount AS amount_ab, bc.amount AS amount_bc, ca.amount AS amount_ca
 FROM legs ab JOIN legs bc ON bc.src = ab.dst JOIN legs ca ON ca.src = bc.dst AND ca.dst = ab.src

@@ -57,7 +57,8 @@ SELECT txn_type AS type_key, count(amount) AS transactions,
     coalesce(sum(amount), 0)::DECIMAL(25,2) AS total_amount, {FRAUDS_SQL} AS frauds,
     {half_even_sql("sum(round(risk_score * 100))", "100 * count(*)", 2)} AS avg_risk,
     {half_even_sql("100 * frauds", "transactions")} AS fraud_rate_pct,
-    if(upper(trim(txn_type, ' ')) IN ('TRANSFER', 'CASH_OUT'), 'High', 'Standard') AS monitoring_priority
+    if(upper(trim(txn_type, ' ')) IN ('TRANSFER', 'CASH_OUT'), 'High', 'Standard')
+        AS monitoring_priority
 FROM scored WHERE txn_type IS NOT NULL GROUP BY txn_type
 """
 
@@ -77,7 +78,9 @@ FROM score_log WHERE step IS NOT NULL
 
 def account_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the origin and the destination dimension, and return the rows of both."""
-    return star_export.export_accounts(load(spark, data_dir, "score_log"), new_folder(spark, "accounts"))
+    return star_export.export_accounts(
+        load(spark, data_dir, "score_log"), new_folder(spark, "accounts")
+    )
 
 
 ACCOUNT_DIMENSIONS_SQL = """
@@ -125,7 +128,7 @@ FROM ({RECOMMENDATION_SQL})
 
 
 def executive_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the metrics and the alert rules, build the report from them, and return its headline."""
+    """Store the metrics and the alert rules, build the report from them, return its headline."""
     scored, folder = scored_log(spark, data_dir), new_folder(spark, "executive-report")
     run_together(
         spark,
@@ -139,11 +142,13 @@ EXECUTIVE_FIGURES_SQL = f"""
 WITH {HEADLINES_CTE}, figures AS (
     SELECT unnest(range(1, 9))::INT AS position,
         unnest({[label for label, _, _ in kpis.HEADLINE_FIGURES]}) AS label,
-        unnest([scored_rows, frauds, fraud_rate, flagged, rf_auc, rf_recall, rf_precision, iso_auc]) AS value
+        unnest([scored_rows, frauds, fraud_rate, flagged,
+            rf_auc, rf_recall, rf_precision, iso_auc]) AS value
     FROM headlines
 )
 SELECT *, coalesce(CASE WHEN position = 3 THEN value::TEXT || '%'
-    WHEN position <= 4 THEN printf('%,d', value::BIGINT) ELSE printf('%.4f', value) END, 'n/a') AS display
+    WHEN position <= 4 THEN printf('%,d', value::BIGINT)
+    ELSE printf('%.4f', value) END, 'n/a') AS display
 FROM figures
 """
 
@@ -162,7 +167,8 @@ SELECT grouping(txn_type, risk_level, day)::INT AS rolled_up, txn_type, risk_lev
     count(*) FILTER (risk_score > 50) AS high_critical_alerts,
     count(*) FILTER (risk_score > 75) AS critical_alerts,
     sum(amount)::DECIMAL(25,2) AS total_amount,
-    sum(amount) FILTER (is_fraud = 1)::DOUBLE / count(amount) FILTER (is_fraud = 1) AS avg_fraud_amount,
+    sum(amount) FILTER (is_fraud = 1)::DOUBLE / count(amount) FILTER (is_fraud = 1)
+        AS avg_fraud_amount,
     sum(round(risk_score * 100)) / (100 * count(*)) AS avg_risk_score
 FROM (SELECT *, floor(step / 24)::INT AS day FROM scored)
 GROUP BY CUBE (txn_type, risk_level, day) HAVING total_transactions > 0

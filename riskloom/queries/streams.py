@@ -23,7 +23,9 @@ def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_folder(spark, 'stream')}/clean_feed"
     monitoring.start_cleaning(_stream(spark, data_dir), path).awaitTermination()
     stored = read_or_empty(spark, path, schemas.TXN_FEED)
-    return stored.select("step", "name_orig", "name_dest", "amount", "txn_id", "sent_at", "txn_type")
+    return stored.select(
+        "step", "name_orig", "name_dest", "amount", "txn_id", "sent_at", "txn_type"
+    )
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ HOURLY_VOLUME_SQL = f"""
 WITH {MESSAGES_CTE}
 SELECT step, count(*) AS txn_count, {FRAUDS_SQL} AS fraud_count,
     sum(amount)::DECIMAL(25,2) AS total_amount,
-    count(*) FILTER (epoch(sent_at) >= epoch(DATE '2026-03-02') + 3600 * (step::BIGINT + 1)) AS late_count
+    count(*) FILTER (epoch(sent_at) >= epoch(DATE '2026-03-02') + 3600 * (step::BIGINT + 1))
+        AS late_count
 FROM messages WHERE step IS NOT NULL GROUP BY step
 """
 
@@ -71,7 +74,8 @@ AMOUNT_SPIKES_SQL = f"""
 WITH {CLEAN_CTE}, {MESSAGES_CTE}
 SELECT txn_id, name_orig, step, amount, total::DOUBLE / n AS avg_amount
 FROM messages
-JOIN (SELECT name_orig, sum(amount) AS total, count(amount) AS n FROM clean GROUP BY ALL) USING (name_orig)
+JOIN (SELECT name_orig, sum(amount) AS total, count(amount) AS n FROM clean GROUP BY ALL)
+    USING (name_orig)
 WHERE amount::DECIMAL(19,2) * n > 3 * total
 """
 
@@ -101,7 +105,9 @@ def live_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_status.status_table(spark, path).read()
 
 
-LIVE_CASE_STATUS_SQL = f"WITH {CASE_STATES_CTE} SELECT txn_id, case_status, assignee, edit_count FROM states"
+LIVE_CASE_STATUS_SQL = f"""
+WITH {CASE_STATES_CTE} SELECT txn_id, case_status, assignee, edit_count FROM states
+"""
 
 
 def score_and_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from riskloom.sources.workspace import new_folder
 
 DECISIONS_CTE = f"""{LABELLED_CTE}, decisions AS (
     SELECT round(cut, 3) AS threshold, step, is_fraud, fraud_probability >= cut AS alerted
-    FROM (SELECT i * 0.01::DOUBLE + 0.01::DOUBLE AS cut FROM range(99) cuts(i)) LEFT JOIN labelled ON true
+    FROM (SELECT i * 0.01::DOUBLE + 0.01::DOUBLE AS cut FROM range(99) cuts(i))
+    LEFT JOIN labelled ON true
 )"""
 
 
@@ -22,7 +23,8 @@ def sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 SWEEP_SQL = f"""
 WITH {DECISIONS_CTE}
 SELECT threshold,
-    count(*) FILTER (alerted AND is_fraud = 1) AS tp, count(*) FILTER (alerted AND is_fraud = 0) AS fp,
+    count(*) FILTER (alerted AND is_fraud = 1) AS tp,
+    count(*) FILTER (alerted AND is_fraud = 0) AS fp,
     count(*) FILTER (is_fraud = 1) - tp AS fn, count(*) FILTER (is_fraud = 0) - fp AS tn,
     tp + fp AS alerts,
     coalesce({half_even_sql("tp", "tp + fp")}, 0) AS "precision",
@@ -52,7 +54,8 @@ def tune(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOMMENDATION_SQL = f"""
 WITH sweep AS (SELECT *, greatest(500 * (tp + fn), 1) AS baseline FROM ({SWEEP_SQL}))
 SELECT threshold AS recommended_threshold, alerts AS alerts_per_period, tp AS frauds_caught,
-    fn AS frauds_missed, fp AS false_alarms, expected_cost AS expected_cost_usd, "precision", recall, f1,
+    fn AS frauds_missed, fp AS false_alarms, expected_cost AS expected_cost_usd,
+    "precision", recall, f1,
     (SELECT first(threshold ORDER BY f1 DESC, threshold) FROM sweep) AS max_f1_threshold,
     (8 * (tp + fp + fn + tn))::DOUBLE AS baseline_cost_review_everything,
     (500 * (tp + fn))::DOUBLE AS baseline_cost_ignore_everything,
@@ -91,7 +94,8 @@ WITH {DECISIONS_CTE}, costs AS (
         sum(if(alerted, 8 * (1 - is_fraud), 500 * is_fraud))::DOUBLE AS cost
     FROM decisions WHERE step IS NOT NULL GROUP BY ALL
 ), best AS (
-    SELECT week, first(threshold ORDER BY cost, threshold) AS best_threshold, min(cost) AS best_cost,
+    SELECT week, first(threshold ORDER BY cost, threshold) AS best_threshold,
+        min(cost) AS best_cost,
         lag(best_threshold) OVER (ORDER BY week) AS carried_threshold
     FROM costs GROUP BY week
 )

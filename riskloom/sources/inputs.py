@@ -24,7 +24,9 @@ def read_declared(
     raise ValueError(f"unknown format {source_format!r}; choose one of {FORMATS}")
 
 
-def read_transactions(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
+def read_transactions(
+    spark: SparkSession, location: str, source_format: str = "parquet"
+) -> DataFrame:
     """The raw transaction log.
 
     CSV files hold no ``txn_id``, so their lines are numbered in file order. A broken line stops

@@ -42,7 +42,9 @@ class KeyedTable:
         if len(versions) == SNAPSHOT_INTERVAL:
             numbered = changes.withColumn("version", F.lit(version))
             changes = self._newest(numbered.unionByName(self._stored(versions)))
-        changes.write.mode("overwrite").options(**MARK_COMPLETE).parquet(f"{self.path}/version={version}")
+        changes.write.mode("overwrite").options(**MARK_COMPLETE).parquet(
+            f"{self.path}/version={version}"
+        )
 
     def _live_versions(self) -> range:
         """The complete folders from the latest snapshot on."""
@@ -53,7 +55,8 @@ class KeyedTable:
         return range(latest - latest % SNAPSHOT_INTERVAL, latest + 1)
 
     def _stored(self, versions: range) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, version int").option("basePath", self.path)
+        schema = f"{self._schema}, version int"
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/version={version}" for version in versions])
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from riskloom.sources.files import MARK_COMPLETE
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A small table from Python rows.
 
     Going through Arrow yields a local relation: the planner knows its size, and reading it
@@ -51,7 +53,9 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def write_record(record: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the record as one JSON object and return it as stored."""
-    record.repartition(1).write.mode("overwrite").options(**MARK_COMPLETE).json(path, ignoreNullFields=False)
+    record.repartition(1).write.mode("overwrite").options(**MARK_COMPLETE).json(
+        path, ignoreNullFields=False
+    )
     return read_record(record.sparkSession, path, record.schema)
 
 

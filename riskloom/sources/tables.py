@@ -54,6 +54,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append(rows: DataFrame, path: str) -> None:
+    """Add rows to the Parquet table at ``path``, creating it if need be."""
+    rows.write.mode("append").parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV export at ``path``. Every part file starts with the header."""
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
@@ -65,10 +70,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Naming a null marker that no text holds makes Spark tell ``""`` from a missing value.
     """
     reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\uffff")
+    return reader.csv(
+        path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\uffff"
+    )
 
 
-def publish(rows: DataFrame, folder: str, name: str, order: Sequence[str | Column] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, folder: str, name: str, order: Sequence[str | Column] = ()
+) -> DataFrame:
     """Write ``<folder>/<name>`` for later jobs and ``<folder>/csv/<name>`` for people and BI tools.
 
     With ``order``, the CSV part files hold the rows in that order when read by name.

@@ -12,11 +12,18 @@ from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_case_status`` keeps."""
-    return KeyedTable(spark, path, "txn_id bigint, case_status string, assignee string, edit_count bigint", ["txn_id"])
+    return KeyedTable(
+        spark,
+        path,
+        "txn_id bigint, case_status string, assignee string, edit_count bigint",
+        ["txn_id"],
+    )
 
 
-def start_case_status(edits: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Keep the current state of every case. An old edit that arrives late overwrites nothing newer."""
+def start_case_status(
+    edits: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep the state of every case. An old edit that arrives late overwrites nothing newer."""
     distinct_edits = first_arrivals(edits.drop("note"), ["edit_id"])
     states = case_states(distinct_edits, ["case_status", "assignee"]).drop("last_edited_at")
     return runtime.upsert_into(states, status_table(edits.sparkSession, path), trigger)

@@ -29,11 +29,13 @@ SPIKE_SCHEMA = "txn_id bigint, name_orig string, step int, amount decimal(15,2),
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
-    """The feed in the shape of the clean table, with the first copy of each transaction to arrive."""
+    """The feed in the shape of the clean table; of several copies, the first to arrive."""
     return cleaning.with_rule_columns(first_arrivals(cleaning.standardise(feed), DUPLICATE_KEY))
 
 
-def start_cleaning(feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_cleaning(
+    feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Append each transaction to a clean table once, however far apart its copies arrive."""
     return runtime.append_to(clean_feed(feed), path, trigger)
 
@@ -44,7 +46,9 @@ def structuring_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["name_orig", "day"])
 
 
-def start_structuring_alerts(feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_structuring_alerts(
+    feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Raise an alert once a sender's day trips the structuring rule, and keep its totals current.
 
     Counts and sums only grow, so an alert never has to be taken back.
@@ -57,7 +61,10 @@ def start_structuring_alerts(feed: DataFrame, path: str, trigger: Trigger = UNTI
 
 def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_hourly_volume`` keeps."""
-    schema = f"step int, txn_count bigint, fraud_count bigint, total_amount {MONEY_TOTAL}, late_count bigint"
+    schema = (
+        "step int, txn_count bigint, fraud_count bigint, "
+        f"total_amount {MONEY_TOTAL}, late_count bigint"
+    )
     return KeyedTable(spark, path, schema, ["step"])
 
 

@@ -10,12 +10,17 @@ from riskloom.streaming import runtime
 from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
-ROUND_TRIP_SCHEMA = "first_txn_id bigint, second_txn_id bigint, name_orig string, name_dest string, hours_apart int"
+ROUND_TRIP_SCHEMA = (
+    "first_txn_id bigint, second_txn_id bigint, name_orig string, name_dest string, hours_apart int"
+)
 _LEGS_SCHEMA = "txn_id bigint, step int, name_orig string, name_dest string, batch bigint"
 
 
 def start_round_trips(
-    feed: DataFrame, path: str, trigger: Trigger = UNTIL_CAUGHT_UP, within_hours: int = HOURS_PER_DAY
+    feed: DataFrame,
+    path: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    within_hours: int = HOURS_PER_DAY,
 ) -> StreamingQuery:
     """Append every pair of opposite transactions at most ``within_hours`` apart, once.
 
@@ -51,7 +56,10 @@ def _round_trips(new: DataFrame, known: DataFrame, within_hours: int) -> DataFra
     period = F.floor(F.col("step") / within_hours)
     leg = F.struct("step", "txn_id", "name_orig", "name_dest")
     outward = new.select(
-        "name_orig", "name_dest", F.explode(F.sequence(period - 1, period + 1)).alias("period"), leg.alias("one")
+        "name_orig",
+        "name_dest",
+        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
+        leg.alias("one"),
     )
     backward = known.select(
         F.col("name_dest").alias("name_orig"),

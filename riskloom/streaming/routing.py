@@ -24,15 +24,21 @@ _ROUTES_SCHEMA = (
 
 def score_and_route(models: ModelBundle, rows: DataFrame) -> DataFrame:
     """Add both model outputs, the risk columns on the training data's scale, and the ``route``."""
-    return with_risk(models.score(rows), models.anomaly_range).withColumn("route", route(F.col("risk_score")))
+    return with_risk(models.score(rows), models.anomaly_range).withColumn(
+        "route", route(F.col("risk_score"))
+    )
 
 
-def start_routing(feed: DataFrame, model_folder: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
-    """Append each transaction to ``scored_feed`` once, and the urgent ones to ``live_alert_queue``."""
+def start_routing(
+    feed: DataFrame, model_folder: str, output: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append each transaction to ``scored_feed`` once, and urgent ones to the alert queue."""
     spark, path = feed.sparkSession, f"{output}/{SCORED_FEED}"
     models = ModelBundle.load(spark, model_folder)
     if not (models.forest and models.detector and models.anomaly_range):
-        raise ValueError(f"routing needs both models and their anomaly range, which {model_folder} lacks")
+        raise ValueError(
+            f"routing needs both models and their anomaly range, which {model_folder} lacks"
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = runtime.write_batch(spark, score_and_route(models, batch), path, batch_id)

@@ -32,7 +32,9 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that land in a folder, or a single file, as a stream."""
     limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     if files_per_batch:
@@ -46,19 +48,23 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
 
 def append_to(rows: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
     """Append to a Parquet table through Spark's file sink, whose log makes each row count once."""
-    return _start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, trigger)
+    return _start(
+        rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, trigger
+    )
 
 
 def upsert_into(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> StreamingQuery:
     """Write the groups of a streaming aggregate that each batch changed."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.upsert(changes))
+    writer = totals.writeStream.outputMode("update").foreachBatch(
+        lambda changes, _: table.upsert(changes)
+    )
     return _start(totals.sparkSession, writer, table.path, trigger)
 
 
 def for_each_batch(
     rows: DataFrame, path: str, handle: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` to fill the table at ``path``; it should use ``write_batch``."""
+    """Let ``handle(batch, batch_id)`` fill the table at ``path`` by means of ``write_batch``."""
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle), path, trigger)
 
 

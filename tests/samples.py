@@ -21,7 +21,7 @@ SMALL_MODELS = ModelSettings(classifier_trees=8, classifier_depth=4, isolation_t
 
 
 def txn(txn_id: int, **fields) -> dict:
-    """A plain, consistent transfer with some fields replaced; it fits the log, feed and score log."""
+    """A plain transfer with some fields replaced; it fits the log, the feed and the score log."""
     row = {
         "txn_id": txn_id,
         "sent_at": START,
@@ -82,7 +82,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "case_edits": edits,
         "txn_csv": _csv_lines(draw, log[:120]),
         "cost_settings": [
-            {"setting_id": number, "missed_fraud_usd": loss and Decimal(loss), "false_alarm_usd": Decimal(review)}
+            {
+                "setting_id": number,
+                "missed_fraud_usd": loss and Decimal(loss),
+                "false_alarm_usd": Decimal(review),
+            }
             for number, (loss, review) in enumerate(costs)
         ],
     }
@@ -94,7 +98,9 @@ def _transactions(draw: random.Random, ids: range) -> list[dict]:
         row = _transaction(draw, txn_id)
         if rows and draw.random() < 0.2:
             original = draw.choice(rows)
-            shared = draw.choice([TRANSACTION_COLUMNS, ("step", "name_orig", "name_dest", "amount")])
+            shared = draw.choice(
+                [TRANSACTION_COLUMNS, ("step", "name_orig", "name_dest", "amount")]
+            )
             row |= {name: original[name] for name in shared}
         elif rows and draw.random() < 0.2:
             outward = draw.choice(rows)
@@ -111,7 +117,7 @@ def _transaction(draw: random.Random, txn_id: int) -> dict:
         return draw.choice(edges) if draw.random() < 0.5 else Decimal(draw.randrange(10**8)) / 100
 
     def account():
-        odd = [None, "", "C1 ", "c1", "M1", "m1", "Ø", "\U0001f600", "Ａ", 'a,"b"\nc']
+        odd = [None, "", "C1 ", "c1", "M1", "m1", "Ø", "\U0001f600", "\uff21", 'a,"b"\nc']
         return draw.choice(odd) if draw.random() < 0.3 else f"C{draw.randrange(60)}"
 
     moment = START + timedelta(hours=draw.randrange(72), microseconds=draw.choice([0, 0, 999_999]))
@@ -126,14 +132,25 @@ def _transaction(draw: random.Random, txn_id: int) -> dict:
         name_dest=account(),
         is_fraud=draw.choice([0, 0, 0, 0, 0, 0, 1, None, 2]),
         is_flagged_fraud=draw.choice([0, 0, 1, None]),
-        fraud_probability=draw.choice([0.0, 0.06, 0.5, 1.0, draw.randrange(201) / 200, draw.random()]),
+        fraud_probability=draw.choice(
+            [0.0, 0.06, 0.5, 1.0, draw.randrange(201) / 200, draw.random()]
+        ),
         anomaly_score=draw.choice([0.25, 0.5, 0.75, draw.uniform(0.25, 0.75)]),
         **{name: money() for name in MONEY_COLUMNS},
     )
 
 
 def _edit(draw: random.Random, edit_id: int) -> dict:
-    statuses = ["open", "confirmed_fraud", " False_Positive ", "CONFIRMED_FRAUD", "", "  ", "odd", None]
+    statuses = [
+        "open",
+        "confirmed_fraud",
+        " False_Positive ",
+        "CONFIRMED_FRAUD",
+        "",
+        "  ",
+        "odd",
+        None,
+    ]
     return {
         "edit_id": edit_id,
         "txn_id": draw.choice([None, 7, 7, 9999, *[draw.randrange(100)] * 4]),
@@ -146,12 +163,35 @@ def _edit(draw: random.Random, edit_id: int) -> dict:
 
 def _csv_lines(draw: random.Random, rows: list[dict]) -> list[dict]:
     """Two files of transactions, with one field deliberately corrupted in half of the lines."""
-    damage = ['"', '""', '"1,5"', "1,5", " 7 ", "+3", "1e3", "1.", ".5", "NaN", "2147483648", "x" * 51]
+    damage = [
+        '"',
+        '""',
+        '"1,5"',
+        "1,5",
+        " 7 ",
+        "+3",
+        "1e3",
+        "1.",
+        ".5",
+        "NaN",
+        "2147483648",
+        "x" * 51,
+    ]
     lines = []
     for number, row in enumerate(rows):
-        fields = ["" if row[name] is None else str(row[name]).replace("\n", " ") for name in TRANSACTION_COLUMNS]
+        fields = [
+            "" if row[name] is None else str(row[name]).replace("\n", " ")
+            for name in TRANSACTION_COLUMNS
+        ]
         if draw.random() < 0.5:
             fields[draw.randrange(len(fields))] = draw.choice(damage)
         text = HEADER if number % 30 == 0 else draw.choice(["", "  ", *[",".join(fields)] * 20])
-        lines.append({"line_id": number, "file_name": f"{number // 60}.csv", "line_no": number % 60 + 1, "line_text": text})
+        lines.append(
+            {
+                "line_id": number,
+                "file_name": f"{number // 60}.csv",
+                "line_no": number % 60 + 1,
+                "line_text": text,
+            }
+        )
     return lines

@@ -24,7 +24,14 @@ def test_options_reach_the_job(awkward_dir, tmp_path):
 
 
 def test_watching_stops_once_it_has_caught_up(spark, awkward_dir, tmp_path):
-    main(["watch", f"{awkward_dir}/txn_log.parquet", f"{awkward_dir}/txn_feed.parquet", str(tmp_path)])
+    main(
+        [
+            "watch",
+            f"{awkward_dir}/txn_log.parquet",
+            f"{awkward_dir}/txn_feed.parquet",
+            str(tmp_path),
+        ]
+    )
     assert not spark.streams.active
     assert not spark.read.parquet(f"{tmp_path}/round_trips").isEmpty()
 

@@ -29,10 +29,16 @@ def test_cleaning_reports_what_it_keeps_and_what_it_removes(spark, tmp_path):
 
     assert sorted(row.txn_id for row in clean.collect()) == [1, 3, 5]
     failing = spark.read.parquet(f"{tmp_path}/findings/failing_rows").select("txn_id", "check_name")
-    assert sorted(failing.collect()) == [(2, "sender_balance"), (3, "missing_value"), (5, "receiver_balance")]
+    assert sorted(failing.collect()) == [
+        (2, "sender_balance"),
+        (3, "missing_value"),
+        (5, "receiver_balance"),
+    ]
     [repeated] = spark.read.parquet(f"{tmp_path}/findings/repeated_keys").collect()
     assert (repeated.dup_count, repeated.first_txn_id) == (2, 1)
-    failures = {row["check_name"]: row["failures"] for row in csv_rows(tmp_path / "failures_per_check")}
+    failures = {
+        row["check_name"]: row["failures"] for row in csv_rows(tmp_path / "failures_per_check")
+    }
     assert (len(failures), failures["invalid_amount"], failures["unknown_type"]) == (6, "1", "0")
 
 
@@ -51,17 +57,19 @@ def test_copies_cannot_crowd_out_the_largest_amounts(spark, probe_rows):
 def test_audit_rerun_replaces_exports_and_writes_empty_ones(spark, awkward_dir, tmp_path):
     audit_export.run(load(spark, awkward_dir, "txn_log"), str(tmp_path))
     sizes = dict(audit_export.run(frame(spark, "txn_log", [txn(1)]), str(tmp_path)).collect())
-    assert sizes == {name: len(csv_rows(tmp_path / "exports" / name)) for name in audit_export.EXPORTS}
+    assert sizes == {
+        name: len(csv_rows(tmp_path / "exports" / name)) for name in audit_export.EXPORTS
+    }
     assert set(sizes.values()) == {0, 1}
     [empty] = (tmp_path / "exports" / "monitor_repeated_pairs").glob("*.csv")
     assert empty.read_text() == "name_orig,name_dest,transfer_count\n"
 
 
 def test_feature_names_list_the_types_in_code_point_order(spark, tmp_path):
-    rows = [txn(n, txn_type=kind) for n, kind in enumerate(["b", "\U0001f600", "Ａ", "B", None])]
+    rows = [txn(n, txn_type=kind) for n, kind in enumerate(["b", "\U0001f600", "\uff21", "B", None])]
     vectors = feature_tables.write_vectors(frame(spark, "txn_log", rows), str(tmp_path))
     names = json_record(tmp_path / "feature_names")["features"]
-    assert names[12:] == ["high_amount", "type_B", "type_b", "type_Ａ", "type_\U0001f600"]
+    assert names[12:] == ["high_amount", "type_B", "type_b", "type_\uff21", "type_\U0001f600"]
     assert {len(row.features) for row in vectors.collect()} == {len(names)}
 
 
@@ -116,7 +124,9 @@ def test_compact_star_is_delivered_as_csv(spark, awkward_dir, tmp_path):
     }
 
 
-@pytest.mark.parametrize("damage", [lambda hours: hours.where("step > 0"), lambda hours: hours.union(hours)])
+@pytest.mark.parametrize(
+    "damage", [lambda hours: hours.where("step > 0"), lambda hours: hours.union(hours)]
+)
 def test_key_check_notices_missing_and_repeated_dimension_rows(spark, awkward_dir, damage):
     scores = load(spark, awkward_dir, "score_log")
     with pytest.raises(star_export.BrokenStar, match="dim_date"):
@@ -126,7 +136,9 @@ def test_key_check_notices_missing_and_repeated_dimension_rows(spark, awkward_di
 def test_measures_under_one_grouping_are_a_slice_of_the_cube(spark, awkward_dir):
     scored = scored_log(spark, awkward_dir)
     by_day = star.measures(scored, ["day"])
-    assert_same_rows(by_day, star.measure_cube(scored).where("rolled_up = 6").select(*by_day.columns))
+    assert_same_rows(
+        by_day, star.measure_cube(scored).where("rolled_up = 6").select(*by_day.columns)
+    )
 
 
 def test_quality_sample_is_one_percent_and_keeps_its_decisions(spark):

@@ -36,7 +36,12 @@ def test_two_decimals_agrees_with_numpy(spark):
 
 def test_levels_and_tiers_put_the_edges_on_opposite_sides(spark):
     score = F.col("score")
-    bands = (risk.risk_level(score), risk.sla_hours(score), risk.alert_tier(score), risk.route(score))
+    bands = (
+        risk.risk_level(score),
+        risk.sla_hours(score),
+        risk.alert_tier(score),
+        risk.route(score),
+    )
     assert evaluate(spark, "score double", zip([0.0, 25.0, 25.01, 50.0, 75.0, 75.01]), *bands) == [
         ("Low", None, "LOW", "auto_approve"),
         ("Low", None, "MEDIUM", "daily_review"),

@@ -47,7 +47,7 @@ def test_money(spark):
 
 def test_integers(spark):
     expected = {" -007 ": -7, "+2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    expected |= dict.fromkeys(["2147483648", "7.0", "1e2", "+", "7 "], "number")
+    expected |= dict.fromkeys(["2147483648", "7.0", "1e2", "+", "7\u2028"], "number")
     found = parse(spark, [line(step=text) for text in expected], "step")
     assert found == {line(step=text): value for text, value in expected.items()}
 
@@ -90,7 +90,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 def test_loading_again_adds_only_new_files(spark, tmp_path):
     landed = tmp_path / "landed"
     landed.mkdir()
-    (landed / "2.csv").write_text("\n".join(["﻿" + HEADER, line(), line(), "oops"]), "utf-8")
+    (landed / "2.csv").write_text("\n".join(["\ufeff" + HEADER, line(), line(), "oops"]), "utf-8")
     zone = LandingZone(spark, str(tmp_path / "zone"))
     zone.load_files(str(landed))
     (landed / "1.csv").write_text("\n".join([HEADER, line(step="2")]))

@@ -51,9 +51,16 @@ def test_metrics_record_agrees_with_the_held_out_scores(trained, typical_dir):
     assert metrics["iso_auc"] == round(pairwise_auc(test, "anomaly_score"), 4) >= 0.7
     assert metrics["rf_ap"] >= 0.5
     cells = Counter(zip(test.is_fraud, test.fraud_probability > 0.5))
-    assert [metrics[name] for name in ("tn", "fp", "fn", "tp")] == [cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1]]
+    assert [metrics[name] for name in ("tn", "fp", "fn", "tp")] == [
+        cells[0, 0],
+        cells[0, 1],
+        cells[1, 0],
+        cells[1, 1],
+    ]
     cutoff = scored[scored.split == "train"].anomaly_score.quantile(1 - scored.is_fraud.mean())
-    assert metrics["iso_recall"] == round((test[test.is_fraud == 1].anomaly_score > cutoff).mean(), 4)
+    assert metrics["iso_recall"] == round(
+        (test[test.is_fraud == 1].anomaly_score > cutoff).mean(), 4
+    )
     assert metrics["high_risk_flagged"] == (scored.risk_score > 50).sum()
     assert metrics["runtime_sec"] > 0
 
@@ -101,7 +108,11 @@ def test_saved_models_score_a_new_week_well(spark, trained, typical_dir, tmp_pat
 
 def test_scores_survive_saving_and_ignore_labels_and_other_rows(spark, trained, awkward_dir):
     run, output = trained
-    rows, columns = load(spark, awkward_dir, "txn_log"), ["txn_id", "fraud_probability", "anomaly_score"]
+    rows, columns = load(spark, awkward_dir, "txn_log"), [
+        "txn_id",
+        "fraud_probability",
+        "anomaly_score",
+    ]
     before = run.models.score(rows).select(*columns).dropna().collect()
     fewer = rows.where("txn_id < 1100").drop("is_fraud", "is_flagged_fraud")
     after = ModelBundle.load(spark, f"{output}/models").score(fewer).select(*columns).collect()
@@ -180,17 +191,31 @@ def test_classifier_holds_up_on_later_transactions(spark, typical_dir, query):
 def test_later_rows_do_not_leak_into_out_of_time_scores(spark, awkward_dir, tmp_path):
     def probabilities(raw):
         scores = governance.validate_out_of_time(raw, str(tmp_path), settings=SMALL_MODELS)
-        return {row.txn_id: row.fraud_probability for row in scores.where("txn_id < 9000").collect()}
+        return {
+            row.txn_id: row.fraud_probability for row in scores.where("txn_id < 9000").collect()
+        }
 
     log = load(spark, awkward_dir, "txn_log")
-    future = [txn(9000 + n, step=700, txn_type="NEW", amount=10**9 + n, is_fraud=1) for n in range(50)]
+    future = [
+        txn(9000 + n, step=700, txn_type="NEW", amount=10**9 + n, is_fraud=1) for n in range(50)
+    ]
     assert probabilities(log) == probabilities(log.union(frame(spark, "txn_log", future)))
-    assert {"rf_auc", "rf_ap", "rf_precision", "rf_recall", "rf_f1"} <= set(json_record(tmp_path / "later_metrics"))
+    assert {"rf_auc", "rf_ap", "rf_precision", "rf_recall", "rf_f1"} <= set(
+        json_record(tmp_path / "later_metrics")
+    )
 
 
 def test_latest_verdicts_replace_labels_in_retraining(spark, tmp_path):
-    history = [txn(n, amount=n + 1, is_fraud=label) for n, label in enumerate([0, 1, None, None, 1, 0])]
-    statuses = [(0, " Confirmed_Fraud"), (1, "false_positive"), (1, "open"), (2, "false_positive"), (4, "confirmed_fraud")]
+    history = [
+        txn(n, amount=n + 1, is_fraud=label) for n, label in enumerate([0, 1, None, None, 1, 0])
+    ]
+    statuses = [
+        (0, " Confirmed_Fraud"),
+        (1, "false_positive"),
+        (1, "open"),
+        (2, "false_positive"),
+        (4, "confirmed_fraud"),
+    ]
     edits = [
         {"edit_id": number, "txn_id": txn_id, "edited_at": START, "case_status": status}
         for number, (txn_id, status) in enumerate(statuses)
@@ -204,5 +229,7 @@ def test_latest_verdicts_replace_labels_in_retraining(spark, tmp_path):
     )
     [row] = rescored.collect()
     assert (row.training_rows, row.training_frauds, row.relabelled_rows) == (5, 3, 2)
-    again = scoring.score_batch(frame(spark, "txn_log", [txn(99)]), f"{tmp_path}/models", str(tmp_path))
+    again = scoring.score_batch(
+        frame(spark, "txn_log", [txn(99)]), f"{tmp_path}/models", str(tmp_path)
+    )
     assert again.first().fraud_probability == row.fraud_probability

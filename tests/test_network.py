@@ -16,7 +16,12 @@ def shapes_dir(tmp_path_factory):
     ring = [f"R{n:03}" for n in range(120)]
     links = list(pairwise([*ring, ring[0]])) + list(pairwise(f"L{n:03}" for n in range(120)))
     for n in range(6):
-        links += [(f"A{n}", f"B{n}"), (f"B{n}", f"D{n}"), (f"D{n}", f"A{n}"), (f"D{n}", f"A{n + 1}")]
+        links += [
+            (f"A{n}", f"B{n}"),
+            (f"B{n}", f"D{n}"),
+            (f"D{n}", f"A{n}"),
+            (f"D{n}", f"A{n + 1}"),
+        ]
     for n in range(60):
         links += [("HUB", f"S{n}"), (f"S{n + 30}", "HUB")]
     links += [("S31", "S32"), ("S32", "S31")]
@@ -47,5 +52,7 @@ def test_agrees_with_brute_force(spark, shapes_dir, query, sql):
 
 
 def test_money_takes_the_earliest_way_and_never_goes_back_in_time(spark, shapes_dir):
-    reached = {name: tuple(rest) for name, *rest in network.fraud_funds_trace(spark, shapes_dir).collect()}
+    reached = {
+        name: tuple(rest) for name, *rest in network.fraud_funds_trace(spark, shapes_dir).collect()
+    }
     assert reached == {f"T{n}": (5, int(n in (0, 9))) for n in range(10)} | {"ON": (20, 0)}

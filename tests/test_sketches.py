@@ -27,7 +27,10 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(log):
     rows, valid = log
     valid = valid.dropna(subset="amount")
     groups = {("all", None): valid.amount}
-    groups |= {("type", name): part for name, part in valid.amount.groupby(valid.txn_type.str.strip(" ").str.upper())}
+    groups |= {
+        ("type", name): part
+        for name, part in valid.amount.groupby(valid.txn_type.str.strip(" ").str.upper())
+    }
     ordered = {key: np.sort(amounts.astype(float)) for key, amounts in groups.items()}
     estimates = sketches.amount_quantiles(rows).collect()
     assert len(estimates) == 4 * len(groups)
@@ -71,6 +74,8 @@ def test_heavy_receivers_are_all_found_and_light_ones_are_not(log):
         assert counts[row.name_dest] >= unit >= abs(row.estimated_count - counts[row.name_dest])
 
 
-@pytest.mark.parametrize("estimate", [sketches.amount_quantiles, sketches.active_accounts, sketches.heavy_receivers])
+@pytest.mark.parametrize(
+    "estimate", [sketches.amount_quantiles, sketches.active_accounts, sketches.heavy_receivers]
+)
 def test_an_empty_log_has_no_estimates(spark, empty_dir, estimate):
     assert estimate(load(spark, empty_dir, "txn_log")).collect() == []

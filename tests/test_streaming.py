@@ -50,7 +50,9 @@ def replay(spark, awkward_dir, tmp_path):
 def test_each_transaction_passes_once(spark, awkward_dir, replay):
     stored = spark.read.parquet(replay(monitoring.start_cleaning))
     feed = cleaning.standardise(load(spark, awkward_dir, "txn_feed"))
-    assert_same_rows(stored.select(*cleaning.DUPLICATE_KEY), feed.select(*cleaning.DUPLICATE_KEY).distinct())
+    assert_same_rows(
+        stored.select(*cleaning.DUPLICATE_KEY), feed.select(*cleaning.DUPLICATE_KEY).distinct()
+    )
     assert stored.select(*feed.columns).subtract(feed).isEmpty()
     assert streams.clean_feed(spark, awkward_dir).count() == stored.count()
 
