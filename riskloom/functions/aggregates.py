@@ -21,6 +21,17 @@ def total_amount(name: str = "total_amount") -> Column:
     return F.sum("amount").alias(name)
 
 
+def mean_amount(name: str = "avg_amount") -> Column:
+    """The mean amount, rounded half up to cents; null without any.
+
+    Spark's ``avg`` would round to six decimals first, and rounding twice can cost a cent.
+    """
+    total, count = F.sum("amount"), F.nullif(F.count("amount"), F.lit(0))
+    cents = F.call_function("div", F.abs(total) * 200 + count, count * 2)
+    signed = F.when(total < 0, -cents).otherwise(cents)
+    return (signed.cast("decimal(20,0)") / 100).cast("decimal(15,2)").alias(name)
+
+
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under its own name, for rolling up partial totals."""
     return [F.sum(column).alias(column) for column in columns]

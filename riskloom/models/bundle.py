@@ -45,7 +45,7 @@ class ModelBundle:
     ) -> "ModelBundle":
         """Fit the scaler and then, side by side, the models."""
         vectors = encoder.transform(training)
-        scaler = Scaler.fit(vectors)
+        scaler = Scaler.fit(vectors).rounded()
         scaled = scaler.transform(vectors)
         models = run_together(
             training.sparkSession,

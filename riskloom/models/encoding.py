@@ -100,6 +100,14 @@ class Scaler:
         measured = sorted(per_feature.collect())
         return cls(tuple(row.mean for row in measured), tuple(row.scale for row in measured))
 
+    def rounded(self, digits: int = 8) -> "Scaler":
+        """The scaler without its last digits, which depend on the order rows were added up in."""
+
+        def shorten(values: tuple[float, ...]) -> tuple[float, ...]:
+            return tuple(float(f"{value:.{digits}g}") for value in values)
+
+        return Scaler(shorten(self.means), shorten(self.scales))
+
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Standardise ``features``, entry by entry: a lambda would not run as generated code."""
         entries = (

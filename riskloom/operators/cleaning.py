@@ -64,9 +64,8 @@ def clean_largest(raw: DataFrame, k: int, probe_rows: int = 1000) -> DataFrame:
     and only they are cleaned. If they are mostly copies of each other, the whole log is.
     """
     largest = raw.where(F.col("amount") > 0).orderBy(F.desc("amount")).limit(probe_rows)
-    found, floor = largest.select(*DUPLICATE_KEY).distinct().agg(
-        txn_count(), F.min("amount")
-    ).first()
+    different = largest.select(*DUPLICATE_KEY).distinct()
+    found, floor = different.agg(txn_count(), F.min("amount")).first()
     return clean(raw.where(F.col("amount") >= floor) if found >= k else raw)
 
 

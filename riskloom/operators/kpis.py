@@ -54,10 +54,8 @@ def model_quality(
 
 def metrics_of_log(scored: DataFrame) -> DataFrame:
     """A metrics record for transactions that were scored elsewhere, measured on all of them."""
-    counters = portfolio_counters(scored).drop("total_amount").withColumn(
-        "raw_rows", F.col("clean_rows")
-    )
-    return combine(counters, model_quality(scored))
+    counters = portfolio_counters(scored).withColumn("raw_rows", F.col("clean_rows"))
+    return combine(counters.drop("total_amount"), model_quality(scored))
 
 
 def kpi_cards(scored: DataFrame, quality: DataFrame, recommended: DataFrame) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.aggregates import fraud_count, sums, total_amount, txn_count
+from riskloom.functions.aggregates import fraud_count, mean_amount, sums, total_amount, txn_count
 from riskloom.functions.numeric import flag, percent
-from riskloom.functions.transactions import is_fraud, is_high_risk_type, is_mismatch
+from riskloom.functions.transactions import is_fraud, is_high_risk_type, is_mismatch, standard_type
 from riskloom.operators.ranking import top
-from riskloom.sources.schemas import MONEY
 
 # Where the 'Medium' and the 'High' amount range begin.
 MEDIUM_RANGE_START = 10_000
@@ -134,9 +133,8 @@ def balance_exceptions(clean: DataFrame, tolerance: float = policy.BALANCE_TOLER
         )
 
     sides = F.array(
-        side("sender", "name_orig", "balance_error"), side(
-            "receiver", "name_dest", "dest_balance_error"
-        )
+        side("sender", "name_orig", "balance_error"),
+        side("receiver", "name_dest", "dest_balance_error"),
     )
     return (
         clean.select("*", F.inline(sides))
@@ -160,16 +158,20 @@ def sender_risk_scores(clean: DataFrame) -> DataFrame:
 
 
 def fraud_by_type(clean: DataFrame) -> DataFrame:
-    """Volume, fraud and average amount (exact, rounded half up to cents) per channel."""
-    amounts = F.count("amount")
-    mean_cents = F.call_function("div", F.sum("amount") * 200 + amounts, amounts * 2)
-    mean = F.when(amounts > 0, mean_cents).cast("decimal(20,0)") / 100
-    return clean.groupBy("txn_type", "suspicious_type_flag").agg(
-        txn_count(),
-        fraud_count(),
-        percent(F.count_if(is_fraud()), F.count("*")).alias("fraud_rate"),
-        mean.cast(MONEY).alias("avg_amount"),
+    """Volume, fraud and average amount per channel."""
+    fraud_rate = percent(F.count_if(is_fraud()), F.count("*")).alias("fraud_rate")
+    channels = clean.groupBy("txn_type", "suspicious_type_flag")
+    return channels.agg(txn_count(), fraud_count(), fraud_rate, mean_amount())
+
+
+def channel_ranking(rows: DataFrame) -> DataFrame:
+    """The channels of any transaction table from the highest fraud rate down."""
+    fraud_rate = F.round(percent(F.count_if(is_fraud()), F.count("*")), 4).alias("fraud_rate_pct")
+    channels = rows.groupBy(standard_type().alias("txn_type")).agg(
+        txn_count(), fraud_count(), fraud_rate, mean_amount()
     )
+    riskiest_first = Window.orderBy(F.desc("fraud_rate_pct"), F.asc_nulls_last("txn_type"))
+    return channels.select(F.row_number().over(riskiest_first).cast("long").alias("rank"), "*")
 
 
 def fraud_by_amount_range(clean: DataFrame) -> DataFrame:

@@ -2,37 +2,47 @@
 
 Spark's exact ``percentile`` holds every distinct value in one task's memory. Here a histogram
 with a bounded number of bins tells which bin holds each wanted rank; the next scan looks only
-inside those bins, and so on. Each scan narrows the search some thousandfold and shuffles
-nothing but bin counts, so two scans do for millions of rows and four for trillions.
+inside that bin, and so on. Each scan narrows the search some thousandfold and shuffles nothing
+but bin counts, so two scans do for a small table and four for a trillion rows.
 """
 
 import math
-from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
-from itertools import accumulate, groupby
 from numbers import Real
-from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.sources.records import literal_table
 
 # The first histogram is logarithmic, so it needs no extremes and suits heavy-tailed amounts.
-BINS_PER_LOG_UNIT = 128
-BINS_PER_RANGE = 4096
+# All sums of money fit in about a thousand of its bins.
+BINS_PER_LOG_UNIT = 16
+BINS_PER_RANGE = 16_384
 
 
-class _Bin(NamedTuple):
-    """The ``size`` values of one column from ``low`` to ``high``; ``below`` values are smaller."""
+class _Search(NamedTuple):
+    """A column's value at ``rank`` is among the ``size`` values from ``low`` to ``high``.
+
+    ``offset`` is its position among them.
+    """
 
     column: int
+    rank: int
     low: Real
     high: Real
     size: int
-    below: int
+    offset: int
+
+    @property
+    def value(self) -> Real | None:
+        """The value, once the ends of the range give it away."""
+        if self.low == self.high or self.offset == 0:
+            return self.low
+        return self.high if self.offset == self.size - 1 else None
 
 
 def order_statistics(
@@ -44,28 +54,22 @@ def order_statistics(
     about an empty column. The columns must be finite and of one numeric type, and share the scans.
     """
     values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value")).dropna()
-    first_bins = _logarithmic_bins(values)
-    counts = {column: bins[-1].below + bins[-1].size for column, bins in first_bins.items()}
-    wanted = {column: list(ranks(count)) for column, count in counts.items()}
-    holders = {
-        (column, rank): _holder(first_bins[column], rank)
-        for column in wanted
-        for rank in wanted[column]
-    }
-    while unsettled := {
-        (column, rank): holder
-        for (column, rank), holder in holders.items()
-        if _value_at(holder, rank) is None
-    }:
-        finer = _subdivide(values, sorted(set(unsettled.values())))
-        for (column, rank), holder in unsettled.items():
-            holders[column, rank] = _holder(finer[holder], rank)
+    histograms = _logarithmic_histograms(values)
+    counts = [sum(entry.size for entry in histograms[column]) for column in range(len(columns))]
+    wanted = [list(ranks(count)) if count else [] for count in counts]
+    searches = [
+        _start_search(histograms[column], rank)
+        for column, column_ranks in enumerate(wanted)
+        for rank in set(column_ranks)
+    ]
+    found = {}
+    while searches:
+        found |= {(search.column, search.rank): search.value for search in searches}
+        unfinished = [search for search in searches if search.value is None]
+        searches = _narrow(values, unfinished) if unfinished else []
     return [
-        (
-            counts.get(column, 0),
-            [_value_at(holders[column, rank], rank) for rank in wanted.get(column, ())],
-        )
-        for column in range(len(columns))
+        (count, [found[column, rank] for rank in wanted[column]])
+        for column, count in enumerate(counts)
     ]
 
 
@@ -82,58 +86,48 @@ def interpolated_quantile(rows: DataFrame, column: str, share: Fraction) -> floa
     return float(lower + (upper - lower) * ((count - 1) * share % 1))
 
 
-def _holder(bins: Sequence[_Bin], rank: int) -> _Bin:
-    return bins[bisect_right(bins, rank, key=lambda candidate: candidate.below) - 1]
+def _extents(bins: GroupedData) -> DataFrame:
+    return bins.agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+    )
 
 
-def _value_at(holder: _Bin, rank: int) -> Real | None:
-    """The value at a rank, if the extremes of its bin give it away."""
-    if holder.low == holder.high or rank == holder.below:
-        return holder.low
-    return holder.high if rank == holder.below + holder.size - 1 else None
+def _logarithmic_histograms(values: DataFrame) -> dict[int, list[Row]]:
+    """Each column's non-empty bins in ascending order."""
+    position = F.floor(F.signum("value") * F.log1p(F.abs(_as_double("value"))) * BINS_PER_LOG_UNIT)
+    histograms = defaultdict(list)
+    for entry in sorted(_extents(values.groupBy("column", position)).collect()):
+        histograms[entry.column].append(entry)
+    return histograms
 
 
-def _logarithmic_bins(values: DataFrame) -> dict[int, list[_Bin]]:
-    number = F.col("value").cast("double")
-    position = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BINS_PER_LOG_UNIT)
-    counted = _count_bins(values, "column", position)
-    return {column: _in_order(column, 0, bins) for column, bins in counted.items()}
+def _start_search(histogram: Sequence[Row], rank: int) -> _Search:
+    offset = rank
+    for entry in histogram:
+        if offset < entry.size:
+            return _Search(entry.column, rank, entry.low, entry.high, entry.size, offset)
+        offset -= entry.size
+    raise IndexError(f"there is no value at rank {rank}")
 
 
-def _subdivide(values: DataFrame, parents: Sequence[_Bin]) -> dict[_Bin, list[_Bin]]:
-    """Split each bin into equal widths, or into its single values once it is small or narrow."""
+def _narrow(values: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Cut each range into equal widths, or into single values once it is small, and keep one."""
     kind = values.schema["value"].dataType.simpleString()
-    ranges = literal_table(
-        values.sparkSession,
-        [
-            (index, column, low, high, float(high) - float(low) if size > BINS_PER_RANGE else 0.0)
-            for index, (column, low, high, size, _) in enumerate(parents)
-        ],
-        f"parent int, column int, low {kind}, high {kind}, width double",
-    )
-    value, width = F.col("value"), F.col("width")
-    inside = values.join(F.broadcast(ranges), "column").where(
-        value.between(F.col("low"), F.col("high"))
-    )
-    share = F.try_divide(value.cast("double") - F.col("low").cast("double"), width)
-    counted = _count_bins(
-        inside, "parent", F.floor(share * BINS_PER_RANGE), F.when(width == 0, value)
-    )
-    return {
-        parent: _in_order(parent.column, parent.below, counted[index])
-        for index, parent in enumerate(parents)
-    }
+    schema = f"column int, rank long, low {kind}, high {kind}, size long, offset long"
+    ranges = F.broadcast(literal_table(values.sparkSession, searches, schema))
+    inside = values.join(ranges, "column").where("value BETWEEN low AND high")
 
+    width = _as_double("high") - _as_double("low")
+    is_large = (F.col("size") > BINS_PER_RANGE) & (width > 0)
+    position = F.floor((_as_double("value") - _as_double("low")) / width * BINS_PER_RANGE)
+    bin_key = [F.when(is_large, position), F.when(~is_large, F.col("value"))]
+    bins = _extents(inside.groupBy("column", "rank", "offset", *bin_key))
 
-def _count_bins(values: DataFrame, owner: str, *bin_key: Column) -> dict[int, list[tuple]]:
-    """The (low, high, size) of each owner's non-empty bins, in ascending order."""
-    bins = values.groupBy(owner, *bin_key).agg(
-        F.min("value").alias("least"), F.max("value").alias("greatest"), F.count("*").alias("size")
-    )
-    ordered = sorted(map(tuple, bins.select(owner, "least", "greatest", "size").collect()))
-    return {key: [row[1:] for row in group] for key, group in groupby(ordered, itemgetter(0))}
+    ascending = Window.partitionBy("column", "rank").orderBy("low")
+    offset = F.col("offset") - (F.sum("size").over(ascending) - F.col("size"))
+    chosen = bins.withColumn("offset", offset).where("`offset` BETWEEN 0 AND size - 1")
+    return [_Search(*row) for row in chosen.select(*_Search._fields).collect()]
 
 
-def _in_order(column: int, below: int, bins: Sequence[tuple]) -> list[_Bin]:
-    starts = accumulate((size for _, _, size in bins), initial=below)
-    return [_Bin(column, *extent, start) for extent, start in zip(bins, starts)]
+def _as_double(name: str) -> Column:
+    return F.col(name).cast("double")

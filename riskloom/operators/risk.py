@@ -107,10 +107,9 @@ def quality_sample(scored: DataFrame, share: float = 0.01, seed: int = SEED) ->
 
 def alerts(scored: DataFrame) -> DataFrame:
     """The High and Critical transactions with their ``sla_hours`` and their deadline ``due_at``."""
-    flagged = scored.where(risk.is_alert()).withColumn(
-        "sla_hours", risk.sla_hours(F.col("risk_score"))
-    )
-    return flagged.withColumn("due_at", hours_after(F.col("scored_at"), F.col("sla_hours")))
+    hours = risk.sla_hours(F.col("risk_score"))
+    deadline = {"sla_hours": hours, "due_at": hours_after(F.col("scored_at"), hours)}
+    return scored.where(risk.is_alert()).withColumns(deadline)
 
 
 def alert_queue(scored: DataFrame) -> DataFrame:

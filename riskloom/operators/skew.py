@@ -107,14 +107,13 @@ class SlicedWindow:
         """Add ``name=source`` sums over this row, its ties and all earlier rows, skipping nulls."""
 
         def carry(slices: WindowSpec) -> dict[str, Column]:
+            # Tying rows are dealt out, so their slice's own sum is carried to them as well.
             earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-            through = slices.rowsBetween(Window.unboundedPreceding, 0)
-            return {
-                f"_carried_{name}": F.when(self._is_tie, F.sum(name).over(through)).otherwise(
-                    F.sum(name).over(earlier)
-                )
-                for name in sources
-            }
+            carried = {}
+            for name in sources:
+                with_own, without_own = F.sum(name).over(slices), F.sum(name).over(earlier)
+                carried[f"_carried_{name}"] = F.when(self._is_tie, with_own).otherwise(without_own)
+            return carried
 
         def total(name: str, source: str) -> Column:
             carried = F.col(f"_carried_{name}")

@@ -20,7 +20,7 @@ from riskloom.functions.numeric import (
 from riskloom.functions.risk import is_alert, is_critical
 from riskloom.operators.risk import level_definitions
 from riskloom.operators.skew import SlicedWindow
-from riskloom.sources.records import stack
+from riskloom.sources.records import literal_table, stack
 from riskloom.sources.schemas import MONEY_COLUMNS
 
 DASHBOARD_FILTERS = ("txn_type", "risk_level", "day")
@@ -29,8 +29,13 @@ DASHBOARD_FILTERS = ("txn_type", "risk_level", "day")
 def numbered_fact(scored: DataFrame) -> DataFrame:
     """The fact table of the compact star, numbered from 1 without gaps in ``txn_id`` order."""
     numbered = SlicedWindow(scored, [], [F.col("txn_id")]).rank("transaction_id")
-    return numbered.select(
-        "transaction_id",
+    return fact_columns(numbered, "transaction_id")
+
+
+def fact_columns(scored: DataFrame, id_column: str = "txn_id") -> DataFrame:
+    """The columns of the compact star's fact, behind an id that the rows already have."""
+    return scored.select(
+        id_column,
         "step",
         clock.day().alias("day"),
         clock.hour().alias("hour"),
@@ -160,6 +165,32 @@ def compact_dimensions(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def relationships(fact_name: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The many-to-one relationships to set up in a BI tool, one per dimension."""
+    spark = next(iter(dimensions.values())).sparkSession
+    rows = [(fact_name, name, dimension.columns[0]) for name, dimension in dimensions.items()]
+    return literal_table(spark, rows, "many_side string, one_side string, key_column string")
+
+
+def measures_by_attribute(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], attributes: Sequence[str]
+) -> DataFrame:
+    """Volume, fraud and money of the compact fact, grouped by columns of its dimensions.
+
+    The fact is summed up by its keys first, so the joins see a few thousand cells instead of
+    the transactions. Rows with a null key stay, under null attributes.
+    """
+    cells = fact.groupBy(*[dimension.columns[0] for dimension in dimensions.values()]).agg(
+        txn_count(), F.count_if(F.col("is_fraud_actual") == 1).alias("fraud_count"), total_amount()
+    )
+    for dimension in dimensions.values():
+        key, *others = dimension.columns
+        wanted = [name for name in others if name in attributes]
+        cells = cells.join(dimension.select(key, *wanted), key, "left")
+    totals = cells.groupBy(*attributes).agg(*sums("txn_count", "fraud_count", "total_amount"))
+    return totals.withColumn("total_amount", F.col("total_amount").cast(MONEY_TOTAL))
+
+
 def broken_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that are missing from their dimension or occur in it more than once.
 

@@ -46,10 +46,8 @@ class DashboardSummary:
         Only the days that those runs touch are restated, from their stored totals.
         """
         run = clock.utc_date(F.col("scored_at"))
-        groups = scores.where(~run.isin(self.applied_runs())).groupBy(
-            clock.day().alias("day"), "txn_type"
-        )
-        additions = groups.agg(
+        new_rows = scores.where(~run.isin(self.applied_runs()))
+        additions = new_rows.groupBy(clock.day().alias("day"), "txn_type").agg(
             txn_count(),
             fraud_count(),
             F.sum(predicted_fraud()).alias("predicted_count"),

@@ -56,9 +56,8 @@ def detect_anomalies(
 def rank_features(raw: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the classifier as the main job does and rank the features it relies on."""
     with Scratch(raw.sparkSession, "importance") as scratch:
-        models, _ = fit_on_holdout(
-            scratch.save(cleaning.distinct_rows(raw)), settings, with_detector=False
-        )
+        rows = scratch.save(cleaning.distinct_rows(raw))
+        models, _ = fit_on_holdout(rows, settings, with_detector=False)
     return models.feature_importances(raw.sparkSession)
 
 
@@ -77,21 +76,16 @@ def validate_out_of_time(
     with Scratch(raw.sparkSession, "out-of-time") as scratch:
         labelled = scratch.save(cleaning.distinct_rows(raw).where(is_labelled()))
         earlier = labelled.where(~is_later)
-        models = ModelBundle.fit(
-            earlier, FeatureEncoder.fit(earlier), settings, with_detector=False
+        encoder = FeatureEncoder.fit(earlier)
+        models = ModelBundle.fit(earlier, encoder, settings, with_detector=False)
+        later = (
+            models.score(spread_over_cores(labelled.where(is_later), "txn_id"))
+            .select("txn_id", "step", "is_fraud", "fraud_probability")
+            .withColumn("predicted_fraud", predicted_fraud())
         )
-        later = models.score(spread_over_cores(labelled.where(is_later), "txn_id"))
-        columns = [
-            "txn_id",
-            "step",
-            "is_fraud",
-            "fraud_probability",
-            predicted_fraud().alias("predicted_fraud"),
-        ]
-        scores = write_table(later.select(*columns), f"{output}/later_scores")
-    write_record(
-        kpis.model_quality(scores, evaluation.CLASSIFIER).drop("iso_auc"), f"{output}/later_metrics"
-    )
+        scores = write_table(later, f"{output}/later_scores")
+    quality = kpis.model_quality(scores, evaluation.CLASSIFIER).drop("iso_auc")
+    write_record(quality, f"{output}/later_metrics")
     return scores
 
 
@@ -115,17 +109,16 @@ def retrain_with_feedback(
             F.count_if(is_fraud()).alias("training_frauds"),
             F.count_if("relabelled").alias("relabelled_rows"),
         ).first()
-        models = ModelBundle.fit(
-            training, FeatureEncoder.fit(training), settings, with_detector=False
-        )
+        encoder = FeatureEncoder.fit(training)
+        models = ModelBundle.fit(training, encoder, settings, with_detector=False)
     provenance = [F.lit(count).cast("long").alias(name) for name, count in counts.asDict().items()]
     scores = score_once_each(models, new_rows).select(
         "txn_id", "is_fraud", "fraud_probability", *provenance
     )
     stored, _ = run_together(
-        spark, lambda: write_table(scores, f"{output}/rescored"), lambda: models.save(
-            spark, f"{output}/{MODELS}"
-        )
+        spark,
+        lambda: write_table(scores, f"{output}/rescored"),
+        lambda: models.save(spark, f"{output}/{MODELS}"),
     )
     return stored
 
@@ -136,8 +129,6 @@ def update_metrics_history(scores: DataFrame, path: str) -> DataFrame:
     ``scores`` must hold all rows of each week that it touches.
     """
     weeks = evaluation.weekly_metrics(scores)
-    writer = weeks.repartition("week").write.partitionBy("week").option(
-        "partitionOverwriteMode", "dynamic"
-    )
-    writer.mode("overwrite").parquet(path)
+    writer = weeks.repartition("week").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="week")
     return read_or_empty(scores.sparkSession, path, weeks.schema).select(*weeks.columns)

@@ -12,6 +12,7 @@ from riskloom.sources.tables import publish, write_table
 FACT_TABLE = "fact_transactions"
 WIDE_FACT_TABLE = "fact_transactions_scored"
 KPI_TABLE = "kpi_measures"
+RELATIONSHIPS = "relationships"
 
 
 class BrokenStar(RuntimeError):
@@ -30,6 +31,7 @@ def export_compact(scored: DataFrame, output: str, kpi_cards: DataFrame | None =
     tables = {
         FACT_TABLE: star.numbered_fact(scored),
         KPI_TABLE: measured_kpis(scored) if kpi_cards is None else kpi_cards,
+        RELATIONSHIPS: star.relationships(FACT_TABLE, dimensions),
         **dimensions,
     }
     stored = _write_all(tables, lambda table, name: publish(table, output, name))

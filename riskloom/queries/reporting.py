@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
-from riskloom.operators import kpis, star
+from riskloom.operators import kpis, monitoring, star
 from riskloom.plans import reports, star_export, tuning
 from riskloom.plans.dashboard_refresh import DashboardSummary
 from riskloom.plans.training import METRICS
+from riskloom.queries.alerts import LEVELS_CTE
 from riskloom.queries.evaluation import CLASSIFICATION_REPORT_SQL, RANKING_QUALITY_SQL
 from riskloom.queries.inputs import FRAUDS_SQL, SCORED_CTE, half_even_sql, scored_log
 from riskloom.queries.thresholds import RECOMMENDATION_SQL
@@ -30,6 +31,42 @@ FROM scored
 """
 
 
+def weekly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, fraud and money per week, channel priority and analyst action, through the star."""
+    scored = scored_log(spark, data_dir)
+    attributes = ["week", "monitoring_priority", "action"]
+    dimensions = star.compact_dimensions(scored)
+    return star.measures_by_attribute(star.fact_columns(scored), dimensions, attributes)
+
+
+WEEKLY_WORKLOAD_SQL = f"""
+WITH {SCORED_CTE}, {LEVELS_CTE}
+SELECT floor(step / 168)::INT + 1 AS week,
+    CASE upper(trim(txn_type, ' ')) IN ('TRANSFER', 'CASH_OUT')
+        WHEN true THEN 'High' WHEN false THEN 'Standard' END AS monitoring_priority,
+    action, count(*) AS txn_count, {FRAUDS_SQL} AS fraud_count,
+    sum(amount)::DECIMAL(25,2) AS total_amount
+FROM scored JOIN levels USING (risk_level) GROUP BY ALL
+"""
+
+
+def channel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels of the score log, ranked by their fraud rate."""
+    return monitoring.channel_ranking(load(spark, data_dir, "score_log"))
+
+
+CHANNEL_RANKING_SQL = f"""
+SELECT row_number() OVER (ORDER BY fraud_rate_pct DESC, txn_type) AS rank, *
+FROM (
+    SELECT upper(trim(txn_type, ' ')) AS txn_type, count(*) AS txn_count,
+        {FRAUDS_SQL} AS fraud_count,
+        round(1000000 * fraud_count / txn_count) / 10000 AS fraud_rate_pct,
+        (round((sum(amount) * 100)::BIGINT / count(amount)) / 100)::DECIMAL(15,2) AS avg_amount
+    FROM score_log GROUP BY 1
+)
+"""
+
+
 def wide_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide fact with its five dimensions; returns the fact."""
     return star_export.export_wide(scored_log(spark, data_dir), new_folder(spark, "wide-star"))

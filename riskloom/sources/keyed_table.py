@@ -42,9 +42,8 @@ class KeyedTable:
         if len(versions) == SNAPSHOT_INTERVAL:
             numbered = changes.withColumn("version", F.lit(version))
             changes = self._newest(numbered.unionByName(self._stored(versions)))
-        changes.write.mode("overwrite").options(**MARK_COMPLETE).parquet(
-            f"{self.path}/version={version}"
-        )
+        writer = changes.write.options(**MARK_COMPLETE)
+        writer.parquet(f"{self.path}/version={version}", mode="overwrite")
 
     def _live_versions(self) -> range:
         """The complete folders from the latest snapshot on."""

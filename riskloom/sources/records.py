@@ -53,9 +53,8 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def write_record(record: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the record as one JSON object and return it as stored."""
-    record.repartition(1).write.mode("overwrite").options(**MARK_COMPLETE).json(
-        path, ignoreNullFields=False
-    )
+    writer = record.repartition(1).write.options(**MARK_COMPLETE)
+    writer.json(path, mode="overwrite", ignoreNullFields=False)
     return read_record(record.sparkSession, path, record.schema)
 
 

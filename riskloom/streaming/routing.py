@@ -24,9 +24,8 @@ _ROUTES_SCHEMA = (
 
 def score_and_route(models: ModelBundle, rows: DataFrame) -> DataFrame:
     """Add both model outputs, the risk columns on the training data's scale, and the ``route``."""
-    return with_risk(models.score(rows), models.anomaly_range).withColumn(
-        "route", route(F.col("risk_score"))
-    )
+    scored = with_risk(models.score(rows), models.anomaly_range)
+    return scored.withColumn("route", route(F.col("risk_score")))
 
 
 def start_routing(

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

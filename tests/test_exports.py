@@ -66,7 +66,9 @@ def test_audit_rerun_replaces_exports_and_writes_empty_ones(spark, awkward_dir,
 
 
 def test_feature_names_list_the_types_in_code_point_order(spark, tmp_path):
-    rows = [txn(n, txn_type=kind) for n, kind in enumerate(["b", "\U0001f600", "\uff21", "B", None])]
+    rows = [
+        txn(n, txn_type=kind) for n, kind in enumerate(["b", "\U0001f600", "\uff21", "B", None])
+    ]
     vectors = feature_tables.write_vectors(frame(spark, "txn_log", rows), str(tmp_path))
     names = json_record(tmp_path / "feature_names")["features"]
     assert names[12:] == ["high_amount", "type_B", "type_b", "type_\uff21", "type_\U0001f600"]
@@ -121,6 +123,7 @@ def test_compact_star_is_delivered_as_csv(spark, awkward_dir, tmp_path):
         "dim_date": fact.select("step").dropna().distinct().count(),
         "dim_risk_level": 4,
         "kpi_measures": 10,
+        "relationships": 3,
     }
 
 

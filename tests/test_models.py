@@ -51,16 +51,11 @@ def test_metrics_record_agrees_with_the_held_out_scores(trained, typical_dir):
     assert metrics["iso_auc"] == round(pairwise_auc(test, "anomaly_score"), 4) >= 0.7
     assert metrics["rf_ap"] >= 0.5
     cells = Counter(zip(test.is_fraud, test.fraud_probability > 0.5))
-    assert [metrics[name] for name in ("tn", "fp", "fn", "tp")] == [
-        cells[0, 0],
-        cells[0, 1],
-        cells[1, 0],
-        cells[1, 1],
-    ]
+    names = {(0, False): "tn", (0, True): "fp", (1, False): "fn", (1, True): "tp"}
+    assert all(metrics[name] == cells[cell] for cell, name in names.items())
     cutoff = scored[scored.split == "train"].anomaly_score.quantile(1 - scored.is_fraud.mean())
-    assert metrics["iso_recall"] == round(
-        (test[test.is_fraud == 1].anomaly_score > cutoff).mean(), 4
-    )
+    caught = test[test.is_fraud == 1].anomaly_score > cutoff
+    assert metrics["iso_recall"] == round(caught.mean(), 4)
     assert metrics["high_risk_flagged"] == (scored.risk_score > 50).sum()
     assert metrics["runtime_sec"] > 0
 
@@ -108,11 +103,8 @@ def test_saved_models_score_a_new_week_well(spark, trained, typical_dir, tmp_pat
 
 def test_scores_survive_saving_and_ignore_labels_and_other_rows(spark, trained, awkward_dir):
     run, output = trained
-    rows, columns = load(spark, awkward_dir, "txn_log"), [
-        "txn_id",
-        "fraud_probability",
-        "anomaly_score",
-    ]
+    rows = load(spark, awkward_dir, "txn_log")
+    columns = ["txn_id", "fraud_probability", "anomaly_score"]
     before = run.models.score(rows).select(*columns).dropna().collect()
     fewer = rows.where("txn_id < 1100").drop("is_fraud", "is_flagged_fraud")
     after = ModelBundle.load(spark, f"{output}/models").score(fewer).select(*columns).collect()

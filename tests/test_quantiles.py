@@ -24,8 +24,8 @@ DISTRIBUTIONS = {
 def test_order_statistics_equal_those_of_sorting(spark, name):
     kind, make = DISTRIBUTIONS[name]
     draw = random.Random(name)
-    values = [make(draw) for _ in range(20_000)]
-    ranks = [0, 1, 199, 7_777, 10_000, 15_001, 19_998, 19_999]
+    values = [make(draw) for _ in range(60_000)]
+    ranks = [0, 1, 199, 7_777, 30_000, 45_001, 59_998, 59_999]
     rows = literal_table(spark, zip([*values, None]), f"x {kind}").repartition(3)
     [(count, found)] = order_statistics(rows, [F.col("x")], lambda _: ranks)
     ordered = sorted(values)

@@ -89,6 +89,8 @@ QUERIES_WITH_SQL = {
     alerts.feedback_summary: alerts.FEEDBACK_SUMMARY_SQL,
     reporting.compact_star: reporting.NUMBERED_FACT_SQL,
     reporting.wide_star: reporting.WIDE_FACT_SQL,
+    reporting.weekly_workload: reporting.WEEKLY_WORKLOAD_SQL,
+    reporting.channel_ranking: reporting.CHANNEL_RANKING_SQL,
     reporting.type_dimension: reporting.TYPE_DIMENSION_SQL,
     reporting.time_dimension: reporting.TIME_DIMENSION_SQL,
     reporting.account_dimensions: reporting.ACCOUNT_DIMENSIONS_SQL,

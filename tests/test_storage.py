@@ -1,5 +1,6 @@
 """Tables, records and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,9 +47,7 @@ def test_upserts_keep_the_newest_row_of_each_key_across_a_snapshot(spark, tmp_pa
         changes = {None: value, value // 2: value}
         table.upsert(literal_table(spark, changes.items(), schema))
         expected |= changes
-    assert sorted(table.read().collect(), key=str) == sorted(
-        literal_table(spark, expected.items(), schema).collect(), key=str
-    )
+    assert Counter(table.read().collect()) == Counter(expected.items())
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
