@@ -2,19 +2,27 @@
 
 Every loop runs until nothing changes, with no limit on the number of hops. Each pass writes its
 result to shared scratch storage, so plans stay short and a lost executor costs at most that
-pass. No step gathers a node's neighbours: minima are pre-aggregated in each task, and the joins
+pass. No step gathers a hub's neighbours: minima are pre-aggregated in each task, and the joins
 read plain stored tables, the shape in which adaptive execution splits a hub's partition.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators import small_graph
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.sources.workspace import Scratch
 
+# The helper travels with the tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(small_graph)
+
+# The most edges that one task may hold in order to finish a piece of the graph by itself.
+MAX_PIECE_EDGES = 100_000
+
 # Row ids stay below 2**56 for up to eight million partitions; the bits above carry the degree.
 _DEGREE_SHIFT = 56
 
@@ -47,23 +55,27 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
 def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(name, component) for the nodes that lie on a directed cycle.
 
-    Each node learns the lowest number among its ancestors and among its descendants. Where the
-    two agree, the node is in that number's component. Two nodes of one component always learn
-    the same pair, so edges between different pairs are discarded and the rest is searched again.
+    Each node learns the lowest number among its ancestors and among its descendants. The nodes
+    of one component all learn the same pair, so the pairs cut the graph into independent pieces.
+    A piece whose two numbers agree is a component. Of the others, the many small ones are
+    finished side by side, and those above ``MAX_PIECE_EDGES`` are cut again.
     """
     nodes, remaining = _numbered(edges, _passed_through(edges), scratch)
     members = nodes.selectExpr("node", "node AS component").limit(0)
+    piece = ["ancestor", "descendant"]
     while not remaining.isEmpty():
-        alike = _with_end_values(remaining, _lowest_relatives(remaining, scratch))
-        kept = scratch.save(
-            alike.where("src_lowest = dst_lowest").select("src", "dst", "src_lowest.*")
+        labelled = _with_end_values(remaining, _lowest_relatives(remaining, scratch))
+        within_pieces = scratch.save(
+            labelled.where("src_lowest = dst_lowest").select("src", "dst", "src_lowest.*")
         )
-        members = members.union(kept.where("ancestor = descendant").select("src", "ancestor"))
-        unsettled = kept.where("ancestor != descendant")
-        if unsettled.isEmpty():
-            break
-        candidates = scratch.save(_passed_through(unsettled))
-        remaining = scratch.save(_with_end_values(unsettled, candidates).select("src", "dst"))
+        settled = within_pieces.where("ancestor = descendant").select("src", "ancestor")
+        unsettled = within_pieces.where("ancestor != descendant")
+        sizes = unsettled.groupBy(*piece).count()
+        large = scratch.save(sizes.where(F.col("count") > MAX_PIECE_EDGES))
+        small = unsettled.join(large, piece, "left_anti").groupBy(*piece)
+        finished = small.applyInArrow(small_graph.cycle_members, "node long, component long")
+        members = members.union(settled).union(finished)
+        remaining = scratch.save(unsettled.join(large, piece, "left_semi").select("src", "dst"))
     return nodes.join(members.distinct(), "node").select("name", "component")
 
 

@@ -5,10 +5,12 @@ comes out, so it may be drawn from any table with similar keys. That is what ``l
 sampling the raw log is far cheaper than sampling the result of cleaning it.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskloom.functions.numeric import flag, or_zero
 from riskloom.policy import SEED
@@ -58,8 +60,8 @@ class SlicedWindow:
 
     A plain window sorts all rows of a key in one task. Here the order is cut into slices at
     sampled values, every slice is a window of its own, and what the earlier slices contribute
-    is added from a table with one row per slice. There are at most ``MAX_PIECES`` cuts, which
-    bounds that table, so the rows themselves are shuffled only once.
+    is added from a table with one row per slice. ``MAX_PIECES`` bounds the sample and with it
+    that table, which is broadcast, so the rows themselves are shuffled only once.
 
     Rows equal to a cut form a slice of their own. They all tie, so their order does not matter
     and they are dealt out by a hash of ``spread_by``; a value that a third of the rows share
@@ -84,8 +86,8 @@ class SlicedWindow:
             group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(order)]
         )
         cuts, cut_groups = _choose_cuts(rows if like is None else like, place)
-        self._is_cut = group.isin(sorted(set(cut_groups)))
-        self._rows = _with_slice(rows, F.when(self._is_cut, place), cuts, len(cut_groups))
+        self._is_cut = group.isin(cut_groups)
+        self._rows = _with_slice(rows, F.when(self._is_cut, place), cuts)
         self._is_tie = F.col("_slice") % 2 == 1
         piece = [*by, "_slice"]
         if spread_by:
@@ -162,31 +164,41 @@ def _sample(rows: DataFrame, pieces: int) -> DataFrame:
     return rows.sample(wanted / max(rows.count(), wanted), SEED)
 
 
-def _choose_cuts(rows: DataFrame, place: Column) -> tuple[Column, list[int]]:
-    """Evenly spaced sampled places as a sorted array literal, and the group of each.
+def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[str], list[int]]:
+    """Evenly spaced sampled places in ascending order, as JSON, and the groups that they cut.
 
-    Being a literal, the cuts are the same in every stage and in every retried task.
+    A group with a single such place is small enough to stay whole. The cuts enter the plan as
+    constants, so they are the same in every stage and in every retried task.
     """
     sampled = _sample(rows.select(place.alias("place")), _piece_count(rows.sparkSession))
-    spaced = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, index: index % SAMPLED_ROWS_PER_PIECE == 0
+    ordered = sampled.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    spaced = (
+        ordered.select(F.posexplode("places").alias("position", "place"))
+        .where(F.col("position") % SAMPLED_ROWS_PER_PIECE == 0)
+        .select("place.group", F.to_json("place"))
+        .collect()
     )
-    cuts = sampled.agg(F.slice(F.array_distinct(spaced), 1, MAX_PIECES).alias("cuts"))
-    text, groups = cuts.select(F.to_json("cuts"), F.col("cuts.group")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), groups
+    places_per_group = Counter(group for group, _ in spaced)
+    cuts = {cut: group for group, cut in spaced if places_per_group[group] > 1}
+    return list(cuts), sorted(set(cuts.values()))
 
 
-def _with_slice(rows: DataFrame, place: Column, cuts: Column, cut_count: int) -> DataFrame:
+def _with_slice(rows: DataFrame, place: Column, cuts: Sequence[str]) -> DataFrame:
     """Add ``_slice``: 2i between cut i-1 and cut i, 2i+1 on cut i, and 0 for a null place.
 
-    The binary search is unrolled into one projection per bit, so it runs as generated code.
+    The binary search is unrolled into one projection per level, so it runs as generated code.
+    Each level holds only the cuts that it can meet, which keeps the plan small.
     """
     rows = rows.withColumns({"_place": place, "_below": F.lit(0)})
+    cuts_type = ArrayType(rows.schema["_place"].dataType)
     place, below = F.col("_place"), F.col("_below")
-    for bit in reversed(range(cut_count.bit_length())):
-        further = below + (1 << bit)
-        rows = rows.withColumn(
-            "_below", F.when(F.get(cuts, further - 1) < place, further).otherwise(below)
-        )
-    on_cut = flag(F.get(cuts, below) == place)
-    return rows.withColumn("_slice", below * 2 + on_cut).drop("_place", "_below")
+
+    def next_of(candidates: Sequence[str]) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(candidates)}]"), cuts_type), below)
+
+    for level in reversed(range(len(cuts).bit_length())):
+        stride = 1 << level
+        middle = next_of(cuts[stride - 1 :: 2 * stride])
+        rows = rows.withColumn("_below", below * 2 + flag(middle < place))
+    sliced = rows.withColumn("_slice", below * 2 + flag(next_of(cuts) == place))
+    return sliced.drop("_place", "_below")

@@ -3,8 +3,11 @@
 import random
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from riskloom.operators import graph, small_graph
 from riskloom.queries import network
 from tests.comparison import assert_matches_sql
 from tests.samples import txn, write_tables
@@ -51,6 +54,26 @@ def test_agrees_with_brute_force(spark, shapes_dir, query, sql):
     assert_matches_sql(query(spark, shapes_dir), sql, shapes_dir)
 
 
+def test_pieces_too_large_for_one_task_are_cut_again(spark, tmp_path, monkeypatch):
+    links = [(f"N{n}", f"N{n + 1}") for n in range(14)]
+    links += [(f"N{n + 2}", f"N{n}") for n in range(0, 13, 3)]
+    rows = [txn(n, name_orig=src, name_dest=dst) for n, (src, dst) in enumerate(links)]
+    data_dir = write_tables(tmp_path, txn_log=rows)
+    monkeypatch.setattr(graph, "MAX_PIECE_EDGES", 2)
+    assert_matches_sql(network.flow_rings(spark, data_dir), network.FLOW_RINGS_SQL, data_dir)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_cycle_members_are_the_nodes_that_reach_each_other(seed):
+    adjacent = np.random.default_rng(seed).random((25, 25)) < 0.06
+    np.fill_diagonal(adjacent, False)
+    reaches = np.linalg.matrix_power(adjacent | np.eye(25, dtype=bool), 25)
+    expected = {frozenset(np.flatnonzero(row)) for row in reaches & reaches.T if row.sum() > 1}
+    edges = pa.table(list(adjacent.nonzero()), ["src", "dst"])
+    found = small_graph.cycle_members(edges).to_pandas()
+    assert {frozenset(group.node) for _, group in found.groupby("component")} == expected
+
+
 def test_money_takes_the_earliest_way_and_never_goes_back_in_time(spark, shapes_dir):
     reached = {
         name: tuple(rest) for name, *rest in network.fraud_funds_trace(spark, shapes_dir).collect()
