@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
@@ -29,7 +28,7 @@ class ModelBundle:
 
     encoder: FeatureEncoder
     scaler: Scaler
-    forest: RandomForestClassificationModel | None = None
+    forest: classifier.Forest | None = None
     detector: IsolationForest | None = None
     anomaly_range: AnomalyRange | None = None
     outlier_cutoff: float | None = None
@@ -87,7 +86,7 @@ class ModelBundle:
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
         """Read a saved bundle; it scores exactly as it did before saving."""
         manifest = read_record(spark, f"{folder}/manifest", _MANIFEST).first()
-        load_forest = RandomForestClassificationModel.read().session(spark).load
+        load_forest = partial(classifier.Forest.load_from, spark)
         load_detector = partial(IsolationForest.load, spark)
         parts = run_together(
             spark,

@@ -17,7 +17,26 @@ _WEIGHT_GRID = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificationModel:
+class Forest(RandomForestClassificationModel):
+    """Spark ML's forest, without the Python object that PySpark 4.1 eagerly makes for each tree.
+
+    Those objects are never used here, and making 200 of them takes seconds on every fit and load.
+    """
+
+    trees = None
+
+    @classmethod
+    def load_from(cls, spark: SparkSession, path: str) -> "Forest":
+        """Read a forest saved in Spark ML's format."""
+        return cls(RandomForestClassificationModel.read().session(spark)._jread.load(path))
+
+
+class _Trainer(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return Forest(java_model)
+
+
+def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     """Train on labelled transactions that carry ``features``; both classes weigh the same in total.
 
     The forest draws its bootstrap samples by position within each partition. Fixing partitions
@@ -37,7 +56,7 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificati
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
         F.get(F.lit(weights), "is_fraud").alias("weight"),
     )
-    forest = RandomForestClassifier(
+    trainer = _Trainer(
         featuresCol="vector",
         weightCol="weight",
         numTrees=settings.classifier_trees,
@@ -47,14 +66,14 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> RandomForestClassificati
         checkpointInterval=2 * settings.classifier_depth,
     )
     try:
-        fitted = forest.fit(examples.persist())
+        fitted = trainer.fit(examples.persist())
     finally:
         examples.unpersist()
     # A copy leaves out the training summary, which would drag the session into every task.
     return fitted.copy().setRawPredictionCol("").setPredictionCol("")
 
 
-def with_probability(forest: RandomForestClassificationModel, vectors: DataFrame) -> DataFrame:
+def with_probability(forest: Forest, vectors: DataFrame) -> DataFrame:
     """Add ``fraud_probability`` to transactions that carry ``features``."""
     ordered = similar_rows_together(vectors)
     predicted = forest.transform(ordered.withColumn("vector", array_to_vector("features")))
@@ -63,9 +82,7 @@ def with_probability(forest: RandomForestClassificationModel, vectors: DataFrame
     )
 
 
-def importances(
-    spark: SparkSession, forest: RandomForestClassificationModel, names: Sequence[str]
-) -> DataFrame:
+def importances(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
     """Each feature's share of the forest's decrease in Gini impurity, ranked."""
     shares = dict(zip(names, forest.featureImportances.toArray().tolist(), strict=True))
     ranked = sorted(shares, key=lambda name: (-shares[name], name))

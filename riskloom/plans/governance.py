@@ -131,4 +131,4 @@ def update_metrics_history(scores: DataFrame, path: str) -> DataFrame:
     weeks = evaluation.weekly_metrics(scores)
     writer = weeks.repartition("week").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="week")
-    return read_or_empty(scores.sparkSession, path, weeks.schema).select(*weeks.columns)
+    return read_or_empty(scores.sparkSession, path, weeks.schema)

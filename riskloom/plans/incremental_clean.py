@@ -11,7 +11,7 @@ from riskloom.operators.cleaning import DUPLICATE_KEY
 from riskloom.operators.skew import MAX_BROADCAST_ROWS
 from riskloom.sources import files, schemas
 from riskloom.sources.records import literal_table
-from riskloom.sources.tables import not_in, read_or_empty
+from riskloom.sources.tables import append, not_in, read_or_empty
 
 
 class IncrementalCleanTable:
@@ -32,8 +32,10 @@ class IncrementalCleanTable:
 
     def load_history(self, raw: DataFrame) -> None:
         """Start the table from the raw log, unless that has been done to the end before."""
-        if not files.is_complete(self._spark, self._path):
-            self._append(not_in(_cleaned(raw, None), self.read(), DUPLICATE_KEY))
+        history = f"{self._path}/load=history"
+        if not files.is_complete(self._spark, history):
+            writer = _by_day(_cleaned(raw, None)).write.options(**files.MARK_COMPLETE)
+            writer.parquet(history, mode="overwrite", partitionBy="delivered_on")
 
     def merge_feed(self, feed: DataFrame) -> None:
         """Merge the feed as one delivery per UTC date of ``sent_at``, oldest first."""
@@ -46,7 +48,8 @@ class IncrementalCleanTable:
     def merge(self, delivery: DataFrame, delivered_on: date) -> None:
         """Add the delivery's new transactions; among its own copies the lowest ``txn_id`` wins."""
         arriving = _cleaned(delivery, delivered_on)
-        self._append(not_in(arriving, self._stored_near(delivery), DUPLICATE_KEY))
+        new = not_in(arriving, self._stored_near(delivery), DUPLICATE_KEY)
+        append(_by_day(new), self._path, partition_by="delivered_on")
 
     def _stored_near(self, delivery: DataFrame) -> DataFrame:
         """The stored rows that could clash with a delivery; only these are shuffled.
@@ -62,9 +65,10 @@ class IncrementalCleanTable:
         arriving = F.broadcast(delivery.select(key_hash.alias("arriving")))
         return stored.join(arriving, key_hash == F.col("arriving"), "left_semi")
 
-    def _append(self, rows: DataFrame) -> None:
-        writer = rows.sortWithinPartitions("day").write.options(**files.MARK_COMPLETE)
-        writer.mode("append").partitionBy("delivered_on").parquet(self._path)
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Order each file by day, so that Parquet's statistics let a scan skip the other days."""
+    return rows.sortWithinPartitions("delivered_on", "day")
 
 
 def _cleaned(rows: DataFrame, delivered_on: date | None) -> DataFrame:

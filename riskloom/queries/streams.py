@@ -84,7 +84,7 @@ def quick_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's pairs of opposite transactions at most a day apart."""
     path = f"{new_folder(spark, 'stream')}/round_trips"
     round_trips.start_round_trips(_stream(spark, data_dir), path).awaitTermination()
-    return read_or_empty(spark, path, round_trips.ROUND_TRIP_SCHEMA).drop("batch")
+    return read_or_empty(spark, path, round_trips.ROUND_TRIP_SCHEMA)
 
 
 QUICK_ROUND_TRIPS_SQL = f"""

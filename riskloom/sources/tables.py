@@ -1,5 +1,6 @@
 """Reading and writing tables as Parquet and CSV."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +43,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet table that may not have been written yet."""
+    """The declared columns of a Parquet table that may not have been written yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     return literal_table(spark, [], schema)
 
 
@@ -54,9 +57,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append(rows: DataFrame, path: str) -> None:
-    """Add rows to the Parquet table at ``path``, creating it if need be."""
-    rows.write.mode("append").parquet(path)
+def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add rows to the Parquet table at ``path`` as a new ``load`` partition.
+
+    Spark's append mode shares one staging folder between writes, so it would also publish the
+    tasks that a killed job had left there. A folder per load keeps those out for good.
+    """
+    rows.write.parquet(f"{path}/load={uuid.uuid4()}", partitionBy=partition_by)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

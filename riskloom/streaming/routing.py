@@ -49,4 +49,4 @@ def start_routing(
 
 def read_routes(spark: SparkSession, output: str) -> DataFrame:
     """The scores and the route of every transaction that ``start_routing`` has seen so far."""
-    return read_or_empty(spark, f"{output}/{SCORED_FEED}", _ROUTES_SCHEMA).drop("batch")
+    return read_or_empty(spark, f"{output}/{SCORED_FEED}", _ROUTES_SCHEMA)

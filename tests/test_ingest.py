@@ -104,6 +104,19 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     assert (rejected.line_no, rejected.line_text, rejected.reject_reason) == (4, "oops", "shape")
 
 
+def test_tasks_left_behind_by_a_killed_load_do_not_double_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, line()]))
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    zone.load_files(str(tmp_path / "a.csv"))
+    for part in list(tmp_path.glob("zone/transactions/**/*.parquet")):
+        staged = part.parent / "_temporary" / "0" / "task_202603020000_0001_m_000000"
+        staged.mkdir(parents=True, exist_ok=True)
+        part.rename(staged / part.name)
+    assert zone.transactions().isEmpty()
+    zone.load_files(str(tmp_path / "a.csv"))
+    assert zone.transactions().count() == 1
+
+
 def test_reading_csv_directly_stops_at_a_broken_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, line(), line(amount="ten")]))
     with pytest.raises(SparkRuntimeException, match="line 3: bad number"):
