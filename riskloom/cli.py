@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.settings import ModelSettings
 from riskloom.operators.risk import alerts, with_risk
 from riskloom.plans import (
     audit_export,
@@ -42,6 +43,7 @@ _OPTION_HELP = {
     "edits": "the folder of the analysts' edits, as Parquet",
     "models": "a folder of saved models",
     "output": "the folder to write to",
+    "legitimate_share": "the share of legitimate training rows that the classifier learns from",
     "missed_fraud_cost": "dollars lost per missed fraud",
     "false_alarm_cost": "dollars spent per false alarm",
     "every": "keep running at this interval, such as '1 minute'; otherwise stop when caught up",
@@ -82,9 +84,10 @@ def audit(spark, source, output, source_format="parquet"):
     return audit_export.run(read_transactions(spark, source, source_format), output)
 
 
-def train(spark, source, output, source_format="parquet"):
+def train(spark, source, output, source_format="parquet", legitimate_share=1.0):
     """Train both models, score every transaction, and save the models and reports."""
-    return training.run(read_transactions(spark, source, source_format), output).metrics
+    settings = ModelSettings(legitimate_share=legitimate_share)
+    return training.run(read_transactions(spark, source, source_format), output, settings).metrics
 
 
 def backtest(spark, source, output, source_format="parquet"):
@@ -151,9 +154,10 @@ def report(spark, output):
     return reports.executive_report(spark, output)["headline"]
 
 
-def refresh(spark, source, output, source_format="parquet"):
+def refresh(spark, source, output, source_format="parquet", legitimate_share=1.0):
     """Run, or resume, every stage from the raw log to the star schema and the alert queue."""
-    return full_refresh.run(spark, source, output, source_format)
+    settings = ModelSettings(legitimate_share=legitimate_share)
+    return full_refresh.run(spark, source, output, source_format, settings)
 
 
 def watch(spark, source, feed, output, source_format="parquet", every=""):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import transactions
+from riskloom.functions.draws import uniform_draw
 from riskloom.models.settings import ModelSettings
 from riskloom.operators.spreading import task_count
 from riskloom.sources.records import literal_table
@@ -43,6 +44,9 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     and order by the rows' own values gives the same model however the input is stored, and the
     same draws when a lost partition is recomputed.
     """
+    if settings.legitimate_share < 1:
+        is_drawn = uniform_draw("legitimate", settings.seed, "txn_id") < settings.legitimate_share
+        vectors = vectors.where(transactions.is_fraud() | is_drawn)
     row_count, frauds = vectors.agg(F.count("*"), F.count_if(transactions.is_fraud())).first()
     if not row_count:
         raise ValueError("there are no labelled rows to train the classifier on")

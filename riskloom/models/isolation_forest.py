@@ -6,9 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.draws import uniform_draw
 from riskloom.models import isolation_tree
 from riskloom.models.settings import ModelSettings
 from riskloom.sources.records import literal_table
@@ -21,7 +22,6 @@ _TREE_SCHEMA = (
     "tree int, sample_size int, "
     "features array<int>, thresholds array<double>, lengths array<double>"
 )
-_TICKETS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -90,20 +90,16 @@ def _candidates(vectors: DataFrame, row_count: int, settings: ModelSettings) ->
     """(tree, ticket, features): for each tree, somewhat more random rows than it will keep.
 
     One scan thins the table to a pool about as large as all samples together, and only the pool
-    is offered to the trees. Draws are hashes of ``txn_id``, so storage order plays no part.
+    is offered to the trees.
     """
     # Eight standard deviations to spare: a tree practically never gets too few.
     per_tree = settings.isolation_sample + 8 * math.sqrt(settings.isolation_sample) + 32
     pool_size = min(row_count, settings.isolation_trees * per_tree)
-
-    def ticket(purpose: str, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{purpose} {settings.seed}"), *columns), F.lit(_TICKETS))
-
-    pool = vectors.where(ticket("pool", "txn_id") <= int(_TICKETS * pool_size / row_count))
+    pool = vectors.where(uniform_draw("pool", settings.seed, "txn_id") < pool_size / row_count)
+    trees = F.sequence(F.lit(0), F.lit(settings.isolation_trees - 1))
     return (
-        pool.withColumn(
-            "tree", F.explode(F.sequence(F.lit(0), F.lit(settings.isolation_trees - 1)))
-        )
-        .select("tree", ticket("tree", "tree", "txn_id").alias("ticket"), "features")
-        .where(F.col("ticket") <= int(_TICKETS * min(1.0, per_tree / pool_size)))
+        pool.withColumn("tree", F.explode(trees))
+        .withColumn("ticket", uniform_draw("tree", settings.seed, "tree", "txn_id"))
+        .where(F.col("ticket") < per_tree / pool_size)
+        .select("tree", "ticket", "features")
     )

@@ -8,13 +8,19 @@ from riskloom.policy import SEED
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Sizes of both forests, the held-out share and the seed of every random choice."""
+    """Sizes of both forests, the held-out share and the seed of every random choice.
+
+    By default the classifier learns from every training row. Where billions of legitimate rows
+    make that too dear, ``legitimate_share`` lets it learn from all frauds and a random share of
+    the rest; the classes are still weighted equally, and all rows are still scored and tested.
+    """
 
     classifier_trees: int = 200
     classifier_depth: int = 12
     isolation_trees: int = 200
     isolation_sample: int = 256
     test_share: Fraction = Fraction(1, 4)
+    legitimate_share: float = 1.0
     seed: int = SEED
 
 

@@ -25,6 +25,7 @@ from riskloom.sources.records import literal_table, stack
 
 CLASSIFIER = {"classifier": "fraud_probability"}
 BOTH_MODELS = {**CLASSIFIER, "anomaly": "anomaly_score"}
+TRACKED_THRESHOLDS = (policy.OPERATING_THRESHOLD, policy.DEFAULT_THRESHOLD)
 
 Division = Callable[[Column, Column], Column]
 
@@ -34,14 +35,15 @@ def is_likelier_fraud() -> Column:
     return F.col("fraud_probability") > policy.DEFAULT_THRESHOLD
 
 
-def confusion_counts(alerted: Column) -> dict[str, Column]:
+def confusion_counts(alerted: Column) -> list[Column]:
     """The aggregates tp, fp, fn and tn for an alert condition."""
-    return {
-        "tp": F.count_if(alerted & is_fraud()),
-        "fp": F.count_if(alerted & is_legitimate()),
-        "fn": F.count_if(~alerted & is_fraud()),
-        "tn": F.count_if(~alerted & is_legitimate()),
-    }
+    fraud, legitimate = is_fraud(), is_legitimate()
+    return [
+        F.count_if(alerted & fraud).alias("tp"),
+        F.count_if(alerted & legitimate).alias("fp"),
+        F.count_if(~alerted & fraud).alias("fn"),
+        F.count_if(~alerted & legitimate).alias("tn"),
+    ]
 
 
 def quality_ratios(divide: Division = rounded_ratio) -> dict[str, Column]:
@@ -56,9 +58,7 @@ def quality_ratios(divide: Division = rounded_ratio) -> dict[str, Column]:
 
 def confusion(scores: DataFrame) -> DataFrame:
     """One row with tp, fp, fn and tn of the classifier's verdicts."""
-    return scores.agg(
-        *[count.alias(name) for name, count in confusion_counts(is_likelier_fraud()).items()]
-    )
+    return scores.agg(*confusion_counts(is_likelier_fraud()))
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
@@ -69,7 +69,11 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
-    """Counts and ratios per class, their plain and their weighted average, and the accuracy."""
+    """Counts and ratios per class, their plain and their weighted average, and the accuracy.
+
+    Each class is taken as the positive one in turn, and counts toward three lines of the report:
+    its own and the two averages.
+    """
     classes = confusion(scores).selectExpr(
         "stack(2, '0', tn, fn, fp, '1', tp, fp, fn) AS (class, hits, false_hits, misses)",
         "tp + tn AS all_correct",
@@ -218,7 +222,7 @@ def daily_errors(
     """Right and wrong decisions per day at a threshold, and what the wrong ones cost."""
     counts = confusion_counts(F.col("fraud_probability") >= threshold)
     days = scores.groupBy(clock.day().alias("day")).agg(
-        *[count.alias(name) for name, count in counts.items()],
+        *counts,
         (F.count("*") - F.count_if(is_labelled())).alias("unlabelled"),
     )
     priced = days.withColumn("expected_cost", costs.total(F.col("fn"), F.col("fp")))
@@ -226,10 +230,7 @@ def daily_errors(
 
 
 def weekly_metrics(
-    scores: DataFrame, thresholds: Sequence[float] = (
-        policy.OPERATING_THRESHOLD,
-        policy.DEFAULT_THRESHOLD,
-    )
+    scores: DataFrame, thresholds: Sequence[float] = TRACKED_THRESHOLDS
 ) -> DataFrame:
     """Per week, the classifier's AUC and its precision, recall and F1 at each threshold."""
     weeks = scores.where(is_labelled()).dropna(subset="step").withColumn("week", clock.week())
@@ -239,7 +240,7 @@ def weekly_metrics(
     at_thresholds = (
         weeks.withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .groupBy("week", "threshold")
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*counts)
         .withColumns(ratios)
     )
     return stack(
@@ -251,7 +252,11 @@ def weekly_metrics(
 
 
 def detector_coverage(scores: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
-    """The classifier beside the five fixed rules: alerts, catches, sole catches and cost."""
+    """The classifier beside the five fixed rules: alerts, catches, sole catches and cost.
+
+    Rows are counted by label and by which detectors fire, at most 128 patterns, and every
+    detector's figures are read off those counts.
+    """
     labelled = scores.where(is_labelled())
     totals = sender_totals(labelled.where(F.col("amount") > 0).dropna(subset="name_orig"))
     rows = salted_join(labelled, totals, ["name_orig"], "txn_id", keep_unmatched=True, like=scores)

@@ -74,12 +74,14 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     narrow aggregation, which reduces to one row per pair inside each task.
     """
     values = rows.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
-    every_pair_once = rows.sparkSession.range(0, 1, 1, 1).select(
+    # A row of nulls changes no result, but it gives every pair a group in an empty table too.
+    no_values = rows.sparkSession.range(0, 1, 1, 1).select(
         F.array_repeat(F.lit(None).cast("double"), len(columns))
     )
+    # A pair is numbered by its cell in the matrix; the other half is mirrored at the end.
     upper_triangle = [i * len(columns) + j for j in range(len(columns)) for i in range(j + 1)]
     first, second = (F.col("pair") / len(columns)).cast("int"), F.col("pair") % len(columns)
-    paired = values.union(every_pair_once).withColumn("pair", F.explode(F.lit(upper_triangle)))
+    paired = values.union(no_values).withColumn("pair", F.explode(F.lit(upper_triangle)))
 
     def where_both(own: Column, other: Column) -> Column:
         return F.when(F.get("values", other).isNotNull(), F.get("values", own))

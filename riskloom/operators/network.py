@@ -67,9 +67,8 @@ def flow_rings(clean: DataFrame) -> DataFrame:
 def three_party_flows(clean: DataFrame) -> DataFrame:
     """Round trips through two intermediaries, written from the smallest account name on."""
     with Scratch(clean.sparkSession, "three-party-flows") as scratch:
-        cycles = graph.directed_triangles(
-            _save_pairs(clean, scratch, total_amount("weight")), scratch
-        )
+        pairs = _save_pairs(clean, scratch, total_amount("weight"))
+        cycles = graph.directed_triangles(pairs, scratch)
         start = F.array_position("legs.src", F.array_min("legs.src")).cast("int") - 1
         legs = [F.get("legs", (start + offset) % 3) for offset in range(3)]
         flows = cycles.select(
@@ -101,7 +100,5 @@ def _save_pairs(clean: DataFrame, scratch: Scratch, *totals: Column) -> DataFram
 
 def _describe_members(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """Give each account its component's summary. One component usually holds most accounts."""
-    described = salted_join(members, summaries, ["component"], "name")
-    return materialize(
-        described.drop("component").withColumnRenamed("name", "account"), "network-members"
-    )
+    described = salted_join(members, summaries, ["component"], "name").drop("component")
+    return materialize(described.withColumnRenamed("name", "account"), "network-members")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import risk
 from riskloom.functions.aggregates import fraud_count, total_amount, txn_count
 from riskloom.functions.clock import hours_after
+from riskloom.functions.draws import uniform_draw
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.ranking import top
 from riskloom.operators.skew import SlicedWindow
@@ -19,7 +20,6 @@ from riskloom.sources.records import literal_table
 from riskloom.sources.schemas import BALANCE_COLUMNS
 
 _DESCRIPTION = ("step", "txn_type", "amount", "name_orig", "name_dest")
-_SAMPLING_TICKETS = 1_000_000
 
 
 class AnomalyRange(NamedTuple):
@@ -94,14 +94,9 @@ def riskiest(scored: DataFrame, k: int = 500) -> DataFrame:
 
 
 def quality_sample(scored: DataFrame, share: float = 0.01, seed: int = SEED) -> DataFrame:
-    """A random share of the automatically approved transactions.
-
-    The draw is a hash of the id, so a row keeps its decision however the table grows or is stored.
-    """
-    ticket = F.pmod(F.xxhash64(F.lit(f"quality sample {seed}"), "txn_id"), F.lit(_SAMPLING_TICKETS))
-    drawn = scored.where(
-        (F.col("risk_score") < LOW.score_max) & (ticket < share * _SAMPLING_TICKETS)
-    )
+    """A random share of the automatically approved transactions; a row keeps its decision."""
+    is_drawn = uniform_draw("quality sample", seed, "txn_id") < share
+    drawn = scored.where((F.col("risk_score") < LOW.score_max) & is_drawn)
     return drawn.select("txn_id", "step", "amount", "risk_score")
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import run_together
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators import kpis, thresholds, validation
 from riskloom.plans import clean_table, reports, star_export, training, tuning

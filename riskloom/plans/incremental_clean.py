@@ -41,9 +41,8 @@ class IncrementalCleanTable:
         """Merge the feed as one delivery per UTC date of ``sent_at``, oldest first."""
         [dates] = feed.agg(F.collect_set(clock.utc_date(F.col("sent_at")))).first()
         for delivered_on in sorted(dates):
-            self.merge(
-                feed.where(clock.is_on_utc_date(F.col("sent_at"), delivered_on)), delivered_on
-            )
+            delivery = feed.where(clock.is_on_utc_date(F.col("sent_at"), delivered_on))
+            self.merge(delivery, delivered_on)
 
     def merge(self, delivery: DataFrame, delivered_on: date) -> None:
         """Add the delivery's new transactions; among its own copies the lowest ``txn_id`` wins."""

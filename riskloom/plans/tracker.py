@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
-from riskloom.operators.cases import EDITABLE_FIELDS, case_states
+from riskloom.operators.cases import case_states
 from riskloom.operators.skew import salted_join
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import CASE_EDITS
@@ -39,7 +39,7 @@ class InvestigationTracker:
         return self._edits(self._unmatched_path)
 
     def open_cases(self, alerts: DataFrame) -> None:
-        """Add a case with empty analyst fields for each alert that has none yet."""
+        """Add a case for each alert that has none. It is empty unless edits came ahead of it."""
         new = not_in(alerts.select("txn_id", "risk_score"), self.cases(), ["txn_id"])
         self._cases.upsert(self._with_states(new))
 
@@ -57,14 +57,13 @@ class InvestigationTracker:
             matched = salted_join(
                 edits, cases, ["txn_id"], "edit_id", keep_unmatched=True, like=delivery
             )
-            self._append_new(
-                matched.where(F.col("risk_score").isNull()).drop("risk_score"), self._unmatched_path
-            )
+            strays = matched.where(F.col("risk_score").isNull()).drop("risk_score")
+            self._append_new(strays, self._unmatched_path)
 
         run_together(self._spark, update_cases, set_aside)
 
     def _with_states(self, cases: DataFrame) -> DataFrame:
-        states = case_states(self._edits(self._journal_path), EDITABLE_FIELDS)
+        states = case_states(self._edits(self._journal_path))
         return cases.join(states, "txn_id", "left").fillna(0, "edit_count")
 
     def _edits(self, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from riskloom.sources.files import MARK_COMPLETE
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
-    """A small table from Python rows.
+    """A small table from Python rows, in one partition so that it is written as one file.
 
     Going through Arrow yields a local relation: the planner knows its size, and reading it
     starts no Python worker.
@@ -23,7 +23,8 @@ def literal_table(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     named_rows = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named_rows, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(named_rows, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -133,6 +133,14 @@ def test_training_copes_with_one_class_and_constant_features(spark, tmp_path, la
     assert run.metrics.first().rf_auc is None
 
 
+def test_a_share_of_the_legitimate_rows_still_trains_a_good_classifier(spark, typical_dir):
+    settings = replace(SMALL_MODELS, classifier_trees=30, legitimate_share=0.1)
+    log = load(spark, typical_dir, "txn_log")
+    fitted, rows = training.fit_on_holdout(log, settings, with_detector=False)
+    held_out = fitted.score(split.held_out_rows(rows)).toPandas()
+    assert pairwise_auc(held_out, "fraud_probability") >= 0.9
+
+
 def test_split_is_exact_per_class_and_follows_the_seed(spark, awkward_dir):
     rows = models.holdout_split(spark, awkward_dir)
     sizes = Counter((row.is_fraud, row.split) for row in rows.collect())
