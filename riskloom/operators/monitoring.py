@@ -165,7 +165,7 @@ def fraud_by_type(clean: DataFrame) -> DataFrame:
 
 
 def channel_ranking(rows: DataFrame) -> DataFrame:
-    """The channels of any transaction table from the highest fraud rate down."""
+    """The channels from the highest fraud rate down. The ranking sorts one row per channel."""
     fraud_rate = F.round(percent(F.count_if(is_fraud()), F.count("*")), 4).alias("fraud_rate_pct")
     channels = rows.groupBy(standard_type().alias("txn_type")).agg(
         txn_count(), fraud_count(), fraud_rate, mean_amount()

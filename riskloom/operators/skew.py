@@ -1,8 +1,8 @@
 """Joins and ordered windows that stay spread over the cluster when one key holds most rows.
 
-Both look at a small sample first. The sample decides only how the work is divided, never what
-comes out, so it may be drawn from any table with similar keys. That is what ``like`` is for:
-sampling the raw log is far cheaper than sampling the result of cleaning it.
+``salted_join`` and ``SlicedWindow`` look at a small sample first. It decides only how the work is
+divided, never what comes out, so it may be drawn from any table with similar keys. That is what
+``like`` is for: sampling the raw log is far cheaper than sampling the result of cleaning it.
 """
 
 from collections import Counter
@@ -26,6 +26,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored``, or a part of it that still has every row whose key occurs in ``delivery``.
+
+    If the delivery has few enough keys to broadcast their hashes, a large stored table is
+    filtered as it is scanned, and whatever follows shuffles only the rows that matter.
+    """
+    key_hash = F.xxhash64(*keys)
+    wanted = delivery.select(key_hash.alias("_wanted")).distinct()
+    if wanted.count() > MAX_BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

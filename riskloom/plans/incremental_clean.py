@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import clock
 from riskloom.operators import cleaning
 from riskloom.operators.cleaning import DUPLICATE_KEY
-from riskloom.operators.skew import MAX_BROADCAST_ROWS
+from riskloom.operators.skew import narrowed_to
 from riskloom.sources import files, schemas
 from riskloom.sources.records import literal_table
 from riskloom.sources.tables import append, not_in, read_or_empty
@@ -45,24 +45,15 @@ class IncrementalCleanTable:
             self.merge(delivery, delivered_on)
 
     def merge(self, delivery: DataFrame, delivered_on: date) -> None:
-        """Add the delivery's new transactions; among its own copies the lowest ``txn_id`` wins."""
-        arriving = _cleaned(delivery, delivered_on)
-        new = not_in(arriving, self._stored_near(delivery), DUPLICATE_KEY)
-        append(_by_day(new), self._path, partition_by="delivered_on")
-
-    def _stored_near(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows that could clash with a delivery; only these are shuffled.
+        """Add the delivery's new transactions; among its own copies the lowest ``txn_id`` wins.
 
-        Copies share their day, so the scan skips other days. A delivery small enough to
-        broadcast narrows that down to the rows with one of its key hashes.
+        Copies share their day, so only the stored days that the delivery touches are read.
         """
-        size, days = delivery.agg(F.count("*"), F.collect_set(clock.ledger_day())).first()
-        stored = self.read().where(F.col("day").isin(days) | F.col("day").isNull())
-        if size > MAX_BROADCAST_ROWS:
-            return stored
-        key_hash = F.xxhash64(*DUPLICATE_KEY)
-        arriving = F.broadcast(delivery.select(key_hash.alias("arriving")))
-        return stored.join(arriving, key_hash == F.col("arriving"), "left_semi")
+        [days] = delivery.agg(F.collect_set(clock.ledger_day())).first()
+        same_days = self.read().where(F.col("day").isin(days) | F.col("day").isNull())
+        stored = narrowed_to(same_days, delivery, DUPLICATE_KEY)
+        new = not_in(_cleaned(delivery, delivered_on), stored, DUPLICATE_KEY)
+        append(_by_day(new), self._path, partition_by="delivered_on")
 
 
 def _by_day(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.concurrency import run_together
-from riskloom.sources import schemas
+from riskloom.operators.skew import narrowed_to
+from riskloom.sources import files, schemas
 from riskloom.sources.landed_csv import parse_lines, read_lines
 from riskloom.sources.records import stack
 from riskloom.sources.tables import append, not_in, read_or_empty
@@ -51,12 +52,17 @@ class LandingZone:
     def load_lines(self, lines: DataFrame) -> None:
         """Load files that are already split into numbered lines. Each line is parsed once."""
         with Scratch(self._spark, "ingest") as scratch:
-            parsed = scratch.save(parse_lines(not_in(lines, self.outcomes(), LINE_KEY)))
+            parsed = scratch.save(parse_lines(lines))
             is_accepted = F.col("reject_reason").isNull()
             accepted = parsed.where(is_accepted).withColumnRenamed("line_id", "txn_id")
-            rejected = parsed.where(~is_accepted)
             run_together(
                 self._spark,
-                lambda: append(accepted.select(*RAW_TABLE.names), self._raw_path),
-                lambda: append(rejected.select(*QUARANTINE.names), self._quarantine_path),
+                lambda: self._add(accepted, self._raw_path, RAW_TABLE),
+                lambda: self._add(parsed.where(~is_accepted), self._quarantine_path, QUARANTINE),
             )
+
+    def _add(self, lines: DataFrame, path: str, schema: StructType) -> None:
+        if files.exists(self._spark, path):
+            same_files = narrowed_to(read_or_empty(self._spark, path, schema), lines, ["file_name"])
+            lines = not_in(lines, same_files, LINE_KEY)
+        append(lines.select(*schema.names), path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.operators.cases import case_states
-from riskloom.operators.skew import salted_join
+from riskloom.operators.skew import narrowed_to, salted_join
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import CASE_EDITS
 from riskloom.sources.tables import append, not_in, read_or_empty
@@ -41,7 +41,7 @@ class InvestigationTracker:
     def open_cases(self, alerts: DataFrame) -> None:
         """Add a case for each alert that has none. It is empty unless edits came ahead of it."""
         new = not_in(alerts.select("txn_id", "risk_score"), self.cases(), ["txn_id"])
-        self._cases.upsert(self._with_states(new))
+        self._cases.upsert(_with_states(new, self._edits(self._journal_path)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery of edits, and set aside those that match no case."""
@@ -51,7 +51,8 @@ class InvestigationTracker:
         def update_cases() -> None:
             self._append_new(edits, self._journal_path)
             touched = cases.join(delivery.select("txn_id").distinct(), "txn_id", "left_semi")
-            self._cases.upsert(self._with_states(touched))
+            their_edits = narrowed_to(self._edits(self._journal_path), delivery, ["txn_id"])
+            self._cases.upsert(_with_states(touched, their_edits))
 
         def set_aside() -> None:
             matched = salted_join(
@@ -62,12 +63,12 @@ class InvestigationTracker:
 
         run_together(self._spark, update_cases, set_aside)
 
-    def _with_states(self, cases: DataFrame) -> DataFrame:
-        states = case_states(self._edits(self._journal_path))
-        return cases.join(states, "txn_id", "left").fillna(0, "edit_count")
-
     def _edits(self, path: str) -> DataFrame:
         return read_or_empty(self._spark, path, CASE_EDITS)
 
     def _append_new(self, edits: DataFrame, path: str) -> None:
         append(not_in(edits, self._edits(path), ["edit_id"]), path)
+
+
+def _with_states(cases: DataFrame, edits: DataFrame) -> DataFrame:
+    return cases.join(case_states(edits), "txn_id", "left").fillna(0, "edit_count")

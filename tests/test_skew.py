@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import SlicedWindow, salted_join
+from riskloom.operators import skew
+from riskloom.operators.skew import SlicedWindow, narrowed_to, salted_join
 from tests.comparison import assert_same_rows
 
 ROWS = 24_000
@@ -68,3 +69,10 @@ def test_salted_join_matches_null_keys_and_spreads_the_busy_one(lopsided):
     plain = F.count("*").over(Window.partitionBy("key"))
     assert_same_rows(joined, lopsided.withColumn("count", plain))
     assert largest_task_share(joined, "count") < 0.3
+
+
+def test_narrowing_keeps_the_wanted_keys_and_gives_way_to_many(lopsided, monkeypatch):
+    delivery = lopsided.where("key IS NULL OR key = '3'")
+    assert_same_rows(narrowed_to(lopsided, delivery, ["key"]), delivery)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    assert narrowed_to(lopsided, delivery, ["key"]) is lopsided
