@@ -97,15 +97,18 @@ def importances(spark: SparkSession, forest: Forest, names: Sequence[str]) -> Da
 def similar_rows_together(rows: DataFrame) -> DataFrame:
     """Sort each partition so that neighbouring rows tend to pass through the same tree nodes.
 
-    Those nodes then stay in the processor's cache, which saves about a third of the time.
+    Those nodes then stay in the processor's cache, which saves about a third of the time. The
+    kind of row, its order of magnitude and the sender's balance are packed into one sort key.
     """
-    return rows.sortWithinPartitions(
+    kind = F.hash(
         "txn_type",
         transactions.sender_was_emptied(),
         transactions.receiver_was_empty(),
         F.signum(transactions.sender_balance_error()),
         F.signum(transactions.receiver_balance_error()),
-        F.floor(F.ln("amount")),
-        "old_balance_orig",
-        "txn_id",
     )
+    magnitude = F.floor(F.log1p(F.abs("amount")))
+    balance = F.floor(F.log1p(F.abs("old_balance_orig")) * 1000)
+    likeness = F.shiftleft(kind.cast("long"), 32) + F.shiftleft(magnitude, 16) + balance
+    keyed = rows.withColumn("_likeness", likeness)
+    return keyed.sortWithinPartitions("_likeness", "txn_id").drop("_likeness")

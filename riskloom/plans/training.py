@@ -17,9 +17,10 @@ from riskloom.models import split
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.encoding import FeatureEncoder
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
-from riskloom.operators import cleaning, evaluation, exploration, features, kpis, risk, star
+from riskloom.operators import cleaning, evaluation, kpis, risk, star
 from riskloom.operators.risk import AnomalyRange
 from riskloom.operators.spreading import spread_over_cores
+from riskloom.plans import explore
 from riskloom.sources import schemas
 from riskloom.sources.records import as_metric_rows, combine, write_record
 from riskloom.sources.tables import write_csv, write_table
@@ -79,7 +80,13 @@ def run(
     With ``measure_only``, a trial run leaves out the saved models and the reports.
     """
     spark, started = raw.sparkSession, time.monotonic()
-    models, scored = _train_and_score(raw, f"{output}/{SCORED_TABLE}", settings)
+    with Scratch(spark, "training") as scratch:
+        rows = scratch.save(cleaning.distinct_rows(raw))
+        (models, scored), _ = run_together(
+            spark,
+            lambda: _train_and_score(rows, f"{output}/{SCORED_TABLE}", settings, scratch),
+            lambda: None if measure_only else explore.run(rows, f"{output}/exploration"),
+        )
 
     def write_metrics() -> DataFrame:
         record = _metrics_record(raw, scored, models.outlier_cutoff, time.monotonic() - started)
@@ -99,36 +106,30 @@ def run(
 
 
 def _train_and_score(
-    raw: DataFrame, path: str, settings: ModelSettings
+    distinct: DataFrame, path: str, settings: ModelSettings, scratch: Scratch
 ) -> tuple[ModelBundle, DataFrame]:
     """The models' outputs are stored first, since the risk score needs their extremes."""
-    with Scratch(raw.sparkSession, "training") as scratch:
-        models, rows = fit_on_holdout(scratch.save(cleaning.distinct_rows(raw)), settings)
-        scores = scratch.save(models.score(spread_over_cores(rows, "txn_id")))
-        anomaly_range, fraud_share = AnomalyRange.of(scores), evaluation.fraud_share(scores)
-        stamped = scores.withColumn("scored_at", F.lit(datetime.now(UTC)))
-        scored = risk.with_risk(stamped, anomaly_range).select(*schemas.SCORED_TRANSACTIONS.names)
-        stored, cutoff = run_together(
-            raw.sparkSession,
-            lambda: write_table(scored, path),
-            lambda: evaluation.outlier_cutoff(split.training_rows(scores), fraud_share),
-        )
+    models, rows = fit_on_holdout(distinct, settings)
+    scores = scratch.save(models.score(spread_over_cores(rows, "txn_id")))
+    anomaly_range, fraud_share = AnomalyRange.of(scores), evaluation.fraud_share(scores)
+    stamped = scores.withColumn("scored_at", F.lit(datetime.now(UTC)))
+    scored = risk.with_risk(stamped, anomaly_range).select(*schemas.SCORED_TRANSACTIONS.names)
+    stored, cutoff = run_together(
+        distinct.sparkSession,
+        lambda: write_table(scored, path),
+        lambda: evaluation.outlier_cutoff(split.training_rows(scores), fraud_share),
+    )
     return replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), stored
 
 
 def _reports(models: ModelBundle, scored: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """The CSV reports by path. Some run jobs while they are built, so they are built on demand."""
     held_out = split.held_out_rows(scored)
-    numeric = features.numeric_features(models.encoder.high_amount_cutoff)
-    numbers = scored.select(*numeric, "is_fraud")
     return {
         "evaluation/roc_curves": lambda: evaluation.roc_curves(held_out),
         "evaluation/precision_recall_curve": lambda: evaluation.precision_recall_curve(held_out),
         "evaluation/classification_report": lambda: evaluation.classification_report(held_out),
         "evaluation/confusion_matrix": lambda: evaluation.confusion_matrix(held_out),
-        "exploration/correlations": lambda: exploration.correlations(numbers, numbers.columns),
-        "exploration/category_counts": lambda: exploration.category_counts(scored),
-        "exploration/amount_histogram": lambda: exploration.amount_histogram(scored),
         f"csv/{SCORED_TABLE}": lambda: scored,
         f"csv/{TOP_RISK_TABLE}": lambda: risk.riskiest(scored),
         "summary/by_type": lambda: star.type_dimension(scored),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import drift, exploration, features
-from riskloom.plans import feature_tables
+from riskloom.plans import explore, feature_tables
 from riskloom.queries.inputs import DISTINCT_CTE, FRAUDS_SQL, distinct_log
 from riskloom.sources.schemas import MONEY_COLUMNS
 from riskloom.sources.tables import load
@@ -160,8 +160,7 @@ GROUP BY ALL
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the numeric features and the label."""
-    table = features.feature_table(materialize(distinct_log(spark, data_dir), "correlations"))
-    return exploration.correlations(table, [*features.NUMERIC_FEATURES, "is_fraud"])
+    return explore.feature_correlations(materialize(distinct_log(spark, data_dir), "correlations"))
 
 
 FEATURE_CORRELATIONS_SQL = f"""
