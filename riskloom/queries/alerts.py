@@ -88,12 +88,16 @@ FROM alerts
 """
 
 
-def investigation_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open a case for every alert, merge in the analysts' edits, and return the stored tracker."""
+def _merged_tracker(spark: SparkSession, data_dir: str) -> InvestigationTracker:
     tracker = InvestigationTracker(spark, new_folder(spark, "tracker"))
     tracker.open_cases(risk.alerts(scored_log(spark, data_dir)))
     tracker.merge(load(spark, data_dir, "case_edits"))
-    return tracker.cases()
+    return tracker
+
+
+def investigation_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open a case for every alert, merge in the analysts' edits, and return the stored tracker."""
+    return _merged_tracker(spark, data_dir).cases()
 
 
 CASE_STATES_CTE = """states AS (
@@ -117,6 +121,16 @@ FROM alerts LEFT JOIN states USING (txn_id)
 """
 
 
+def unmatched_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that the tracker sets aside because they name no alert."""
+    return _merged_tracker(spark, data_dir).unmatched_edits()
+
+
+UNMATCHED_EDITS_SQL = f"""
+WITH {ALERTS_CTE} SELECT DISTINCT * FROM case_edits ANTI JOIN alerts USING (txn_id)
+"""
+
+
 def sla_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each alert was answered within its service time."""
     return cases.sla_status(scored_log(spark, data_dir), load(spark, data_dir, "case_edits"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.clock import HOURS_PER_DAY
 from riskloom.functions.transactions import has_valid_amount
+from riskloom.operators.skew import narrowed_to
 from riskloom.streaming import runtime
 from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
@@ -42,7 +43,9 @@ def start_round_trips(
             return
         seen = spark.read.schema(_LEGS_SCHEMA).parquet(legs_path)
         near = seen.where(F.col("step").between(earliest - within_hours, latest + within_hours))
-        known = near.withColumn("is_old", F.col("batch") < batch_id)
+        reversed_new = new.selectExpr("name_dest AS name_orig", "name_orig AS name_dest")
+        opposite = narrowed_to(near, reversed_new, ["name_orig", "name_dest"])
+        known = opposite.withColumn("is_old", F.col("batch") < batch_id)
         runtime.write_batch(spark, _round_trips(new, known, within_hours), path, batch_id)
 
     return runtime.for_each_batch(first_arrivals(legs, ["txn_id"]), path, handle, trigger)

@@ -43,14 +43,14 @@ def read_stream(
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    return spark.readStream.schema(schema).options(**limit, maxFileAge="36500d").parquet(path)
 
 
 def append_to(rows: DataFrame, path: str, trigger: Trigger) -> StreamingQuery:
     """Append to a Parquet table through Spark's file sink, whose log makes each row count once."""
-    return _start(
-        rows.sparkSession, rows.writeStream.format("parquet").option("path", path), path, trigger
-    )
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return _start(rows.sparkSession, writer, path, trigger)
 
 
 def upsert_into(totals: DataFrame, table: KeyedTable, trigger: Trigger) -> StreamingQuery:

@@ -85,6 +85,7 @@ QUERIES_WITH_SQL = {
     alerts.riskiest_transactions: alerts.RISKIEST_TRANSACTIONS_SQL,
     alerts.alert_queue: alerts.ALERT_QUEUE_SQL,
     alerts.investigation_tracker: alerts.INVESTIGATION_TRACKER_SQL,
+    alerts.unmatched_edits: alerts.UNMATCHED_EDITS_SQL,
     alerts.sla_status: alerts.SLA_STATUS_SQL,
     alerts.feedback_summary: alerts.FEEDBACK_SUMMARY_SQL,
     reporting.compact_star: reporting.NUMBERED_FACT_SQL,

@@ -1,5 +1,8 @@
 """Streams give the batch answer across many micro-batches, a restart and a replayed batch."""
 
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +23,7 @@ FILES = 3
 
 @pytest.fixture
 def replay(spark, awkward_dir, tmp_path):
-    """Feed a table to a job file by file.
+    """Feed a table to a job file by file, each a month older than the one before.
 
     Before the last file, the job stops as if it had died between writing a batch and recording
     that it did, so the restarted job processes that batch a second time.
@@ -35,6 +38,8 @@ def replay(spark, awkward_dir, tmp_path):
             for number in numbers:
                 part = rows.take(list(range(number, len(rows), FILES)))
                 pq.write_table(part, inbox / f"{number}.parquet")
+                written_at = time.time() - number * timedelta(days=30).total_seconds()
+                os.utime(inbox / f"{number}.parquet", (written_at, written_at))
             stream = read_stream(spark, str(inbox), schemas.TABLES[table], files_per_batch=1)
             start(stream, path).awaitTermination()
 
