@@ -15,6 +15,7 @@ from riskloom.functions import clock, transactions
 from riskloom.functions.aggregates import txn_count
 from riskloom.functions.numeric import flag
 from riskloom.operators.skew import salted_join
+from riskloom.operators.spreading import in_few_tasks
 from riskloom.sources.schemas import TRANSACTION_COLUMNS
 
 # What identifies a transaction. The amount leads because it settles most sort comparisons.
@@ -63,7 +64,8 @@ def clean_largest(raw: DataFrame, k: int, probe_rows: int = 1000) -> DataFrame:
     If the largest raw rows are at least ``k`` different transactions, nothing smaller matters
     and only they are cleaned. If they are mostly copies of each other, the whole log is.
     """
-    largest = raw.where(F.col("amount") > 0).orderBy(F.desc("amount")).limit(probe_rows)
+    positive = in_few_tasks(raw.where(F.col("amount") > 0))
+    largest = positive.orderBy(F.desc("amount")).limit(probe_rows)
     different = largest.select(*DUPLICATE_KEY).distinct()
     found, floor = different.agg(txn_count(), F.min("amount")).first()
     return clean(raw.where(F.col("amount") >= floor) if found >= k else raw)

@@ -15,6 +15,7 @@ from riskloom.functions.draws import uniform_draw
 from riskloom.functions.numeric import or_zero
 from riskloom.operators.ranking import top
 from riskloom.operators.skew import SlicedWindow
+from riskloom.operators.spreading import in_few_tasks
 from riskloom.policy import LOW, RISK_LEVELS, SEED
 from riskloom.sources.records import literal_table
 from riskloom.sources.schemas import BALANCE_COLUMNS
@@ -90,7 +91,7 @@ def riskiest(scored: DataFrame, k: int = 500) -> DataFrame:
         "predicted_fraud",
     )
     listed = scored.select("txn_id", *_DESCRIPTION, *BALANCE_COLUMNS, *scores, "is_fraud")
-    return top(listed, k, F.desc("risk_score"), F.asc("txn_id"))
+    return top(in_few_tasks(listed), k, F.desc("risk_score"), F.asc("txn_id"))
 
 
 def quality_sample(scored: DataFrame, share: float = 0.01, seed: int = SEED) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import clock, transactions
 from riskloom.functions.aggregates import sums, txn_count
+from riskloom.operators.spreading import in_few_tasks
 
 # A quantile's rank is off by at most the row count divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -20,7 +21,7 @@ def amount_quantiles(raw: DataFrame, percentiles: Sequence[int] = (50, 90, 95, 9
     """Estimated percentiles of the positive amounts, over all rows and per channel."""
     amounts = raw.where(F.col("amount") > 0).withColumn("txn_type", transactions.standard_type())
     shares = [percentile / 100 for percentile in percentiles]
-    groups = amounts.rollup("txn_type").agg(
+    groups = in_few_tasks(amounts).rollup("txn_type").agg(
         F.when(F.grouping("txn_type") == 1, "all").otherwise("type").alias("scope"),
         txn_count("amount_count"),
         F.percentile_approx("amount", shares, QUANTILE_ACCURACY).alias("estimate"),
@@ -53,7 +54,8 @@ def active_accounts(raw: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(role)
 
     days = (
-        raw.where(transactions.has_valid_amount())
+        in_few_tasks(raw)
+        .where(transactions.has_valid_amount())
         .dropna(subset="step")
         .groupBy(clock.week().alias("week"), clock.day().alias("day"))
         .agg(txn_count(), *[sketch(account).alias(role) for role, account in roles.items()])
@@ -71,7 +73,7 @@ def heavy_receivers(raw: DataFrame, resolution: int = 1000) -> DataFrame:
     With one unit being the row count divided by ``resolution``, every receiver of two units or
     more is reported, none of less than one, and estimates are off by less than half a unit.
     """
-    rows = raw.where(transactions.has_valid_amount()).dropna(subset="name_dest")
+    rows = in_few_tasks(raw).where(transactions.has_valid_amount()).dropna(subset="name_dest")
     frequent = F.expr(
         f"approx_top_k(name_dest, {resolution:d}, {resolution * COUNTERS_PER_UNIT:d})"
     )

@@ -1,4 +1,4 @@
-"""Sizing tasks by rows, for work whose cost lies in the computation rather than in the bytes."""
+"""Choosing the number of tasks where one task per file split would be too few or too many."""
 
 import math
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 250_000
+SUMMARIES_PER_CORE = 4
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -24,3 +25,12 @@ def spread_over_cores(rows: DataFrame, key: str, row_count: int | None = None) -
     spark = rows.sparkSession
     tasks = task_count(spark, rows.count() if row_count is None else row_count)
     return rows.repartition(tasks, key) if tasks <= spark.sparkContext.defaultParallelism else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many file splits, without a shuffle.
+
+    A sketch or a top-k list is built per task and merged in one place. This makes the number of
+    parts to merge depend on the size of the cluster instead of the size of the table.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism * SUMMARIES_PER_CORE)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import cleaning, monitoring
+from riskloom.operators.skew import narrowed_to
 from riskloom.queries.inputs import CLEAN_CTE, FRAUDS_SQL, clean_log
 from riskloom.sources.tables import load, publish
 from riskloom.sources.workspace import new_folder
@@ -282,8 +283,13 @@ WITH {CLEAN_CTE} SELECT is_fraud, is_flagged_fraud, count(*) AS txn_count FROM c
 
 
 def missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud that the bank's old rule did not flag."""
-    return monitoring.missed_fraud(clean_log(spark, data_dir))
+    """Fraud that the bank's old rule did not flag.
+
+    Fraud is rare, so only the suspect rows are cleaned, with the copies that might displace them.
+    """
+    raw = load(spark, data_dir, "txn_log")
+    with_copies = narrowed_to(raw, monitoring.missed_fraud(raw), cleaning.DUPLICATE_KEY)
+    return monitoring.missed_fraud(cleaning.clean(with_copies))
 
 
 MISSED_FRAUD_SQL = f"""
