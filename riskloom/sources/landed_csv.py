@@ -60,6 +60,11 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
     )
 
 
+def should_hold_record() -> Column:
+    """Whether a line is neither its file's header nor blank."""
+    return (F.col("line_no") != 1) & (F.trim("line_text") != "")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``reject_reason`` and the eleven typed columns to every line that should hold a record.
 
@@ -67,7 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     quote or wrong number of fields), 'number', 'length' or null; a rejected line has no values.
     """
     text = F.col("line_text")
-    records = lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
+    records = lines.where(should_hold_record())
     texts = {name: F.get("_fields", index) for index, name in enumerate(TRANSACTION_COLUMNS)}
     typed = records.withColumn("_fields", _fields(text)).withColumns(
         {field.name: _typed(texts[field.name], field.dataType) for field in TRANSACTION}

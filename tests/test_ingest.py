@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from riskloom.operators import cleaning, validation
 from riskloom.plans.ingest import LandingZone
 from riskloom.sources.inputs import read_transactions
 from riskloom.sources.landed_csv import parse_lines, read_lines
@@ -117,6 +118,15 @@ def test_tasks_left_behind_by_a_killed_load_do_not_double_rows(spark, tmp_path):
     assert zone.transactions().count() == 1
 
 
+def test_sound_csv_files_can_be_read_directly(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, line(), "", line(), line(amount="-1")]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, line(kind="refund", amount="7")]))
+    raw = read_transactions(spark, str(tmp_path), "csv")
+    assert sorted(cleaning.clean(raw).select("txn_id", "amount").collect()) == [(2, 10), (7, 7)]
+    found = validation.violations(raw).collect()
+    assert sorted(found) == [(5, "invalid_amount"), (7, "unknown_type")]
+
+
 def test_reading_csv_directly_stops_at_a_broken_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, line(), line(amount="ten")]))
     with pytest.raises(SparkRuntimeException, match="line 3: bad number"):
