@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources import schemas
-from riskloom.sources.landed_csv import parse_lines, read_lines, should_hold_record
+from riskloom.sources.landed_csv import parse_lines, read_lines
 from riskloom.sources.tables import conform, read_csv
 
 FORMATS = ("parquet", "csv", "table")
@@ -35,12 +35,11 @@ def read_transactions(
     if source_format != "csv":
         return read_declared(spark, location, schemas.TXN_LOG, source_format)
     complaint = F.format_string("%s, line %d: bad %s", "file_name", "line_no", "reject_reason")
-    # As a filter the check runs whichever columns a query goes on to use. Filters may run in any
-    # order, so it cannot count on headers and blank lines being gone already.
-    is_broken = should_hold_record() & F.col("reject_reason").isNotNull()
-    is_sound = F.when(is_broken, F.raise_error(complaint)).otherwise(True)
-    parsed = parse_lines(read_lines(spark, location)).where(is_sound)
-    return parsed.select(F.col("line_id").alias("txn_id"), *schemas.TRANSACTION_COLUMNS)
+    record = F.array(F.struct(F.col("line_id").alias("txn_id"), *schemas.TRANSACTION_COLUMNS))
+    checked = F.when(F.col("reject_reason").isNull(), record).otherwise(F.raise_error(complaint))
+    # Inside a generator the check runs whichever columns a query uses, and later filters stay
+    # behind it; pushed in front, each of them would parse the line again.
+    return parse_lines(read_lines(spark, location)).select(F.inline(checked))
 
 
 def read_scores(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
