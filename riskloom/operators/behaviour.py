@@ -83,29 +83,25 @@ def _step_with_null_last() -> Column:
     return F.coalesce(F.col("step").cast("long"), F.lit(2**31))
 
 
-def running_totals(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def running_totals(clean: DataFrame) -> DataFrame:
     """What each sender has sent up to and including the transaction's hour."""
-    window = SlicedWindow(
-        clean, ["name_orig"], [_step_with_null_last()], spread_by="txn_id", like=like
-    )
+    sent = clean.select("txn_id", "name_orig", "step", "amount")
+    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last()], spread_by="txn_id")
     totals = window.running_sums(running_total="amount")
     return totals.select("txn_id", "name_orig", "step", F.col("running_total").cast(MONEY_TOTAL))
 
 
-def amount_ranks(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def amount_ranks(clean: DataFrame) -> DataFrame:
     """Each transaction's rank among its sender's, largest first and unknown amounts on top."""
-    window = SlicedWindow(clean, ["name_orig"], [-F.col("amount")], spread_by="txn_id", like=like)
-    return window.rank("rank").select("txn_id", "name_orig", "amount", "rank")
+    sent = clean.select("txn_id", "name_orig", "amount")
+    return SlicedWindow(sent, ["name_orig"], [-F.col("amount")], spread_by="txn_id").rank("rank")
 
 
-def previous_amounts(clean: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def previous_amounts(clean: DataFrame) -> DataFrame:
     """Each transaction beside the amount of the same sender's previous one."""
-    window = SlicedWindow(
-        clean, ["name_orig"], [_step_with_null_last(), F.col("txn_id")], like=like
-    )
-    return window.lag("amount", "prev_amount").select(
-        "txn_id", "name_orig", "step", "amount", "prev_amount"
-    )
+    sent = clean.select("txn_id", "name_orig", "step", "amount")
+    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last(), F.col("txn_id")])
+    return window.lag("amount", "prev_amount")
 
 
 def rule_profile(clean: DataFrame) -> DataFrame:

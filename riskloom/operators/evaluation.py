@@ -110,7 +110,7 @@ def _curve(scores: DataFrame, models: Mapping[str, str], by: Sequence[str] = ())
     steps = rows.groupBy(*by, "model", "threshold").agg(
         fraud_count("frauds"), F.count_if(is_legitimate()).alias("legitimate")
     )
-    highest_first = SlicedWindow(steps, [*by, "model"], [-F.col("threshold")], like=rows)
+    highest_first = SlicedWindow(steps, [*by, "model"], [-F.col("threshold")])
     return highest_first.running_sums(tp="frauds", fp="legitimate")
 
 

@@ -110,8 +110,7 @@ def alerts(scored: DataFrame) -> DataFrame:
 
 def alert_queue(scored: DataFrame) -> DataFrame:
     """The alerts, numbered in working order: highest risk first, then the earlier id."""
-    working_order = SlicedWindow(alerts(scored), [], [-F.col("risk_score"), F.col("txn_id")])
-    queue = working_order.rank("queue_position")
-    return queue.select(
-        "txn_id", "queue_position", *_DESCRIPTION, "risk_score", "risk_level", "sla_hours", "due_at"
-    )
+    shown = [*_DESCRIPTION, "risk_score", "risk_level", "sla_hours", "due_at"]
+    listed = alerts(scored).select("txn_id", *shown)
+    working_order = SlicedWindow(listed, [], [-F.col("risk_score"), F.col("txn_id")])
+    return working_order.rank("queue_position").select("txn_id", "queue_position", *shown)

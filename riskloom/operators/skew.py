@@ -1,7 +1,7 @@
 """Joins and ordered windows that stay spread over the cluster when one key holds most rows.
 
 ``salted_join`` and ``SlicedWindow`` look at a small sample first. It decides only how the work is
-divided, never what comes out, so it may be drawn from any table with similar keys. That is what
+divided, never what comes out, so a join may draw it from any table with similar keys. That is what
 ``like`` is for: sampling the raw log is far cheaper than sampling the result of cleaning it.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from riskloom.functions.numeric import flag, or_zero
 from riskloom.policy import SEED
+from riskloom.sources.workspace import materialize
 
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 16_384
@@ -39,6 +40,36 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
+class HeavyKeys:
+    """The keys that a sample of ``rows`` shows to be too frequent for one task."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._pieces = _piece_count(rows.sparkSession)
+        sampled = _sample(rows.select(F.xxhash64(*keys).alias("key")), self._pieces)
+        frequent = sampled.groupBy("key").count().where(F.col("count") >= SAMPLED_ROWS_PER_PIECE)
+        self._hashes = [row.key for row in frequent.collect()]
+
+    def join(
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        spread_by: str,
+        keep_unmatched: bool = False,
+    ) -> DataFrame:
+        """Add the columns of ``lookup``, which has few rows per key, to ``rows``. Null keys match.
+
+        The rows of a heavy key are dealt out by a hash of ``spread_by``, and only that key's
+        lookup rows are copied to meet them.
+        """
+        if not self._hashes:
+            return _join(rows, lookup, keys, keep_unmatched)
+        salts = F.when(F.xxhash64(*keys).isin(self._hashes), self._pieces).otherwise(1)
+        left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return _join(left, right, [*keys, "_salt"], keep_unmatched).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,25 +78,24 @@ def salted_join(
     keep_unmatched: bool = False,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, to ``rows``. Null keys match.
+    """Find the heavy keys of ``rows`` and join as ``HeavyKeys.join`` does."""
+    heavy = HeavyKeys(rows if like is None else like, keys)
+    return heavy.join(rows, lookup, keys, spread_by, keep_unmatched)
 
-    The rows of a heavy key are dealt out by a hash of ``spread_by``, and only that key's lookup
-    row is copied to meet them.
-    """
-    pieces = _piece_count(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    sampled = _sample((rows if like is None else like).select(key_hash.alias("key")), pieces)
-    frequent = sampled.groupBy("key").count().where(F.col("count") >= SAMPLED_ROWS_PER_PIECE)
-    salts = F.when(key_hash.isin([row.key for row in frequent.collect()]), pieces).otherwise(1)
 
-    left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    renamed = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = left.join(
-        right.withColumnsRenamed(renamed), same_key, "left" if keep_unmatched else "inner"
-    )
-    return joined.drop("_salt", *renamed.values())
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_count: int,
+    keys: Sequence[str],
+    spread_by: str,
+    keep_unmatched: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """The rows of ``salted_join``, by a broadcast if the narrow ``lookup`` has few enough rows."""
+    if lookup_count <= MAX_BROADCAST_ROWS:
+        return _join(rows, F.broadcast(lookup), keys, keep_unmatched)
+    return salted_join(rows, lookup, keys, spread_by, keep_unmatched, like)
 
 
 class SlicedWindow:
@@ -81,6 +111,8 @@ class SlicedWindow:
     is therefore no bottleneck either.
 
     ``order`` is ascending with nulls first; negate a number to reverse it. ``by`` may be empty.
+    The sample, the table of slices and the windows all read the rows, so these are computed once
+    and stored, unless ``is_stored`` says that they come straight from a table.
     """
 
     def __init__(
@@ -89,8 +121,9 @@ class SlicedWindow:
         by: Sequence[str],
         order: Sequence[Column],
         spread_by: str | None = None,
-        like: DataFrame | None = None,
+        is_stored: bool = False,
     ):
+        rows = rows if is_stored else materialize(rows, "window")
         self._columns = rows.columns
         self._by = list(by)
         self._order = list(order)
@@ -98,7 +131,7 @@ class SlicedWindow:
         place = F.struct(
             group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(order)]
         )
-        cuts, cut_groups = _choose_cuts(rows if like is None else like, place)
+        cuts, cut_groups = _choose_cuts(rows, place)
         self._is_cut = group.isin(cut_groups)
         self._rows = _with_slice(rows, F.when(self._is_cut, place), cuts)
         self._is_tie = F.col("_slice") % 2 == 1
@@ -162,6 +195,15 @@ class SlicedWindow:
         return self._rows.join(F.broadcast(carried), same_slice, "left")
 
 
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keep_unmatched: bool
+) -> DataFrame:
+    renamed = {name: f"_lookup_{name}" for name in keys}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    kind = "left" if keep_unmatched else "inner"
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, kind).drop(*renamed.values())
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 

@@ -28,7 +28,7 @@ DASHBOARD_FILTERS = ("txn_type", "risk_level", "day")
 
 def numbered_fact(scored: DataFrame) -> DataFrame:
     """The fact table of the compact star, numbered from 1 without gaps in ``txn_id`` order."""
-    numbered = SlicedWindow(scored, [], [F.col("txn_id")]).rank("transaction_id")
+    numbered = SlicedWindow(scored, [], [F.col("txn_id")], is_stored=True).rank("transaction_id")
     return fact_columns(numbered, "transaction_id")
 
 

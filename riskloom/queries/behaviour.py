@@ -69,8 +69,7 @@ GROUP BY name_orig, step QUALIFY idle_hours >= 336
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money each account has sent so far, beside each of its transactions."""
-    raw = load(spark, data_dir, "txn_log")
-    return behaviour.running_totals(cleaning.clean(raw), like=raw)
+    return behaviour.running_totals(clean_log(spark, data_dir))
 
 
 RUNNING_TOTALS_SQL = f"""
@@ -84,8 +83,7 @@ FROM clean
 
 def amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's transactions ranked by amount."""
-    raw = load(spark, data_dir, "txn_log")
-    return behaviour.amount_ranks(cleaning.clean(raw), like=raw)
+    return behaviour.amount_ranks(clean_log(spark, data_dir))
 
 
 AMOUNT_RANKS_SQL = f"""
@@ -98,8 +96,7 @@ FROM clean
 
 def previous_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction beside the amount of its sender's previous one."""
-    raw = load(spark, data_dir, "txn_log")
-    return behaviour.previous_amounts(cleaning.clean(raw), like=raw)
+    return behaviour.previous_amounts(clean_log(spark, data_dir))
 
 
 PREVIOUS_AMOUNTS_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import skew
-from riskloom.operators.skew import SlicedWindow, narrowed_to, salted_join
+from riskloom.operators.skew import SlicedWindow, lookup_join, narrowed_to, salted_join
 from tests.comparison import assert_same_rows
 
 ROWS = 24_000
@@ -58,8 +58,10 @@ def test_lag_carries_nulls_across_slices(lopsided):
 
 
 @pytest.mark.parametrize("unlike", ["false", "key <> 'busy'", "value > 800"])
-def test_a_misleading_sample_does_not_change_the_result(lopsided, unlike):
-    window = SlicedWindow(lopsided, ["key"], [F.col("value")], "id", like=lopsided.where(unlike))
+def test_a_misleading_sample_does_not_change_the_result(lopsided, unlike, monkeypatch):
+    choose_cuts = skew._choose_cuts
+    monkeypatch.setattr(skew, "_choose_cuts", lambda rows, at: choose_cuts(rows.where(unlike), at))
+    window = SlicedWindow(lopsided, ["key"], [F.col("value")], "id")
     plain = F.sum("weight").over(Window.partitionBy("key").orderBy("value"))
     assert_same_rows(window.running_sums(total="weight"), lopsided.withColumn("total", plain))
 
@@ -71,6 +73,14 @@ def test_salted_join_matches_null_keys_and_spreads_the_busy_one(lopsided):
     assert largest_task_share(joined, "count") < 0.3
 
 
+@pytest.mark.parametrize("claimed_rows", [1, 10**9], ids=["broadcast", "salted"])
+def test_lookup_join_gives_the_same_rows_either_way(lopsided, claimed_rows):
+    sizes = lopsided.groupBy("key").count().where("key IS DISTINCT FROM '3'")
+    joined = lookup_join(lopsided, sizes, claimed_rows, ["key"], "id", keep_unmatched=True)
+    plain = F.when(~F.col("key").eqNullSafe("3"), F.count("*").over(Window.partitionBy("key")))
+    assert_same_rows(joined, lopsided.withColumn("count", plain))
+
+
 def test_narrowing_keeps_the_wanted_keys_and_gives_way_to_many(lopsided, monkeypatch):
     delivery = lopsided.where("key IS NULL OR key = '3'")
     assert_same_rows(narrowed_to(lopsided, delivery, ["key"]), delivery)
