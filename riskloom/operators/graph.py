@@ -1,20 +1,20 @@
 """Graph algorithms as repeated joins and aggregations over an edge table (src, dst).
 
-Every loop runs until nothing changes, with no limit on the number of hops. Each pass writes its
-result to shared scratch storage, so plans stay short and a lost executor costs at most that
-pass. No step gathers a hub's neighbours: minima are pre-aggregated in each task, and the joins
-read plain stored tables, the shape in which adaptive execution splits a hub's partition.
+Every loop runs until nothing changes, with no limit on the number of hops. Each pass writes what it
+found to shared scratch storage, so plans stay short and a lost executor costs at most that pass.
+No step gathers a hub's neighbours: minima are pre-aggregated in each task, and joins deal out the
+rows of the hubs that a sample reveals.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import small_graph
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import HeavyKeys, lookup_join, narrowed_to
+from riskloom.sources.records import stack
 from riskloom.sources.workspace import Scratch
 
 # The helper travels with the tasks, so executors do not need this package installed.
@@ -23,6 +23,11 @@ cloudpickle.register_pickle_by_value(small_graph)
 # The most edges that one task may hold in order to finish a piece of the graph by itself.
 MAX_PIECE_EDGES = 100_000
 
+# A loop appends its improvements as separate tables, and tidies up after so many passes.
+PASSES_PER_ROUND = 8
+# Known values beyond this many rows are narrowed to the keys on offer before they are shuffled.
+MAX_SHUFFLED_STATE = 500_000
+
 # Row ids stay below 2**56 for up to eight million partitions; the bits above carry the degree.
 _DEGREE_SHIFT = 56
 
@@ -35,21 +40,24 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     shrinks by a constant factor per pass.
     """
     nodes, remaining = _numbered(edges, _degrees(edges), scratch)
-    merges = [nodes.toDF("node", "label")]
+    passes = []
     while not remaining.isEmpty():
         ends = remaining.selectExpr("explode(array(src, dst)) AS node", "least(src, dst) AS label")
-        nearest = scratch.save(ends.groupBy("node").agg(F.min("label").alias("label")))
-        merges.append(_follow(nearest, nearest))
+        nearest = scratch.save(_lowest(ends, "label"))
+        hubs = hubs_of(remaining)
+        passes.append((nearest, hubs))
         between_groups = (
-            _with_end_values(remaining, merges[-1])
+            with_end_values(remaining, _follow(nearest, nearest, hubs), hubs)
             .where("src_label != dst_label")
             .selectExpr("least(src_label, dst_label)", "greatest(src_label, dst_label)")
         )
         previous, remaining = remaining, scratch.save(between_groups.toDF("src", "dst").distinct())
         scratch.drop(previous)
-    # Composing from the last merge backwards keeps all joins but the final ones small.
-    labels = reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
-    return labels.toDF("name", "component")
+    # Composing from the last pass backwards keeps all joins but the final ones small.
+    labels = nodes.selectExpr("node", "node AS label").limit(0)
+    for nearest, hubs in reversed(passes):
+        labels = _follow(nearest, _follow(nearest, labels, hubs), hubs)
+    return nodes.join(labels, "node").selectExpr("name", "label AS component")
 
 
 def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -64,7 +72,8 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     members = nodes.selectExpr("node", "node AS component").limit(0)
     piece = ["ancestor", "descendant"]
     while not remaining.isEmpty():
-        labelled = _with_end_values(remaining, _lowest_relatives(remaining, scratch))
+        relatives = _lowest_relatives(remaining, scratch)
+        labelled = with_end_values(remaining, relatives, hubs_of(remaining))
         within_pieces = scratch.save(
             labelled.where("src_lowest = dst_lowest").select("src", "dst", "src_lowest.*")
         )
@@ -72,10 +81,11 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         unsettled = within_pieces.where("ancestor != descendant")
         sizes = unsettled.groupBy(*piece).count()
         large = scratch.save(sizes.where(F.col("count") > MAX_PIECE_EDGES))
-        small = unsettled.join(large, piece, "left_anti").groupBy(*piece)
+        sized = lookup_join(unsettled, large, large.count(), piece, "src", keep_unmatched=True)
+        small = sized.where(F.isnull("count")).groupBy(*piece)
         finished = small.applyInArrow(small_graph.cycle_members, "node long, component long")
         members = members.union(settled).union(finished)
-        remaining = scratch.save(unsettled.join(large, piece, "left_semi").select("src", "dst"))
+        remaining = scratch.save(sized.where(F.isnotnull("count")).select("src", "dst"))
     return nodes.join(members.distinct(), "node").select("name", "component")
 
 
@@ -84,13 +94,26 @@ def earliest_arrivals(timed_edges: DataFrame, starts: DataFrame, scratch: Scratc
 
     ``timed_edges`` are (src, dst, time) and ``starts`` are (node, time). An edge can be taken
     if its source was reached at its time or before.
-    """
 
-    def onward(_: DataFrame, news: DataFrame) -> DataFrame:
-        usable = timed_edges.join(news.toDF("src", "since"), "src").where("time >= since")
-        return usable.selectExpr("dst AS node", "time")
-
-    return _lower_until_stable(starts, ["node"], "time", onward, scratch)
+    Each round drops the edges that can no longer improve anything, takes a few single hops from
+    the nodes that just improved, and writes only the improvements. What outlasts the first round
+    is likely to be a long chain, so later rounds begin by following chains to their ends.
+    """
+    news = scratch.save(_lowest(starts, "time"))
+    edges, recent, earlier = timed_edges, [news], []
+    while news_count := scratch.count(news):
+        if len(recent) > PASSES_PER_ROUND:
+            known = scratch.save(_lowest(stack(recent), "time"))
+            earlier.append(known)
+            edges = scratch.save(_still_useful(edges, known))
+            news = scratch.save(stack([news, *_along_chains(edges, news, scratch)]))
+            recent = [news]
+            continue
+        usable = lookup_join(edges, news.toDF("src", "since"), news_count, ["src"], "dst")
+        offers = usable.where("time >= since").selectExpr("dst AS node", "time")
+        news = _improvements(offers, recent, "time", scratch)
+        recent.append(news)
+    return _lowest(stack([*earlier, *recent]), "time")
 
 
 def directed_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -101,7 +124,7 @@ def directed_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     neighbours are never paired up, and the work stays within edges**1.5 (Suri and
     Vassilvitskii, 2011).
     """
-    with_degrees = _with_end_values(edges, scratch.save(_passed_through(edges)))
+    with_degrees = with_end_values(edges, scratch.save(_passed_through(edges)), hubs_of(edges))
     climbs = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
     ranked = scratch.save(with_degrees.selectExpr("src", "dst", "weight", f"{climbs} AS climbs"))
 
@@ -116,6 +139,19 @@ def directed_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def hubs_of(edges: DataFrame) -> HeavyKeys:
+    """The nodes with too many edges for one task."""
+    return HeavyKeys(edges.selectExpr("explode(array(src, dst)) AS node"), ["node"])
+
+
+def with_end_values(edges: DataFrame, lookup: DataFrame, hubs: HeavyKeys) -> DataFrame:
+    """From a (node, x) table add ``src_x`` and ``dst_x``; edges with an unlisted end drop out."""
+    _, value = lookup.columns
+    for end, other_end in (("src", "dst"), ("dst", "src")):
+        edges = hubs.join(edges, lookup.toDF(end, f"{end}_{value}"), [end], other_end)
+    return edges
+
+
 def _degrees(edges: DataFrame) -> DataFrame:
     """(name, degree, sent): how many edges touch each node, and how many of them leave it."""
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_source", "name"))
@@ -139,74 +175,94 @@ def _numbered(
     number = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("degree")), _DEGREE_SHIFT)
     scattered = degrees.sortWithinPartitions(F.xxhash64("name"))
     nodes = scratch.save(scattered.select("name", number.alias("node")))
-    numbered = _with_end_values(edges, nodes).select("src_node", "dst_node")
+    numbered = with_end_values(edges, nodes, hubs_of(edges)).select("src_node", "dst_node")
     return nodes, scratch.save(numbered.toDF("src", "dst"))
 
 
-def _with_end_values(edges: DataFrame, lookup: DataFrame) -> DataFrame:
-    """From a (node, x) table add ``src_x`` and ``dst_x``; edges with an unlisted end drop out."""
-    _, value = lookup.columns
-    for end in ("src", "dst"):
-        edges = edges.join(lookup.toDF(end, f"{end}_{value}"), end)
-    return edges
-
-
-def _follow(labels: DataFrame, relabelling: DataFrame) -> DataFrame:
+def _follow(labels: DataFrame, relabelling: DataFrame, hubs: HeavyKeys) -> DataFrame:
     """Replace each label that is itself a node in ``relabelling`` by that node's label."""
-    joined = labels.join(relabelling.toDF("label", "next"), "label", "left")
+    onward = relabelling.toDF("label", "next")
+    joined = hubs.join(labels, onward, ["label"], "node", keep_unmatched=True)
     return joined.selectExpr("node", "coalesce(next, label) AS label")
 
 
 def _lowest_relatives(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, lowest): the lowest number that reaches the node and the lowest that it reaches.
 
-    Labels travel along the edges and against them at once. A node also listens to the node
-    whose number it currently holds, which lets a label cross a long ring in few passes.
+    Labels travel along the edges and against them at once. A node also listens to the nodes
+    whose numbers it has held, which lets a label cross a long ring in few passes.
     """
     arcs = edges.selectExpr("stack(2, true, dst, src, false, src, dst) AS (forward, node, source)")
-
-    def offers(state: DataFrame, news: DataFrame) -> DataFrame:
-        listeners = arcs.union(state)
-        speakers = news.toDF("forward", "source", "label")
-        return listeners.join(speakers, ["forward", "source"]).drop("source")
-
     first_offers = arcs.selectExpr(
         "forward", "stack(2, node, least(source, node), source, source) AS (node, label)"
     )
-    labels = _lower_until_stable(first_offers, ["forward", "node"], "label", offers, scratch)
+    news = scratch.save(_lowest(first_offers, "label"))
+    known = [news]
+    while news_count := scratch.count(news):
+        if len(known) > PASSES_PER_ROUND:
+            known = [scratch.save(_lowest(stack(known), "label"))]
+        speakers = news.toDF("forward", "source", "label")
+        heard = lookup_join(
+            arcs.union(stack(known)), speakers, news_count, ["forward", "source"], "node"
+        )
+        news = _improvements(heard.drop("source"), known, "label", scratch)
+        known.append(news)
     lowest = F.struct(
         F.expr("min(label) FILTER (WHERE forward) AS ancestor"),
         F.expr("min(label) FILTER (WHERE NOT forward) AS descendant"),
     )
-    return scratch.save(labels.groupBy("node").agg(lowest.alias("lowest")))
+    return scratch.save(stack(known).groupBy("node").agg(lowest.alias("lowest")))
 
 
-def _lower_until_stable(
-    first_offers: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    offers_from: Callable[[DataFrame, DataFrame], DataFrame],
-    scratch: Scratch,
-) -> DataFrame:
-    """Keep the lowest value offered to each key, until no offer improves on any.
+def _still_useful(timed_edges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The edges that would reach their end sooner than the stored ``arrivals`` (node, time) do."""
+    best = arrivals.toDF("dst", "best")
+    compared = lookup_join(timed_edges, best, best.count(), ["dst"], "src", keep_unmatched=True)
+    return compared.where("best IS NULL OR time < best").select("src", "dst", "time")
 
-    All tables have the keys and then the value as columns. ``offers_from(state, news)`` makes
-    the next offers from the rows that just improved.
-    """
-    lowest = F.min(value).alias(value)
-    improved = F.expr(f"min({value}) IS DISTINCT FROM min(held) AS is_news")
 
-    def settle(state: DataFrame, offers: DataFrame) -> DataFrame:
-        held = state.selectExpr("*", f"{value} AS held")
-        candidates = held.union(offers.selectExpr("*", "NULL"))
-        return scratch.save(candidates.groupBy(*keys).agg(lowest, improved))
+def _along_chains(timed_edges: DataFrame, news: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables (node, time) of all that ``news`` reach over each node's earliest incoming edge.
 
-    saved = settle(first_offers.limit(0), first_offers)
+    A route says: whoever is at ``src`` by ``departure`` is at ``node`` by ``time``. Putting the
+    route to its own ``src`` in front of it doubles a route's length in every pass.
+    """
+    earliest = timed_edges.groupBy("dst").agg(F.min(F.struct("time", "src")).alias("edge"))
+    hops = earliest.selectExpr("dst AS node", "edge.time", "edge.src", "edge.time AS departure")
+    started = lookup_join(
+        hops, news.toDF("src", "since"), scratch.count(news), ["src"], "node", keep_unmatched=True
+    )
+    routes = started.selectExpr(*hops.columns, "(departure >= since) IS TRUE AS arrived")
+    arrivals, row_count = [], 0
     while True:
-        state, news = saved.drop("is_news"), saved.where("is_news").drop("is_news")
-        news_count = news.count()
-        if not news_count:
-            return state
-        offers = offers_from(state, broadcast_if_small(news, news_count))
-        previous, saved = saved, settle(state, offers)
-        scratch.drop(previous)
+        routes = scratch.save(routes)
+        arrived, pending = routes.where("arrived"), routes.where("NOT arrived")
+        if arrived.isEmpty():
+            return
+        yield arrived.select("node", "time")
+        arrivals.append(arrived)
+        row_count += scratch.count(routes)
+        approaches = stack([pending, *arrivals]).selectExpr("node AS src", "struct(*) AS before")
+        routes = (
+            lookup_join(pending, approaches, row_count, ["src"], "node")
+            .where("before.time <= departure")
+            .select("node", "time", "before.src", "before.departure", "before.arrived")
+        )
+
+
+def _lowest(offers: DataFrame, value: str) -> DataFrame:
+    """The lowest ``value`` for each combination of the other columns."""
+    return offers.groupBy(offers.drop(value).columns).agg(F.min(value).alias(value))
+
+
+def _improvements(
+    offers: DataFrame, known: Sequence[DataFrame], value: str, scratch: Scratch
+) -> DataFrame:
+    """Store the best offer for each key whose ``value`` it lowers below all those ``known``."""
+    keys, held = offers.drop(value).columns, stack(known)
+    if sum(map(scratch.count, known)) > MAX_SHUFFLED_STATE:
+        offers = scratch.save(_lowest(offers, value))
+        held = narrowed_to(held, offers, keys)
+    both = stack([offers, held.withColumnRenamed(value, "held")]).groupBy(keys)
+    best = both.agg(F.min(value).alias(value), F.min("held").alias("held"))
+    return scratch.save(best.where(f"held IS NULL OR {value} < held").drop("held"))

@@ -52,10 +52,12 @@ def flow_rings(clean: DataFrame) -> DataFrame:
     with Scratch(clean.sparkSession, "flow-rings") as scratch:
         pairs = _save_pairs(clean, scratch, total_amount("amount"))
         members = scratch.save(graph.strong_components(pairs, scratch))
-        inside = pairs.join(members.withColumnRenamed("name", "src"), "src").join(
-            members.withColumnRenamed("name", "dst"), ["dst", "component"]
+        inside = (
+            graph.with_end_values(pairs, members, graph.hubs_of(pairs))
+            .where("src_component = dst_component")
+            .selectExpr("src_component AS component", "amount")
         )
-        rings = stack([members, inside.select("component", "amount")]).groupBy("component")
+        rings = stack([members, inside]).groupBy("component")
         summaries = rings.agg(
             F.min("name").alias("ring_id"),
             F.count("name").alias("ring_size"),

@@ -42,6 +42,7 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
         self._paths: dict[DataFrame, str] = {}
+        self._counts: dict[DataFrame, int] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -57,6 +58,12 @@ class Scratch:
         self._paths[stored] = path
         return stored
 
+    def count(self, stored: DataFrame) -> int:
+        """The number of rows in a table that ``save`` returned, counted only once."""
+        if stored not in self._counts:
+            self._counts[stored] = stored.count()
+        return self._counts[stored]
+
     def drop(self, stored: DataFrame) -> None:
         """Free the space of a table that ``save`` returned and that nothing reads any more."""
         self._remove(self._paths.pop(stored))
