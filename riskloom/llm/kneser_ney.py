@@ -1,7 +1,8 @@
 """A pair of interpolated Kneser-Ney word-pair models, one ordinary and one toxic, as arrays.
 
-Words are 32-bit hashes and a pair is two of them in one number. Every array with a leading axis
-of two holds the ordinary class first.
+Words are 32-bit hashes and a pair is two of them in one number. The upper bits of a word hash its
+stem alone, and with the others cleared they stand for all rare words of that stem. Every array
+with a leading axis of two holds the ordinary class first.
 """
 
 from dataclasses import dataclass
@@ -16,38 +17,39 @@ WORD_BITS = 32
 WORD_MASK = (1 << WORD_BITS) - 1
 # Reserved words. A pair that starts with ANY_WORD counts the documents that hold its last word.
 ANY_WORD, BOUNDARY = 0, 1
-_CONTEXT_BITS = 32
+STEM_LETTERS = 5
+STEM_MASK = 0xFFFFF800
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every word, and then the end of the text, paired with what precedes it; and pairs per text."""
     characters = Characters(pc.utf8_lower(texts))
     begins, ends, counts = characters.runs(characters.where(in_categories("LMN")))
-    hashes = (characters.hashes(begins, ends) >> np.uint64(WORD_BITS)).astype(np.int64)
-    words = np.insert(np.maximum(hashes, BOUNDARY + 1), np.cumsum(counts), BOUNDARY)
+    stops = np.array([np.minimum(ends, begins + STEM_LETTERS), ends])
+    stem, whole = (characters.hashes(begins, stops) >> np.uint64(WORD_BITS)).astype(np.int64)
+    hashes = np.maximum(stem & STEM_MASK | np.maximum(whole & ~STEM_MASK, 1), BOUNDARY + 1)
+    words = np.insert(hashes, np.cumsum(counts), BOUNDARY)
     return np.roll(words, 1) << WORD_BITS | words, counts + 1
 
 
 def count_pairs(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """(pair, ordinary, toxic, contexts): how many texts of each class hold each pair.
+    """(pair, ordinary, toxic, tilt): how many texts of each class hold each pair.
 
-    ``contexts`` sketches the variety of the words before the pair, with 32 bits for each class.
+    Each toxic text adds 1 or -1 to ``tilt``, by a bit of the word before the pair. These cancel
+    out if the pair keeps varied company, and pile up if it is always in the same passage.
     """
     pairs, lengths = word_pairs(texts)
-    text = np.tile(np.repeat(np.arange(len(texts)), lengths), 2)
     previous = pairs >> WORD_BITS
-    before = np.tile(np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1)), 2)
+    before = np.append(np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1)), previous)
+    text = np.tile(np.repeat(np.arange(len(texts)), lengths), 2)
     distinct, number = np.unique(np.append(pairs, pairs & WORD_MASK), return_inverse=True)
-
-    contexts = np.zeros(len(distinct), np.int64)
-    np.bitwise_or.at(contexts, number, 1 << (before % _CONTEXT_BITS + labels[text] * _CONTEXT_BITS))
-    contexts[distinct >> WORD_BITS == ANY_WORD] = 0
-
-    sightings = np.sort(number * len(texts) + text)
-    number, text = np.divmod(sightings[np.diff(sightings, prepend=-1) > 0], len(texts))
-    counts = np.bincount(labels[text] * len(distinct) + number, minlength=2 * len(distinct))
-    columns = [distinct, *counts.reshape(2, -1), contexts]
-    return pa.record_batch(columns, ["pair", "ordinary", "toxic", "contexts"])
+    _, first = np.unique(number * len(texts) + text, return_index=True)
+    is_toxic = labels[text[first]]
+    tallies = [
+        np.bincount(number[first], weights, len(distinct)).astype(np.int64)
+        for weights in (1 - is_toxic, is_toxic, is_toxic * (before[first] % 2 * 2 - 1))
+    ]
+    return pa.record_batch([distinct, *tallies], ["pair", "ordinary", "toxic", "tilt"])
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ class ClassModels:
         # A pair is left to the backoff if its shared count would drown out its distinctive word.
         previous = _find(word_keys, pair_keys >> WORD_BITS & WORD_MASK)
         last = _find(word_keys, pair_keys & WORD_MASK)
-        kept = (previous < len(word_keys)) & (pair_differs[:-1] | ~word_differs[last])
+        are_listed = np.maximum(previous, last) < len(word_keys)
+        kept = are_listed & (pair_differs[:-1] | ~word_differs[last])
         pair_mass = discounted(pair_counts, pair_differs)[:, np.append(kept, True)]
 
         def per_previous(mass: np.ndarray) -> np.ndarray:
@@ -106,8 +109,7 @@ class ClassModels:
 
     def probabilities(self, pairs: np.ndarray) -> np.ndarray:
         """Under each class, the probability that a pair's first word is followed by its last."""
-        previous = _find(self.words, pairs >> WORD_BITS & WORD_MASK)
-        last = _find(self.words, pairs & WORD_MASK)
+        previous, last = (self._entries(words & WORD_MASK) for words in (pairs >> WORD_BITS, pairs))
         backed_off = self.backoff_mass[previous] * self.word_probability.take(last, axis=1)
         mass = self.pair_mass.take(_find(self.pairs, pairs), axis=1) + backed_off
         return mass / self.total_mass.take(previous, axis=1)
@@ -120,6 +122,12 @@ class ClassModels:
         totals = np.add.reduceat(np.log(toxic / ordinary)[number], np.cumsum(lengths) - lengths)
         return pa.array(totals / lengths, mask=lengths == 1)
 
+    def _entries(self, words: np.ndarray) -> np.ndarray:
+        entries = _find(self.words, words)
+        unlisted = np.flatnonzero(entries == len(self.words))
+        entries[unlisted] = _find(self.words, words[unlisted] & STEM_MASK)
+        return entries
+
 
 def _padded(table: pa.Table, name: str) -> np.ndarray:
     return np.pad(table[name].to_numpy(), (0, 1))

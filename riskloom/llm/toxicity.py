@@ -3,14 +3,15 @@
 A text is scored by how much likelier it is, per word, under the model of toxic documents than
 under that of ordinary ones. Two separately counted models would differ by chance on every rare
 word, and that noise would bury a few insults in a long text. So an expression has counts of its
-own in each class only if it is *distinctive*: the classes use it differently, across many
-documents and in varied company. All others are smoothed through counts that both models share.
-Asking for varied company also keeps thousands of copies of one toxic page from tainting its words.
+own in each class only if it is *distinctive*: far more common in the toxic class, across many
+documents and in varied company. All others are smoothed through counts that both models share,
+and a rare word takes after its stem if that is distinctive. Asking for varied company also keeps
+thousands of copies of one toxic page from tainting its ordinary words.
 
 Spark counts over all labelled documents. Only the model, pruned to a fixed size, leaves it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.aggregates import sums
+from riskloom.functions.numeric import or_zero
 from riskloom.llm.batches import apply_to_text, text_or_empty, text_slices
 from riskloom.llm.documents import collect_examples
 from riskloom.llm.kneser_ney import (
     ANY_WORD,
     BOUNDARY,
+    STEM_MASK,
     WORD_BITS,
     WORD_MASK,
     ClassModels,
@@ -31,12 +35,14 @@ from riskloom.llm.kneser_ney import (
 from riskloom.sources.workspace import Scratch
 
 DISCOUNT = 0.75
-# What makes an expression distinctive: a G statistic that chance gives about once in 2,000
-# times, odds that differ by this factor, and for a pair this many kinds of preceding word.
-MIN_EVIDENCE = 12.0
-MIN_ODDS_RATIO = 2.0
-MIN_CONTEXTS = 8
-MIN_PAIR_DOCUMENTS = 3
+# What makes an expression distinctive: a G statistic that chance reaches once in 10,000 times
+# (twice that for pairs, which are far more numerous), a rate so many times the ordinary one, and
+# no single preceding word that accounts for nearly all of it.
+MIN_EVIDENCE = 14.0
+MIN_RATE_RATIO = 5.0
+MAX_TILT = 0.9
+# An expression that is not distinctive needs so many documents to be listed by itself.
+MIN_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,7 @@ class ToxicityModel:
         every text with words gets the same score, which is low unless all examples are toxic.
         """
         with Scratch(examples.sparkSession, "toxicity") as scratch:
-            counts = scratch.save(_count(examples))
-            words, pairs = map(scratch.save, _judge(counts))
+            words, pairs = _judge(scratch.save(_count(examples)), scratch)
             models = ClassModels.from_counts(
                 _collect_best(words, max_words), _collect_best(pairs, max_pairs), DISCOUNT
             )
@@ -91,86 +96,90 @@ def _count(examples: DataFrame) -> DataFrame:
                 yield count_pairs(batch["text"][part], batch["label"][part].to_numpy())
 
     texts = examples.select(text_or_empty("text").alias("text"), F.col("label").cast("long"))
-    sightings = texts.mapInArrow(count, "pair long, ordinary long, toxic long, contexts long")
-    sums = [F.sum(name).alias(name) for name in ("ordinary", "toxic")]
-    pairs = sightings.groupBy("pair").agg(*sums, F.bit_or("contexts").alias("contexts"))
+    sightings = texts.mapInArrow(count, "pair long, ordinary long, toxic long, tilt long")
+    pairs = sightings.groupBy("pair").agg(*sums("ordinary", "toxic", "tilt"))
 
     documents = F.col("ordinary") + F.col("toxic")
-    is_listed = documents >= MIN_PAIR_DOCUMENTS
-    return (
-        pairs.where(is_listed | ~_counts_word())
-        .groupBy(
-            F.col("pair").bitwiseAND(WORD_MASK).alias("word"),
-            F.when(is_listed, F.col("pair")).alias("pair"),
-        )
-        .agg(
-            *sums,
-            F.max(F.when(is_listed, F.col("contexts"))).alias("contexts"),
-            F.count("*").alias("kinds"),
-            F.sum((F.col("toxic") / documents).cast("decimal(4,3)")).alias("toxic_kinds"),
-        )
+    word = F.col("pair").bitwiseAND(WORD_MASK).alias("word")
+    unless_rare = F.when((documents >= MIN_DOCUMENTS) | _is_any_word(), F.col("pair")).alias("pair")
+    return pairs.groupBy(word, unless_rare).agg(
+        *sums("ordinary", "toxic", "tilt"),
+        F.count("*").alias("kinds"),
+        # Whole sixteenths add up exactly, so the order of the rows cannot tip a decision.
+        (F.sum(F.rint(16 * F.col("toxic") / documents).cast("long")) / 16).alias("toxic_kinds"),
     )
 
 
-def _counts_word() -> Column:
+def _is_any_word() -> Column:
     return F.shiftright("pair", WORD_BITS).eqNullSafe(ANY_WORD)
 
 
-def _judge(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Words and pairs as (key, ordinary, toxic, documents, distinctive); words also have uses."""
+def _judge(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The words with their stems, and the pairs, as ``ClassModels.from_counts`` takes them."""
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
-    documents, is_word = ordinary + toxic, _counts_word()
-
-    def total(value: Column, condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast("double")
-
-    every_text = F.col("pair") == BOUNDARY
-    kinds, toxic_kinds = total(F.col("kinds"), ~is_word), total(F.col("toxic_kinds"), ~is_word)
-    share_of_documents, share_of_kinds = counts.agg(
-        (total(toxic, every_text) + 0.5) / (total(documents, every_text) + 1),
-        (toxic_kinds + 0.5) / (kinds + 1),
-    ).first()
-
-    words = counts.groupBy(F.col("word").alias("key")).agg(
-        (kinds - toxic_kinds).alias("ordinary"),
-        toxic_kinds.alias("toxic"),
-        total(documents, is_word).alias("documents"),
-        total(documents, ~is_word).alias("uses"),
-        (
-            _leaning(total(ordinary, is_word), total(toxic, is_word), share_of_documents)
-            * _leaning(kinds - toxic_kinds, toxic_kinds, share_of_kinds)
-            > 0
-        ).alias("distinctive"),
+    documents = (ordinary + toxic).alias("documents")
+
+    def total(value: Column, of_documents: bool) -> Column:
+        return F.sum(F.when(_is_any_word() == of_documents, value))
+
+    words = scratch.save(
+        counts.groupBy(F.col("word").alias("key")).agg(
+            *[total(F.col(name), True).alias(name) for name in ("ordinary", "toxic", "tilt")],
+            total(F.col("kinds") - F.col("toxic_kinds"), False).alias("ordinary_kinds"),
+            total(F.col("toxic_kinds"), False).alias("toxic_kinds"),
+            total(ordinary + toxic, False).alias("uses"),
+        )
     )
 
-    toxic_contexts = F.bit_count(F.shiftrightunsigned("contexts", WORD_BITS))
-    surplus = 2 * toxic_contexts - F.bit_count("contexts")
-    pairs = counts.where(F.col("pair").isNotNull() & ~is_word).select(
-        F.col("pair").alias("key"),
-        ordinary,
-        toxic,
-        documents.alias("documents"),
-        (_leaning(ordinary, toxic, share_of_documents) * surplus >= MIN_CONTEXTS).alias(
-            "distinctive"
+    def toxic_share(measure: Callable[[str], Column], suffix: str = "") -> Column:
+        part, rest = (or_zero(measure(name + suffix)) + 0.5 for name in ("toxic", "ordinary"))
+        return part / (part + rest)
+
+    # The end of the text is a word that every document has, so the maxima count the documents.
+    of_documents, of_kinds = words.agg(toxic_share(F.max), toxic_share(F.sum, "_kinds")).first()
+    is_varied = F.abs("tilt") <= MAX_TILT * toxic + 1
+    stands_out = (
+        _leans_toxic(ordinary, toxic, of_documents, MIN_EVIDENCE)
+        & _leans_toxic(F.col("ordinary_kinds"), F.col("toxic_kinds"), of_kinds, MIN_EVIDENCE)
+        & is_varied
+    )
+    is_established = ordinary >= MIN_DOCUMENTS
+    stems = (
+        words.where(stands_out | ~is_established)
+        .groupBy(F.col("key").bitwiseAND(STEM_MASK).alias("key"))
+        .agg(*sums(*words.columns[1:]))
+    )
+    listed = words.where(stands_out | is_established).union(stems.where(stands_out))
+    pair_stands_out = _leans_toxic(ordinary, toxic, of_documents, 2 * MIN_EVIDENCE) & is_varied
+    pairs = counts.where(F.col("pair").isNotNull() & ~_is_any_word())
+    return (
+        listed.select(
+            "key",
+            F.col("ordinary_kinds").alias("ordinary"),
+            F.col("toxic_kinds").alias("toxic"),
+            stands_out.alias("distinctive"),
+            "uses",
+            documents,
+        ),
+        pairs.select(
+            F.col("pair").alias("key"),
+            ordinary,
+            toxic,
+            pair_stands_out.alias("distinctive"),
+            documents,
         ),
     )
-    return words.where(F.col("documents") > 0), pairs
 
 
-def _leaning(ordinary: Column, toxic: Column, toxic_share: float) -> Column:
-    """1 or -1 if the counts hold clearly more or less than the expected toxic share, else 0."""
+def _leans_toxic(ordinary: Column, toxic: Column, usual_share: float, min_evidence: float) -> Column:
+    """Whether the toxic share of two counts is far above the usual one, and not by chance."""
     size = F.greatest(ordinary + toxic, F.lit(1))
     evidence = sum(
         F.when(seen > 0, 2 * seen * F.log(seen / (size * share))).otherwise(0)
-        for seen, share in ((ordinary, 1 - toxic_share), (toxic, toxic_share))
-    )
-    toxic_rate, ordinary_rate = toxic / toxic_share, ordinary / (1 - toxic_share)
-    return (
-        F.when(evidence < MIN_EVIDENCE, 0)
-        .when(toxic_rate >= MIN_ODDS_RATIO * ordinary_rate, 1)
-        .when(ordinary_rate >= MIN_ODDS_RATIO * toxic_rate, -1)
-        .otherwise(0)
+        for seen, share in ((ordinary, 1 - usual_share), (toxic, usual_share))
     )
+    is_far_above = toxic / usual_share >= MIN_RATE_RATIO * ordinary / (1 - usual_share)
+    return is_far_above & (evidence >= min_evidence)
 
 
 def _collect_best(expressions: DataFrame, limit: int) -> pa.Table:
