@@ -1,5 +1,8 @@
 """Ratios and rounding that give the same digits however the rows are partitioned."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +52,8 @@ def or_zero(value: Column) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array of any length as one constant; ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
