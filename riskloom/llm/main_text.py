@@ -7,7 +7,7 @@ independent, so this is a single pass without a shuffle.
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -50,7 +50,7 @@ def extract(html: str) -> str:
     linked = _totals(elements, blocks, lambda block: block.linked)
     density = {element: linked[element] / max(length[element], 1) for element in elements}
 
-    scores = _scores(blocks)
+    scores = _scores(blocks, length)
     best = max(scores, key=lambda element: scores[element] * (1 - density[element]), default=None)
     if best is None or (density[best] >= MIN_MENU_LINK_DENSITY and not best.article):
         return ""
@@ -84,20 +84,26 @@ def _points(block: Block) -> float:
     return (1 + commas + min(len(block.text) / 100, 3)) * min(len(block.text) / 25, 1)
 
 
-def _scores(blocks: Sequence[Block]) -> dict[Element, float]:
-    """The points of every container near a paragraph, before the discount for links."""
+def _scores(blocks: Sequence[Block], length: Mapping[Element, int]) -> dict[Element, float]:
+    """The points of every container near a paragraph, before the discount for links.
+
+    A plain wrapper around a single paragraph counts as part of that paragraph.
+    """
+
+    def announces(element: Element) -> bool:
+        return not CONTENT_WORDS.isdisjoint(element.names | {element.tag})
+
     scores = Counter()
     for block in blocks:
-        points = _points(block)
         ancestor = block.owner.parent if block.owner.tag in PARAGRAPHS else block.owner
+        while ancestor.parent and length[ancestor] == len(block.text) and not announces(ancestor):
+            ancestor = ancestor.parent
+        points = _points(block)
         for share in ANCESTOR_SHARES:
             scores[ancestor] += points * share
             if not (ancestor := ancestor.parent):
                 break
-    for container in scores:
-        if not CONTENT_WORDS.isdisjoint(container.names | {container.tag}):
-            scores[container] += CONTENT_POINTS
-    return scores
+    return {element: score + CONTENT_POINTS * announces(element) for element, score in scores.items()}
 
 
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:

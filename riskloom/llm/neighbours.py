@@ -6,7 +6,6 @@ cells of bounded size. Queries are shuffled to the cells of the lists that they
 in one place.
 """
 
-import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import uniform_draw
+from riskloom.functions.numeric import constant_array
 from riskloom.llm.dimension_scan import (
     MATCH_SCHEMA,
     TILE_SCHEMA,
@@ -163,7 +163,7 @@ def _nearest_list(centroids: np.ndarray) -> Column:
 def _cell(layout: ListLayout) -> Column:
     """The cell of a vector, from a place in its ``list`` that its id picks at random."""
     start, size = (
-        F.get(F.from_json(F.lit(json.dumps(values.tolist())), "array<long>"), F.col("list"))
+        F.get(constant_array(values.tolist(), "long"), F.col("list"))
         for values in (layout.starts, layout.sizes)
     )
     place = start + F.pmod(F.xxhash64("vec_id"), size)

@@ -30,6 +30,7 @@ def _identifier(phrase: Column) -> Column:
     number = F.pmod(F.hash(phrase, F.lit("number")), F.lit(2_100)).cast("string")
     styles = [
         *[joined(phrase, separator) for separator in ("", "_", "-", "/")],
+        *[joined(F.concat(F.lit("   "), phrase, F.lit("  ")), rule) for rule in "_-"],
         joined(F.initcap(phrase), ""),
         joined(F.upper(phrase), "_"),
         F.concat(joined(F.initcap(phrase), ""), F.right(number, F.lit(1))),
