@@ -11,6 +11,7 @@ from riskloom.models.encoding import FeatureEncoder, Scaler
 from riskloom.models.isolation_forest import IsolationForest
 from riskloom.models.settings import DEFAULT_SETTINGS, ModelSettings
 from riskloom.operators.risk import AnomalyRange
+from riskloom.sources import files
 from riskloom.sources.records import literal_table, read_record, write_record
 
 _MANIFEST = (
@@ -71,10 +72,15 @@ class ModelBundle:
         return classifier.importances(spark, self.forest, self.encoder.names)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the parts, and last the manifest that says which parts there are."""
+        """Write the parts to a new version inside ``folder``, and last their manifest.
+
+        A version counts once its manifest is complete, so a save that stops leaves the earlier
+        models in use, whole.
+        """
+        folder = files.next_version(spark, folder)
         run_together(
             spark,
-            lambda: self.forest and self.forest.write().overwrite().save(f"{folder}/random_forest"),
+            lambda: self.forest and self.forest.write().save(f"{folder}/random_forest"),
             lambda: self.detector and self.detector.save(spark, f"{folder}/isolation_forest"),
             lambda: self.encoder.save(spark, f"{folder}/features"),
             lambda: self.scaler.save(spark, f"{folder}/scaler"),
@@ -84,7 +90,11 @@ class ModelBundle:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
-        """Read a saved bundle; it scores exactly as it did before saving."""
+        """Read the latest complete version; it scores exactly as it did before saving."""
+        latest = files.latest_version(spark, folder, f"manifest/{files.COMPLETE_MARKER}")
+        if latest is None:
+            raise FileNotFoundError(f"there are no saved models in {folder}")
+        folder = latest
         manifest = read_record(spark, f"{folder}/manifest", _MANIFEST).first()
         load_forest = partial(classifier.Forest.load_from, spark)
         load_detector = partial(IsolationForest.load, spark)

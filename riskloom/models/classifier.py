@@ -1,5 +1,6 @@
 """The fraud classifier: Spark ML's random forest with balanced class weights."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from riskloom.functions import transactions
 from riskloom.functions.draws import uniform_draw
 from riskloom.models.settings import ModelSettings
-from riskloom.operators.spreading import task_count
 from riskloom.sources.records import literal_table
 
 # Multiples of 1/64 add up without rounding, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Training partitions come in sets of eight, of up to this many rows each.
+_PARTITION_ROWS = 50_000
 
 
 class Forest(RandomForestClassificationModel):
@@ -41,8 +43,8 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     """Train on labelled transactions that carry ``features``; both classes weigh the same in total.
 
     The forest draws its bootstrap samples by position within each partition. Fixing partitions
-    and order by the rows' own values gives the same model however the input is stored, and the
-    same draws when a lost partition is recomputed.
+    and order by the rows alone gives the same model however the input is stored and however many
+    cores there are, and the same draws when a lost partition is recomputed.
     """
     if settings.legitimate_share < 1:
         is_drawn = uniform_draw("legitimate", settings.seed, "txn_id") < settings.legitimate_share
@@ -54,7 +56,7 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     weights = [
         round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes
     ]
-    dealt = vectors.repartition(task_count(vectors.sparkSession, row_count), "txn_id")
+    dealt = vectors.repartition(8 * math.ceil(row_count / (8 * _PARTITION_ROWS)), "txn_id")
     examples = similar_rows_together(dealt).select(
         array_to_vector("features").alias("vector"),
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),

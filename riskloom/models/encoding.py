@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.concurrency import run_together
+from riskloom.functions.numeric import constant_array, or_zero
 from riskloom.operators.features import NUMERIC_FEATURES, high_amount_cutoff, numeric_features
 from riskloom.sources.records import literal_table, read_record, write_record
 from riskloom.sources.schemas import MONEY_COLUMNS, TRANSACTION
 from riskloom.sources.tables import SchemaMismatch, conform
 
-# Each type is a dimension of every vector. More spellings than this mean a broken column.
-MAX_TYPES = 10_000
-
 _INPUT_SCHEMA = StructType(
     [TRANSACTION[name] for name in ("step", "txn_type", "name_dest", *MONEY_COLUMNS)]
 )
@@ -35,12 +33,8 @@ class FeatureEncoder:
         """Learn the high-amount cutoff and the transaction types, as they are written."""
         spellings = rows.select("txn_type").dropna().distinct()
         cutoff, types = run_together(
-            rows.sparkSession,
-            lambda: high_amount_cutoff(rows),
-            lambda: spellings.take(MAX_TYPES + 1),
+            rows.sparkSession, lambda: high_amount_cutoff(rows), spellings.collect
         )
-        if len(types) > MAX_TYPES:
-            raise ValueError(f"txn_type has more than {MAX_TYPES} different values")
         return cls(cutoff, tuple(sorted(row.txn_type for row in types)))
 
     @property
@@ -55,10 +49,13 @@ class FeatureEncoder:
 
     @cached_property
     def _vector(self) -> Column:
-        zero, txn_type = F.lit(0.0), F.col("txn_type")
-        numbers = [F.coalesce(value, zero) for value in numeric_features(self.high_amount_cutoff)]
-        indicators = [F.equal_null(txn_type, F.lit(name)).cast("double") for name in self.types]
-        return F.array(*numbers, *indicators)
+        """The indicators are a window onto a row of zeros with a single 1, moved by the type."""
+        numbers = map(or_zero, numeric_features(self.high_amount_cutoff))
+        count = len(self.types)
+        position = F.array_position(constant_array(self.types, "string"), F.col("txn_type"))
+        single_one = constant_array([0] * count + [1] + [0] * count, "double")
+        start = (count + 2 - or_zero(position)).cast("int")
+        return F.concat(F.array(*numbers), F.slice(single_one, start, count))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the ordered feature names and the fitted values as JSON."""
@@ -109,12 +106,10 @@ class Scaler:
         return Scaler(shorten(self.means), shorten(self.scales))
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Standardise ``features``, entry by entry: a lambda would not run as generated code."""
-        entries = (
-            f"(features[{position}] - {mean!r}D) / {scale!r}D"
-            for position, (mean, scale) in enumerate(zip(self.means, self.scales))
-        )
-        scaled = F.expr(f"array({', '.join(entries)})").cast("array<double>")
+        """Standardise ``features``."""
+        means, scales = constant_array(self.means, "double"), constant_array(self.scales, "double")
+        centred = F.zip_with("features", means, lambda value, mean: value - mean)
+        scaled = F.zip_with(centred, scales, lambda value, scale: value / scale)
         return vectors.withColumn("features", scaled)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from that system's root."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -31,7 +37,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def versions(spark: SparkSession, folder: str, having: str = "") -> list[int]:
+    """The numbers of the folder's ``version=N`` subfolders, or of those that hold a given file."""
+    file_system, location = locate(spark, f"{folder}/version=*/{having}")
+    paths = [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [int(path.rpartition("/version=")[2].partition("/")[0]) for path in paths]
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A subfolder that no earlier write has used, whether or not that write ran to its end."""
+    return f"{folder}/version={max(versions(spark, folder), default=0) + 1}"
+
+
+def latest_version(spark: SparkSession, folder: str, having: str = COMPLETE_MARKER) -> str | None:
+    """The newest subfolder that holds the file which marks it as complete, if there is one."""
+    complete = versions(spark, folder, having)
+    return f"{folder}/version={max(complete)}" if complete else None

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +27,15 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows; none if nothing was written yet.
+
+        ``narrow`` may leave out whole keys, before the versions of the others are shuffled.
+        """
         versions = self._live_versions()
         if not versions:
             return literal_table(self._spark, [], self._schema)
-        stored = self._stored(versions)
+        stored = narrow(self._stored(versions))
         return stored.drop("version") if len(versions) == 1 else self._newest(stored)
 
     def upsert(self, changes: DataFrame) -> None:
@@ -47,10 +50,10 @@ class KeyedTable:
 
     def _live_versions(self) -> range:
         """The complete folders from the latest snapshot on."""
-        markers = files.matching(self._spark, f"{self.path}/version=*/{COMPLETE_MARKER}")
-        if not markers:
+        complete = files.versions(self._spark, self.path, having=COMPLETE_MARKER)
+        if not complete:
             return range(0)
-        latest = max(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        latest = max(complete)
         return range(latest - latest % SNAPSHOT_INTERVAL, latest + 1)
 
     def _stored(self, versions: range) -> DataFrame:
