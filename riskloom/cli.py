@@ -9,6 +9,7 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.models.settings import ModelSettings
 from riskloom.operators.risk import alerts, with_risk
@@ -19,6 +20,7 @@ from riskloom.plans import (
     governance,
     reports,
     scoring,
+    sql_tables,
     star_export,
     training,
     tuning,
@@ -29,6 +31,7 @@ from riskloom.plans.ingest import LandingZone
 from riskloom.plans.tracker import InvestigationTracker
 from riskloom.policy import DEFAULT_COSTS, Costs
 from riskloom.session import build_session
+from riskloom.sources import inputs
 from riskloom.sources.inputs import FORMATS, read_declared, read_scores, read_transactions
 from riskloom.sources.schemas import CASE_EDITS, TXN_FEED
 from riskloom.streaming import case_status, monitoring, round_trips, routing
@@ -42,6 +45,7 @@ _OPTION_HELP = {
     "feed": "the folder of the transaction feed's Parquet files",
     "edits": "the folder of the analysts' edits, as Parquet",
     "models": "a folder of saved models",
+    "namespace": "the catalog namespace that gets the tables",
     "output": "the folder to write to",
     "legitimate_share": "the share of legitimate training rows that the classifier learns from",
     "missed_fraud_cost": "dollars lost per missed fraud",
@@ -52,14 +56,14 @@ _OPTION_HELP = {
 
 def preview(spark, source, source_format="parquet"):
     """Show the first ten transactions under the declared schema."""
-    return read_transactions(spark, source, source_format).limit(10)
+    return inputs.preview(read_transactions(spark, source, source_format))
 
 
 def ingest(spark, csv_files, output):
-    """Load CSV files into the raw table and quarantine the lines that do not fit."""
+    """Load CSV files into the raw table by their headers, and quarantine what does not fit."""
     zone = LandingZone(spark, output)
-    zone.load_files(csv_files)
-    return zone.outcomes().groupBy("reject_reason").count()
+    zone.load(csv_files)
+    return zone.load_record().orderBy(F.desc("status"), F.desc("rejected_rows"), "file_name")
 
 
 def validate(spark, source, output, source_format="parquet"):
@@ -72,6 +76,11 @@ def clean(spark, source, output, source_format="parquet"):
     clean_table.build(read_transactions(spark, source, source_format), output)
 
 
+def publish(spark, source, namespace, output, source_format="parquet"):
+    """Publish the raw and the clean transactions as catalog tables, and profile their columns."""
+    return sql_tables.publish(read_transactions(spark, source, source_format), namespace, output)
+
+
 def merge(spark, source, feed, output, source_format="parquet"):
     """Keep a clean table current: load the log once, then merge the feed's deliveries."""
     table = IncrementalCleanTable(spark, output)
@@ -151,7 +160,7 @@ def dashboard(spark, scores, output, source_format="parquet"):
 
 def report(spark, output):
     """Write the executive report's figures from the metrics and rules stored in a folder."""
-    return reports.executive_report(spark, output)["headline"]
+    return reports.executive_report(spark, output).get("headline")
 
 
 def refresh(spark, source, output, source_format="parquet", legitimate_share=1.0):
@@ -188,7 +197,7 @@ def follow(spark, edits, output, every=""):
     case_status.start_case_status(stream, path, _trigger(every)).awaitTermination()
 
 
-LOG_JOBS = (preview, ingest, validate, clean, merge, audit)
+LOG_JOBS = (preview, ingest, validate, clean, publish, merge, audit)
 MODEL_JOBS = (train, backtest, retrain, score, tune, refresh)
 REPORTING_JOBS = (star, queue, track, dashboard, report)
 STREAMING_JOBS = (watch, route, follow)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.concurrency import run_together
+from riskloom.functions.aggregates import sums, total_amount, txn_count
+from riskloom.functions.numeric import MONEY_TOTAL, or_zero
 from riskloom.operators.skew import narrowed_to
 from riskloom.sources import files, schemas
-from riskloom.sources.landed_csv import parse_lines, read_lines
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.landed_csv import parse_by_header, parse_lines, read_headers, read_lines
 from riskloom.sources.records import stack
 from riskloom.sources.tables import append, not_in, read_or_empty
 from riskloom.sources.workspace import Scratch
@@ -15,10 +18,14 @@ from riskloom.sources.workspace import Scratch
 LINE_KEY = ("file_name", "line_no")
 RAW_TABLE = StructType([*schemas.TXN_LOG, *(schemas.TXN_CSV[name] for name in LINE_KEY)])
 QUARANTINE = StructType(list(schemas.TXN_CSV)).add("reject_reason", "string")
+LOAD_RECORD = (
+    "file_name string, status string, accepted_rows bigint, rejected_rows bigint, "
+    f"total_amount {MONEY_TOTAL}, senders bigint, refusal string"
+)
 
 
 class LandingZone:
-    """The raw transaction table and its quarantine, under one folder.
+    """The raw transaction table, its quarantine and a record of each file, under one folder.
 
     A line is known by its file and line number. Loading a file again, or repeating a load that
     was interrupted, adds only the lines that neither table holds yet.
@@ -28,6 +35,7 @@ class LandingZone:
         self._spark = spark
         self._raw_path = f"{folder}/transactions"
         self._quarantine_path = f"{folder}/quarantine"
+        self._record = KeyedTable(spark, f"{folder}/files", LOAD_RECORD, ["file_name"])
 
     def transactions(self) -> DataFrame:
         """The accepted rows. Their ``txn_id`` is the id of their line."""
@@ -44,15 +52,31 @@ class LandingZone:
         )
         return lines.select("line_id", *LINE_KEY, "reject_reason", *schemas.TRANSACTION_COLUMNS)
 
-    def load_files(self, path: str) -> None:
-        """Load CSV files, giving their lines higher ids than all lines loaded before."""
-        [last_id] = self.outcomes().agg(F.max("line_id")).first()
-        self.load_lines(read_lines(self._spark, path, first_line_id=(last_id or 0) + 1))
+    def load_record(self) -> DataFrame:
+        """Per file loaded by header: whether it was refused and why, and what is stored of it."""
+        return self._record.read()
 
-    def load_lines(self, lines: DataFrame) -> None:
-        """Load files that are already split into numbered lines. Each line is parsed once."""
+    def load(self, source: str | DataFrame) -> None:
+        """Load CSV files, or a table of their numbered lines, matching columns by header name.
+
+        A file with an unfit header goes to the quarantine whole, and the others are loaded. Lines
+        read from files get higher ids than all lines loaded before.
+        """
+        if isinstance(source, str):
+            [last_id] = self.outcomes().agg(F.max("line_id")).first()
+            source = read_lines(self._spark, source, first_line_id=(last_id or 0) + 1)
+        headers = read_headers(source)
+        self._store(parse_by_header(source, headers))
+        self._record.upsert(self._reconcile(headers))
+
+    def load_by_position(self, lines: DataFrame) -> None:
+        """Load numbered lines that are known to have the declared order, ignoring their headers."""
+        self._store(parse_lines(lines))
+
+    def _store(self, parsed_lines: DataFrame) -> None:
+        """Each line is parsed once, for both tables."""
         with Scratch(self._spark, "ingest") as scratch:
-            parsed = scratch.save(parse_lines(lines))
+            parsed = scratch.save(parsed_lines)
             is_accepted = F.col("reject_reason").isNull()
             accepted = parsed.where(is_accepted).withColumnRenamed("line_id", "txn_id")
             run_together(
@@ -66,3 +90,36 @@ class LandingZone:
             same_files = narrowed_to(read_or_empty(self._spark, path, schema), lines, ["file_name"])
             lines = not_in(lines, same_files, LINE_KEY)
         append(lines.select(*schema.names), path)
+
+    def _reconcile(self, headers: DataFrame) -> DataFrame:
+        """The ``LOAD_RECORD`` of these files, counted from the stored tables."""
+        accepted, rejected = (
+            narrowed_to(table, headers, ["file_name"])
+            for table in (self.transactions(), self.quarantine())
+        )
+        by_sender = accepted.groupBy("file_name", "name_orig").agg(txn_count(), total_amount())
+        faults = rejected.groupBy("file_name").agg(
+            txn_count("quarantined"), F.count_if(F.col("reject_reason") != "header").alias("broken")
+        )
+        listed = headers.select("file_name", "refusal", F.lit(1).alias("listed"))
+        totals = (
+            stack([listed, by_sender, faults])
+            .groupBy("file_name")
+            .agg(
+                F.max("refusal").alias("refusal"),
+                F.count("name_orig").alias("senders"),
+                *sums("listed", "txn_count", "total_amount", "quarantined", "broken"),
+            )
+        )
+        # Once a file's header is repaired, the lines that were refused with it no longer count.
+        is_loaded = F.isnull("refusal")
+        rejected_rows = F.when(is_loaded, F.col("broken")).otherwise(F.col("quarantined"))
+        return totals.where(F.isnotnull("listed")).select(
+            "file_name",
+            F.when(is_loaded, "loaded").otherwise("refused").alias("status"),
+            or_zero(F.col("txn_count")).alias("accepted_rows"),
+            or_zero(rejected_rows).alias("rejected_rows"),
+            or_zero(F.col("total_amount")).cast(MONEY_TOTAL).alias("total_amount"),
+            "senders",
+            "refusal",
+        )

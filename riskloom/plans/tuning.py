@@ -15,9 +15,8 @@ def run(scores: DataFrame, output: str, costs: Costs = DEFAULT_COSTS) -> DataFra
     """Write the sweep as CSV and the ``alert_rules`` as JSON; return the recommendation."""
     swept, sweep_path = thresholds.sweep(scores, costs), f"{output}/csv/{SWEEP_TABLE}"
     write_csv(swept, sweep_path)
-    recommended = thresholds.recommendation(
-        read_csv(scores.sparkSession, sweep_path, swept.schema), costs
-    )
+    stored = read_csv(scores.sparkSession, sweep_path, swept.schema, multi_line=False)
+    recommended = thresholds.recommendation(stored, costs)
     rules = write_record(thresholds.alert_rules(recommended, costs), f"{output}/{ALERT_RULES}")
     return thresholds.flatten_rules(rules)
 

@@ -1,10 +1,12 @@
 """Loading, checking and cleaning the transaction log."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import cleaning, validation
 from riskloom.operators.spreading import spread_over_cores
-from riskloom.plans import clean_table
+from riskloom.plans import clean_table, sql_tables
 from riskloom.plans.incremental_clean import IncrementalCleanTable
 from riskloom.plans.ingest import LandingZone
 from riskloom.queries.inputs import (
@@ -14,6 +16,8 @@ from riskloom.queries.inputs import (
     FRAUDS_SQL,
     half_even_sql,
 )
+from riskloom.sources.inputs import preview
+from riskloom.sources.schemas import PUBLIC_NAMES
 from riskloom.sources.tables import load
 from riskloom.sources.workspace import new_folder
 
@@ -21,18 +25,15 @@ from riskloom.sources.workspace import new_folder
 def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed CSV lines; returns each line's values or the reason for its quarantine."""
     zone = LandingZone(spark, new_folder(spark, "landing"))
-    zone.load_lines(spread_over_cores(load(spark, data_dir, "txn_csv"), "line_id"))
+    zone.load_by_position(spread_over_cores(load(spark, data_dir, "txn_csv"), "line_id"))
     return zone.outcomes()
 
 
-INGEST_LANDED_LINES_SQL = r"""
-WITH fields AS (
-    SELECT line_id, file_name, line_no,
-        regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){11}') AS has_shape,
-        [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')
-         FOR x IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
-    FROM txn_csv WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
-), judged AS (
+LINE_FIELDS_SQL = r"""
+    [nullif(if(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')
+     FOR x IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
+"""
+JUDGED_FIELDS_CTE = r"""judged AS (
     SELECT *, CASE
         WHEN NOT has_shape THEN 'shape'
         WHEN len([x FOR x IN [f[1], f[10], f[11]] IF x IS NOT NULL AND NOT (
@@ -43,7 +44,13 @@ WITH fields AS (
         WHEN length(f[2]) > 20 OR length(f[4]) > 50 OR length(f[7]) > 50 THEN 'length'
     END AS reject_reason, if(reject_reason IS NULL, f, NULL) AS v
     FROM fields
-)
+)"""
+INGEST_LANDED_LINES_SQL = f"""
+WITH fields AS (
+    SELECT line_id, file_name, line_no, {LINE_FIELDS_SQL} AS f,
+        regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){{11}}') AS has_shape
+    FROM txn_csv WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+), {JUDGED_FIELDS_CTE}
 SELECT line_id, file_name, line_no, reject_reason,
     v[1]::INT AS step, v[2] AS txn_type, v[3]::DECIMAL(15,2) AS amount, v[4] AS name_orig,
     v[5]::DECIMAL(15,2) AS old_balance_orig, v[6]::DECIMAL(15,2) AS new_balance_orig,
@@ -54,6 +61,72 @@ FROM judged
 """
 
 
+def load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed CSV lines by their files' headers; returns what is stored of each file."""
+    zone = LandingZone(spark, new_folder(spark, "landing"))
+    zone.load(spread_over_cores(load(spark, data_dir, "txn_csv"), "line_id"))
+    return zone.load_record().drop("refusal")
+
+
+LOAD_RECORD_SQL = f"""
+WITH split AS (
+    SELECT *, {LINE_FIELDS_SQL} AS cells,
+        regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+') AS is_well_quoted
+    FROM (
+        SELECT * REPLACE (if(line_no = 1 AND starts_with(line_text, chr(65279)),
+            line_text[2:], line_text) AS line_text) FROM txn_csv
+    )
+), headers AS (
+    SELECT file_name, cells AS names, {list(PUBLIC_NAMES.values())} AS wanted
+    FROM split WHERE line_no = 1 AND is_well_quoted
+), fit AS (
+    FROM headers WHERE list_sort([x FOR x IN names IF list_contains(wanted, x)]) = list_sort(wanted)
+), fields AS (
+    SELECT file_name, is_well_quoted AND len(cells) IS NOT DISTINCT FROM len(names) AS has_shape,
+        [cells[list_position(names, x)] FOR x IN wanted] AS f
+    FROM split LEFT JOIN fit USING (file_name) WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
+), {JUDGED_FIELDS_CTE}
+SELECT file_name, if(file_name IN (SELECT file_name FROM fit), 'loaded', 'refused') AS status,
+    count(v) AS accepted_rows, count(reject_reason) AS rejected_rows,
+    coalesce(sum(v[3]::DECIMAL(15,2)), 0)::DECIMAL(25,2) AS total_amount,
+    count(DISTINCT v[4]) AS senders
+FROM (SELECT DISTINCT file_name FROM txn_csv) LEFT JOIN judged USING (file_name) GROUP BY file_name
+"""
+
+
+def first_look(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rows of the raw log, as they are stored."""
+    return preview(load(spark, data_dir, "txn_log"))
+
+
+def publish_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw and the clean table in a new namespace; returns their columns' profile."""
+    raw, namespace = load(spark, data_dir, "txn_log"), f"payments_{uuid.uuid4().hex}"
+    return sql_tables.publish(raw, namespace, new_folder(spark, "sql-tables"))
+
+
+def _column_profile_sql(table: str, source: str, columns: list[str]) -> list[str]:
+    return [
+        f"""SELECT '{table}' AS table_name, '{PUBLIC_NAMES.get(name, name)}' AS column_name,
+            {position} AS position, count(*) AS row_count, count(*) - count(x) AS null_count,
+            count(DISTINCT x) AS distinct_count, min(n) AS min_value, max(n) AS max_value
+        FROM (
+            SELECT {name} AS x, if(typeof(x) = 'VARCHAR', NULL, x)::DECIMAL(25,2) AS n FROM {source}
+        )"""
+        for position, name in enumerate(["txn_id", *PUBLIC_NAMES, *columns], start=1)
+    ]
+
+
+COLUMN_PROFILE_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(
+    _column_profile_sql("transactions", "txn_log", [])
+    + _column_profile_sql(
+        "transactions_clean",
+        "clean",
+        ["balance_error", "dest_balance_error", "high_amount_flag", "suspicious_type_flag", "day"],
+    )
+)
+
+
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table with its findings, and return it."""
     return clean_table.build(load(spark, data_dir, "txn_log"), new_folder(spark, "clean"))

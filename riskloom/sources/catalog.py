@@ -1,19 +1,21 @@
 """Tables in Spark's catalog, for analysts who work in SQL."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from riskloom.sources.schemas import TXN_LOG
+from riskloom.sources import files
 
 
-def declare_table(
-    spark: SparkSession, name: str, path: str, schema: StructType = TXN_LOG
-) -> DataFrame:
-    """Name the Parquet files at ``path`` as an external table with a declared schema."""
-    return spark.catalog.createTable(name, path, "parquet", schema)
+def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store ``rows`` as a new version in ``folder``, and point the external table ``name`` at it.
 
-
-def save_working_copy(rows: DataFrame, name: str) -> DataFrame:
-    """Store ``rows`` as a new table, so that work on them leaves the original alone."""
-    rows.write.format("parquet").saveAsTable(name)
-    return rows.sparkSession.table(name)
+    Queries see the old rows until the new ones are complete, and no file is removed.
+    """
+    spark = rows.sparkSession
+    path = files.next_version(spark, folder)
+    rows.write.parquet(path)
+    location = files.qualified(spark, path)
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {to}", name=name, to=location)
+    else:
+        spark.catalog.createTable(name, location, "parquet", rows.schema.toNullable())
+    return spark.table(name)

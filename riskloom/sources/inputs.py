@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources import schemas
-from riskloom.sources.landed_csv import parse_lines, read_lines
+from riskloom.sources.landed_csv import parse_by_header, read_headers, read_lines
 from riskloom.sources.tables import conform, read_csv
 
 FORMATS = ("parquet", "csv", "table")
@@ -18,7 +18,8 @@ def read_declared(
     if source_format == "parquet":
         return conform(spark.read.parquet(location), schema)
     if source_format == "table":
-        return conform(spark.table(location), schema)
+        own_names = {public: own for own, public in schemas.PUBLIC_NAMES.items()}
+        return conform(spark.table(location).withColumnsRenamed(own_names), schema)
     if source_format == "csv":
         return read_csv(spark, location, schema)
     raise ValueError(f"unknown format {source_format!r}; choose one of {FORMATS}")
@@ -29,17 +30,19 @@ def read_transactions(
 ) -> DataFrame:
     """The raw transaction log.
 
-    CSV files hold no ``txn_id``, so their lines are numbered in file order. A broken line stops
-    the job instead of vanishing; files that may hold some go through the ingest job first.
+    CSV files hold no ``txn_id``, so their lines are numbered in file order, and their columns are
+    matched by name. A broken line or an unfit header stops the job instead of vanishing; files
+    that may hold some go through the ingest job first.
     """
     if source_format != "csv":
         return read_declared(spark, location, schemas.TXN_LOG, source_format)
+    lines = read_lines(spark, location)
     complaint = F.format_string("%s, line %d: bad %s", "file_name", "line_no", "reject_reason")
     record = F.array(F.struct(F.col("line_id").alias("txn_id"), *schemas.TRANSACTION_COLUMNS))
     checked = F.when(F.col("reject_reason").isNull(), record).otherwise(F.raise_error(complaint))
     # Inside a generator the check runs whichever columns a query uses, and later filters stay
     # behind it; pushed in front, each of them would parse the line again.
-    return parse_lines(read_lines(spark, location)).select(F.inline(checked))
+    return parse_by_header(lines, read_headers(lines)).select(F.inline(checked))
 
 
 def read_scores(spark: SparkSession, location: str, source_format: str = "parquet") -> DataFrame:
@@ -48,3 +51,8 @@ def read_scores(spark: SparkSession, location: str, source_format: str = "parque
     if source_format == "csv" and "risk_score" in spark.read.csv(location, header=True).columns:
         schema = schemas.SCORED_TRANSACTIONS
     return read_declared(spark, location, schema, source_format).select(*schemas.SCORE_LOG.names)
+
+
+def preview(rows: DataFrame, count: int = 10) -> DataFrame:
+    """Any few rows, untouched. Reading stops as soon as there are enough."""
+    return rows.limit(count)

@@ -5,7 +5,7 @@ which line it failed or why. A quarantine needs all of that, so lines are read a
 checked with regular expressions, still inside the JVM.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType
 
-from riskloom.sources.schemas import MAX_TEXT_LENGTHS, MONEY, TRANSACTION, TRANSACTION_COLUMNS
+from riskloom.operators.skew import lookup_join
+from riskloom.sources.schemas import (
+    MAX_TEXT_LENGTHS,
+    MONEY,
+    PUBLIC_NAMES,
+    TRANSACTION,
+    TRANSACTION_COLUMNS,
+)
+from riskloom.sources.workspace import materialize
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -24,6 +32,7 @@ _FIELD_PATTERNS = {
     IntegerType(): f'(?:{_INTEGER}|"{_INTEGER}"|""|)',
     MONEY: f'(?:{_DECIMAL}|"{_DECIMAL}"|""|)',
 }
+_WELL_QUOTED = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
 _RIGHT_SHAPE = r"\A" + ",".join(_ANY_FIELD for _ in TRANSACTION) + r"\z"
 _RIGHT_SYNTAX = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in TRANSACTION) + r"\z"
 
@@ -33,15 +42,17 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
 
     ``line_no`` counts from 1 in each file, and ``line_id`` counts through all files in the
     order of their names. A large file is read in many splits at once; each split numbers its
-    own lines, and only one row per split is needed to work out where it starts.
+    own lines, and only one row per split is needed to work out where it starts. Another
+    scan might split the files differently, so the text is read once and stored.
     """
     split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scanned, "landed-lines")
     splits = lines.groupBy(*split).agg(F.min("position").alias("start"), F.count("*").alias("size"))
 
     def shift(earlier_splits: Window) -> Column:
@@ -52,7 +63,8 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
         (shift(Window.orderBy(*split)) + first_line_id).alias("id_shift"),
         (shift(Window.partitionBy("file_name").orderBy("split_start")) + 1).alias("line_shift"),
     )
-    return lines.join(shifts, split).select(
+    shifts = materialize(shifts, "landed-splits")
+    return lookup_join(lines, shifts, shifts.count(), split, "position").select(
         (F.col("position") + F.col("id_shift")).alias("line_id"),
         "file_name",
         (F.col("position") + F.col("line_shift")).alias("line_no"),
@@ -60,20 +72,69 @@ def read_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFr
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the eleven typed columns to every line that should hold a record.
+def read_headers(lines: DataFrame) -> DataFrame:
+    """Per file: why it is refused, or else its ``width`` and the ``positions`` of the columns.
+
+    A header must name each of the eleven columns exactly once, in any order, and may have others.
+    """
+    first_line = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", "\\A\ufeff", ""))
+    files = lines.groupBy("file_name").agg(F.max(first_line).alias("header"))
+    named = files.withColumn("names", F.transform(_split(F.col("header")), _unquote))
+    wanted = F.lit(list(PUBLIC_NAMES.values()))
+
+    def complaint(problem: str, is_wrong: Callable[[Column], Column]) -> Column:
+        def occurrences(name: Column) -> Column:
+            return F.size("names") - F.size(F.array_remove("names", name))
+
+        culprits = F.filter(wanted, lambda name: is_wrong(occurrences(name)))
+        return F.when(F.size(culprits) > 0, F.concat_ws(" ", F.lit(problem), culprits))
+
+    refusal = F.coalesce(
+        F.when(F.isnull("header"), "no header"),
+        F.when(~F.col("header").rlike(_WELL_QUOTED), "misplaced quote in the header"),
+        complaint("missing:", lambda count: count == 0),
+        complaint("repeated:", lambda count: count > 1),
+    )
+    headers = named.select(
+        "file_name",
+        refusal.alias("refusal"),
+        F.size("names").alias("width"),
+        F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("positions"),
+    )
+    return materialize(headers, "landed-headers")
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """As ``parse_lines``, but with the columns matched by name, as ``read_headers`` found them.
+
+    Every line of a refused file is rejected, with the reason 'header'.
+    """
+    text, is_refused = F.col("line_text"), F.isnotnull("refusal")
+    is_ordered = F.col("positions") == F.sort_array("positions")
+    is_usual = is_ordered & (F.col("width") == len(TRANSACTION))
+    described = lookup_join(lines, headers, headers.count(), ["file_name"], "line_id")
+    cells = F.when(~is_usual & text.rlike(_WELL_QUOTED), _split(text))
+    split = described.withColumn("cells", cells)
+    reordered = F.array_join(F.transform("positions", lambda at: F.get("cells", at)), ",")
+    in_order = F.when(is_usual, text).when(F.size("cells") == F.col("width"), reordered)
+    parsed = parse_lines(split.withColumn("in_order", F.when(~is_refused, in_order)), "in_order")
+    reason = F.when(is_refused, "header").otherwise(F.col("reject_reason"))
+    return parsed.select(*lines.columns, reason.alias("reject_reason"), *TRANSACTION_COLUMNS)
+
+
+def parse_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
+    """Add ``reject_reason`` and the eleven typed columns, taken from ``column`` by position.
 
     The first line of a file and blank lines are left out. The reason is 'shape' (misplaced
     quote or wrong number of fields), 'number', 'length' or null; a rejected line has no values.
     """
-    text = F.col("line_text")
-    records = lines.where((F.col("line_no") != 1) & (F.trim(text) != ""))
+    records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
     texts = {name: F.get("_fields", index) for index, name in enumerate(TRANSACTION_COLUMNS)}
-    typed = records.withColumn("_fields", _fields(text)).withColumns(
+    typed = records.withColumn("_fields", _fields(F.col(column))).withColumns(
         {field.name: _typed(texts[field.name], field.dataType) for field in TRANSACTION}
     )
     accepted = F.col("reject_reason").isNull()
-    return typed.withColumn("reject_reason", _reject_reason(texts)).select(
+    return typed.withColumn("reject_reason", _reject_reason(F.col(column), texts)).select(
         *lines.columns,
         "reject_reason",
         *[F.when(accepted, F.col(name)).alias(name) for name in TRANSACTION_COLUMNS],
@@ -82,11 +143,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _fields(text: Column) -> Column:
     """The line's fields without their quotes; null unless each has the syntax of its type."""
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    fields = F.when(text.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(text, ","))
+    unquoted = F.transform(_split(text), _unquote)
+    fields = F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
     return F.when(text.rlike(_RIGHT_SYNTAX), fields)
 
 
+def _split(text: Column) -> Column:
+    """The fields of a well-quoted line, with their quotes."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
@@ -103,14 +169,14 @@ def _typed(text: Column, kind: DataType) -> Column:
     return F.when(size < 0.001, "0").when(size < 1e14, text).try_cast(kind)
 
 
-def _reject_reason(texts: Mapping[str, Column]) -> Column:
+def _reject_reason(line: Column, texts: Mapping[str, Column]) -> Column:
     too_large = [
         (text != "") & F.col(name).isNull()
         for name, text in texts.items()
         if name not in MAX_TEXT_LENGTHS
     ]
     too_long = [F.length(name) > longest for name, longest in MAX_TEXT_LENGTHS.items()]
-    syntax_error = F.when(F.col("line_text").rlike(_RIGHT_SHAPE), "number").otherwise("shape")
+    syntax_error = F.when(line.rlike(_RIGHT_SHAPE), "number").otherwise("shape")
     return (
         F.when(F.col("_fields").isNull(), syntax_error)
         .when(reduce(or_, too_large), "number")

@@ -1,5 +1,6 @@
 """One-row records (metrics, rules, model settings) and small fixed tables."""
 
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -52,6 +53,16 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def evaluated(record: DataFrame) -> DataFrame:
+    """A one-row record, computed now."""
+    return literal_table(record.sparkSession, record.collect(), record.schema)
+
+
+def with_runtime(record: DataFrame, started: float) -> DataFrame:
+    """Set ``runtime_sec`` to the time since ``started``, a reading of ``time.monotonic``."""
+    return record.withColumn("runtime_sec", F.lit(round(time.monotonic() - started, 1)))
+
+
 def write_record(record: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the record as one JSON object and return it as stored."""
     writer = record.repartition(1).write.options(**MARK_COMPLETE)

@@ -38,6 +38,21 @@ TRANSACTION_COLUMNS = tuple(TRANSACTION.names)
 BALANCE_COLUMNS = ("old_balance_orig", "new_balance_orig", "old_balance_dest", "new_balance_dest")
 MONEY_COLUMNS = ("amount", *BALANCE_COLUMNS)
 
+# What the columns are called in the headers of landed files and in the published SQL tables.
+PUBLIC_NAMES = {
+    "step": "step",
+    "txn_type": "type",
+    "amount": "amount",
+    "name_orig": "nameOrig",
+    "old_balance_orig": "oldbalanceOrg",
+    "new_balance_orig": "newbalanceOrig",
+    "name_dest": "nameDest",
+    "old_balance_dest": "oldbalanceDest",
+    "new_balance_dest": "newbalanceDest",
+    "is_fraud": "isFraud",
+    "is_flagged_fraud": "isFlaggedFraud",
+}
+
 # The longest text, in characters, that each column accepts from a landed file.
 MAX_TEXT_LENGTHS = {"txn_type": 20, "name_orig": 50, "name_dest": 50}
 

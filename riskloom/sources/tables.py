@@ -71,15 +71,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool | None = None
+) -> DataFrame:
     """Read a CSV export, failing on a header or a value that does not fit the schema.
 
-    Naming a null marker that no text holds makes Spark tell ``""`` from a missing value.
+    A file can be split over tasks only if no value holds a line break. Unless ``multi_line`` says
+    whether any does, a first scan looks for a line that leaves a quote open.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(
-        path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\uffff"
-    )
+    if multi_line is None:
+        leaves_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+        multi_line = not spark.read.text(path).where(leaves_open).isEmpty()
+    # Naming a null marker that no text holds makes Spark tell "" from a missing value.
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, nullValue="\uffff")
+    return reader.csv(path, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
 def publish(

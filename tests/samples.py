@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.models.settings import ModelSettings
-from riskloom.sources.schemas import MONEY_COLUMNS, TABLES, TRANSACTION_COLUMNS
+from riskloom.sources.schemas import MONEY_COLUMNS, PUBLIC_NAMES, TABLES, TRANSACTION_COLUMNS
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
-HEADER = ",".join(TRANSACTION_COLUMNS)
+HEADER = ",".join(PUBLIC_NAMES.values())
 
 # For tests of what a job writes and how it behaves; accuracy is tested with the full-size models.
 SMALL_MODELS = ModelSettings(classifier_trees=8, classifier_depth=4, isolation_trees=8)

@@ -11,7 +11,7 @@ def test_ingested_files_can_be_cleaned(spark, tmp_path, capsys):
     line = "1,payment,10.00,C1,20,10,M1,0,0,0,0"
     (tmp_path / "day.csv").write_text("\n".join([HEADER, line, line, "broken"]))
     main(["ingest", f"{tmp_path}/day.csv", f"{tmp_path}/raw"])
-    assert "shape" in capsys.readouterr().out
+    assert "|loaded|2|1|" in capsys.readouterr().out.replace(" ", "")
     main(["clean", f"{tmp_path}/raw/transactions", str(tmp_path)])
     [row] = spark.read.parquet(f"{tmp_path}/clean_transactions").collect()
     assert row.txn_type == "PAYMENT"

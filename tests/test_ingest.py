@@ -7,9 +7,11 @@ from pyspark.errors import SparkRuntimeException
 
 from riskloom.operators import cleaning, validation
 from riskloom.plans.ingest import LandingZone
+from riskloom.queries.cleaning import LOAD_RECORD_SQL, first_look, load_by_header
 from riskloom.sources.inputs import read_transactions
 from riskloom.sources.landed_csv import parse_lines, read_lines
-from tests.samples import HEADER, frame
+from tests.comparison import assert_matches_sql
+from tests.samples import HEADER, frame, txn, write_tables
 
 
 def line(step="1", kind="PAYMENT", amount="10.00", sender="C1"):
@@ -93,10 +95,10 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
     landed.mkdir()
     (landed / "2.csv").write_text("\n".join(["\ufeff" + HEADER, line(), line(), "oops"]), "utf-8")
     zone = LandingZone(spark, str(tmp_path / "zone"))
-    zone.load_files(str(landed))
+    zone.load(str(landed))
     (landed / "1.csv").write_text("\n".join([HEADER, line(step="2")]))
-    zone.load_files(str(landed))
-    zone.load_files(str(landed))
+    zone.load(str(landed))
+    zone.load(str(landed))
 
     loaded = zone.transactions().orderBy("txn_id").collect()
     assert [(row.step, row.line_no) for row in loaded] == [(1, 2), (1, 3), (2, 2)]
@@ -108,13 +110,13 @@ def test_loading_again_adds_only_new_files(spark, tmp_path):
 def test_tasks_left_behind_by_a_killed_load_do_not_double_rows(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, line()]))
     zone = LandingZone(spark, str(tmp_path / "zone"))
-    zone.load_files(str(tmp_path / "a.csv"))
+    zone.load(str(tmp_path / "a.csv"))
     for part in list(tmp_path.glob("zone/transactions/**/*.parquet")):
         staged = part.parent / "_temporary" / "0" / "task_202603020000_0001_m_000000"
         staged.mkdir(parents=True, exist_ok=True)
         part.rename(staged / part.name)
     assert zone.transactions().isEmpty()
-    zone.load_files(str(tmp_path / "a.csv"))
+    zone.load(str(tmp_path / "a.csv"))
     assert zone.transactions().count() == 1
 
 
@@ -131,3 +133,66 @@ def test_reading_csv_directly_stops_at_a_broken_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, line(), line(amount="ten")]))
     with pytest.raises(SparkRuntimeException, match="line 3: bad number"):
         read_transactions(spark, str(tmp_path), "csv").select("amount").collect()
+
+
+def backwards(text):
+    return ",".join(text.split(",")[::-1])
+
+
+FILES = {
+    "usual": [HEADER, line(), "", line(amount="-1", sender="c1"), line() + ",7"],
+    "reversed": ["\ufeff" + backwards(HEADER), backwards(line()), line(), '"'],
+    "wider": [f'note,"step"{HEADER[4:]},note', f'"a, ""b""",{line(sender="")},', line()],
+    "bare": [HEADER],
+    "misspelled": [HEADER.replace("nameDest", "namedest"), line(), "  "],
+    "doubled": [HEADER + ",amount", line() + ",1"],
+    "unreadable": ['"' + HEADER, line()],
+}
+
+
+def test_columns_are_matched_by_name_and_unfit_files_are_refused(spark, tmp_path):
+    (tmp_path / "landed").mkdir()
+    for name, lines in FILES.items():
+        (tmp_path / "landed" / name).write_text("\n".join(lines), "utf-8")
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    zone.load(str(tmp_path / "landed"))
+    zone.load(str(tmp_path / "landed" / "usual"))
+
+    assert {row[0].rpartition("/")[2]: row[1:] for row in zone.load_record().collect()} == {
+        "usual": ("loaded", 2, 1, 9, 2, None),
+        "reversed": ("loaded", 1, 2, 10, 1, None),
+        "wider": ("loaded", 1, 1, 10, 0, None),
+        "bare": ("loaded", 0, 0, 0, 0, None),
+        "misspelled": ("refused", 0, 1, 0, 0, "missing: nameDest"),
+        "doubled": ("refused", 0, 1, 0, 0, "repeated: amount"),
+        "unreadable": ("refused", 0, 1, 0, 0, "misplaced quote in the header"),
+    }
+    assert {row.name_dest for row in zone.transactions().collect()} == {"M1"}
+    assert zone.quarantine().where("reject_reason = 'header'").count() == 3
+    with pytest.raises(SparkRuntimeException, match="line 2: bad header"):
+        read_transactions(spark, str(tmp_path / "landed" / "misspelled"), "csv").collect()
+
+
+def test_a_table_of_lines_loads_alike_and_may_lack_a_header(spark, tmp_path):
+    lines = [(name, *pair) for name, texts in FILES.items() for pair in enumerate(texts, start=1)]
+    rows = [
+        {"line_id": number, "file_name": name, "line_no": line_no, "line_text": text}
+        for number, (name, line_no, text) in enumerate([*lines, ("headless", 2, line())])
+    ]
+    data_dir = write_tables(tmp_path, txn_csv=rows)
+    assert_matches_sql(load_by_header(spark, data_dir), LOAD_RECORD_SQL, data_dir)
+
+
+def test_the_text_is_scanned_only_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("first\nsecond")
+    lines = read_lines(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text("changed")
+    assert sorted(lines.select("line_no", "line_text").collect()) == [(1, "first"), (2, "second")]
+
+
+@pytest.mark.parametrize("count", [0, 3, 25])
+def test_the_preview_shows_up_to_ten_untouched_rows(spark, tmp_path, count):
+    rows = [txn(n, txn_type=" odd ", amount=-n) for n in range(count)]
+    shown = set(first_look(spark, write_tables(tmp_path, txn_log=rows)).collect())
+    assert len(shown) == min(count, 10)
+    assert shown <= set(frame(spark, "txn_log", rows).collect())

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning
-from riskloom.sources import catalog, schemas
+from riskloom.plans import sql_tables
+from riskloom.sources import schemas
 from riskloom.sources.inputs import read_scores, read_transactions
 from riskloom.sources.keyed_table import SNAPSHOT_INTERVAL, KeyedTable
 from riskloom.sources.records import literal_table
@@ -30,13 +31,23 @@ def test_schema_check_names_every_problem(spark, awkward_dir):
         conform(altered, schemas.TXN_LOG)
 
 
-def test_catalog_tables_serve_as_job_input_and_working_copy(spark, awkward_dir):
-    catalog.declare_table(spark, "transactions", f"{awkward_dir}/txn_log.parquet")
-    raw = read_transactions(spark, "transactions", "table")
-    catalog.save_working_copy(cleaning.clean(raw), "transactions_clean")
-    log = load(spark, awkward_dir, "txn_log")
-    assert_same_rows(spark.sql("SELECT * FROM transactions_clean"), cleaning.clean(log))
-    assert_same_rows(raw, log)
+def test_a_large_csv_export_is_read_by_several_tasks(spark, typical_dir, tmp_path):
+    scores, small_splits = load(spark, typical_dir, "score_log"), spark.newSession()
+    write_csv(scores.coalesce(1), str(tmp_path))
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    exported = read_scores(small_splits, str(tmp_path), "csv")
+    assert exported.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(exported, scores)
+
+
+def test_published_tables_serve_sql_and_jobs_and_can_be_replaced(spark, awkward_dir, tmp_path):
+    log, location = load(spark, awkward_dir, "txn_log"), str(tmp_path / "sql tables")
+    for rows in (log.limit(3), log):
+        assert sql_tables.publish(rows, "payments", location).count() == 29
+        assert spark.sql("SELECT nameOrig FROM payments.transactions").count() == rows.count()
+    clean = cleaning.clean(log).withColumnsRenamed(schemas.PUBLIC_NAMES)
+    assert_same_rows(spark.sql("SELECT * FROM payments.transactions_clean"), clean)
+    assert_same_rows(read_transactions(spark, "payments.transactions", "table"), log)
 
 
 def test_upserts_keep_the_newest_row_of_each_key_across_a_snapshot(spark, tmp_path):
