@@ -1,7 +1,7 @@
 """Rules that set a transaction against the rest of its sender's history.
 
-One account may send a third of all rows, so nothing here puts a sender's rows in one task. The
-optional ``like`` is a cheaper table with the same senders to sample from; see ``skew``.
+One account may send a third of all rows, so nothing here puts a sender's rows in one task. For
+the options ``like`` and ``is_stored``, see ``skew``.
 """
 
 from functools import reduce
@@ -38,7 +38,7 @@ def is_spike(factor: int = policy.SPIKE_FACTOR) -> Column:
 
 def sender_averages(clean: DataFrame) -> DataFrame:
     """The average amount per sender."""
-    return sender_totals(clean).select("name_orig", "amount_count", average_amount())
+    return monitoring.per_sender(clean).select("name_orig", "amount_count", average_amount())
 
 
 def spikes_against(
@@ -47,7 +47,7 @@ def spikes_against(
     factor: int = policy.SPIKE_FACTOR,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows far above their sender's average in ``totals``. ``rows`` may be a stream."""
+    """The rows far above their sender's average in ``totals``."""
     known = rows.dropna(subset=["name_orig", "amount"])
     joined = salted_join(known, totals, ["name_orig"], "txn_id", like=like)
     return joined.where(is_spike(factor)).select(*rows.columns, average_amount())
@@ -55,12 +55,13 @@ def spikes_against(
 
 def amount_spikes(clean: DataFrame, factor: int = policy.SPIKE_FACTOR) -> DataFrame:
     """The transactions far above their sender's average, themselves included."""
-    return spikes_against(clean, sender_totals(clean), factor)
+    return spikes_against(clean, monitoring.per_sender(clean), factor)
 
 
 def dormant_senders(clean: DataFrame, fewer_than: int = 3) -> DataFrame:
     """Accounts that hardly ever send."""
-    return clean.groupBy("name_orig").agg(txn_count()).where(F.col("txn_count") < fewer_than)
+    senders = monitoring.per_sender(clean).select("name_orig", "txn_count")
+    return senders.where(F.col("txn_count") < fewer_than)
 
 
 def reactivations(clean: DataFrame, min_idle_hours: int = 2 * HOURS_PER_WEEK) -> DataFrame:
@@ -83,24 +84,25 @@ def _step_with_null_last() -> Column:
     return F.coalesce(F.col("step").cast("long"), F.lit(2**31))
 
 
-def running_totals(clean: DataFrame) -> DataFrame:
+def running_totals(clean: DataFrame, is_stored: bool = False) -> DataFrame:
     """What each sender has sent up to and including the transaction's hour."""
     sent = clean.select("txn_id", "name_orig", "step", "amount")
-    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last()], spread_by="txn_id")
+    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last()], "txn_id", is_stored)
     totals = window.running_sums(running_total="amount")
     return totals.select("txn_id", "name_orig", "step", F.col("running_total").cast(MONEY_TOTAL))
 
 
-def amount_ranks(clean: DataFrame) -> DataFrame:
+def amount_ranks(clean: DataFrame, is_stored: bool = False) -> DataFrame:
     """Each transaction's rank among its sender's, largest first and unknown amounts on top."""
     sent = clean.select("txn_id", "name_orig", "amount")
-    return SlicedWindow(sent, ["name_orig"], [-F.col("amount")], spread_by="txn_id").rank("rank")
+    return SlicedWindow(sent, ["name_orig"], [-F.col("amount")], "txn_id", is_stored).rank("rank")
 
 
-def previous_amounts(clean: DataFrame) -> DataFrame:
+def previous_amounts(clean: DataFrame, is_stored: bool = False) -> DataFrame:
     """Each transaction beside the amount of the same sender's previous one."""
     sent = clean.select("txn_id", "name_orig", "step", "amount")
-    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last(), F.col("txn_id")])
+    order = [_step_with_null_last(), F.col("txn_id")]
+    window = SlicedWindow(sent, ["name_orig"], order, is_stored=is_stored)
     return window.lag("amount", "prev_amount")
 
 
@@ -116,7 +118,7 @@ def rule_profile(clean: DataFrame) -> DataFrame:
         "structuring_days": monitoring.structuring_days(sent.dropna(subset="day")),
         "repeated_receivers": monitoring.repeated_pairs(sent.dropna(subset="name_dest")),
         "circular_partners": monitoring.circular_pairs(to_others),
-        "spike_count": amount_spikes(sent),
+        "spike_count": spikes_against(sent, sender_totals(sent)),
         "error_count": monitoring.sender_mismatches(sent),
     }
     stacked = stack(rows.select("name_orig", F.lit(1).alias(rule)) for rule, rows in hits.items())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import clock, transactions
-from riskloom.functions.aggregates import fraud_count, txn_count
+from riskloom.functions.aggregates import sums, txn_count
 from riskloom.functions.numeric import flag, or_zero, ratio, rounded_ratio
 from riskloom.functions.transactions import is_fraud, is_labelled, is_legitimate
 from riskloom.operators.behaviour import is_spike, sender_totals
@@ -100,16 +100,23 @@ def classification_report(scores: DataFrame) -> DataFrame:
     )
 
 
-def _curve(scores: DataFrame, models: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def with_class_counts(scores: DataFrame) -> DataFrame:
+    """The labelled rows, each counting 1 under either ``frauds`` or ``legitimate``.
+
+    Whatever takes such rows gives the same result when rows of equal score are summed up first.
+    """
+    counts = {"frauds": is_fraud().cast("long"), "legitimate": is_legitimate().cast("long")}
+    return scores.where(is_labelled()).withColumns(counts)
+
+
+def score_curve(
+    counted: DataFrame, models: Mapping[str, str] = BOTH_MODELS, by: Sequence[str] = ()
+) -> DataFrame:
     """Per model and distinct score: the rows at that score, and tp and fp at or above it."""
-    labelled = scores.where(is_labelled())
-    named = labelled.select(
-        *by, "is_fraud", *[F.col(score).alias(name) for name, score in models.items()]
-    )
-    rows = named.unpivot([*by, "is_fraud"], list(models), "model", "threshold")
-    steps = rows.groupBy(*by, "model", "threshold").agg(
-        fraud_count("frauds"), F.count_if(is_legitimate()).alias("legitimate")
-    )
+    kept = [*by, "frauds", "legitimate"]
+    named = counted.select(*kept, *[F.col(score).alias(name) for name, score in models.items()])
+    rows = named.unpivot(kept, list(models), "model", "threshold")
+    steps = rows.groupBy(*by, "model", "threshold").agg(*sums("frauds", "legitimate"))
     highest_first = SlicedWindow(steps, [*by, "model"], [-F.col("threshold")])
     return highest_first.running_sums(tp="frauds", fp="legitimate")
 
@@ -118,10 +125,16 @@ def _class_sizes(scores: DataFrame) -> tuple[int, int]:
     return tuple(scores.agg(F.count_if(is_fraud()), F.count_if(is_legitimate())).first())
 
 
-def roc_curves(scores: DataFrame, models: Mapping[str, str] = BOTH_MODELS) -> DataFrame:
-    """Every point of each model's ROC curve; the origin has a null threshold."""
+def roc_curves(
+    scores: DataFrame, models: Mapping[str, str] = BOTH_MODELS, curve: DataFrame | None = None
+) -> DataFrame:
+    """Every point of each model's ROC curve; the origin has a null threshold.
+
+    A job that has stored the ``score_curve`` of these rows passes it as ``curve``.
+    """
     frauds, legitimate = _class_sizes(scores)
-    points = _curve(scores, models).select(
+    curve = score_curve(with_class_counts(scores), models) if curve is None else curve
+    points = curve.select(
         "model",
         "threshold",
         "tp",
@@ -133,11 +146,12 @@ def roc_curves(scores: DataFrame, models: Mapping[str, str] = BOTH_MODELS) -> Da
     return points.union(literal_table(scores.sparkSession, origins, points.schema.toNullable()))
 
 
-def precision_recall_curve(scores: DataFrame) -> DataFrame:
+def precision_recall_curve(scores: DataFrame, curve: DataFrame | None = None) -> DataFrame:
     """Every point of the classifier's curve; the end without alerts has a null threshold."""
     frauds, _ = _class_sizes(scores)
     tp, alerts = F.col("tp"), F.col("tp") + F.col("fp")
-    points = _curve(scores, CLASSIFIER).select(
+    curve = score_curve(with_class_counts(scores), CLASSIFIER) if curve is None else curve
+    points = curve.where(F.col("model").isin(*CLASSIFIER)).select(
         "threshold",
         alerts.alias("alerts"),
         "tp",
@@ -148,28 +162,19 @@ def precision_recall_curve(scores: DataFrame) -> DataFrame:
     return points.union(literal_table(scores.sparkSession, end, points.schema.toNullable()))
 
 
-def curve_areas(
-    scores: DataFrame,
-    models: Mapping[str, str] = BOTH_MODELS,
-    by: Sequence[str] = (),
-    divide: Division = ratio,
-) -> DataFrame:
-    """ROC AUC and average precision per group and model that has a labelled row.
+def curve_areas(curve: DataFrame, by: Sequence[str] = (), divide: Division = ratio) -> DataFrame:
+    """ROC AUC and average precision per group and model of a ``score_curve``.
 
     The AUC is the share of (fraud, legitimate) pairs that are ranked rightly, a tie counting
     half. The pairs are counted per distinct score, in decimals since they outgrow 64 bits.
     """
     frauds, tp = F.col("frauds"), F.col("tp")
     half_wins = F.col("legitimate").cast("decimal(18,0)") * (2 * tp - frauds)
-    totals = (
-        _curve(scores, models, by)
-        .groupBy(*by, "model")
-        .agg(
-            F.sum(frauds).alias("positives"),
-            F.sum("legitimate").alias("negatives"),
-            F.sum(half_wins).alias("half_wins"),
-            F.sum(frauds * ratio(tp, tp + F.col("fp"))).alias("precision_sum"),
-        )
+    totals = curve.groupBy(*by, "model").agg(
+        F.sum(frauds).alias("positives"),
+        F.sum("legitimate").alias("negatives"),
+        F.sum(half_wins).alias("half_wins"),
+        F.sum(frauds * ratio(tp, tp + F.col("fp"))).alias("precision_sum"),
     )
     half_pairs = F.col("positives").cast("decimal(18,0)") * F.col("negatives") * 2
     return totals.select(
@@ -185,7 +190,7 @@ def curve_areas(
 def ranking_quality(scores: DataFrame, models: Mapping[str, str] = BOTH_MODELS) -> DataFrame:
     """``curve_areas`` with a row for every model, also when nothing is labelled."""
     names = literal_table(scores.sparkSession, [(model,) for model in models], "model string")
-    areas = F.broadcast(curve_areas(scores, models))
+    areas = F.broadcast(curve_areas(score_curve(with_class_counts(scores), models)))
     return names.join(areas, "model", "left").fillna(0, ["positives", "negatives"])
 
 
@@ -234,7 +239,8 @@ def weekly_metrics(
 ) -> DataFrame:
     """Per week, the classifier's AUC and its precision, recall and F1 at each threshold."""
     weeks = scores.where(is_labelled()).dropna(subset="step").withColumn("week", clock.week())
-    areas = curve_areas(weeks, CLASSIFIER, ["week"], rounded_ratio)
+    curves = score_curve(with_class_counts(weeks), CLASSIFIER, ["week"])
+    areas = curve_areas(curves, ["week"], rounded_ratio)
     counts = confusion_counts(F.col("fraud_probability") >= F.col("threshold"))
     ratios = quality_ratios()
     at_thresholds = (

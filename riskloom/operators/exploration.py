@@ -1,8 +1,11 @@
 """The numbers behind the exploratory charts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import clock
@@ -70,38 +73,58 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, over the rows where both are present.
 
     Spark ML's matrix cannot skip nulls pair by pair, and a hundred ``corr`` aggregates side by
-    side are too wide for code generation. So the pairs of columns become the groups of one
-    narrow aggregation, which reduces to one row per pair inside each task.
+    side are too wide for code generation. So tasks reduce long stretches of rows to centred
+    moments by matrix products, and Spark merges those (Chan, Golub and LeVeque, 1979).
     """
-    values = rows.select(F.array(*[F.col(name).cast("double") for name in columns]).alias("values"))
+    values = rows.select(*[F.col(name).cast("double") for name in columns])
     # A row of nulls changes no result, but it gives every pair a group in an empty table too.
-    no_values = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.array_repeat(F.lit(None).cast("double"), len(columns))
-    )
-    # A pair is numbered by its cell in the matrix; the other half is mirrored at the end.
-    upper_triangle = [i * len(columns) + j for j in range(len(columns)) for i in range(j + 1)]
-    first, second = (F.col("pair") / len(columns)).cast("int"), F.col("pair") % len(columns)
-    paired = values.union(no_values).withColumn("pair", F.explode(F.lit(upper_triangle)))
-
-    def where_both(own: Column, other: Column) -> Column:
-        return F.when(F.get("values", other).isNotNull(), F.get("values", own))
-
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    coefficient = F.covar_pop("x", "y") / (F.stddev_pop("x") * F.stddev_pop("y"))
-    clipped = F.least(F.greatest(coefficient, F.lit(-1.0)), F.lit(1.0))
-    triangle = (
-        paired.select(
-            "pair", where_both(first, second).alias("x"), where_both(second, first).alias("y")
-        )
-        .groupBy("pair")
-        .agg(F.when(varies, F.when(first == second, 1.0).otherwise(clipped)).alias("correlation"))
+    no_values = rows.sparkSession.range(0, 1, 1, 1).select(*[F.lit(None) for _ in columns])
+    same_pair = Window.partitionBy("a", "b")
+
+    def offset(mean: str) -> Column:
+        total, size = (F.sum(value).over(same_pair) for value in (F.col(mean) * F.col("n"), "n"))
+        return F.col(mean) - F.try_divide(total, size)
+
+    def merged(moment: str, first: str, second: str) -> Column:
+        return F.sum(F.col(moment) + F.col(first) * F.col(second) * F.col("n"))
+
+    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    spread = F.sqrt(merged("aa", "off_a", "off_a")) * F.sqrt(merged("bb", "off_b", "off_b"))
+    coefficient = F.try_divide(merged("ab", "off_a", "off_b"), spread)
+    clipped = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    correlation = F.when(varies, F.when(F.col("a") == F.col("b"), 1.0).otherwise(clipped))
+    names = F.lit(list(columns))
+    return (
+        _pairwise_moments(values.union(no_values))
+        .withColumns({"off_a": offset("mean_a"), "off_b": offset("mean_b")})
+        .groupBy("a", "b")
+        .agg(correlation.alias("correlation"))
+        .select(*[F.get(names, side).alias(f"feature_{side}") for side in "ab"], "correlation")
     )
 
-    def cell(row: Column, column: Column) -> Column:
-        names = F.lit(list(columns))
-        return F.struct(
-            F.get(names, row).alias("feature_a"), F.get(names, column).alias("feature_b")
-        )
 
-    mirrored = F.array_distinct(F.array(cell(first, second), cell(second, first)))
-    return triangle.select(F.inline(mirrored), "correlation")
+def _pairwise_moments(values: DataFrame, batches_at_once: int = 16) -> DataFrame:
+    """Per stretch of rows and pair of columns (a, b): size, means, extremes and centred moments."""
+    fields = ["n", "ab", "aa", "bb", "mean_a", "mean_b", "low_a", "low_b", "high_a", "high_b"]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while stretch := list(islice(batches, batches_at_once)):
+            data = np.array([column.to_numpy() for column in pa.Table.from_batches(stretch)])
+            present = ~np.isnan(data)
+            # Working from the medians keeps the sums of squares from cancelling.
+            medians = [[np.median(row[has]) if has.any() else 0] for row, has in zip(data, present)]
+            shifted, weights = np.where(present, data - medians, 0), present.astype(float)
+            n, total = weights @ weights.T, shifted @ weights.T
+            mean = total / np.maximum(n, 1)
+            low, high = (
+                np.array([extreme.reduce(data, 1, initial=start, where=has) for has in present]).T
+                for extreme, start in ((np.fmin, np.inf), (np.fmax, -np.inf))
+            )
+            of_a = [shifted**2 @ weights.T - total * mean, mean + medians, low, high]
+            matrices = [n, shifted @ shifted.T - total * mean.T]
+            matrices += [side for matrix in of_a for side in (matrix, matrix.T)]
+            cells = [*np.indices(n.shape, np.int32), *matrices]
+            yield pa.record_batch([matrix.ravel() for matrix in cells], ["a", "b", *fields])
+
+    schema = ", ".join(["a int", "b int", *(f"{field} double" for field in fields)])
+    return values.mapInArrow(summarise, schema)

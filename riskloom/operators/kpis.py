@@ -5,11 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.aggregates import fraud_count, txn_count
+from riskloom import policy
 from riskloom.functions.numeric import or_zero, rounded_ratio
-from riskloom.functions.risk import is_alert, is_critical
-from riskloom.functions.transactions import is_fraud, is_labelled
-from riskloom.operators import evaluation
+from riskloom.operators import evaluation, star
 from riskloom.sources.records import as_metric_rows, combine
 
 # The layout of the stored metrics record. rf is the random forest, iso the isolation forest.
@@ -23,13 +21,23 @@ METRICS_SCHEMA = """
 
 def portfolio_counters(scored: DataFrame) -> DataFrame:
     """One row with the size, money, fraud and alerts of a scored table."""
-    return scored.agg(
-        txn_count("clean_rows"),
-        or_zero(F.sum("amount")).alias("total_amount"),
-        fraud_count(),
-        rounded_ratio(F.count_if(is_fraud()) * 100, F.count_if(is_labelled())).alias("fraud_rate"),
-        F.count_if(is_alert()).alias("high_risk_flagged"),
-        F.count_if(is_critical()).alias("critical_flagged"),
+    return counters_of_totals(scored.agg(*star.additive_totals()))
+
+
+def counters_of_totals(totals: DataFrame) -> DataFrame:
+    """The ``portfolio_counters`` from ``star.additive_totals`` at any grain."""
+
+    def total(name: str) -> Column:
+        return or_zero(F.sum(name))
+
+    frauds = total("frauds")
+    return totals.agg(
+        total("txn_count").alias("clean_rows"),
+        total("total_amount").alias("total_amount"),
+        frauds.alias("fraud_count"),
+        rounded_ratio(frauds * 100, frauds + total("legitimate")).alias("fraud_rate"),
+        total("alerts").alias("high_risk_flagged"),
+        total("critical_alerts").alias("critical_flagged"),
     )
 
 
@@ -37,19 +45,32 @@ def model_quality(
     scores: DataFrame, models: Mapping[str, str] = evaluation.BOTH_MODELS
 ) -> DataFrame:
     """One row with the confusion counts and the rounded quality ratios of the models."""
+    return quality_of_curve(evaluation.score_curve(evaluation.with_class_counts(scores), models))
+
+
+def quality_of_curve(curve: DataFrame) -> DataFrame:
+    """The ``model_quality`` that an ``evaluation.score_curve`` shows."""
 
     def of(model: str, measure: str) -> Column:
         return F.max(F.when(F.col("model") == model, F.col(measure)))
 
-    verdicts = evaluation.confusion(scores).withColumns(
-        {f"rf_{name}": value for name, value in evaluation.quality_ratios().items()}
+    def decided(label: str, alerted: bool) -> Column:
+        is_likelier_fraud = F.col("threshold") > policy.DEFAULT_THRESHOLD
+        return or_zero(F.sum(F.when(is_likelier_fraud == alerted, F.col(label))))
+
+    verdicts = curve.where(F.col("model") == "classifier").agg(
+        decided("frauds", alerted=True).alias("tp"),
+        decided("legitimate", alerted=True).alias("fp"),
+        decided("frauds", alerted=False).alias("fn"),
+        decided("legitimate", alerted=False).alias("tn"),
     )
-    rankings = evaluation.curve_areas(scores, models, divide=rounded_ratio).agg(
+    ratios = {f"rf_{name}": value for name, value in evaluation.quality_ratios().items()}
+    rankings = evaluation.curve_areas(curve, divide=rounded_ratio).agg(
         of("classifier", "roc_auc").alias("rf_auc"),
         F.bround(of("classifier", "average_precision"), 4).alias("rf_ap"),
         of("anomaly", "roc_auc").alias("iso_auc"),
     )
-    return combine(verdicts, rankings)
+    return combine(verdicts.withColumns(ratios), rankings)
 
 
 def metrics_of_log(scored: DataFrame) -> DataFrame:
@@ -58,8 +79,8 @@ def metrics_of_log(scored: DataFrame) -> DataFrame:
     return combine(counters.drop("total_amount"), model_quality(scored))
 
 
-def kpi_cards(scored: DataFrame, quality: DataFrame, recommended: DataFrame) -> DataFrame:
-    """The ten KPI cards as (metric, value), given ``model_quality`` and a recommended cut."""
+def kpi_cards(counters: DataFrame, quality: DataFrame, recommended: DataFrame) -> DataFrame:
+    """The ten KPI cards as (metric, value), from the counters, the quality and the chosen cut."""
     cards = {
         "Total Transactions": "clean_rows",
         "Total Volume USD": "total_amount",
@@ -72,16 +93,38 @@ def kpi_cards(scored: DataFrame, quality: DataFrame, recommended: DataFrame) ->
         "Recommended Threshold": "recommended_threshold",
         "Expected Cost USD": "expected_cost_usd",
     }
-    record = combine(
-        portfolio_counters(scored),
-        quality.select("rf_recall", "rf_precision", "rf_auc"),
-        recommended,
-    )
+    record = combine(counters, quality.select("rf_recall", "rf_precision", "rf_auc"), recommended)
     return as_metric_rows(
         record.select(*[F.col(field).alias(card) for card, field in cards.items()])
     )
 
 
+def summary_figures(metrics: DataFrame) -> DataFrame:
+    """What the report's opening paragraph quotes from a metrics record.
+
+    The recall is cut off at a whole percent, so that the text never claims more than was reached.
+    """
+    return metrics.select(
+        "raw_rows",
+        "fraud_count",
+        "fraud_rate",
+        "rf_auc",
+        (F.col("rf_recall") * 100).cast("int").alias("recall_pct"),
+        "iso_auc",
+        "high_risk_flagged",
+        "critical_flagged",
+        "runtime_sec",
+    )
+
+
+def _digits(value: Column) -> Column:
+    return value.cast("string")
+
+
+def _shortest(value: Column) -> Column:
+    return F.call_function("format_number", value, F.lit("0.0###"))
+
+
 def _count(value: Column) -> Column:
     return F.format_number(value, 0)
 
@@ -91,7 +134,7 @@ def _score(value: Column) -> Column:
 
 
 def _percent(value: Column) -> Column:
-    return F.concat(F.call_function("format_number", value, F.lit("0.0###")), F.lit("%"))
+    return F.concat(_shortest(value), F.lit("%"))
 
 
 def _dollars(value: Column) -> Column:
@@ -104,7 +147,7 @@ def _seconds(value: Column) -> Column:
 
 Figure = tuple[str, str, Callable[[Column], Column]]
 
-# The lines of the executive report: label, field of the record, print format.
+# The lines of the executive report: label, expression over the record, print format.
 HEADLINE_FIGURES = (
     ("Transactions scored", "raw_rows", _count),
     ("Confirmed fraud detected", "fraud_count", _count),
@@ -122,11 +165,11 @@ RUN_FIGURES = (
 ALERTING_FIGURES = (
     ("Loss per missed fraud", "cost_assumptions.missed_fraud_FN_usd", _dollars),
     ("Cost per false alarm", "cost_assumptions.false_alarm_FP_usd", _dollars),
-    ("Chosen threshold", "recommended_threshold", _score),
-    ("Frauds caught", "at_recommended.frauds_caught", _count),
-    ("Frauds missed", "at_recommended.frauds_missed", _count),
-    ("Recall at the threshold", "at_recommended.recall", _score),
-    ("Alerts per period", "at_recommended.alerts_per_period", _count),
+    ("Chosen threshold", "recommended_threshold", _shortest),
+    ("Frauds caught", "at_recommended.frauds_caught", _digits),
+    ("Frauds in all", "at_recommended.frauds_caught + at_recommended.frauds_missed", _digits),
+    ("Recall at the threshold", "at_recommended.recall", _shortest),
+    ("Alerts per period", "at_recommended.alerts_per_period", _digits),
     ("Expected cost", "at_recommended.expected_cost_usd", _dollars),
     ("Cost of ignoring fraud", "baseline_cost_ignore_everything", _dollars),
     ("Cost saving", "cost_saving_vs_ignore_pct", _percent),
@@ -139,8 +182,8 @@ def report_figures(record: DataFrame, figures: Sequence[Figure]) -> DataFrame:
         F.struct(
             F.lit(position).alias("position"),
             F.lit(label).alias("label"),
-            F.col(field).cast("double").alias("value"),
-            F.coalesce(printed(F.col(field)), F.lit("n/a")).alias("display"),
+            F.expr(field).cast("double").alias("value"),
+            F.coalesce(printed(F.expr(field)), F.lit("n/a")).alias("display"),
         )
         for position, (label, field, printed) in enumerate(figures, start=1)
     ]

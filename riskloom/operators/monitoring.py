@@ -18,6 +18,29 @@ MEDIUM_RANGE_START = 10_000
 HIGH_RANGE_START = 100_000
 
 
+def per_sender(clean: DataFrame) -> DataFrame:
+    """The totals that the rules about senders share. Spark computes only those that are used."""
+    size_points = F.col("high_amount_flag") + flag(F.col("amount") > policy.ELEVATED_AMOUNT)
+    return clean.groupBy("name_orig").agg(
+        txn_count(),
+        fraud_count(),
+        total_amount("amount_total"),
+        F.count("amount").alias("amount_count"),
+        F.sum(size_points).alias("basic_score"),
+        F.sum(F.col("high_amount_flag") + F.col("suspicious_type_flag")).alias("advanced_score"),
+    )
+
+
+def per_pair(clean: DataFrame) -> DataFrame:
+    """The totals that the rules about pairs of sender and receiver share."""
+    return clean.groupBy("name_orig", "name_dest").agg(txn_count("transfer_count"), total_amount())
+
+
+def per_hour(clean: DataFrame) -> DataFrame:
+    """The totals that the reports over time share."""
+    return clean.groupBy("step", "day").agg(txn_count(), fraud_count())
+
+
 def large_transactions(clean: DataFrame, limit: float = policy.REPORTING_LIMIT) -> DataFrame:
     """Transactions above the reporting limit."""
     return clean.where(F.col("amount") > limit)
@@ -52,8 +75,7 @@ def structuring_days(
 
 def repeated_pairs(clean: DataFrame, more_than: int = policy.REPEATED_PAIR_COUNT) -> DataFrame:
     """Senders who pay the same receiver again and again."""
-    pairs = clean.groupBy("name_orig", "name_dest").agg(txn_count("transfer_count"))
-    return pairs.where(F.col("transfer_count") > more_than)
+    return per_pair(clean).where(F.col("transfer_count") > more_than).drop("total_amount")
 
 
 def circular_pairs(clean: DataFrame) -> DataFrame:
@@ -83,33 +105,34 @@ def circular_pairs(clean: DataFrame) -> DataFrame:
 
 def top_money_flows(clean: DataFrame, k: int = 10) -> DataFrame:
     """The sender-to-receiver pairs that moved the most money."""
-    return _leaders(clean.dropna(subset="amount"), ["name_orig", "name_dest"], total_amount(), k)
+    flows = per_pair(clean).dropna(subset="total_amount")
+    return _leaders(flows, ["name_orig", "name_dest"], "total_amount", k)
 
 
 def busiest_senders(clean: DataFrame, k: int = 10) -> DataFrame:
     """The accounts that send most often."""
-    return _leaders(clean, ["name_orig"], txn_count(), k)
+    return _leaders(per_sender(clean), ["name_orig"], "txn_count", k)
 
 
 def top_receivers(clean: DataFrame, k: int = 10) -> DataFrame:
     """The accounts that receive most often."""
-    return _leaders(clean, ["name_dest"], txn_count("received_count"), k)
+    receivers = clean.groupBy("name_dest").agg(txn_count("received_count"))
+    return _leaders(receivers, ["name_dest"], "received_count", k)
 
 
 def top_fraud_senders(clean: DataFrame, k: int = 10) -> DataFrame:
     """The accounts that sent the most fraudulent transactions."""
-    return _leaders(clean, ["name_orig"], fraud_count(), k)
+    return _leaders(per_sender(clean), ["name_orig"], "fraud_count", k)
 
 
 def peak_fraud_hours(clean: DataFrame, k: int = 10) -> DataFrame:
     """The hours with the most fraud."""
-    return _leaders(clean, ["step"], fraud_count(), k)
+    return _leaders(per_hour(clean), ["step"], "fraud_count", k)
 
 
-def _leaders(rows: DataFrame, keys: list[str], measure: Column, k: int) -> DataFrame:
+def _leaders(groups: DataFrame, keys: list[str], measure: str, k: int) -> DataFrame:
     """The ``k`` groups with the highest measure; ties go to the smaller key, null last."""
-    groups = rows.groupBy(*keys).agg(measure)
-    return top(groups, k, F.desc(groups.columns[-1]), *map(F.asc_nulls_last, keys))
+    return top(groups.select(*keys, measure), k, F.desc(measure), *map(F.asc_nulls_last, keys))
 
 
 def sender_mismatches(clean: DataFrame, tolerance: float = policy.BALANCE_TOLERANCE) -> DataFrame:
@@ -150,11 +173,7 @@ def sender_error_counts(clean: DataFrame, tolerance: float = policy.BALANCE_TOLE
 
 def sender_risk_scores(clean: DataFrame) -> DataFrame:
     """Rule points per sender: a basic score for size, an advanced one for size and channel."""
-    size_points = F.col("high_amount_flag") + flag(F.col("amount") > policy.ELEVATED_AMOUNT)
-    return clean.groupBy("name_orig").agg(
-        F.sum(size_points).alias("basic_score"),
-        F.sum(F.col("high_amount_flag") + F.col("suspicious_type_flag")).alias("advanced_score"),
-    )
+    return per_sender(clean).select("name_orig", "basic_score", "advanced_score")
 
 
 def fraud_by_type(clean: DataFrame) -> DataFrame:
@@ -186,13 +205,13 @@ def fraud_by_amount_range(clean: DataFrame) -> DataFrame:
 def hourly_volume(clean: DataFrame) -> DataFrame:
     """Transactions per hour, ranked. The ranking sorts one row per hour: 8,760 for a year."""
     busiest_first = Window.orderBy(F.desc("txn_count"), F.asc_nulls_last("step"))
-    hours = clean.groupBy("step").agg(txn_count())
+    hours = per_hour(clean).select("step", "txn_count")
     return hours.withColumn("rank", F.row_number().over(busiest_first).cast("long"))
 
 
 def daily_activity(clean: DataFrame) -> DataFrame:
     """Transactions and frauds per day."""
-    return clean.groupBy("day").agg(txn_count(), fraud_count())
+    return per_hour(clean).groupBy("day").agg(*sums("txn_count", "fraud_count"))
 
 
 def fraud_trend(clean: DataFrame) -> DataFrame:

@@ -52,17 +52,35 @@ def fact_columns(scored: DataFrame, id_column: str = "txn_id") -> DataFrame:
     )
 
 
+def additive_totals() -> list[Column]:
+    """The aggregates from which the type dimension and the KPI counters follow, at any grain."""
+    return [
+        txn_count(),
+        F.count("amount").alias("amount_count"),
+        total_amount(),
+        fraud_count("frauds"),
+        F.count_if(transactions.is_legitimate()).alias("legitimate"),
+        F.count_if(is_alert()).alias("alerts"),
+        F.count_if(is_critical()).alias("critical_alerts"),
+        F.sum(hundredths(F.col("risk_score"))).alias("risk_hundredths"),
+    ]
+
+
 def type_dimension(scored: DataFrame) -> DataFrame:
     """Volume, money, fraud and mean risk per transaction type as written."""
-    amounts, frauds = F.count("amount"), F.count_if(transactions.is_fraud())
-    risk_hundredths = F.sum(hundredths(F.col("risk_score")))
+    return _types_from(scored.groupBy("txn_type").agg(*additive_totals()))
+
+
+def _types_from(totals: DataFrame) -> DataFrame:
+    amounts, frauds = F.sum("amount_count"), F.sum("frauds")
+    mean_risk = rounded_ratio(F.sum("risk_hundredths"), F.sum("txn_count") * 100, digits=2)
     is_watched = transactions.standard_type().isin(*policy.HIGH_RISK_TYPES)
-    types = scored.dropna(subset="txn_type").groupBy("txn_type")
+    types = totals.dropna(subset="txn_type").groupBy("txn_type")
     return types.agg(
         amounts.alias("transactions"),
-        or_zero(F.sum("amount")).alias("total_amount"),
+        or_zero(F.sum("total_amount")).cast(MONEY_TOTAL).alias("total_amount"),
         frauds.alias("frauds"),
-        rounded_ratio(risk_hundredths, F.count("*") * 100, digits=2).alias("avg_risk"),
+        mean_risk.alias("avg_risk"),
         rounded_ratio(frauds * 100, amounts).alias("fraud_rate_pct"),
         F.when(is_watched, "High").otherwise("Standard").alias("monitoring_priority"),
     ).withColumnRenamed("txn_type", "type_key")
@@ -156,12 +174,15 @@ def wide_dimensions(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def compact_dimensions(scored: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions of ``numbered_fact`` by table name, each with its key as first column."""
+def compact_dimensions(totals: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions of ``numbered_fact`` by table name, each with its key as first column.
+
+    They are made from the ``additive_totals`` per type and step.
+    """
     return {
-        "dim_transaction_type": type_dimension(scored),
-        "dim_risk_level": risk_dimension(scored.sparkSession),
-        "dim_date": time_dimension(scored).drop("period_label"),
+        "dim_transaction_type": _types_from(totals),
+        "dim_risk_level": risk_dimension(totals.sparkSession),
+        "dim_date": time_dimension(totals).drop("period_label"),
     }
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions import clock
-from riskloom.functions.aggregates import fraud_count
+from riskloom.functions.aggregates import sums
 from riskloom.functions.numeric import MONEY_TOTAL, hundredths, rounded_ratio
-from riskloom.functions.transactions import is_labelled, is_legitimate
-from riskloom.operators.evaluation import quality_ratios
+from riskloom.operators.evaluation import quality_ratios, with_class_counts
 from riskloom.policy import DEFAULT_COSTS, RISK_LEVELS, Costs
 
 # The candidate cuts are 0.01, 0.02, ... 0.99.
@@ -31,15 +30,14 @@ def _cut_indexes() -> Column:
     return F.sequence(F.lit(0), F.lit(CUT_COUNT - 1))
 
 
-def _counts_per_cut(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _counts_per_cut(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """cut, threshold, tp, fp, fn and tn for each group and each of the cuts."""
     probability = F.col("fraud_probability")
     nearest = F.rint(probability / CUT_STEP).cast("int") - 1
     highest_reached = F.when(probability >= _cut_value(nearest), nearest).otherwise(nearest - 1)
     histograms = (
-        scores.where(is_labelled())
-        .groupBy(*by, highest_reached.alias("reached"))
-        .agg(fraud_count("frauds"), F.count_if(is_legitimate()).alias("legitimate"))
+        counted.groupBy(*by, highest_reached.alias("reached"))
+        .agg(*sums("frauds", "legitimate"))
         .groupBy(*by)
         .agg(F.collect_list(F.struct("reached", "frauds", "legitimate")).alias("bins"))
     )
@@ -61,8 +59,13 @@ def _counts_per_cut(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def sweep(scores: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
     """Confusion counts, workload, quality and cost at every cut."""
+    return sweep_of_counts(with_class_counts(scores), costs)
+
+
+def sweep_of_counts(counted: DataFrame, costs: Costs = DEFAULT_COSTS) -> DataFrame:
+    """The ``sweep`` from rows (fraud_probability, frauds, legitimate)."""
     return (
-        _counts_per_cut(scores)
+        _counts_per_cut(counted)
         .drop("cut")
         .withColumn("alerts", F.col("tp") + F.col("fp"))
         .withColumns(quality_ratios())
@@ -153,6 +156,13 @@ def flatten_rules(rules: DataFrame) -> DataFrame:
     return rules.select("recommended_threshold", "at_recommended.*", *_COMPARISONS)
 
 
+def alert_tiers(rules: DataFrame) -> DataFrame:
+    """The tiers of a record of alert rules, each with its rule and its action."""
+    tiers = rules.select(F.explode("kpi_alert_tiers").alias("tier", "text"))
+    parts = F.split("text", ": ", 2)
+    return tiers.select("tier", parts[0].alias("rule"), parts[1].alias("action"))
+
+
 def cheapest_per_setting(scores: DataFrame, settings: DataFrame) -> DataFrame:
     """The cheapest cut under each complete pair of cost assumptions, in exact money."""
     loss, review = F.col("missed_fraud_usd"), F.col("false_alarm_usd")
@@ -169,7 +179,7 @@ def cheapest_per_setting(scores: DataFrame, settings: DataFrame) -> DataFrame:
     return (
         settings.dropna(subset=["missed_fraud_usd", "false_alarm_usd"])
         .withColumn("cut", F.explode(_cut_indexes()))
-        .join(F.broadcast(_counts_per_cut(scores)), "cut")
+        .join(F.broadcast(_counts_per_cut(with_class_counts(scores))), "cut")
         .withColumn("outcome", outcome)
         .groupBy("setting_id")
         .agg(F.min_by("outcome", F.struct("outcome.expected_cost", "cut")).alias("best"))
@@ -184,7 +194,7 @@ def weekly_recalibration(scores: DataFrame, costs: Costs = DEFAULT_COSTS) -> Dat
     """
     weeks = scores.dropna(subset="step").withColumn("week", clock.week())
     curves = (
-        _counts_per_cut(weeks, ["week"])
+        _counts_per_cut(with_class_counts(weeks), ["week"])
         .withColumn("cost", costs.total(F.col("fn"), F.col("fp")))
         .groupBy("week")
         .agg(

@@ -12,9 +12,9 @@ from riskloom.sources.records import row_counts
 from riskloom.sources.tables import read_csv, write_csv, write_table
 
 EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "monitor_running_totals": behaviour.running_totals,
-    "monitor_amount_ranks": behaviour.amount_ranks,
-    "monitor_previous_amounts": behaviour.previous_amounts,
+    "monitor_running_totals": partial(behaviour.running_totals, is_stored=True),
+    "monitor_amount_ranks": partial(behaviour.amount_ranks, is_stored=True),
+    "monitor_previous_amounts": partial(behaviour.previous_amounts, is_stored=True),
     "monitor_amount_spikes": behaviour.amount_spikes,
     "monitor_sender_averages": behaviour.sender_averages,
     "monitor_dormant_senders": behaviour.dormant_senders,
@@ -43,8 +43,9 @@ EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def run(raw: DataFrame, output: str) -> DataFrame:
     """Write the clean table and one CSV export per question under ``exports``.
 
-    The log is cleaned once, so all exports describe the same rows. Returns the number of rows
-    that each export holds when read back.
+    The log is cleaned once, so all exports describe the same rows. The totals per sender, pair
+    and hour are cached first, and Spark answers every question that starts from one of them out
+    of that cache. Returns the number of rows that each export holds when read back.
     """
     spark = raw.sparkSession
     clean = write_table(cleaning.clean(raw), f"{output}/{CLEAN_TABLE}")
@@ -52,7 +53,14 @@ def run(raw: DataFrame, output: str) -> DataFrame:
     def export(name: str) -> DataFrame:
         answer, path = EXPORTS[name](clean), f"{output}/exports/{name}"
         write_csv(answer, path)
-        return read_csv(spark, path, answer.schema)
+        return read_csv(spark, path, answer.schema, multi_line=True)
 
-    exported = run_together(spark, *[partial(export, name) for name in EXPORTS])
+    grains = (monitoring.per_sender, monitoring.per_pair, monitoring.per_hour)
+    shared = [totals(clean).persist() for totals in grains]
+    try:
+        run_together(spark, *[totals.count for totals in shared])
+        exported = run_together(spark, *[partial(export, name) for name in EXPORTS])
+    finally:
+        for totals in shared:
+            totals.unpersist()
     return row_counts(dict(zip(EXPORTS, exported)), "export_name")

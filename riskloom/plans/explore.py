@@ -6,14 +6,14 @@ from riskloom.operators import exploration, features
 from riskloom.sources.tables import write_csv
 
 
-def feature_correlations(rows: DataFrame) -> DataFrame:
+def feature_correlations(rows: DataFrame, high_amount_cutoff: float | None) -> DataFrame:
     """The correlation matrix of the numeric features and the label."""
-    columns = [*features.NUMERIC_FEATURES, "is_fraud"]
-    return exploration.correlations(features.feature_table(rows), columns)
+    values = rows.select(*features.numeric_features(high_amount_cutoff), "is_fraud")
+    return exploration.correlations(values, values.columns)
 
 
-def run(rows: DataFrame, output: str) -> None:
+def run(rows: DataFrame, high_amount_cutoff: float | None, output: str) -> None:
     """Write the counts by class, type and day, the amount histograms and the correlations."""
     write_csv(exploration.category_counts(rows), f"{output}/category_counts")
     write_csv(exploration.amount_histogram(rows), f"{output}/amount_histogram")
-    write_csv(feature_correlations(rows), f"{output}/correlations")
+    write_csv(feature_correlations(rows, high_amount_cutoff), f"{output}/correlations")

@@ -54,9 +54,8 @@ def run(
         held_out_quality = read_record(spark, f"{output}/{training.METRICS}", kpis.METRICS_SCHEMA)
         recommended = thresholds.flatten_rules(tuning.read_rules(spark, output))
         rows = scored()
-        star_export.export_compact(
-            rows, output, kpis.kpi_cards(rows, held_out_quality, recommended)
-        )
+        cards = kpis.kpi_cards(kpis.portfolio_counters(rows), held_out_quality, recommended)
+        star_export.export_compact(rows, output, cards)
 
     progress.run(validate=validate, clean=lambda: clean_table.build(raw, output))
     progress.run(train=lambda: training.run(raw, output, settings))

@@ -1,15 +1,16 @@
 """Deliverables for people: the alert queue and the figures of the executive report."""
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
-from riskloom.operators import kpis, risk
+from riskloom.operators import kpis, risk, thresholds
 from riskloom.plans import tuning
 from riskloom.plans.training import METRICS
 from riskloom.sources import files
-from riskloom.sources.records import read_record
+from riskloom.sources.records import evaluated, read_record, with_runtime, write_record
 from riskloom.sources.tables import publish, write_csv
 
 ALERT_QUEUE = "alert_queue"
@@ -20,21 +21,32 @@ def publish_alert_queue(scored: DataFrame, output: str) -> DataFrame:
     return publish(risk.alert_queue(scored), output, ALERT_QUEUE, order=["queue_position"])
 
 
+def measure_log(scores: DataFrame, folder: str) -> DataFrame:
+    """Write the metrics record of a score log, timing everything that leads up to it."""
+    started = time.monotonic()
+    record = evaluated(kpis.metrics_of_log(risk.with_risk(scores)))
+    return write_record(with_runtime(record, started), f"{folder}/{METRICS}")
+
+
 def executive_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Write the report's sections under ``report``, from the records stored in ``folder``.
 
-    'headline' and 'run' come from the metrics record. 'alerting' comes from the alert rules and
-    is left out if the tuning job has not run.
+    'summary', 'headline' and 'run' come from the metrics record of a training run or a score log,
+    'alerting' and 'alert_tiers' from the alert rules. Sections whose record is missing or was not
+    written to its end are left out.
     """
-    metrics = read_record(spark, f"{folder}/{METRICS}", kpis.METRICS_SCHEMA)
-    sections = {
-        "headline": kpis.report_figures(metrics, kpis.HEADLINE_FIGURES),
-        "run": kpis.report_figures(metrics, kpis.RUN_FIGURES),
-    }
-    if files.exists(spark, f"{folder}/{tuning.ALERT_RULES}"):
-        sections["alerting"] = kpis.report_figures(
-            tuning.read_rules(spark, folder), kpis.ALERTING_FIGURES
-        )
+    sections = {}
+    if files.is_complete(spark, f"{folder}/{METRICS}"):
+        metrics = read_record(spark, f"{folder}/{METRICS}", kpis.METRICS_SCHEMA)
+        sections["summary"] = kpis.summary_figures(metrics)
+        sections["headline"] = kpis.report_figures(metrics, kpis.HEADLINE_FIGURES)
+        sections["run"] = kpis.report_figures(metrics, kpis.RUN_FIGURES)
+    if files.is_complete(spark, f"{folder}/{tuning.ALERT_RULES}"):
+        rules = tuning.read_rules(spark, folder)
+        sections["alerting"] = kpis.report_figures(rules, kpis.ALERTING_FIGURES)
+        sections["alert_tiers"] = thresholds.alert_tiers(rules)
+    if not sections:
+        raise FileNotFoundError(f"{folder} holds neither a metrics record nor alert rules")
     run_together(
         spark,
         *[partial(write_csv, lines, f"{folder}/report/{name}") for name, lines in sections.items()],

@@ -4,10 +4,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.operators import evaluation, kpis, star, thresholds
 from riskloom.sources.tables import publish, write_table
+from riskloom.sources.workspace import materialize
 
 FACT_TABLE = "fact_transactions"
 WIDE_FACT_TABLE = "fact_transactions_scored"
@@ -21,22 +23,34 @@ class BrokenStar(RuntimeError):
 
 def measured_kpis(scored: DataFrame) -> DataFrame:
     """The KPI cards with model quality and threshold worked out from the scored rows themselves."""
-    quality = kpis.model_quality(scored, evaluation.CLASSIFIER)
-    return kpis.kpi_cards(scored, quality, thresholds.recommendation(thresholds.sweep(scored)))
+    return _kpis_from(*_totals(scored))
 
 
 def export_compact(scored: DataFrame, output: str, kpi_cards: DataFrame | None = None) -> DataFrame:
     """Publish the fact, three dimensions and the KPIs as Parquet and CSV; return the fact."""
-    dimensions = star.compact_dimensions(scored)
-    tables = {
-        FACT_TABLE: star.numbered_fact(scored),
-        KPI_TABLE: measured_kpis(scored) if kpi_cards is None else kpi_cards,
-        RELATIONSHIPS: star.relationships(FACT_TABLE, dimensions),
-        **dimensions,
-    }
-    stored = _write_all(tables, lambda table, name: publish(table, output, name))
-    check_keys(stored[FACT_TABLE], {name: stored[name] for name in dimensions})
-    return stored[FACT_TABLE]
+
+    def publish_small_tables() -> dict[str, DataFrame]:
+        by_type_and_step, by_probability = _totals(scored)
+        dimensions = star.compact_dimensions(by_type_and_step)
+        tables = {RELATIONSHIPS: star.relationships(FACT_TABLE, dimensions), **dimensions}
+        stored, _ = run_together(
+            scored.sparkSession,
+            lambda: _write_all(tables, lambda table, name: publish(table, output, name)),
+            lambda: publish(
+                _kpis_from(by_type_and_step, by_probability) if kpi_cards is None else kpi_cards,
+                output,
+                KPI_TABLE,
+            ),
+        )
+        return {name: stored[name] for name in dimensions}
+
+    fact, dimensions = run_together(
+        scored.sparkSession,
+        lambda: publish(star.numbered_fact(scored), output, FACT_TABLE),
+        publish_small_tables,
+    )
+    check_keys(fact, dimensions)
+    return fact
 
 
 def export_wide(scored: DataFrame, output: str) -> DataFrame:
@@ -66,6 +80,21 @@ def check_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
         raise BrokenStar(f"keys without exactly one dimension row, for example {examples}")
 
 
+def _totals(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The additive totals per type and step, and per probability, stored from a single scan."""
+    grains = [["txn_type", "step"], ["fraud_probability"]]
+    grouped = scored.groupingSets(grains, "txn_type", "step", "fraud_probability")
+    is_by_probability = (F.grouping("step") == 1).alias("by_probability")
+    totals = materialize(grouped.agg(is_by_probability, *star.additive_totals()), "star-totals")
+    return totals.where(~F.col("by_probability")), totals.where("by_probability")
+
+
+def _kpis_from(by_type_and_step: DataFrame, by_probability: DataFrame) -> DataFrame:
+    quality = kpis.quality_of_curve(evaluation.score_curve(by_probability, evaluation.CLASSIFIER))
+    recommended = thresholds.recommendation(thresholds.sweep_of_counts(by_probability))
+    return kpis.kpi_cards(kpis.counters_of_totals(by_type_and_step), quality, recommended)
+
+
 def _write_all(
     tables: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame]
 ) -> dict[str, DataFrame]:

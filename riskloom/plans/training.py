@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from riskloom.operators.risk import AnomalyRange
 from riskloom.operators.spreading import spread_over_cores
 from riskloom.plans import explore
 from riskloom.sources import schemas
-from riskloom.sources.records import as_metric_rows, combine, write_record
+from riskloom.sources.records import as_metric_rows, combine, evaluated, with_runtime, write_record
 from riskloom.sources.tables import write_csv, write_table
 from riskloom.sources.workspace import Scratch
 
@@ -46,14 +47,9 @@ def fit_on_holdout(
     rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, with_detector: bool = True
 ) -> tuple[ModelBundle, DataFrame]:
     """Fit to the training part of distinct rows; also returns the rows with their ``split``."""
-    rows, encoder = run_together(
-        rows.sparkSession,
-        partial(split.stratified_split, rows, settings),
-        partial(FeatureEncoder.fit, rows),
-    )
-    return ModelBundle.fit(
-        split.training_rows(rows), encoder, settings, with_detector=with_detector
-    ), rows
+    rows, encoder = _split_and_encode(rows, settings)
+    training = split.training_rows(rows)
+    return ModelBundle.fit(training, encoder, settings, with_detector=with_detector), rows
 
 
 def train_for_serving(
@@ -77,82 +73,105 @@ def run(
 ) -> TrainingRun:
     """Write ``scored_transactions``, the ``metrics`` record, the ``models`` and the CSV reports.
 
-    With ``measure_only``, a trial run leaves out the saved models and the reports.
+    With ``measure_only``, a trial run leaves out the saved models and the reports. The metrics
+    are written last, so that their run time covers everything else.
     """
     spark, started = raw.sparkSession, time.monotonic()
-    with Scratch(spark, "training") as scratch:
-        rows = scratch.save(cleaning.distinct_rows(raw))
-        (models, scored), _ = run_together(
-            spark,
-            lambda: _train_and_score(rows, f"{output}/{SCORED_TABLE}", settings, scratch),
-            lambda: None if measure_only else explore.run(rows, f"{output}/exploration"),
+
+    def alongside(action: Callable[[], Any], *reports: Callable[[], object]) -> Any:
+        return run_together(spark, action, *([] if measure_only else reports))[0]
+
+    def export(name: str, report: Callable[..., DataFrame], *inputs, **options) -> Callable:
+        return lambda: write_csv(report(*inputs, **options), f"{output}/{name}")
+
+    def evaluate() -> DataFrame:
+        held_out = split.held_out_rows(scored)
+        curve = scratch.save(evaluation.score_curve(evaluation.with_class_counts(held_out)))
+        return alongside(
+            lambda: evaluated(_metrics_record(raw, scored, curve, models.outlier_cutoff)),
+            export("evaluation/roc_curves", evaluation.roc_curves, held_out, curve=curve),
+            export(
+                "evaluation/precision_recall_curve",
+                evaluation.precision_recall_curve,
+                held_out,
+                curve=curve,
+            ),
+            export("evaluation/classification_report", evaluation.classification_report, held_out),
+            export("evaluation/confusion_matrix", evaluation.confusion_matrix, held_out),
         )
 
-    def write_metrics() -> DataFrame:
-        record = _metrics_record(raw, scored, models.outlier_cutoff, time.monotonic() - started)
-        stored = write_record(record, f"{output}/{METRICS}")
-        write_csv(as_metric_rows(stored), f"{output}/summary/kpis")
-        return stored
+    with Scratch(spark, "training") as scratch:
+        distinct = scratch.save(cleaning.distinct_rows(raw))
+        rows, encoder = _split_and_encode(distinct, settings)
+        models, scored = alongside(
+            lambda: _train_and_score(rows, encoder, f"{output}/{SCORED_TABLE}", settings, scratch),
+            lambda: explore.run(distinct, encoder.high_amount_cutoff, f"{output}/exploration"),
+        )
+        record = alongside(
+            evaluate,
+            lambda: models.save(spark, f"{output}/{MODELS}"),
+            lambda: write_csv(scored, f"{output}/csv/{SCORED_TABLE}"),
+            lambda: _export_top_lists(scratch.save(risk.riskiest(scored)), output),
+            export("summary/by_type", star.type_dimension, scored),
+            export("summary/risk_levels", risk.level_summary, scored),
+            export("summary/feature_importance", models.feature_importances, spark),
+        )
+    record = with_runtime(record, started).select(*StructType.fromDDL(kpis.METRICS_SCHEMA).names)
+    metrics, _ = run_together(
+        spark,
+        lambda: write_record(record, f"{output}/{METRICS}"),
+        export("summary/kpis", as_metric_rows, record),
+    )
+    return TrainingRun(models, scored, metrics)
 
-    def export(name: str, report: Callable[[], DataFrame]) -> None:
-        write_csv(report(), f"{output}/{name}")
 
-    actions = [write_metrics]
-    if not measure_only:
-        actions.append(partial(models.save, spark, f"{output}/{MODELS}"))
-        actions += [partial(export, *report) for report in _reports(models, scored).items()]
-    metrics, *_ = run_together(spark, *actions)
-    return TrainingRun(models, scored, metrics)
+def _split_and_encode(rows: DataFrame, settings: ModelSettings) -> tuple[DataFrame, FeatureEncoder]:
+    actions = partial(split.stratified_split, rows, settings), partial(FeatureEncoder.fit, rows)
+    return tuple(run_together(rows.sparkSession, *actions))
 
 
 def _train_and_score(
-    distinct: DataFrame, path: str, settings: ModelSettings, scratch: Scratch
+    rows: DataFrame, encoder: FeatureEncoder, path: str, settings: ModelSettings, scratch: Scratch
 ) -> tuple[ModelBundle, DataFrame]:
     """The models' outputs are stored first, since the risk score needs their extremes."""
-    models, rows = fit_on_holdout(distinct, settings)
-    scores = scratch.save(models.score(spread_over_cores(rows, "txn_id")))
-    anomaly_range, fraud_share = AnomalyRange.of(scores), evaluation.fraud_share(scores)
-    stamped = scores.withColumn("scored_at", F.lit(datetime.now(UTC)))
-    scored = risk.with_risk(stamped, anomaly_range).select(*schemas.SCORED_TRANSACTIONS.names)
-    stored, cutoff = run_together(
-        distinct.sparkSession,
-        lambda: write_table(scored, path),
+    models, spread, fraud_share = run_together(
+        rows.sparkSession,
+        lambda: ModelBundle.fit(split.training_rows(rows), encoder, settings),
+        lambda: spread_over_cores(rows, "txn_id"),
+        lambda: evaluation.fraud_share(rows),
+    )
+    scores = scratch.save(models.score(spread))
+
+    def publish() -> tuple[AnomalyRange, DataFrame]:
+        extremes = AnomalyRange.of(scores)
+        stamped = scores.withColumn("scored_at", F.lit(datetime.now(UTC)))
+        scored = risk.with_risk(stamped, extremes).select(*schemas.SCORED_TRANSACTIONS.names)
+        return extremes, write_table(scored, path)
+
+    (anomaly_range, stored), cutoff = run_together(
+        rows.sparkSession,
+        publish,
         lambda: evaluation.outlier_cutoff(split.training_rows(scores), fraud_share),
     )
     return replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), stored
 
 
-def _reports(models: ModelBundle, scored: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The CSV reports by path. Some run jobs while they are built, so they are built on demand."""
-    held_out = split.held_out_rows(scored)
-    return {
-        "evaluation/roc_curves": lambda: evaluation.roc_curves(held_out),
-        "evaluation/precision_recall_curve": lambda: evaluation.precision_recall_curve(held_out),
-        "evaluation/classification_report": lambda: evaluation.classification_report(held_out),
-        "evaluation/confusion_matrix": lambda: evaluation.confusion_matrix(held_out),
-        f"csv/{SCORED_TABLE}": lambda: scored,
-        f"csv/{TOP_RISK_TABLE}": lambda: risk.riskiest(scored),
-        "summary/by_type": lambda: star.type_dimension(scored),
-        "summary/risk_levels": lambda: risk.level_summary(scored),
-        "summary/top_high_risk": lambda: risk.riskiest(scored, SUMMARY_TOP_ROWS),
-        "summary/feature_importance": lambda: models.feature_importances(scored.sparkSession),
-    }
+def _export_top_lists(riskiest: DataFrame, output: str) -> None:
+    write_csv(riskiest, f"{output}/csv/{TOP_RISK_TABLE}")
+    shorter = riskiest.where(F.col("rank") <= SUMMARY_TOP_ROWS)
+    write_csv(shorter, f"{output}/summary/{TOP_RISK_TABLE}")
 
 
 def _metrics_record(
-    raw: DataFrame, scored: DataFrame, outlier_cutoff: float, runtime: float
+    raw: DataFrame, scored: DataFrame, held_out_curve: DataFrame, outlier_cutoff: float
 ) -> DataFrame:
     """Load counters and alerts over all rows; model quality over the held-out rows only."""
-    held_out = split.held_out_rows(scored)
     caught = F.count_if(is_fraud() & (F.col("anomaly_score") > outlier_cutoff))
+    outlier_recall = or_zero(rounded_ratio(caught, F.count_if(is_fraud()))).alias("iso_recall")
     record = combine(
         raw.agg(F.count("*").alias("raw_rows")),
         kpis.portfolio_counters(scored),
-        kpis.model_quality(held_out),
-        held_out.agg(or_zero(rounded_ratio(caught, F.count_if(is_fraud()))).alias("iso_recall")),
+        kpis.quality_of_curve(held_out_curve),
+        split.held_out_rows(scored).agg(outlier_recall),
     )
-    derived = {
-        "dup_removed": F.col("raw_rows") - F.col("clean_rows"),
-        "runtime_sec": F.lit(round(runtime, 1)),
-    }
-    return record.withColumns(derived).select(*StructType.fromDDL(kpis.METRICS_SCHEMA).names)
+    return record.withColumn("dup_removed", F.col("raw_rows") - F.col("clean_rows"))

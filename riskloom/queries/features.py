@@ -160,7 +160,8 @@ GROUP BY ALL
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the numeric features and the label."""
-    return explore.feature_correlations(materialize(distinct_log(spark, data_dir), "correlations"))
+    rows = materialize(distinct_log(spark, data_dir), "correlations")
+    return explore.feature_correlations(rows, features.high_amount_cutoff(rows))
 
 
 FEATURE_CORRELATIONS_SQL = f"""

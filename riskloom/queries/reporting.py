@@ -6,12 +6,10 @@ from riskloom.concurrency import run_together
 from riskloom.operators import kpis, monitoring, star
 from riskloom.plans import reports, star_export, tuning
 from riskloom.plans.dashboard_refresh import DashboardSummary
-from riskloom.plans.training import METRICS
 from riskloom.queries.alerts import LEVELS_CTE
 from riskloom.queries.evaluation import CLASSIFICATION_REPORT_SQL, RANKING_QUALITY_SQL
 from riskloom.queries.inputs import FRAUDS_SQL, SCORED_CTE, half_even_sql, scored_log
 from riskloom.queries.thresholds import RECOMMENDATION_SQL
-from riskloom.sources.records import write_record
 from riskloom.sources.tables import load, publish
 from riskloom.sources.workspace import new_folder
 
@@ -35,7 +33,8 @@ def weekly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud and money per week, channel priority and analyst action, through the star."""
     scored = scored_log(spark, data_dir)
     attributes = ["week", "monitoring_priority", "action"]
-    dimensions = star.compact_dimensions(scored)
+    totals = scored.groupBy("txn_type", "step").agg(*star.additive_totals())
+    dimensions = star.compact_dimensions(totals)
     return star.measures_by_attribute(star.fact_columns(scored), dimensions, attributes)
 
 
@@ -143,7 +142,7 @@ HEADLINES_CTE = f"""{SCORED_CTE}, ranking AS ({RANKING_QUALITY_SQL}),
 verdicts AS (FROM ({CLASSIFICATION_REPORT_SQL}) WHERE label = '1'), headlines AS (
     SELECT count(*) AS scored_rows, coalesce(sum(amount), 0) AS volume, {FRAUDS_SQL} AS frauds,
         {half_even_sql("100 * frauds", "count(*) FILTER (is_fraud IN (0, 1))")} AS fraud_rate,
-        count(*) FILTER (risk_score > 50) AS flagged,
+        count(*) FILTER (risk_score > 50) AS flagged, count(*) FILTER (risk_score > 75) AS critical,
         (SELECT round_even(roc_auc, 4) FROM ranking WHERE model = 'classifier') AS rf_auc,
         (SELECT round_even(roc_auc, 4) FROM ranking WHERE model = 'anomaly') AS iso_auc,
         (SELECT coalesce({half_even_sql("correct", "support")}, 0) FROM verdicts) AS rf_recall,
@@ -166,11 +165,9 @@ FROM ({RECOMMENDATION_SQL})
 
 def executive_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the metrics and the alert rules, build the report from them, return its headline."""
-    scored, folder = scored_log(spark, data_dir), new_folder(spark, "executive-report")
+    scores, folder = load(spark, data_dir, "score_log"), new_folder(spark, "executive-report")
     run_together(
-        spark,
-        lambda: write_record(kpis.metrics_of_log(scored), f"{folder}/{METRICS}"),
-        lambda: tuning.run(scored, folder),
+        spark, lambda: reports.measure_log(scores, folder), lambda: tuning.run(scores, folder)
     )
     return reports.executive_report(spark, folder)["headline"]
 
@@ -190,6 +187,45 @@ FROM figures
 """
 
 
+def summary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the metrics record, and return what the report's opening summary takes from it."""
+    folder = new_folder(spark, "executive-report")
+    reports.measure_log(load(spark, data_dir, "score_log"), folder)
+    return reports.executive_report(spark, folder)["summary"]
+
+
+UNTIMED_SUMMARY_FIGURES_SQL = f"""
+WITH {HEADLINES_CTE}
+SELECT scored_rows AS raw_rows, frauds AS fraud_count, fraud_rate, rf_auc,
+    trunc(rf_recall * 100)::INT AS recall_pct, iso_auc,
+    flagged AS high_risk_flagged, critical AS critical_flagged
+FROM headlines
+"""
+
+
+def alerting_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the alert rules, and return the report's section on costs, cut and workload."""
+    folder = new_folder(spark, "executive-report")
+    tuning.run(load(spark, data_dir, "score_log"), folder)
+    return reports.executive_report(spark, folder)["alerting"]
+
+
+ALERTING_FIGURES_SQL = f"""
+WITH figures AS (
+    SELECT unnest(range(1, 11))::INT AS position,
+        unnest({[label for label, _, _ in kpis.ALERTING_FIGURES]}) AS label,
+        unnest([500, 8, recommended_threshold, frauds_caught, frauds_caught + frauds_missed, recall,
+            alerts_per_period, expected_cost_usd, baseline_cost_ignore_everything,
+            cost_saving_vs_ignore_pct + 0]) AS value
+    FROM ({RECOMMENDATION_SQL})
+)
+SELECT *, CASE WHEN position IN (1, 2, 8, 9) THEN printf('$%,d', value::BIGINT)
+    WHEN position IN (3, 6) THEN value::TEXT WHEN position = 10 THEN value::TEXT || '%'
+    ELSE value::BIGINT::TEXT END AS display
+FROM figures
+"""
+
+
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's measures for every combination of its type, level and day filters."""
     return star.measure_cube(scored_log(spark, data_dir))

@@ -3,15 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models.encoding import FeatureEncoder, Scaler
 from riskloom.operators import cleaning, kpis, monitoring, risk, star, thresholds
 from riskloom.plans import audit_export, clean_table, feature_tables, reports, star_export, tuning
 from riskloom.policy import Costs
+from riskloom.queries import reporting
 from riskloom.queries.inputs import scored_log
 from riskloom.sources.records import write_record
 from riskloom.sources.tables import load
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.outputs import csv_rows, json_record
-from tests.samples import frame, txn
+from tests.samples import frame, txn, write_tables
 
 
 def test_cleaning_reports_what_it_keeps_and_what_it_removes(spark, tmp_path):
@@ -75,6 +77,16 @@ def test_feature_names_list_the_types_in_code_point_order(spark, tmp_path):
     assert {len(row.features) for row in vectors.collect()} == {len(names)}
 
 
+def test_any_number_of_type_spellings_gets_an_indicator_each(spark):
+    rows = frame(spark, "txn_log", [txn(n, txn_type=f"T{n:05}") for n in range(10_050)])
+    vectors = FeatureEncoder.fit(rows).transform(rows.where("txn_id IN (0, 10049)"))
+    scaled = Scaler.fit(vectors).transform(vectors)
+    for row in [*vectors.collect(), *scaled.collect()]:
+        indicators = row.features[13:]
+        assert indicators.index(1) == row.txn_id
+        assert (len(indicators), indicators.count(1)) == (10_050, 1)
+
+
 def test_a_probability_of_exactly_six_percent_misses_the_sixth_cut(spark):
     scores = frame(spark, "score_log", [txn(1, is_fraud=1, fraud_probability=0.06)])
     caught = {row.threshold: row.tp for row in thresholds.sweep(scores).collect()}
@@ -100,12 +112,35 @@ def test_tuning_follows_the_costs_and_publishes_nested_rules(spark, tmp_path):
 def test_report_gains_its_alerting_section_once_rules_exist(spark, awkward_dir, tmp_path):
     scored = scored_log(spark, awkward_dir)
     write_record(kpis.metrics_of_log(scored), f"{tmp_path}/metrics")
-    assert set(reports.executive_report(spark, str(tmp_path))) == {"headline", "run"}
+    (tmp_path / "alert_rules" / "_temporary").mkdir(parents=True)
+    assert set(reports.executive_report(spark, str(tmp_path))) == {"summary", "headline", "run"}
     chosen = tuning.run(scored, str(tmp_path)).first()
     reports.executive_report(spark, str(tmp_path))
     printed = {row["label"]: row["display"] for row in csv_rows(tmp_path / "report" / "alerting")}
     assert printed["Expected cost"] == f"${chosen.expected_cost_usd:,.0f}"
     assert printed["Frauds caught"] == str(chosen.frauds_caught)
+    tiers = [tuple(row.values()) for row in csv_rows(tmp_path / "report" / "alert_tiers")]
+    assert (len(tiers), tiers[1]) == (4, ("HIGH", "risk_score from 50", "Priority queue (SLA 1h)"))
+
+
+def test_report_figures_worked_out_by_hand(spark, tmp_path):
+    outcomes = [(1, 0.9)] * 29 + [(1, 0.305)] * 61 + [(1, 0.0)] * 10
+    outcomes += [(0, 0.305)] * 1_000 + [(0, 0.055)] * 900
+    rows = [txn(n, is_fraud=label, fraud_probability=p) for n, (label, p) in enumerate(outcomes)]
+    data_dir = write_tables(tmp_path, score_log=rows)
+
+    printed = [row.display for row in sorted(reporting.alerting_figures(spark, data_dir).collect())]
+    assert printed == "$500 $8 0.06 90 100 0.9 1090 $13,000 $50,000 74.0%".split()
+    [(*summary, runtime)] = reporting.summary_figures(spark, data_dir).collect()
+    auc = round((29 * 1_900 + 61 * (900 + 1_000 / 2)) / (100 * 1_900), 4)
+    assert summary == [2_000, 100, 5.0, auc, 28, 0.5, 29, 0]
+    assert runtime > 0
+
+
+def test_summary_figures_match_their_sql(spark, awkward_dir, empty_dir):
+    for data_dir in (awkward_dir, empty_dir):
+        untimed = reporting.summary_figures(spark, data_dir).drop("runtime_sec")
+        assert_matches_sql(untimed, reporting.UNTIMED_SUMMARY_FIGURES_SQL, data_dir)
 
 
 def test_alert_queue_export_is_in_working_order(spark, awkward_dir, tmp_path):

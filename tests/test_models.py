@@ -1,10 +1,12 @@
 """The models: held-out accuracy at full size, and behaviour on awkward rows at small size."""
 
+import time
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from riskloom.models import isolation_tree, split
@@ -13,7 +15,7 @@ from riskloom.models.isolation_forest import IsolationForest
 from riskloom.models.settings import DEFAULT_SETTINGS
 from riskloom.operators.features import NUMERIC_FEATURES
 from riskloom.plans import governance, scoring, training
-from riskloom.queries import models
+from riskloom.queries import models, streams
 from riskloom.queries.cleaning import DATA_QUALITY_COUNTERS_SQL
 from riskloom.sources.inputs import read_scores
 from riskloom.sources.records import literal_table
@@ -36,11 +38,12 @@ def trial_run(raw, folder):
 @pytest.fixture(scope="module")
 def trained(spark, typical_dir, tmp_path_factory):
     output = tmp_path_factory.mktemp("training")
-    return training.run(load(spark, typical_dir, "txn_log"), str(output)), output
+    log, started = load(spark, typical_dir, "txn_log"), time.monotonic()
+    return training.run(log, str(output)), output, time.monotonic() - started
 
 
 def test_metrics_record_agrees_with_the_held_out_scores(trained, typical_dir):
-    run, output = trained
+    run, output, wall_time = trained
     metrics, scored = json_record(output / "metrics"), run.scored.toPandas()
     test = scored[scored.split == "test"]
     [counters] = run_sql(DATA_QUALITY_COUNTERS_SQL, typical_dir).to_pylist()
@@ -57,7 +60,7 @@ def test_metrics_record_agrees_with_the_held_out_scores(trained, typical_dir):
     caught = test[test.is_fraud == 1].anomaly_score > cutoff
     assert metrics["iso_recall"] == round(caught.mean(), 4)
     assert metrics["high_risk_flagged"] == (scored.risk_score > 50).sum()
-    assert metrics["runtime_sec"] > 0
+    assert metrics["runtime_sec"] == pytest.approx(wall_time, rel=0.1)
 
 
 def test_risk_columns_follow_from_the_model_outputs(trained):
@@ -71,7 +74,7 @@ def test_risk_columns_follow_from_the_model_outputs(trained):
 
 
 def test_training_run_publishes_its_reports(spark, trained):
-    _, output = trained
+    _, output, _ = trained
     sizes = {
         "csv/top_high_risk": 500,
         "summary/top_high_risk": 200,
@@ -86,8 +89,9 @@ def test_training_run_publishes_its_reports(spark, trained):
     assert_same_rows(exported, read_scores(spark, f"{output}/scored_transactions"))
 
 
-def test_importances_sum_to_one_and_favour_the_numeric_features(spark, trained):
-    ranked = trained[0].models.feature_importances(spark).orderBy("rank").collect()
+def test_importances_sum_to_one_and_favour_the_numeric_features(spark, trained, typical_dir):
+    ranked = models.feature_importances(spark, typical_dir).orderBy("rank").collect()
+    assert ranked == trained[0].models.feature_importances(spark).orderBy("rank").collect()
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert sum(row.importance for row in ranked if row.feature in NUMERIC_FEATURES) > 0.5
@@ -101,8 +105,30 @@ def test_saved_models_score_a_new_week_well(spark, trained, typical_dir, tmp_pat
     assert pairwise_auc(scored, "anomaly_score") >= 0.7
 
 
+def test_the_stream_scores_a_new_week_well(spark, typical_dir):
+    routes = streams.score_and_route(spark, typical_dir).select("txn_id", "fraud_probability")
+    labels = load(spark, typical_dir, "txn_feed").select("txn_id", "is_fraud").distinct()
+    assert pairwise_auc(routes.join(labels, "txn_id").toPandas(), "fraud_probability") >= 0.9
+
+
+def test_a_save_that_stops_leaves_the_earlier_models_whole(spark, trained, tmp_path, monkeypatch):
+    old = replace(trained[0].models, forest=None)
+    new = replace(old, scaler=replace(old.scaler, means=old.scaler.scales))
+    old.save(spark, str(tmp_path))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(IsolationForest, "save", stop)
+        new.save(spark, str(tmp_path))
+    assert ModelBundle.load(spark, str(tmp_path)).scaler == old.scaler
+    new.save(spark, str(tmp_path))
+    assert ModelBundle.load(spark, str(tmp_path)).scaler == new.scaler
+
+
 def test_scores_survive_saving_and_ignore_labels_and_other_rows(spark, trained, awkward_dir):
-    run, output = trained
+    run, output, _ = trained
     rows = load(spark, awkward_dir, "txn_log")
     columns = ["txn_id", "fraud_probability", "anomaly_score"]
     before = run.models.score(rows).select(*columns).dropna().collect()
@@ -114,14 +140,14 @@ def test_scores_survive_saving_and_ignore_labels_and_other_rows(spark, trained,
         run.models.score(rows.drop("old_balance_dest"))
 
 
-def test_training_does_not_depend_on_how_rows_are_stored(spark, awkward_dir, tmp_path):
-    log = load(spark, awkward_dir, "txn_log")
-    layouts = [log, log.repartition(5, "step").sortWithinPartitions(F.desc("txn_id"))]
-    first, second = (
-        set(trial_run(rows, tmp_path).scored.drop("scored_at").collect())
-        for rows in layouts
-    )
-    assert first == second
+def test_training_depends_on_neither_layout_nor_cores(spark, awkward_dir, tmp_path, monkeypatch):
+    copies = load(spark, awkward_dir, "txn_log").withColumn("n", F.expr("explode(sequence(1, 12))"))
+    log = copies.withColumns({"txn_id": F.expr("txn_id * 20 + n"), "step": F.col("n")}).drop("n")
+    outcomes = []
+    for cores, rows in [(2, log), (5, log.repartition(5).sortWithinPartitions(F.desc("txn_id")))]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        outcomes.append(set(trial_run(rows, tmp_path).scored.drop("scored_at").collect()))
+    assert outcomes[0] == outcomes[1]
 
 
 @pytest.mark.parametrize("label", [0, 1])
