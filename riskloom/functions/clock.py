@@ -1,6 +1,8 @@
 """Calendar fields of ``step``, the hour counter that transactions carry instead of a time."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,10 +49,12 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def is_on_utc_date(instant: Column, wanted: date) -> Column:
-    """Whether a timestamp lies on a UTC date, as a range that can be pushed down to a scan."""
-    midnight = datetime.combine(wanted, time(), UTC)
-    return (instant >= midnight) & (instant < midnight + timedelta(days=1))
+def is_on_utc_date(instant: Column, *wanted: date) -> Column:
+    """Whether a timestamp lies on any of the UTC dates, as ranges that a scan can skip files by."""
+    midnights = {datetime.combine(day, time(), UTC) for day in wanted}
+    edges = sorted(midnights ^ {midnight + timedelta(days=1) for midnight in midnights})
+    stretches = zip(edges[::2], edges[1::2])
+    return reduce(or_, [(instant >= start) & (instant < stop) for start, stop in stretches])
 
 
 def hours_after(instant: Column, hours: Column) -> Column:

@@ -1,6 +1,7 @@
-"""The dashboard's daily summary, refreshed from new scoring runs only."""
+"""The dashboard's daily summary, refreshed from the scoring runs that are new or have grown."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,30 @@ from riskloom.functions.aggregates import fraud_count, sums, total_amount, txn_c
 from riskloom.functions.numeric import MONEY_TOTAL, or_zero
 from riskloom.functions.risk import predicted_fraud
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.records import stack
 
-_KEYS = ("day", "txn_type")
+_KEYS = ("run", "day", "txn_type")
 _SCHEMA = (
-    "day int, txn_type string, txn_count bigint, fraud_count bigint, predicted_count bigint, "
-    f"total_amount {MONEY_TOTAL}, runs array<date>"
+    "run date, day int, txn_type string, txn_count bigint, fraud_count bigint, "
+    f"predicted_count bigint, total_amount {MONEY_TOTAL}, first_micros bigint, last_micros bigint"
 )
 
 
+class _Extent(NamedTuple):
+    """How many rows of a run there are, and when the first and the last were scored."""
+
+    rows: int
+    first: int
+    last: int
+
+    def covers(self, other: "_Extent") -> bool:
+        return self.rows >= other.rows and self.first <= other.first and self.last >= other.last
+
+
 class DashboardSummary:
     """Totals per day and type. A scoring run is the rows of one UTC date of ``scored_at``.
 
-    Each stored row lists the runs that it includes. The totals and the record of applied runs
-    are thus written in one step, and no stop can leave a run half applied or let it count twice.
+    The totals are stored per run, in one step with the record of which runs are applied. No stop
+    can leave a run half applied, and a run that comes again replaces itself.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,38 +42,47 @@ class DashboardSummary:
 
     def read(self) -> DataFrame:
         """The summary, with the number of runs behind each row and the latest of them."""
-        about_runs = {"run_count": F.size("runs").cast("long"), "last_run": F.array_max("runs")}
-        return self._table.read().withColumns(about_runs).drop("runs")
+        groups = self._table.read().groupBy("day", "txn_type")
+        return groups.agg(
+            *sums("txn_count", "fraud_count", "predicted_count"),
+            or_zero(F.sum("total_amount")).cast(MONEY_TOTAL).alias("total_amount"),
+            F.count("run").alias("run_count"),
+            F.max("run").alias("last_run"),
+        )
 
     def applied_runs(self) -> list[date]:
         """The dates of the runs that the summary includes."""
-        included = self._table.read().select(F.explode("runs").alias("run"))
-        [runs] = included.agg(F.collect_set("run")).first()
-        return sorted(runs)
+        return sorted(_extents(self._table.read()))
 
-    def refresh(self, scores: DataFrame) -> None:
-        """Add the runs in ``scores`` that are not applied yet, in one pass; each must be complete.
+    def refresh(self, scores: DataFrame) -> list[date]:
+        """Apply the runs that are new in ``scores`` or have more rows there; return their dates.
 
-        Only the days that those runs touch are restated, from their stored totals.
+        A run may be unfinished, but must always come from its beginning. Rows that neither hold
+        what is applied of their run nor repeat a beginning of it raise ``ValueError``, as do rows
+        without ``scored_at``. Only that column is read of the runs that have not changed.
         """
-        run = clock.utc_date(F.col("scored_at"))
-        new_rows = scores.where(~run.isin(self.applied_runs()))
-        additions = new_rows.groupBy(clock.day().alias("day"), "txn_type").agg(
-            txn_count(),
-            fraud_count(),
-            F.sum(predicted_fraud()).alias("predicted_count"),
-            total_amount(),
-            F.collect_set(run).alias("runs"),
-            F.lit(True).alias("is_touched"),
-        )
-        restated = (
-            stack([self._table.read(), additions])
-            .groupBy(*_KEYS)
-            .agg(
-                *sums("txn_count", "fraud_count", "predicted_count"),
-                or_zero(F.sum("total_amount")).cast(MONEY_TOTAL).alias("total_amount"),
-                F.sort_array(F.flatten(F.collect_list("runs"))).alias("runs"),
-                F.max("is_touched").alias("is_touched"),
+        instant = F.col("scored_at")
+        run, micros = clock.utc_date(instant).alias("run"), F.unix_micros(instant)
+        span = [F.min(micros).alias("first_micros"), F.max(micros).alias("last_micros")]
+        applied = _extents(self._table.read())
+        changed = []
+        for day, offered in _extents(scores.groupBy(run).agg(txn_count(), *span)).items():
+            known = applied.get(day)
+            if known and known.covers(offered) and known.first == offered.first:
+                continue
+            if day is None or (known and not (offered.covers(known) and offered.rows > known.rows)):
+                raise ValueError(f"the rows of scoring run {day} do not make up the run so far")
+            changed.append(day)
+        if changed:
+            rows = scores.where(clock.is_on_utc_date(instant, *changed))
+            predicted = F.sum(predicted_fraud()).alias("predicted_count")
+            groups = rows.groupBy(run, clock.day().alias("day"), "txn_type")
+            self._table.upsert(
+                groups.agg(txn_count(), fraud_count(), predicted, total_amount(), *span)
             )
-        )
-        self._table.upsert(restated.where("is_touched").drop("is_touched"))
+        return sorted(changed)
+
+
+def _extents(totals: DataFrame) -> dict[date, _Extent]:
+    extent = F.sum("txn_count"), F.min("first_micros"), F.max("last_micros")
+    return {run: _Extent(*rest) for run, *rest in totals.groupBy("run").agg(*extent).collect()}

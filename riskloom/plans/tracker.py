@@ -9,6 +9,7 @@ from riskloom.operators.skew import narrowed_to, salted_join
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import CASE_EDITS
 from riskloom.sources.tables import append, not_in, read_or_empty
+from riskloom.sources.workspace import Scratch
 
 TRACKER_SCHEMA = (
     "txn_id bigint, risk_score double, case_status string, assignee string, note string, "
@@ -35,40 +36,50 @@ class InvestigationTracker:
         return self._cases.read()
 
     def unmatched_edits(self) -> DataFrame:
-        """The edits that named no case when they arrived."""
-        return self._edits(self._unmatched_path)
+        """The edits that were set aside on arrival and still name no case."""
+        return self._without_case(self._edits(self._unmatched_path))
 
     def open_cases(self, alerts: DataFrame) -> None:
         """Add a case for each alert that has none. It is empty unless edits came ahead of it."""
-        new = not_in(alerts.select("txn_id", "risk_score"), self.cases(), ["txn_id"])
-        self._cases.upsert(_with_states(new, self._edits(self._journal_path)))
+        with Scratch(self._spark, "tracker") as scratch:
+            alerts = scratch.save(alerts.select("txn_id", "risk_score"))
+            self._restate(not_in(alerts, self._cases_named_in(alerts), ["txn_id"]))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Apply a delivery of edits, and set aside those that match no case."""
-        cases = self.cases().select("txn_id", "risk_score")
-        edits = delivery.select(*CASE_EDITS.names).distinct()
+        """Apply a delivery of edits, and set aside those that match no case.
 
-        def update_cases() -> None:
-            self._append_new(edits, self._journal_path)
-            touched = cases.join(delivery.select("txn_id").distinct(), "txn_id", "left_semi")
-            their_edits = narrowed_to(self._edits(self._journal_path), delivery, ["txn_id"])
-            self._cases.upsert(_with_states(touched, their_edits))
+        The stored tables are narrowed to the delivery's keys as they are scanned.
+        """
+        with Scratch(self._spark, "tracker") as scratch:
+            edits = scratch.save(delivery.select(*CASE_EDITS.names).distinct())
 
-        def set_aside() -> None:
-            matched = salted_join(
-                edits, cases, ["txn_id"], "edit_id", keep_unmatched=True, like=delivery
-            )
-            strays = matched.where(F.col("risk_score").isNull()).drop("risk_score")
-            self._append_new(strays, self._unmatched_path)
+            def update_cases() -> None:
+                self._append_new(edits, self._journal_path, edits)
+                named = edits.select("txn_id").distinct()
+                self._restate(self._cases_named_in(edits).join(named, "txn_id", "left_semi"))
 
-        run_together(self._spark, update_cases, set_aside)
+            def set_aside() -> None:
+                self._append_new(self._without_case(edits), self._unmatched_path, edits)
+
+            run_together(self._spark, update_cases, set_aside)
 
     def _edits(self, path: str) -> DataFrame:
         return read_or_empty(self._spark, path, CASE_EDITS)
 
-    def _append_new(self, edits: DataFrame, path: str) -> None:
-        append(not_in(edits, self._edits(path), ["edit_id"]), path)
+    def _cases_named_in(self, rows: DataFrame) -> DataFrame:
+        """At least the cases whose ``txn_id`` occurs in ``rows``."""
+        cases = self._cases.read(lambda stored: narrowed_to(stored, rows, ["txn_id"]))
+        return cases.select("txn_id", "risk_score")
+
+    def _without_case(self, edits: DataFrame) -> DataFrame:
+        cases = self._cases_named_in(edits)
+        matched = salted_join(edits, cases, ["txn_id"], "edit_id", keep_unmatched=True)
+        return matched.where(F.col("risk_score").isNull()).drop("risk_score")
 
+    def _append_new(self, edits: DataFrame, path: str, delivery: DataFrame) -> None:
+        known = narrowed_to(self._edits(path), delivery, ["edit_id"])
+        append(not_in(edits, known, ["edit_id"]), path)
 
-def _with_states(cases: DataFrame, edits: DataFrame) -> DataFrame:
-    return cases.join(case_states(edits), "txn_id", "left").fillna(0, "edit_count")
+    def _restate(self, cases: DataFrame) -> None:
+        edits = narrowed_to(self._edits(self._journal_path), cases, ["txn_id"])
+        self._cases.upsert(cases.join(case_states(edits), "txn_id", "left").fillna(0, "edit_count"))

@@ -16,10 +16,13 @@ from riskloom.functions.numeric import MONEY_TOTAL
 from riskloom.functions.transactions import has_valid_amount
 from riskloom.operators import behaviour, cleaning, monitoring
 from riskloom.operators.cleaning import DUPLICATE_KEY
+from riskloom.operators.skew import narrowed_to
 from riskloom.sources import files
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.tables import not_in, read_or_empty
+from riskloom.sources.workspace import Scratch
 from riskloom.streaming import runtime
-from riskloom.streaming.copies import first_arrivals, thin_copies
+from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 
 # When step 0 of the feed began.
@@ -87,15 +90,22 @@ def start_spike_alerts(
     """Append the transactions that are far above their sender's average in the raw ``history``.
 
     The averages are stored on the first start, so batches and restarts all use the same ones.
-    Repeats are removed after the rule, which leaves only the ids of alerts to remember.
+    A batch narrows them to its own senders, and the earlier alerts to its own ids, as they are
+    scanned. Repeats are thus removed without any stream state.
     """
     spark, totals_path = feed.sparkSession, f"{path}_sender_totals"
     totals = behaviour.sender_totals(cleaning.clean(history))
     if not files.is_complete(spark, totals_path):
         totals.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(totals_path)
-    spikes = behaviour.spikes_against(
-        thin_copies(feed.select("txn_id", "name_orig", "step", "amount"), ["txn_id"]),
-        spark.read.schema(totals.schema).parquet(totals_path),
-        like=history,
-    )
-    return runtime.append_to(spikes.dropDuplicates(["txn_id"]), path, trigger)
+    stored_totals = spark.read.schema(totals.schema).parquet(totals_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        senders = narrowed_to(stored_totals, batch, ["name_orig"])
+        raised = read_or_empty(spark, path, "txn_id bigint, batch bigint")
+        with Scratch(spark, "spikes") as scratch:
+            spikes = scratch.save(behaviour.spikes_against(batch.distinct(), senders, like=batch))
+            repeats = narrowed_to(raised.where(F.col("batch") < batch_id), spikes, ["txn_id"])
+            runtime.write_batch(spark, not_in(spikes, repeats, ["txn_id"]), path, batch_id)
+
+    messages = feed.select("txn_id", "name_orig", "step", "amount")
+    return runtime.for_each_batch(messages, path, handle, trigger)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.clock import HOURS_PER_DAY
 from riskloom.functions.transactions import has_valid_amount
-from riskloom.operators.skew import narrowed_to
+from riskloom.operators.skew import narrowed_to, salted_join
 from riskloom.streaming import runtime
 from riskloom.streaming.copies import first_arrivals
 from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
@@ -14,7 +14,9 @@ from riskloom.streaming.runtime import UNTIL_CAUGHT_UP, Trigger
 ROUND_TRIP_SCHEMA = (
     "first_txn_id bigint, second_txn_id bigint, name_orig string, name_dest string, hours_apart int"
 )
-_LEGS_SCHEMA = "txn_id bigint, step int, name_orig string, name_dest string, batch bigint"
+_LEGS_SCHEMA = (
+    "txn_id bigint, step int, name_orig string, name_dest string, batch bigint, period bigint"
+)
 
 
 def start_round_trips(
@@ -28,6 +30,7 @@ def start_round_trips(
     A stream-to-stream join without a watermark would keep both sides in state for ever and put
     a busy pair of accounts in one task. Instead each batch is added to a Parquet table of legs
     and joined to it as a batch job. A pair is found in the batch of whichever leg arrives last.
+    The table is partitioned by period, so a late row costs three periods, not the weeks between.
     """
     spark, legs_path = feed.sparkSession, f"{path}_legs"
     legs = (
@@ -37,12 +40,15 @@ def start_round_trips(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = runtime.write_batch(spark, batch.sortWithinPartitions("step"), legs_path, batch_id)
-        earliest, latest = new.agg(F.min("step"), F.max("step")).first()
-        if earliest is None:
+        dated = batch.withColumn("period", F.floor(F.col("step") / within_hours))
+        gathered = dated.hint("rebalance", "period")
+        new = runtime.write_batch(spark, gathered, legs_path, batch_id, partition_by="period")
+        [periods] = new.agg(F.collect_set("period")).first()
+        if not periods:
             return
+        nearby = {period + shift for period in periods for shift in (-1, 0, 1)}
         seen = spark.read.schema(_LEGS_SCHEMA).parquet(legs_path)
-        near = seen.where(F.col("step").between(earliest - within_hours, latest + within_hours))
+        near = seen.where(F.col("period").isin(nearby))
         reversed_new = new.selectExpr("name_dest AS name_orig", "name_orig AS name_dest")
         opposite = narrowed_to(near, reversed_new, ["name_orig", "name_dest"])
         known = opposite.withColumn("is_old", F.col("batch") < batch_id)
@@ -56,7 +62,7 @@ def _round_trips(new: DataFrame, known: DataFrame, within_hours: int) -> DataFra
 
     Time is part of the join key, so a leg meets only its own and the two neighbouring periods.
     """
-    period = F.floor(F.col("step") / within_hours)
+    period = F.col("period")
     leg = F.struct("step", "txn_id", "name_orig", "name_dest")
     outward = new.select(
         "name_orig",
@@ -67,13 +73,13 @@ def _round_trips(new: DataFrame, known: DataFrame, within_hours: int) -> DataFra
     backward = known.select(
         F.col("name_dest").alias("name_orig"),
         F.col("name_orig").alias("name_dest"),
-        period.alias("period"),
+        period,
         leg.alias("other"),
         "is_old",
     )
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return (
-        outward.join(backward, ["name_orig", "name_dest", "period"])
+        salted_join(outward, backward, ["name_orig", "name_dest", "period"], "one")
         .where(F.col("is_old") | (F.col("one") < F.col("other")))
         .select(
             first.txn_id.alias("first_txn_id"),

@@ -68,10 +68,12 @@ def for_each_batch(
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle), path, trigger)
 
 
-def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+def write_batch(
+    spark: SparkSession, rows: DataFrame, path: str, batch_id: int, partition_by: str | None = None
+) -> DataFrame:
     """Write a batch as its own partition, which a retry replaces, and return it as stored."""
     partition = f"{path}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(partition)
+    rows.write.mode("overwrite").parquet(partition, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(partition)
 
 

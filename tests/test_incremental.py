@@ -1,6 +1,6 @@
 """Stored tables end up the same however deliveries are split, repeated or interrupted."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from riskloom.plans.dashboard_refresh import DashboardSummary
 from riskloom.plans.governance import update_metrics_history
 from riskloom.plans.incremental_clean import IncrementalCleanTable
 from riskloom.plans.tracker import InvestigationTracker
-from riskloom.queries.alerts import INVESTIGATION_TRACKER_SQL
+from riskloom.queries.alerts import INVESTIGATION_TRACKER_SQL, UNMATCHED_EDITS_SQL
 from riskloom.queries.cleaning import MERGED_DELIVERIES_SQL
 from riskloom.queries.inputs import scored_log
 from riskloom.queries.reporting import DASHBOARD_SUMMARY_SQL
@@ -46,6 +46,30 @@ def test_dashboard_runs_apply_once_and_in_any_order(spark, awkward_dir, tmp_path
     assert_matches_sql(summary.read(), DASHBOARD_SUMMARY_SQL, awkward_dir)
 
 
+def test_an_unfinished_run_is_completed_and_a_fragment_refused(spark, awkward_dir, tmp_path):
+    scores = load(spark, awkward_dir, "score_log")
+    by_noon = F.col("scored_at") < datetime(2026, 3, 3, 12, tzinfo=UTC)
+    summary = DashboardSummary(spark, str(tmp_path))
+    assert summary.refresh(scores.where(by_noon)) == DAYS[:2]
+    with pytest.raises(ValueError, match="2026-03-03"):
+        summary.refresh(scores.where(~by_noon))
+    assert summary.refresh(scores) == DAYS[1:]
+    assert summary.refresh(scores) == summary.refresh(scores.where(by_noon)) == []
+    assert_matches_sql(summary.read(), DASHBOARD_SUMMARY_SQL, awkward_dir)
+
+
+def test_an_edit_that_precedes_its_alert_leaves_the_unmatched_list(spark, awkward_dir, tmp_path):
+    alerts = risk.alerts(scored_log(spark, awkward_dir))
+    tracker = InvestigationTracker(spark, str(tmp_path))
+    tracker.open_cases(alerts.where("txn_id < 50"))
+    tracker.merge(load(spark, awkward_dir, "case_edits"))
+    at_first = tracker.unmatched_edits().count()
+    tracker.open_cases(alerts)
+    assert tracker.unmatched_edits().count() < at_first
+    assert_matches_sql(tracker.unmatched_edits(), UNMATCHED_EDITS_SQL, awkward_dir)
+    assert_matches_sql(tracker.cases(), INVESTIGATION_TRACKER_SQL, awkward_dir)
+
+
 def test_tracker_survives_reordered_repeated_and_stopped_merges(
     spark, awkward_dir, tmp_path, monkeypatch
 ):

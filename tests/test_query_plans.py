@@ -3,8 +3,27 @@
 import re
 
 import pytest
-
-from riskloom.queries import alerts, behaviour, evaluation, features, monitoring, thresholds
+from pyspark.sql import DataFrameWriter
+
+from riskloom.operators import behaviour as sender_rules
+from riskloom.operators.evaluation import ranking_quality
+from riskloom.operators.risk import alerts as alerts_of
+from riskloom.operators.risk import with_risk
+from riskloom.plans.dashboard_refresh import DashboardSummary
+from riskloom.plans.reports import publish_alert_queue
+from riskloom.plans.star_export import export_compact
+from riskloom.plans.tracker import InvestigationTracker
+from riskloom.queries import (
+    alerts,
+    audit,
+    behaviour,
+    evaluation,
+    features,
+    monitoring,
+    streams,
+    thresholds,
+)
+from riskloom.sources.tables import load
 
 
 def plan_of(result) -> str:
@@ -59,3 +78,83 @@ def test_both_passes_of_the_histogram_share_one_shuffle_of_the_log(spark, typica
 )
 def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, typical_dir, query):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(query(spark, typical_dir)))
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (lambda log, output: publish_alert_queue(with_risk(log), output), 2),
+        (lambda log, output: export_compact(with_risk(log), output), 6),
+        (lambda log, _: sender_rules.running_totals(log), 1),
+        (lambda log, _: sender_rules.amount_ranks(log), 1),
+        (lambda log, _: sender_rules.previous_amounts(log), 1),
+        (lambda log, _: ranking_quality(log), 1),
+    ],
+    ids=["queue", "star", "totals", "ranks", "previous", "ranking"],
+)
+def test_how_often_a_job_reads_its_input(spark, awkward_dir, tmp_path, job, passes):
+    log, rows_read = load(spark, awkward_dir, "score_log"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(log.mapInArrow(tally, log.schema), str(tmp_path)).collect()
+    assert rows_read.value == passes * log.count()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table and export that is written during a test, by its path."""
+    plans = {}
+
+    def recording(write):
+        def record(writer, path, *options, **more):
+            plans[path] = plan_of(writer._df)
+            write(writer, path, *options, **more)
+
+        return record
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def last_plan(plans, path_part):
+    return [plan for path, plan in plans.items() if path_part in path][-1]
+
+
+def is_narrowed_before_any_shuffle(plan, key):
+    narrowing = rf"BroadcastHashJoin \[xxhash64\({key}#.*?LeftSemi(.*?)FileScan"
+    below = re.findall(narrowing, plan, re.DOTALL)
+    return bool(below) and not any("Exchange" in part for part in below)
+
+
+def test_new_edits_do_not_shuffle_the_history(spark, awkward_dir, tmp_path, written_plans):
+    edits = load(spark, awkward_dir, "case_edits")
+    tracker = InvestigationTracker(spark, str(tmp_path))
+    tracker.open_cases(alerts_of(with_risk(load(spark, awkward_dir, "score_log"))))
+    tracker.merge(edits.where("edit_id >= 5"))
+    tracker.merge(edits.where("edit_id < 5"))
+    assert is_narrowed_before_any_shuffle(last_plan(written_plans, "/journal/"), "edit_id")
+    assert is_narrowed_before_any_shuffle(last_plan(written_plans, "/cases/"), "txn_id")
+
+
+def test_the_dashboard_reads_its_runs_by_pushed_ranges(spark, awkward_dir, tmp_path, written_plans):
+    DashboardSummary(spark, str(tmp_path)).refresh(load(spark, awkward_dir, "score_log"))
+    plan = last_plan(written_plans, "/version=")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(scored_at", plan)
+
+
+def test_stream_batches_read_only_their_senders_and_periods(spark, awkward_dir, written_plans):
+    streams.amount_spikes(spark, awkward_dir)
+    assert is_narrowed_before_any_shuffle(last_plan(written_plans, "/spikes-"), "name_orig")
+    streams.quick_round_trips(spark, awkward_dir)
+    plan = last_plan(written_plans, "/round_trips/")
+    assert re.search(r"PartitionFilters: \[[^]]*period#\w+ IN", plan)
+
+
+def test_audit_questions_share_their_totals(spark, awkward_dir, written_plans):
+    audit.export_all(spark, awkward_dir)
+    assert sum("InMemoryTableScan" in plan for plan in written_plans.values()) == 11

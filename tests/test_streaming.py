@@ -75,7 +75,8 @@ def test_hourly_volume(spark, awkward_dir, replay):
 def test_amount_spikes(spark, awkward_dir, replay):
     history = load(spark, awkward_dir, "txn_log")
     path = replay(lambda feed, path: monitoring.start_spike_alerts(feed, history, path))
-    assert_matches_sql(spark.read.parquet(path), streams.AMOUNT_SPIKES_SQL, awkward_dir)
+    stored = spark.read.parquet(path).drop("batch")
+    assert_matches_sql(stored, streams.AMOUNT_SPIKES_SQL, awkward_dir)
 
 
 def test_round_trips(spark, awkward_dir, replay):
