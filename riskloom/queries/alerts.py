@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.risk import alert_tier
-from riskloom.operators import cases, risk
+from riskloom.operators import cases, history, risk
 from riskloom.plans.reports import publish_alert_queue
 from riskloom.plans.tracker import InvestigationTracker
 from riskloom.plans.training import TOP_RISK_TABLE
@@ -88,6 +88,32 @@ FROM alerts
 """
 
 
+def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert beside the history that its sender and receiver had when it was scored."""
+    return history.alert_histories(scored_log(spark, data_dir))
+
+
+DRILL_THROUGH_SQL = f"""
+WITH {SCORED_CTE}
+SELECT txn_id, name_orig, name_dest, amount, risk_score,
+    if(name_orig IS NULL, NULL, count(*) OVER sent) AS sender_txns,
+    if(name_orig IS NULL, NULL, count(*) FILTER (risk_score > 50) OVER sent) AS sender_alerts,
+    if(name_orig IS NULL, NULL, coalesce(sum(amount) OVER sent, 0))::DECIMAL(25,2) AS sender_amount,
+    if(name_dest IS NULL, NULL, count(*) OVER got) AS receiver_txns,
+    if(name_dest IS NULL, NULL, count(*) FILTER (risk_score > 50) OVER got) AS receiver_alerts,
+    if(name_dest IS NULL, NULL, coalesce(sum(amount) OVER got, 0))::DECIMAL(25,2)
+        AS receiver_amount,
+    if(name_dest IS NULL, NULL, count(DISTINCT name_orig) OVER got) AS receiver_senders,
+    if(name_orig || name_dest IS NULL, NULL, count(*) OVER paired) AS pair_txns
+FROM scored
+WINDOW sent AS (PARTITION BY name_orig ORDER BY txn_id ROWS UNBOUNDED PRECEDING EXCLUDE GROUP),
+    got AS (PARTITION BY name_dest ORDER BY txn_id ROWS UNBOUNDED PRECEDING EXCLUDE GROUP),
+    paired AS (
+        PARTITION BY name_orig, name_dest ORDER BY txn_id ROWS UNBOUNDED PRECEDING EXCLUDE GROUP)
+QUALIFY risk_score > 50
+"""
+
+
 def _merged_tracker(spark: SparkSession, data_dir: str) -> InvestigationTracker:
     tracker = InvestigationTracker(spark, new_folder(spark, "tracker"))
     tracker.open_cases(risk.alerts(scored_log(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import behaviour, cleaning
+from riskloom.operators import behaviour, cleaning, history
 from riskloom.queries.inputs import CLEAN_CTE, clean_log
 from riskloom.sources.tables import load
 from riskloom.sources.workspace import materialize
@@ -107,6 +107,25 @@ FROM clean
 """
 
 
+def fed_cash_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash-outs by accounts that received a transfer within the day before."""
+    return history.fed_cash_outs(clean_log(spark, data_dir))
+
+
+FED_CASH_OUTS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT paid.txn_id, paid.step, paid.name_orig, paid.amount, count(*) AS transfer_count,
+    sum(fed.amount)::DECIMAL(25,2) AS transferred_amount,
+    last(fed.txn_id ORDER BY fed.step, fed.txn_id) AS last_transfer_id,
+    last(fed.name_orig ORDER BY fed.step, fed.txn_id) AS last_sender,
+    min(paid.step - fed.step) AS hours_apart
+FROM clean paid JOIN clean fed ON fed.name_dest = paid.name_orig
+WHERE paid.txn_type = 'CASH_OUT' AND fed.txn_type = 'TRANSFER' AND fed.name_orig <> fed.name_dest
+    AND paid.step::BIGINT - fed.step BETWEEN 0 AND 24
+GROUP BY ALL
+"""
+
+
 def rule_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One investigation profile per sender that trips any monitoring rule."""
     read_by_rules = clean_log(spark, data_dir).select(

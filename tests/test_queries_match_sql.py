@@ -20,6 +20,8 @@ from tests.comparison import assert_matches_sql
 
 QUERIES_WITH_SQL = {
     cleaning.ingest_landed_lines: cleaning.INGEST_LANDED_LINES_SQL,
+    cleaning.load_by_header: cleaning.LOAD_RECORD_SQL,
+    cleaning.publish_sql_tables: cleaning.COLUMN_PROFILE_SQL,
     cleaning.build_clean_table: cleaning.CLEAN_TABLE_SQL,
     cleaning.merge_daily_deliveries: cleaning.MERGED_DELIVERIES_SQL,
     cleaning.remove_exact_duplicates: cleaning.EXACT_DUPLICATES_SQL,
@@ -58,6 +60,7 @@ QUERIES_WITH_SQL = {
     behaviour.amount_ranks: behaviour.AMOUNT_RANKS_SQL,
     behaviour.previous_amounts: behaviour.PREVIOUS_AMOUNTS_SQL,
     behaviour.reactivations: behaviour.REACTIVATIONS_SQL,
+    behaviour.fed_cash_outs: behaviour.FED_CASH_OUTS_SQL,
     behaviour.rule_profile: behaviour.RULE_PROFILE_SQL,
     features.engineered_features: features.ENGINEERED_FEATURES_SQL,
     features.model_input_vectors: features.MODEL_INPUT_VECTORS_SQL,
@@ -84,6 +87,7 @@ QUERIES_WITH_SQL = {
     alerts.level_summary: alerts.LEVEL_SUMMARY_SQL,
     alerts.riskiest_transactions: alerts.RISKIEST_TRANSACTIONS_SQL,
     alerts.alert_queue: alerts.ALERT_QUEUE_SQL,
+    alerts.drill_through: alerts.DRILL_THROUGH_SQL,
     alerts.investigation_tracker: alerts.INVESTIGATION_TRACKER_SQL,
     alerts.unmatched_edits: alerts.UNMATCHED_EDITS_SQL,
     alerts.sla_status: alerts.SLA_STATUS_SQL,
@@ -97,6 +101,7 @@ QUERIES_WITH_SQL = {
     reporting.account_dimensions: reporting.ACCOUNT_DIMENSIONS_SQL,
     reporting.kpi_cards: reporting.KPI_CARDS_SQL,
     reporting.executive_figures: reporting.EXECUTIVE_FIGURES_SQL,
+    reporting.alerting_figures: reporting.ALERTING_FIGURES_SQL,
     reporting.dashboard_measures: reporting.DASHBOARD_MEASURES_SQL,
     reporting.refreshed_dashboard_summary: reporting.DASHBOARD_SUMMARY_SQL,
     streams.structuring_alerts: streams.STRUCTURING_ALERTS_SQL,
