@@ -41,10 +41,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     nodes, remaining = _numbered(edges, _degrees(edges), scratch)
     passes = []
-    while not remaining.isEmpty():
+    while edge_count := remaining.count():
         ends = remaining.selectExpr("explode(array(src, dst)) AS node", "least(src, dst) AS label")
         nearest = scratch.save(_lowest(ends, "label"))
-        hubs = hubs_of(remaining)
+        hubs = hubs_of(remaining, edge_count)
         passes.append((nearest, hubs))
         between_groups = (
             with_end_values(remaining, _follow(nearest, nearest, hubs), hubs)
@@ -71,9 +71,9 @@ def strong_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     nodes, remaining = _numbered(edges, _passed_through(edges), scratch)
     members = nodes.selectExpr("node", "node AS component").limit(0)
     piece = ["ancestor", "descendant"]
-    while not remaining.isEmpty():
+    while edge_count := remaining.count():
         relatives = _lowest_relatives(remaining, scratch)
-        labelled = with_end_values(remaining, relatives, hubs_of(remaining))
+        labelled = with_end_values(remaining, relatives, hubs_of(remaining, edge_count))
         within_pieces = scratch.save(
             labelled.where("src_lowest = dst_lowest").select("src", "dst", "src_lowest.*")
         )
@@ -139,9 +139,10 @@ def directed_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def hubs_of(edges: DataFrame) -> HeavyKeys:
+def hubs_of(edges: DataFrame, edge_count: int | None = None) -> HeavyKeys:
     """The nodes with too many edges for one task."""
-    return HeavyKeys(edges.selectExpr("explode(array(src, dst)) AS node"), ["node"])
+    ends = edges.selectExpr("explode(array(src, dst)) AS node")
+    return HeavyKeys(ends, ["node"], 2 * (edges.count() if edge_count is None else edge_count))
 
 
 def with_end_values(edges: DataFrame, lookup: DataFrame, hubs: HeavyKeys) -> DataFrame:

@@ -20,6 +20,8 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 16_384
 SAMPLED_ROWS_PER_PIECE = 20
 MAX_BROADCAST_ROWS = 500_000
+# A table of fewer rows is no burden to one task, whatever its keys.
+MIN_SKEWED_ROWS = 10_000
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -43,11 +45,13 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
 class HeavyKeys:
     """The keys that a sample of ``rows`` shows to be too frequent for one task."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._pieces = _piece_count(rows.sparkSession)
-        sampled = _sample(rows.select(F.xxhash64(*keys).alias("key")), self._pieces)
-        frequent = sampled.groupBy("key").count().where(F.col("count") >= SAMPLED_ROWS_PER_PIECE)
-        self._hashes = [row.key for row in frequent.collect()]
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
+        self._pieces, self._hashes = _piece_count(rows.sparkSession), []
+        row_count = rows.count() if row_count is None else row_count
+        if row_count >= MIN_SKEWED_ROWS:
+            sampled = _sample(rows.select(F.xxhash64(*keys).alias("key")), row_count)
+            frequent = sampled.groupBy("key").count().where(f"count >= {SAMPLED_ROWS_PER_PIECE}")
+            self._hashes = [row.key for row in frequent.collect()]
 
     def join(
         self,
@@ -213,10 +217,10 @@ def _piece_count(spark: SparkSession) -> int:
     return min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
 
 
-def _sample(rows: DataFrame, pieces: int) -> DataFrame:
+def _sample(rows: DataFrame, row_count: int) -> DataFrame:
     """About ``SAMPLED_ROWS_PER_PIECE`` rows for each piece, however large the table is."""
-    wanted = pieces * SAMPLED_ROWS_PER_PIECE
-    return rows.sample(wanted / max(rows.count(), wanted), SEED)
+    wanted = _piece_count(rows.sparkSession) * SAMPLED_ROWS_PER_PIECE
+    return rows.sample(wanted / max(row_count, wanted), SEED)
 
 
 def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[str], list[int]]:
@@ -225,7 +229,7 @@ def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[str], list[int]]:
     A group with a single such place is small enough to stay whole. The cuts enter the plan as
     constants, so they are the same in every stage and in every retried task.
     """
-    sampled = _sample(rows.select(place.alias("place")), _piece_count(rows.sparkSession))
+    sampled = _sample(rows.select(place.alias("place")), rows.count())
     ordered = sampled.agg(F.sort_array(F.collect_list("place")).alias("places"))
     spaced = (
         ordered.select(F.posexplode("places").alias("position", "place"))

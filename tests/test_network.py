@@ -6,9 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from riskloom.operators import graph, small_graph
+from riskloom.operators import graph, skew, small_graph
 from riskloom.queries import network
+from riskloom.sources.records import literal_table
+from riskloom.sources.workspace import Scratch
 from tests.comparison import assert_matches_sql
 from tests.samples import txn, write_tables
 
@@ -79,3 +82,42 @@ def test_money_takes_the_earliest_way_and_never_goes_back_in_time(spark, shapes_
         name: tuple(rest) for name, *rest in network.fraud_funds_trace(spark, shapes_dir).collect()
     }
     assert reached == {f"T{n}": (5, int(n in (0, 9))) for n in range(10)} | {"ON": (20, 0)}
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (network.flow_rings, network.FLOW_RINGS_SQL),
+        (network.fraud_funds_trace, network.FRAUD_FUNDS_TRACE_SQL),
+    ],
+    ids=["rings", "trace"],
+)
+def test_the_plans_for_large_graphs_give_the_same(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(graph, "MAX_SHUFFLED_STATE", 0)
+    monkeypatch.setattr(graph, "PASSES_PER_ROUND", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+def test_a_thousand_links_take_few_passes_even_if_entered_midway(spark, monkeypatch):
+    chain = [(n, n + 1, n // 3) for n in range(1_300)] + [(1_300, 1_301, 0), (250, 900, 9_999)]
+    edges = literal_table(spark, chain, "src int, dst int, time int")
+    start = literal_table(spark, [(200, 0)], "node int, time int")
+    with Scratch(spark, "test") as scratch:
+        save, tables = scratch.save, []
+        monkeypatch.setattr(scratch, "save", lambda rows: tables.append(rows) or save(rows))
+        reached = dict(graph.earliest_arrivals(edges, start, scratch).collect())
+    assert reached == {200: 0} | {n + 1: n // 3 for n in range(200, 1_300)}
+    assert len(tables) < 30
+
+
+def test_a_hub_is_spread_over_tasks_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = session.range(30_000).selectExpr("id AS src", "IF(id % 3 = 0, 0, id) AS dst")
+    labels = session.range(30_000).selectExpr("id AS node", "-id AS label")
+    joined = graph.with_end_values(edges, labels, graph.hubs_of(edges))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 7_000
