@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Texts without words are one group."""
+    """Keep the row with the smallest id in each SimHash group. Wordless texts are one group."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -64,17 +64,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents and return the last result.
 
-    Each result is stored under its stage's name in ``output_dir``, by default a new shared folder,
-    and the token files in ``shards`` beside them. A run into the same folder skips the stages
-    that are complete, and never overwrites anything.
+    Each result is stored as ``<stage>/version=N`` in ``output_dir``, by default a new shared
+    folder, and the token files as ``shards/version=N``. A run into the same folder skips the
+    stages that are complete, and repeats one that was stopped under a new version.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = queries.load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = f"{output_dir}/{name}"
-        if stage is pack_tokens:
-            stage = partial(stage, folder=f"{output_dir}/shards")
-        if not files.is_complete(spark, path):
+        path = files.latest_version(spark, f"{output_dir}/{name}")
+        if path is None:
+            path = files.next_version(spark, f"{output_dir}/{name}")
+            if stage is pack_tokens:
+                stage = partial(stage, folder=files.next_version(spark, f"{output_dir}/shards"))
             stage(spark, docs, sf_dir).write.options(**files.MARK_COMPLETE).parquet(path)
         docs = spark.read.parquet(path)
     return docs

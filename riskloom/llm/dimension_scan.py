@@ -66,9 +66,9 @@ def scan(
         blocks, limits = column_blocks(rows, rotation), partial_limits(len(rotation), caution)
         for tile in sorted(tiles.to_pylist(), key=lambda tile: (tile["list"], tile["ids"][0])):
             ids, asking = np.array(tile["ids"]), probers[lists == tile["list"]]
-            stored = (np.frombuffer(data, np.float32).reshape(len(ids), -1) for data in tile["blocks"])
+            stored = [np.frombuffer(data, "f4").reshape(len(ids), -1) for data in tile["blocks"]]
             radii = 2 - 2 * scores[asking, -1] + _ROUNDING
-            query, member = survivors([block[asking] for block in blocks], list(stored), radii, limits)
+            query, member = survivors([block[asking] for block in blocks], stored, radii, limits)
             is_other = query_ids[asking[query]] != ids[member]
             query, member = asking[query[is_other]], member[is_other]
             precision = f"f{len(tile['originals']) // (len(ids) * len(rotation))}"

@@ -21,7 +21,8 @@ def row_key(docs: DataFrame) -> Column:
 
 def distinct_rows_by_key(docs: DataFrame) -> DataFrame:
     """(key, row) once per distinct row. Inside ``row`` no column can clash with a working one."""
-    return docs.select(row_key(docs).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    keyed = docs.select(row_key(docs).alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"])
 
 
 def is_held_out(folds: int, fold: int) -> Column:

@@ -22,7 +22,7 @@ STEM_MASK = 0xFFFFF800
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word, and then the end of the text, paired with what precedes it; and pairs per text."""
+    """Each word, and each text's end, paired with what precedes it; and the pairs per text."""
     characters = Characters(pc.utf8_lower(texts))
     begins, ends, counts = characters.runs(characters.where(in_categories("LMN")))
     stops = np.array([np.minimum(ends, begins + STEM_LETTERS), ends])

@@ -18,7 +18,7 @@ from riskloom.llm.batches import SLICE_BYTES, apply_to_text, list_array, text_or
 from riskloom.llm.language_mixture import BUCKET_BITS, infer_shares, ngram_buckets
 
 UNDETERMINED = "und"
-_VERDICT = "struct<lang: string, score: double, mixture: array<struct<lang: string, share: double>>>"
+_VERDICT = "lang string, score double, mixture array<struct<lang: string, share: double>>"
 
 
 @dataclass(frozen=True)

@@ -103,11 +103,11 @@ def _scores(blocks: Sequence[Block], length: Mapping[Element, int]) -> dict[Elem
             scores[ancestor] += points * share
             if not (ancestor := ancestor.parent):
                 break
-    return {element: score + CONTENT_POINTS * announces(element) for element, score in scores.items()}
+    return {element: own + CONTENT_POINTS * announces(element) for element, own in scores.items()}
 
 
 def _furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The suspects and all within them, but for those that wrap a landmark and most of the prose."""
+    """The suspects and all within them, unless they wrap a landmark and most of the prose."""
     prose = _totals(elements, blocks, lambda block: len(block.text) - block.linked)
     wrappers = set()
     for element in reversed(elements):

@@ -82,7 +82,8 @@ class Mix:
             targets = _with_targets(sources, budget, max_epochs)
 
             shuffled = [F.col("draw"), F.col("number")]
-            sent = SlicedWindow(sized, ["source"], shuffled, is_stored=True).running_sums(sent="size")
+            in_turn = SlicedWindow(sized, ["source"], shuffled, is_stored=True)
+            sent = in_turn.running_sums(sent="size")
             queues = lookup_join(sent, targets, source_count, ["source"], "number", like=sized)
             queues = materialize(queues, "mix-queues")
             return cls(docs, queues, materialize(_merge(queues, budget), "mix-stream"))
@@ -124,16 +125,14 @@ def _weighed_sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not exhausted fill the budget."""
+    """Raise the words per unit of weight until the sources with words left fill the budget."""
     limit, weight = F.col("source_size") * max_epochs, F.col("weight")
-    level, previously_open = 0.0, None
+    wanted, level, previously_open = sources.where(weight > 0), 0.0, None
     while True:
         is_open = limit > weight * level
-        still_open, open_weight, exhausted = (
-            sources.where(weight > 0)
-            .agg(F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open, limit)))
-            .first()
-        )
+        still_open, open_weight, exhausted = wanted.agg(
+            F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open, limit))
+        ).first()
         if still_open in (0, previously_open):
             target = F.least(limit.cast("double"), weight * level)
             return sources.select("source", "source_size", target.alias("target"))

@@ -67,7 +67,7 @@ class Block:
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents first, and the non-empty blocks, both in page order."""
     builder = _TreeBuilder()
-    builder.feed(_ENDLESS_NUMBER.sub("�", html.removeprefix("﻿")))
+    builder.feed(_ENDLESS_NUMBER.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

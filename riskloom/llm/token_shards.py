@@ -113,11 +113,7 @@ def read_shards(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
         lengths = np.diff(reader.bounds)
         for part in bounded_slices(lengths, _IDS_READ_AT_ONCE):
             ids = reader.ids(reader.bounds[part.start], reader.bounds[part.stop])
-            if as_bytes:
-                _, offsets, _, data = list_array(ids.view(np.uint8), 4 * lengths[part]).buffers()
-                values = pa.Array.from_buffers(pa.binary(), len(lengths[part]), [None, offsets, data])
-            else:
-                values = list_array(ids.view("<i4"), lengths[part])
+            values = (_byte_strings if as_bytes else list_array)(ids.view("<i4"), lengths[part])
             doc_ids = pa.array(reader.doc_ids[part], mask=reader.is_null[part])
             columns = [doc_ids, first_id + reader.bounds[part], lengths[part], values]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
@@ -133,6 +129,11 @@ def read_shards(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
     return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(read, schema)
 
 
+def _byte_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    _, offsets, _, data = list_array(ids.view(np.uint8), ids.itemsize * lengths).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, data])
+
+
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """The folder as Spark resolves it, in pyarrow's spelling."""
     file_system, location = files.locate(spark, folder)

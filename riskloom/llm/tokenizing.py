@@ -95,7 +95,7 @@ class Encoder:
 
 
 def _split(texts: pa.Array, visible: np.ndarray, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The pieces between cuts, and the number of each text's first piece and of one past the last."""
+    """The pieces between cuts, and the offsets of the texts among those pieces."""
     _, offset_buffer, byte_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, 4 * texts.offset)
     data = np.frombuffer(byte_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]

@@ -25,7 +25,6 @@ from riskloom.llm.batches import apply_to_text, text_or_empty, text_slices
 from riskloom.llm.documents import collect_examples
 from riskloom.llm.kneser_ney import (
     ANY_WORD,
-    BOUNDARY,
     STEM_MASK,
     WORD_BITS,
     WORD_MASK,
@@ -171,7 +170,9 @@ def _judge(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _leans_toxic(ordinary: Column, toxic: Column, usual_share: float, min_evidence: float) -> Column:
+def _leans_toxic(
+    ordinary: Column, toxic: Column, usual_share: float, min_evidence: float
+) -> Column:
     """Whether the toxic share of two counts is far above the usual one, and not by chance."""
     size = F.greatest(ordinary + toxic, F.lit(1))
     evidence = sum(

@@ -52,13 +52,13 @@ def odd_documents() -> list[tuple]:
         (9004, "12 + 34 = 46 …\U0001f600", None, None),
         (9005, prose(1, 60_000), "aa", "books"),
         (9006, "Ta", "aa", "web"),
-        (9007, "TA ke mi\x00no <|endoftext|>  İß", "aa", "Web"),
+        (9007, "TA\u00a0ke\u2028mi\x00no <|endoftext|>  İß", "aa", "Web"),
         *[(9008, prose(2), "aa", "web")] * 3,
         (9008, prose(3), "aa", "books"),
         (None, prose(4), "aa", "web"),
         (None, None, None, None),
         (-(2**63), prose(5), "aa", "\U0001f600"),
-        (2**63 - 1, prose(6), "aa", "Ａ"),
+        (2**63 - 1, prose(6), "aa", "\uff21"),
     ]
 
 

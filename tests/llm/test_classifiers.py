@@ -62,7 +62,8 @@ def test_every_odd_row_gets_a_score(spark, odd_corpus, empty_corpus, query):
 def test_labels_that_disagree_count_as_one_and_others_as_none(spark):
     docs = table(spark, "documents", [(n, "text") for n in (1, 2, 3, 4, None)])
     labels = table(spark, "labels", [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (4, 7), (None, 1)])
-    assert sorted(documents.labelled(docs, labels, "quality").drop("text").collect()) == [(1, 1), (2, 0)]
+    found = documents.labelled(docs, labels, "quality").drop("text")
+    assert sorted(found.collect()) == [(1, 1), (2, 0)]
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +114,7 @@ def test_a_small_model_keeps_the_distinctive_words(spark, toxic_examples):
 
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
     text = "Go go go go go,\nGo go go go go,\n\n#1 end."
-    alone, among = text_features(pa.array([text])), text_features(pa.array(["go go", "", text, "x"]))
+    alone, among = (text_features(pa.array(texts)) for texts in ([text], ["go go", "", text, "x"]))
     assert (alone[0] == among[2]).all()
     assert not among[1].any()
     features = dict(zip(FEATURES, alone[0]))

@@ -29,7 +29,7 @@ LAYOUTS = {
     "split over siblings": f"<div class='part'><p>{A}</p><p>{B}</p></div><div>{LINKS}</div>"
     f"<div class='part'><p>{C}</p></div>",
     "lead outside": f"<div><p>{A}</p><div class='story'><p>{B}</p><p>{C}</p></div></div>",
-    "sections": f"<article><section><div><p>{A}</p><p>{B}</p></div></section><div>{C}</div></article>",
+    "sections": f"<article><section><div><p>{A}<p>{B}</div></section><div>{C}</div></article>",
     "wrapped paragraphs": "".join(f"<div><div><p>{text}</p></div></div>" for text in (A, B, C)),
     "page-wide form": f"<form><div class='sidebar-layout'><main>{STORY}</main></div></form>",
     "state in a class": f"<div class='has-sidebar no-ads'>{STORY}</div>",
@@ -47,8 +47,9 @@ def test_only_the_article_remains(layout):
 
 def test_blocks_are_decoded_tidied_and_never_dropped_for_being_short():
     page = (
-        "<article><h1 id='ads'> Fish &amp; chips </h1><p>un<i>bro</i>ken\n\t line<br>next</p><p> </p>"
-        "<p>&lt;b&gt; &#233;&#x1F600; &amp;amp;</p><p><a href='/'>Link</a></p><p>.</p><p>.</p></article>"
+        "<article><h1 id='ads'> Fish &amp; chips </h1><p>un<i>bro</i>ken\n\t line<br>next</p>"
+        "<p> </p><p>&lt;b&gt; &#233;&#x1F600; &amp;amp;</p><p><a href='/'>Link</a></p>"
+        "<p>.</p><p>.</p></article>"
     )
     blocks = ["Fish & chips", "unbroken line next", "<b> é\U0001f600 &amp;", "Link", ".", "."]
     assert extract(page) == "\n\n".join(blocks)
@@ -59,15 +60,13 @@ def test_a_page_without_an_article_is_empty(page):
     assert extract(page) == ""
 
 
+SOUP = "<p> </p> <div> </div> <article> <li> <td> </tr> <h1> <nav> </nav> </a> </body>".split()
+SOUP += ["<a href>", "<span class=ad>", "<![x", "<!--", "<script>", "<svg/>", "<", ">", "&#"]
+SOUP += [f"&#{'9' * 5000};", "word, ", "\0"]
+
+
 @settings(database=None, deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <div> </div> <article> <li> <td> </tr> <h1> <nav> </nav> <a\thref> </a> <![x "
-            f"<!-- <script> <svg/> < > &# &#{'9' * 5000}; </body> <span\tclass=ad> word, \0".split(" ")
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_tidy_blocks(parts):
     text = extract("".join(parts))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n"))
@@ -80,12 +79,14 @@ def test_realistic_pages_give_exactly_their_article(spark, typical_dir):
         blocks = [re.sub("<[^>]*>", " ", block) for block in re.split("<p>|<h1>", article)]
         tidied = (" ".join(html.unescape(block).split()) for block in blocks)
         expected[page_id] = "\n\n".join(filter(None, tidied))
-    assert {row.page_id: row.text for row in queries.page_texts(spark, typical_dir).collect()} == expected
+    found = queries.page_texts(spark, typical_dir).select("page_id", "text")
+    assert dict(found.collect()) == expected
 
 
 def test_odd_rows(spark, tmp_path, empty_corpus):
     long_text = "\n\n".join([A] * 20_000)
-    pages = [(1, None, None), (None, "u", ""), *[(2, "u", "\U0001f600")] * 2, (3, "u", f"<p>{A}" * 20_000)]
+    pages = [(1, None, None), (None, "u", ""), *[(2, "u", "\U0001f600")] * 2]
+    pages.append((3, "u", f"<p>{A}" * 20_000))
     expected = [(1, None, "", 0), (None, "u", "", 0), *[(2, "u", "\U0001f600", 1)] * 2]
     found = queries.page_texts(spark, write_corpus(tmp_path, pages=pages)).collect()
     assert Counter(found) == Counter([*expected, (3, "u", long_text, len(long_text))])

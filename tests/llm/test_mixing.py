@@ -62,7 +62,8 @@ def test_excess_is_reshared_repeatedly_among_too_many_sources_to_broadcast(
 def three_sources(spark):
     rows = [(n, "w " * (1 + n % 5), None, "abc"[n % 3]) for n in range(1_500)]
     weights = [("a", 3.0), ("b", 1.0), ("b", None), ("absent", 9.0)]
-    return table(spark, "documents", rows), literal_table(spark, weights, "source string, weight double")
+    docs = table(spark, "documents", rows)
+    return docs, literal_table(spark, weights, "source string, weight double")
 
 
 def test_every_prefix_of_the_stream_is_fair_whatever_the_layout(three_sources):

@@ -16,7 +16,7 @@ def brute_force(rows, query_ids, k=5):
     units = {vec_id: vector / np.linalg.norm(vector) for vec_id, vector in vectors.items()}
     nearest = {}
     for query in query_ids:
-        others = sorted((-units[query] @ unit, other) for other, unit in units.items() if other != query)
+        others = sorted((-units[query] @ unit, n) for n, unit in units.items() if n != query)
         nearest |= {(query, other): (n, -minus) for n, (minus, other) in enumerate(others[:k], 1)}
     return nearest
 
@@ -28,7 +28,7 @@ def as_dict(found):
 def clustered(count, dimensions=40):
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, dimensions))
-    points = centres[random.integers(12, size=count)] + 0.3 * random.normal(size=(count, dimensions))
+    points = random.normal(centres[random.integers(12, size=count)], 0.3)
     return list(enumerate(points.tolist()))
 
 
@@ -85,7 +85,7 @@ def test_the_first_block_abandons_far_candidates_but_not_near_ones():
     random = np.random.default_rng(1)
     rotation = np.linalg.qr(random.normal(size=(128, 128)))[0].astype(np.float32)
     query = random.normal(size=(1, 128))
-    members = np.vstack([query + 0.2 * random.normal(size=(50, 128)), random.normal(size=(950, 128))])
+    members = np.vstack([random.normal(query, 0.2, (50, 128)), random.normal(size=(950, 128))])
     first_blocks = [dimension_scan.column_blocks(rows, rotation)[:1] for rows in (query, members)]
     limits = dimension_scan.partial_limits(128, caution=2.1)
     _, alive = dimension_scan.survivors(*first_blocks, np.array([0.06]), limits)

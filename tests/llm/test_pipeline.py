@@ -24,7 +24,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, monkeypa
     packed = corpus_pipeline.run(spark, data_dir, str(output)).collect()
 
     tables = [f"{data_dir}/documents.parquet"]
-    tables += [str(output / name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables += [f"{output}/{name}/version=1" for name, _ in corpus_pipeline.STAGES[:-1]]
     assert len({spark.read.parquet(path).schema for path in tables}) == 1
     given, polite, distinct, unleaked, mixed = (
         Counter(row.doc_id for row in spark.read.parquet(path).collect()) for path in tables

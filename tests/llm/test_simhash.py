@@ -66,8 +66,8 @@ def test_crowded_shards_are_cut_again_without_losing_a_link(spark, monkeypatch,
     rows = literal_table(spark, zip(prints), "fingerprint long")
     with Scratch(spark, "test") as scratch:
         links = simhash.spanning_links(rows, distance, scratch).collect()
-        shards = simhash._bounded_shards(rows, distance + 1, scratch).groupBy("mask", "bits").count()
-        assert shards.where("count > 16").isEmpty()
+        shards = simhash._bounded_shards(rows, distance + 1, scratch).groupBy("mask", "bits")
+        assert shards.count().where("count > 16").isEmpty()
     expected = components(prints, near(prints, distance))
     assert 1 < len(expected) < len(prints)
     assert components(prints, links) == expected

@@ -48,7 +48,8 @@ def test_round_trip_in_id_order(spark, any_corpus, tokenizer):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows)][:-1]
 
 
-FRAGMENTS = [*" \n\r\t'.,!<|>_7aé中  \x85\x1c\0", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t'.,!<|>_7aé中\u00a0\u2003\x85\x1c\0"]
+FRAGMENTS += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @settings(max_examples=400, database=None, deadline=None)
@@ -108,7 +109,7 @@ def test_any_window_can_be_read_at_any_width(bits, monkeypatch):
 
 
 def test_the_layout_of_the_bits_and_what_is_refused():
-    assert [packed_file.bits_for(size) for size in (1, 2, 32_000, 65_536, 65_537)] == [1, 1, 15, 16, 17]
+    assert list(map(packed_file.bits_for, (1, 2, 32_000, 65_536, 65_537))) == [1, 1, 15, 16, 17]
     assert packed_file.pack(np.array([0b001, 0b111, 0b110]), 3) == bytes([0b10_111_001, 0b1])
     with pytest.raises(ValueError, match="does not fit"):
         packed_file.pack(np.array([8]), 3)
