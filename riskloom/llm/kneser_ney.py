@@ -19,6 +19,9 @@ WORD_MASK = (1 << WORD_BITS) - 1
 ANY_WORD, BOUNDARY = 0, 1
 STEM_LETTERS = 5
 STEM_MASK = 0xFFFFF800
+DISCOUNT = 0.75
+# The weight of a class's own count against the shared one, unless the expression is distinctive.
+OWN_WEIGHT = 0.02
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ class ClassModels:
     pair_mass: np.ndarray
 
     @classmethod
-    def from_counts(cls, words: pa.Table, pairs: pa.Table, discount: float) -> "ClassModels":
+    def from_counts(cls, words: pa.Table, pairs: pa.Table) -> "ClassModels":
         """Smooth counts given as (key, ordinary, toxic, distinctive).
 
         The counts of ``words`` are continuation counts, and ``uses`` is their plain count.
@@ -78,12 +81,13 @@ class ClassModels:
         class_share = (continuations.sum(axis=1, keepdims=True) + 1) / (continuations.sum() + 2)
 
         def discounted(counts: np.ndarray, distinctive: np.ndarray) -> np.ndarray:
-            own = np.maximum(counts - discount, 0) / class_share
-            return np.where(distinctive, own, np.maximum(counts.sum(axis=0) - discount, 0))
+            own = np.maximum(counts - DISCOUNT, 0) / class_share
+            pooled = np.maximum(counts.sum(axis=0) - DISCOUNT, 0)
+            return pooled + np.where(distinctive, 1, OWN_WEIGHT) * (own - pooled)
 
         word_differs, pair_differs = _padded(words, "distinctive"), _padded(pairs, "distinctive")
         shared = continuations.sum(axis=0) + 1
-        word_mass = discounted(continuations, word_differs) + discount * shared / shared.mean()
+        word_mass = discounted(continuations, word_differs) + DISCOUNT * shared / shared.mean()
 
         # A pair is left to the backoff if its shared count would drown out its distinctive word.
         previous = _find(word_keys, pair_keys >> WORD_BITS & WORD_MASK)
@@ -97,7 +101,7 @@ class ClassModels:
 
         seen = per_previous(pair_counts.sum(axis=0)[:-1][kept])
         unlisted = np.maximum(_padded(words, "uses") - seen, 1)
-        backoff_mass = unlisted + per_previous(np.full(kept.sum(), discount))
+        backoff_mass = unlisted + per_previous(np.full(kept.sum(), DISCOUNT))
         return cls(
             word_keys,
             (word_mass / word_mass.sum(axis=1, keepdims=True)).astype(np.float32),

@@ -2,9 +2,9 @@
 
 A text is scored by how much likelier it is, per word, under the model of toxic documents than
 under that of ordinary ones. Two separately counted models would differ by chance on every rare
-word, and that noise would bury a few insults in a long text. So an expression has counts of its
-own in each class only if it is *distinctive*: far more common in the toxic class, across many
-documents and in varied company. All others are smoothed through counts that both models share,
+word, and that noise would bury a few insults in a long text. So a model trusts its own count of an
+expression only if that is *distinctive*: far more common in the toxic class, across many documents
+and in varied company. All others are smoothed almost wholly through counts that both models share,
 and a rare word takes after its stem if that is distinctive. Asking for varied company also keeps
 thousands of copies of one toxic page from tainting its ordinary words.
 
@@ -33,7 +33,6 @@ from riskloom.llm.kneser_ney import (
 )
 from riskloom.sources.workspace import Scratch
 
-DISCOUNT = 0.75
 # What makes an expression distinctive: a G statistic that chance reaches once in 10,000 times
 # (twice that for pairs, which are far more numerous), a rate so many times the ordinary one, and
 # no single preceding word that accounts for nearly all of it.
@@ -64,13 +63,13 @@ class ToxicityModel:
 
         The model lists at most ``max_words`` words and ``max_pairs`` pairs, distinctive ones
         first and then the most common; the rest is covered by backing off. The curve is fitted
-        to a sample of at most ``calibration_rows`` examples. Without examples of both classes,
-        every text with words gets the same score, which is low unless all examples are toxic.
+        to a sample of at most ``calibration_rows`` examples. Repeated rows count as often as
+        they occur. Without examples of both classes all scores are low, unless all are toxic.
         """
         with Scratch(examples.sparkSession, "toxicity") as scratch:
-            words, pairs = _judge(scratch.save(_count(examples)), scratch)
+            words, pairs = _mark_distinctive(scratch.save(_count(examples)), scratch)
             models = ClassModels.from_counts(
-                _collect_best(words, max_words), _collect_best(pairs, max_pairs), DISCOUNT
+                _collect_best(words, max_words), _collect_best(pairs, max_pairs)
             )
         ratio = apply_to_text(models.log_ratio, "double", "text")
         scored = collect_examples(examples, ratio, calibration_rows).drop_null()
@@ -113,7 +112,7 @@ def _is_any_word() -> Column:
     return F.shiftright("pair", WORD_BITS).eqNullSafe(ANY_WORD)
 
 
-def _judge(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The words with their stems, and the pairs, as ``ClassModels.from_counts`` takes them."""
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
     documents = (ordinary + toxic).alias("documents")

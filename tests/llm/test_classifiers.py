@@ -1,5 +1,6 @@
 """Toxicity and quality: held-out accuracy, odd rows, and the models' own properties."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -104,6 +105,17 @@ def test_both_language_models_are_proper_distributions(toxicity):
         assert models.probabilities(continuations).sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_a_mild_difference_in_wording_still_ranks_texts(spark):
+    def slanted(seed, rate):
+        draw = random.Random(seed)
+        return " ".join("meh" if draw.random() < rate else word for word in prose(seed).split())
+
+    texts = [(slanted(n, 0.3 if n % 2 else 0.1), n % 2) for n in range(300)]
+    model = ToxicityModel.fit(examples(spark, texts))
+    grumpy, mild = scores(spark, model, [slanted(500, 0.4), slanted(500, 0.05)])
+    assert grumpy > 0.5 > mild
+
+
 def test_a_small_model_keeps_the_distinctive_words(spark, toxic_examples):
     model = ToxicityModel.fit(toxic_examples, max_words=40, max_pairs=30, calibration_rows=500)
     assert len(model.models.words) <= 40
