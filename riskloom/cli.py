@@ -7,6 +7,7 @@ positional arguments, the others become ``--options``, and the docstring becomes
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ _OPTION_HELP = {
     "legitimate_share": "the share of legitimate training rows that the classifier learns from",
     "missed_fraud_cost": "dollars lost per missed fraud",
     "false_alarm_cost": "dollars spent per false alarm",
+    "since": "leave the summary of scoring runs before this date (YYYY-MM-DD) as it is",
     "every": "keep running at this interval, such as '1 minute'; otherwise stop when caught up",
 }
 
@@ -151,10 +153,11 @@ def track(spark, scores, edits, output, source_format="parquet"):
     tracker.merge(read_declared(spark, edits, CASE_EDITS))
 
 
-def dashboard(spark, scores, output, source_format="parquet"):
+def dashboard(spark, scores, output, source_format="parquet", since=""):
     """Bring the daily summary and the weekly model metrics up to date with a score log."""
     log = read_scores(spark, scores, source_format)
-    DashboardSummary(spark, f"{output}/daily_summary").refresh(log)
+    first_run = date.fromisoformat(since) if since else None
+    DashboardSummary(spark, f"{output}/daily_summary").refresh(log, first_run)
     governance.update_metrics_history(log, f"{output}/model_metrics")
 
 

@@ -1,6 +1,6 @@
 """The dashboard's daily summary, refreshed from the scoring runs that are new or have grown."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +54,17 @@ class DashboardSummary:
         """The dates of the runs that the summary includes."""
         return sorted(_extents(self._table.read()))
 
-    def refresh(self, scores: DataFrame) -> list[date]:
+    def refresh(self, scores: DataFrame, since: date | None = None) -> list[date]:
         """Apply the runs that are new in ``scores`` or have more rows there; return their dates.
 
         A run may be unfinished, but must always come from its beginning. Rows that neither hold
         what is applied of their run nor repeat a beginning of it raise ``ValueError``, as do rows
-        without ``scored_at``. Only that column is read of the runs that have not changed.
+        without ``scored_at``. Only that column is read of the runs that have not changed, and
+        nothing at all of those before ``since``.
         """
         instant = F.col("scored_at")
+        if since:
+            scores = scores.where(instant >= datetime.combine(since, time(), UTC))
         run, micros = clock.utc_date(instant).alias("run"), F.unix_micros(instant)
         span = [F.min(micros).alias("first_micros"), F.max(micros).alias("last_micros")]
         applied = _extents(self._table.read())

@@ -53,7 +53,8 @@ def test_an_unfinished_run_is_completed_and_a_fragment_refused(spark, awkward_di
     assert summary.refresh(scores.where(by_noon)) == DAYS[:2]
     with pytest.raises(ValueError, match="2026-03-03"):
         summary.refresh(scores.where(~by_noon))
-    assert summary.refresh(scores) == DAYS[1:]
+    assert summary.refresh(scores, since=DAYS[2]) == [DAYS[2]]
+    assert summary.refresh(scores) == [DAYS[1]]
     assert summary.refresh(scores) == summary.refresh(scores.where(by_noon)) == []
     assert_matches_sql(summary.read(), DASHBOARD_SUMMARY_SQL, awkward_dir)
 
