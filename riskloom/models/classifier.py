@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import run_together
 from riskloom.functions import transactions
 from riskloom.functions.draws import uniform_draw
 from riskloom.models.settings import ModelSettings
@@ -16,8 +18,9 @@ from riskloom.sources.records import literal_table
 # Multiples of 1/64 add up without rounding, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-# Training partitions come in sets of eight, of up to this many rows each.
-_PARTITION_ROWS = 50_000
+# The trees are grown in so many groves, each over partitions of up to so many rows.
+_GROVES = 8
+_PARTITION_ROWS = 250_000
 
 
 class Forest(RandomForestClassificationModel):
@@ -33,6 +36,15 @@ class Forest(RandomForestClassificationModel):
         """Read a forest saved in Spark ML's format."""
         return cls(RandomForestClassificationModel.read().session(spark)._jread.load(path))
 
+    @classmethod
+    def of_groves(cls, spark: SparkSession, groves: Sequence["Forest"]) -> "Forest":
+        """One forest of all the trees of several that were trained on the same features."""
+        library = spark._jvm.org.apache.spark.ml.classification
+        trees = [tree for grove in groves for tree in grove._java_obj.trees()]
+        array = cls._new_java_array(trees, library.DecisionTreeClassificationModel)
+        shape = groves[0].numFeatures, groves[0].numClasses
+        return cls(library.RandomForestClassificationModel(groves[0].uid, array, *shape))
+
 
 class _Trainer(RandomForestClassifier):
     def _create_model(self, java_model) -> Forest:
@@ -45,6 +57,10 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     The forest draws its bootstrap samples by position within each partition. Fixing partitions
     and order by the rows alone gives the same model however the input is stored and however many
     cores there are, and the same draws when a lost partition is recomputed.
+
+    Spark ML grows all trees a level at a time and waits for the slowest task after each. Trees are
+    independent, so they are grown as several small forests side by side: no core waits, and the
+    nodes that a task counts into fit the processor's cache.
     """
     if settings.legitimate_share < 1:
         is_drawn = uniform_draw("legitimate", settings.seed, "txn_id") < settings.legitimate_share
@@ -56,7 +72,7 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     weights = [
         round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes
     ]
-    dealt = vectors.repartition(8 * math.ceil(row_count / (8 * _PARTITION_ROWS)), "txn_id")
+    dealt = vectors.repartition(math.ceil(row_count / _PARTITION_ROWS), "txn_id")
     examples = similar_rows_together(dealt).select(
         array_to_vector("features").alias("vector"),
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
@@ -65,18 +81,24 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     trainer = _Trainer(
         featuresCol="vector",
         weightCol="weight",
-        numTrees=settings.classifier_trees,
         maxDepth=settings.classifier_depth,
-        seed=settings.seed,
         cacheNodeIds=True,
         checkpointInterval=2 * settings.classifier_depth,
     )
+
+    def grow(grove: int) -> Forest:
+        size = len(range(grove, settings.classifier_trees, _GROVES))
+        # Partitions add their number to the seed, so the groves' seeds must lie far apart.
+        return trainer.copy().setNumTrees(size).setSeed(settings.seed + (grove << 32)).fit(examples)
+
+    spark, numbers = vectors.sparkSession, range(min(_GROVES, settings.classifier_trees))
     try:
-        fitted = trainer.fit(examples.persist())
+        examples.persist().count()
+        groves = run_together(spark, *[partial(grow, number) for number in numbers])
     finally:
         examples.unpersist()
-    # A copy leaves out the training summary, which would drag the session into every task.
-    return fitted.copy().setRawPredictionCol("").setPredictionCol("")
+    forest = Forest.of_groves(spark, groves)
+    return forest.setFeaturesCol("vector").setRawPredictionCol("").setPredictionCol("")
 
 
 def with_probability(forest: Forest, vectors: DataFrame) -> DataFrame:

@@ -86,7 +86,6 @@ def run(
 
     def evaluate() -> DataFrame:
         held_out = split.held_out_rows(scored)
-        curve = scratch.save(evaluation.score_curve(evaluation.with_class_counts(held_out)))
         return alongside(
             lambda: evaluated(_metrics_record(raw, scored, curve, models.outlier_cutoff)),
             export("evaluation/roc_curves", evaluation.roc_curves, held_out, curve=curve),
@@ -103,7 +102,7 @@ def run(
     with Scratch(spark, "training") as scratch:
         distinct = scratch.save(cleaning.distinct_rows(raw))
         rows, encoder = _split_and_encode(distinct, settings)
-        models, scored = alongside(
+        models, scored, curve = alongside(
             lambda: _train_and_score(rows, encoder, f"{output}/{SCORED_TABLE}", settings, scratch),
             lambda: explore.run(distinct, encoder.high_amount_cutoff, f"{output}/exploration"),
         )
@@ -132,8 +131,11 @@ def _split_and_encode(rows: DataFrame, settings: ModelSettings) -> tuple[DataFra
 
 def _train_and_score(
     rows: DataFrame, encoder: FeatureEncoder, path: str, settings: ModelSettings, scratch: Scratch
-) -> tuple[ModelBundle, DataFrame]:
-    """The models' outputs are stored first, since the risk score needs their extremes."""
+) -> tuple[ModelBundle, DataFrame, DataFrame]:
+    """The models, the scored table and the held-out rows' score curve.
+
+    The models' outputs are stored first, since the risk score needs their extremes.
+    """
     models, spread, fraud_share = run_together(
         rows.sparkSession,
         lambda: ModelBundle.fit(split.training_rows(rows), encoder, settings),
@@ -148,12 +150,14 @@ def _train_and_score(
         scored = risk.with_risk(stamped, extremes).select(*schemas.SCORED_TRANSACTIONS.names)
         return extremes, write_table(scored, path)
 
-    (anomaly_range, stored), cutoff = run_together(
+    held_out = evaluation.with_class_counts(split.held_out_rows(scores))
+    (anomaly_range, stored), cutoff, curve = run_together(
         rows.sparkSession,
         publish,
         lambda: evaluation.outlier_cutoff(split.training_rows(scores), fraud_share),
+        lambda: scratch.save(evaluation.score_curve(held_out)),
     )
-    return replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), stored
+    return replace(models, anomaly_range=anomaly_range, outlier_cutoff=cutoff), stored, curve
 
 
 def _export_top_lists(riskiest: DataFrame, output: str) -> None:
