@@ -42,8 +42,11 @@ class Forest(RandomForestClassificationModel):
         library = spark._jvm.org.apache.spark.ml.classification
         trees = [tree for grove in groves for tree in grove._java_obj.trees()]
         array = cls._new_java_array(trees, library.DecisionTreeClassificationModel)
-        shape = groves[0].numFeatures, groves[0].numClasses
-        return cls(library.RandomForestClassificationModel(groves[0].uid, array, *shape))
+        first = groves[0]._java_obj
+        forest = library.RandomForestClassificationModel(
+            first.uid(), array, first.numFeatures(), first.numClasses()
+        ).copy(first.extractParamMap())
+        return cls(forest.set(forest.numTrees(), len(trees)))
 
 
 class _Trainer(RandomForestClassifier):
@@ -98,7 +101,7 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     finally:
         examples.unpersist()
     forest = Forest.of_groves(spark, groves)
-    return forest.setFeaturesCol("vector").setRawPredictionCol("").setPredictionCol("")
+    return forest.setRawPredictionCol("").setPredictionCol("")
 
 
 def with_probability(forest: Forest, vectors: DataFrame) -> DataFrame:
