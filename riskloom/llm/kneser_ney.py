@@ -89,11 +89,11 @@ class ClassModels:
         shared = continuations.sum(axis=0) + 1
         word_mass = discounted(continuations, word_differs) + DISCOUNT * shared / shared.mean()
 
-        # A pair is left to the backoff if its shared count would drown out its distinctive word.
+        # Pairs with a distinctive word are left to the backoff, where that word speaks for itself.
         previous = _find(word_keys, pair_keys >> WORD_BITS & WORD_MASK)
         last = _find(word_keys, pair_keys & WORD_MASK)
         are_listed = np.maximum(previous, last) < len(word_keys)
-        kept = are_listed & (pair_differs[:-1] | ~word_differs[last])
+        kept = are_listed & ~word_differs[previous] & ~word_differs[last]
         pair_mass = discounted(pair_counts, pair_differs)[:, np.append(kept, True)]
 
         def per_previous(mass: np.ndarray) -> np.ndarray:

@@ -33,12 +33,14 @@ from riskloom.llm.kneser_ney import (
 )
 from riskloom.sources.workspace import Scratch
 
-# What makes an expression distinctive: a G statistic that chance reaches once in 10,000 times
-# (twice that for pairs, which are far more numerous), a rate so many times the ordinary one, and
-# no single preceding word that accounts for nearly all of it.
+# What makes a word distinctive: a G statistic that chance reaches once in 10,000 times, a rate so
+# many times the ordinary one, and no single preceding word that accounts for nearly all of it.
 MIN_EVIDENCE = 14.0
 MIN_RATE_RATIO = 5.0
 MAX_TILT = 0.9
+# Pairs are far more numerous, and only their tilt tells a phrase from a copied passage.
+MIN_PAIR_EVIDENCE = 28.0
+MAX_PAIR_TILT = 0.5
 # An expression that is not distinctive needs so many documents to be listed by itself.
 MIN_DOCUMENTS = 3
 
@@ -148,7 +150,8 @@ def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, D
         .agg(*sums(*words.columns[1:]))
     )
     listed = words.where(stands_out | is_established).union(stems.where(stands_out))
-    pair_stands_out = _leans_toxic(ordinary, toxic, of_documents, 2 * MIN_EVIDENCE) & is_varied
+    is_phrase = F.abs("tilt") <= MAX_PAIR_TILT * toxic
+    pair_stands_out = _leans_toxic(ordinary, toxic, of_documents, MIN_PAIR_EVIDENCE) & is_phrase
     pairs = counts.where(F.col("pair").isNotNull() & ~_is_any_word())
     return (
         listed.select(
