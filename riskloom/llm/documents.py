@@ -16,7 +16,9 @@ def row_key(docs: DataFrame) -> Column:
     """A short struct that equal rows share. It is never null and sorts by id, null ids last."""
     others = [name.replace("`", "``") for name in docs.columns if name != "text"]
     digest = F.xxhash64("text", F.to_json(F.struct(*[F.col(f"`{name}`") for name in others])))
-    return F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", digest.alias("digest"))
+    # With the very type that it has once stored, a join on the key needs no second shuffle.
+    as_stored = f"struct<unnumbered: boolean, doc_id: {dict(docs.dtypes)['doc_id']}, digest: long>"
+    return F.struct(F.isnull("doc_id"), "doc_id", digest).cast(as_stored)
 
 
 def distinct_rows_by_key(docs: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def drop_near_duplicates(
         members = _group(prints, "key", max_distance, scratch)
         leaders = members.groupBy("group").agg(F.min("key").alias("key"))
         keepers = materialize(leaders.select("key"), "simhash-keepers")
-    return distinct_rows_by_key(docs).join(keepers, "key", "left_semi").select("row.*")
+    return distinct_rows_by_key(docs).join(keepers, "key").select("row.*")
 
 
 def spanning_links(prints: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
