@@ -191,7 +191,7 @@ class SlicedWindow:
         """Summarise each slice of the keys that were cut, and join what ``carry`` makes of that."""
         keys = [*self._by, "_slice"]
         slices = self._rows.where(self._is_cut).groupBy(*keys).agg(*_named(summaries))
-        carried = slices.select(
+        carried = slices.repartition(1).select(
             *[F.col(key).alias(f"_of_{key}") for key in keys],
             *_named(carry(Window.partitionBy(*self._by).orderBy("_slice"))),
         )
