@@ -29,7 +29,7 @@ from riskloom.operators.skew import SlicedWindow
 from riskloom.sources import files
 
 _SHARD = "shard int, file string, documents long, tokens long"
-_ENCODED_BYTES_AT_ONCE = 6 << 20
+_ENCODED_BYTES_AT_ONCE = 3 << 20
 _IDS_READ_AT_ONCE = 1 << 20
 
 
