@@ -58,6 +58,13 @@ class PackedWriter:
     def __init__(self, file: BinaryIO, bits: int):
         self._file, self._bits = file, bits
         self._blocks, self._documents = [(0, 0)], [np.empty((0, 3), np.int64)]
+        self._document_count = 0
+
+    @property
+    def size(self) -> int:
+        """How many bytes the file will have if it is finished now."""
+        numbers = 2 * len(self._blocks) + 3 * self._document_count
+        return self._blocks[-1][1] + 8 * numbers + _TRAILER_BYTES
 
     def add(
         self, doc_ids: np.ndarray, is_null: np.ndarray, lengths: np.ndarray, ids: np.ndarray
@@ -65,6 +72,7 @@ class PackedWriter:
         """Append documents of the given ``lengths``, whose ``ids`` come in one array."""
         written, offset = self._blocks[-1]
         self._documents.append(np.column_stack([doc_ids, is_null, written + np.cumsum(lengths)]))
+        self._document_count += len(lengths)
         for start in range(0, len(ids), BLOCK_IDS):
             block = ids[start : start + BLOCK_IDS]
             written += len(block)

@@ -1,9 +1,9 @@
 """Writing a corpus as files of bit-packed token ids, and reading them back.
 
-Documents are range-partitioned by id, and each task streams its share into one ``packed_file``.
-Every attempt of a task writes under a new name, and Spark then commits a manifest of the attempts
-that succeeded. Readers go by the manifest alone, so a lost executor or a speculative copy can
-leave a stray file but never a wrong corpus.
+Documents are range-partitioned by id, and each task streams its shard into parts of bounded size,
+one ``packed_file`` each. Every attempt of a task writes under new names, and Spark then commits a
+manifest of the attempts that succeeded. Readers go by the manifest alone, so a lost executor or a
+speculative copy can leave a stray file but never a wrong corpus.
 
 Executors reach the folder through ``pyarrow.fs``: a shared mount, S3, GCS or HDFS.
 """
@@ -28,7 +28,8 @@ from riskloom.llm.tokenizing import Encoder, cut_table
 from riskloom.operators.skew import SlicedWindow
 from riskloom.sources import files
 
-_SHARD = "shard int, file string, documents long, tokens long"
+FILE_BYTES = 256 << 20
+_SHARD = "shard int, part int, file string, documents long, tokens long"
 _ENCODED_BYTES_AT_ONCE = 3 << 20
 _IDS_READ_AT_ONCE = 1 << 20
 
@@ -41,12 +42,17 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Encode every whole text, append ``end_id``, write the files, and return their manifest.
 
     Documents are in ascending order of ``doc_id``, null ids last; a hash of the text orders rows
     that share an id. Repeated rows are all written. A null or empty text is just ``end_id``. An
     empty table gives an empty manifest. A folder that already has a manifest is refused.
+
+    A file is closed, between two documents, soon after it reaches ``file_bytes``. That bounds the
+    tables which writers and readers hold in memory, however large a task's share of the corpus.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
@@ -56,30 +62,34 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int
     # A worker process keeps a broadcast value between tasks, and with it its encoder's memo.
     per_worker = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            kept = per_worker.value
+            encoder = kept.setdefault("encoder", Encoder(kept["tokenizer"], cuts))
+            for part in text_slices(batch["text"], _ENCODED_BYTES_AT_ONCE):
+                ids, lengths = encoder.encode(batch["text"][part])
+                doc_ids = batch["doc_id"][part]
+                yield (
+                    doc_ids.fill_null(0).to_numpy(),
+                    doc_ids.is_null().to_numpy(zero_copy_only=False),
+                    lengths + 1,
+                    np.insert(ids, np.cumsum(lengths), end_id),
+                )
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        kept = per_worker.value
-        encoder = kept.setdefault("encoder", Encoder(kept["tokenizer"], cuts))
-        shard = TaskContext.get().partitionId()
-        name = f"shard-{shard:06}-{uuid.uuid4().hex}.ids"
+        shard, slices = TaskContext.get().partitionId(), encoded(batches)
         file_system, path = FileSystem.from_uri(uri)
-        file_system.create_dir(path)
-        with file_system.open_output_stream(f"{path}/{name}") as file:
-            writer = PackedWriter(file, bits)
-            for batch in chain([first], batches):
-                for part in text_slices(batch["text"], _ENCODED_BYTES_AT_ONCE):
-                    ids, lengths = encoder.encode(batch["text"][part])
-                    doc_ids = batch["doc_id"][part]
-                    writer.add(
-                        doc_ids.fill_null(0).to_numpy(),
-                        doc_ids.is_null().to_numpy(zero_copy_only=False),
-                        lengths + 1,
-                        np.insert(ids, np.cumsum(lengths), end_id),
-                    )
-            documents, tokens = writer.finish()
-        columns = [[np.int32(shard)], [name], [documents], [tokens]]
-        yield pa.record_batch(columns, ["shard", "file", "documents", "tokens"])
+        for part, first in enumerate(slices):
+            name = f"shard-{shard:06}-{part:04}-{uuid.uuid4().hex}.ids"
+            file_system.create_dir(path)
+            with file_system.open_output_stream(f"{path}/{name}") as file:
+                writer = PackedWriter(file, bits)
+                writer.add(*first)
+                while writer.size < file_bytes and (following := next(slices, None)):
+                    writer.add(*following)
+                documents, tokens = writer.finish()
+            columns = [[np.int32(shard)], [np.int32(part)], [name], [documents], [tokens]]
+            yield pa.record_batch(columns, ["shard", "part", "file", "documents", "tokens"])
 
     # The input split comes last in the order, so that even equal rows can go to several tasks.
     texts = docs.select(
@@ -91,14 +101,14 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int
     order = [F.asc_nulls_last("doc_id"), "digest", "split"]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.select("doc_id", "text").mapInArrow(write, _SHARD)
-    placed = SlicedWindow(shards, [], [F.col("shard")]).running_sums(stop="tokens")
+    placed = SlicedWindow(shards, [], [F.col("shard"), F.col("part")]).running_sums(stop="tokens")
     manifest = placed.withColumn("start", F.col("stop") - F.col("tokens")).drop("stop")
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """(shard, file, documents, tokens, start), where ``start`` counts the ids of earlier shards."""
+    """(shard, part, file, documents, tokens, start); ``start`` counts the ids of earlier files."""
     return spark.read.schema(f"{_SHARD}, start long").parquet(f"{folder}/manifest")
 
 
@@ -126,7 +136,7 @@ def read_shards(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
 
     manifest = read_manifest(spark, folder)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}"
-    return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(read, schema)
+    return manifest.repartitionByRange(max(manifest.count(), 1), "start").mapInArrow(read, schema)
 
 
 def _byte_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -89,6 +89,20 @@ def test_many_shards_are_numbered_through(spark, tmp_path, tokenizer):
     assert sorted(starts.collect()) == [(n - 199, 4 * n) for n in range(200)]
 
 
+def test_a_large_shard_is_written_in_parts_of_bounded_size(spark, tmp_path, tokenizer, monkeypatch):
+    monkeypatch.setattr(token_shards, "_ENCODED_BYTES_AT_ONCE", 500)
+    rows = [(n, prose(n, 20) if n < 100 else None) for n in range(400)]
+    docs, folder = table(spark, "documents", rows), str(tmp_path)
+    manifest = token_shards.write_shards(docs, folder, tokenizer, 2, file_bytes=3_000).collect()
+    assert max(row.part for row in manifest) > 3
+    assert all((tmp_path / row.file).stat().st_size < 4_000 for row in manifest)
+
+    expected = [[*plain_ids(tokenizer, text), 2] for _, text in rows]
+    stored = sorted(token_shards.read_shards(spark, folder).collect())
+    assert [row.ids for row in stored] == expected
+    assert [row.start for row in stored] == [0, *accumulate(map(len, expected))][:-1]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 25, 32])
 def test_any_window_can_be_read_at_any_width(bits, monkeypatch):
     monkeypatch.setattr(packed_file, "BLOCK_IDS", 37)
@@ -98,6 +112,7 @@ def test_any_window_can_be_read_at_any_width(bits, monkeypatch):
     writer.add(np.array([5, 6]), np.array([False, False]), np.array([1, 202]), ids[:203])
     writer.add(np.array([0]), np.array([True]), np.array([297]), ids[203:])
     assert writer.finish() == (3, 500)
+    assert writer.size == file.tell()
 
     reader = PackedReader(file)
     assert list(reader.is_null) == [False, False, True]
