@@ -71,11 +71,9 @@ def _matches(
     if not 0 < min_containment <= 1:
         raise ValueError("the containment must be above 0 and at most 1")
     worded = items.select(_words().alias("words")).where(F.size("words") > 0).distinct()
+    shingles = F.array_distinct(F.transform(_windows(width), lambda each: _shingle(each, width)))
     shingled = scratch.save(
-        worded.select(
-            _item_key(F.col("words")).alias("item"),
-            F.array_distinct(_shingles(width)).alias("shingles"),
-        )
+        worded.select(_item_key(F.col("words")).alias("item"), shingles.alias("shingles"))
     )
     sketches = scratch.save(_item_sketches(shingled, min_containment))
     texts = docs.select(_doc_key(docs), "text")
@@ -127,11 +125,10 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
         ceiling = F.when(fits, partition.ceiling).otherwise(ceiling)
 
     def sketch(some_texts: DataFrame) -> DataFrame:
-        hashes = F.transform(_shingles(width), lambda shingle: F.xxhash64(shingle))
+        worded = some_texts.select("doc", _words().alias("words")).withColumn("ceiling", ceiling)
         return (
-            some_texts.select("doc", _words().alias("words"))
-            .withColumn("ceiling", ceiling)
-            .select("doc", "ceiling", F.explode(hashes).alias("hash"))
+            _per_shingle(worded, width)
+            .select("doc", "ceiling", F.xxhash64("shingle").alias("hash"))
             .where(F.coalesce(F.col("hash") <= F.col("ceiling"), F.lit(False)))
             .drop("ceiling")
         )
@@ -155,9 +152,7 @@ def _containments(
     suspects = texts.join(
         broadcast_if_small(candidates.select("doc"), candidates.count()), "doc", "left_semi"
     )
-    present = suspects.select("doc", _words().alias("words")).select(
-        "doc", F.explode(_shingles(width)).alias("shingle")
-    )
+    present = _per_shingle(suspects.select("doc", _words().alias("words")), width)
     relevant = narrowed_to(present, wanted, ["shingle"]).distinct()
     expected = lookup_join(candidates, wanted, wanted.count(), ["item"], spread_by="doc")
     found = expected.join(relevant, ["doc", "shingle"], "left_semi")
@@ -172,12 +167,21 @@ def _shingle_count(width: int) -> Column:
     return F.greatest(F.size("words") - width + 1, F.lit(1))
 
 
-def _shingles(width: int) -> Column:
-    """The shingles of the column ``words``, repeats included."""
-    return F.transform(
-        F.sequence(F.lit(0), _shingle_count(width) - 1),
-        lambda first: F.concat_ws(" ", *[F.get("words", first + step) for step in range(width)]),
-    )
+def _windows(width: int) -> Column:
+    """Every run of ``width`` neighbours in the column ``words``, as structs, repeats included."""
+    shifted = [F.slice("words", step + 1, _shingle_count(width)) for step in range(width)]
+    return F.arrays_zip(*[words.alias(f"word{step}") for step, words in enumerate(shifted)])
+
+
+def _shingle(window: Column, width: int) -> Column:
+    return F.concat_ws(" ", *[window[f"word{step}"] for step in range(width)])
+
+
+def _per_shingle(worded: DataFrame, width: int) -> DataFrame:
+    """A row per ``shingle`` in place of ``words``. Without lambdas, this runs as generated code."""
+    others = worded.drop("words").columns
+    windows = worded.select(*others, F.explode(_windows(width)).alias("window"))
+    return windows.select(*others, _shingle(F.col("window"), width).alias("shingle"))
 
 
 def _required(size: Column, min_containment: float) -> Column:
