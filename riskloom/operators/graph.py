@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators import small_graph
-from riskloom.operators.skew import HeavyKeys, lookup_join, narrowed_to
+from riskloom.operators.skew import HeavyKeys, lookup_join, narrowed_to, salted_join
 from riskloom.sources.records import stack
 from riskloom.sources.workspace import Scratch
 
@@ -95,9 +95,9 @@ def earliest_arrivals(timed_edges: DataFrame, starts: DataFrame, scratch: Scratc
     ``timed_edges`` are (src, dst, time) and ``starts`` are (node, time). An edge can be taken
     if its source was reached at its time or before.
 
-    Each round drops the edges that can no longer improve anything, takes a few single hops from
-    the nodes that just improved, and writes only the improvements. What outlasts the first round
-    is likely to be a long chain, so later rounds begin by following chains to their ends.
+    Each round drops the edges that can no longer be taken or improve anything, takes a few single
+    hops from the nodes that just improved, and writes only the improvements. What outlasts the
+    first round is likely to be a long chain, so later ones begin by following chains to their ends.
     """
     news = scratch.save(_lowest(starts, "time"))
     edges, recent, earlier = timed_edges, [news], []
@@ -105,7 +105,7 @@ def earliest_arrivals(timed_edges: DataFrame, starts: DataFrame, scratch: Scratc
         if len(recent) > PASSES_PER_ROUND:
             known = scratch.save(_lowest(stack(recent), "time"))
             earlier.append(known)
-            edges = scratch.save(_still_useful(edges, known))
+            edges = _still_open(scratch.save(_still_useful(edges, known)), news, scratch)
             news = scratch.save(stack([news, *_along_chains(edges, news, scratch)]))
             recent = [news]
             continue
@@ -222,6 +222,18 @@ def _still_useful(timed_edges: DataFrame, arrivals: DataFrame) -> DataFrame:
     return compared.where("best IS NULL OR time < best").select("src", "dst", "time")
 
 
+def _still_open(timed_edges: DataFrame, news: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the edges whose source is among the ``news``, or has an incoming edge, in good time.
+
+    Whatever arrives from now on starts at the news, so edges before all of those are closed too.
+    Left in, closed edges would pass for their ends' earliest ones and break up the chains.
+    """
+    later = timed_edges.where(F.col("time") >= news.agg(F.min("time")).first()[0])
+    soonest = _lowest(stack([news, later.selectExpr("dst AS node", "time")]), "time")
+    timed = salted_join(later, soonest.toDF("src", "since"), ["src"], "dst")
+    return scratch.save(timed.where("time >= since").drop("since"))
+
+
 def _along_chains(timed_edges: DataFrame, news: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """Tables (node, time) of all that ``news`` reach over each node's earliest incoming edge.
 

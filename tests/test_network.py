@@ -111,6 +111,36 @@ def test_a_thousand_links_take_few_passes_even_if_entered_midway(spark, monkeypa
     assert len(tables) < 30
 
 
+def test_earlier_inflows_that_carry_no_traced_money_do_not_break_up_a_chain(spark, monkeypatch):
+    chain = [(n, n + 1, n // 3) for n in range(1_300)]
+    chain += [(-n, n, n // 3 - 2) for n in range(1, 1_300)] + [(n + 1, n, 1) for n in range(1_300)]
+    edges = literal_table(spark, chain, "src int, dst int, time int")
+    start = literal_table(spark, [(200, 0)], "node int, time int")
+    with Scratch(spark, "test") as scratch:
+        save, tables = scratch.save, []
+        monkeypatch.setattr(scratch, "save", lambda rows: tables.append(rows) or save(rows))
+        reached = dict(graph.earliest_arrivals(edges, start, scratch).collect())
+    backwards = dict.fromkeys(range(200), 1)
+    assert reached == {200: 0} | backwards | {n + 1: n // 3 for n in range(200, 1_300)}
+    # The money runs both ways, and the two chains are followed one after the other.
+    assert len(tables) < 60
+
+
+def test_dropping_edges_between_hops_loses_no_arrival(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PASSES_PER_ROUND", 1)
+    draw = random.Random(3)
+    links = [(n, n + draw.randint(-3, 6), n // 2 + draw.randint(0, 6)) for n in [*range(60)] * 4]
+    expected = {0: 0, 1: 2, 30: 19}
+    starts = literal_table(spark, list(expected.items()), "node int, time int")
+    for src, dst, time in links * len(links):
+        if expected.get(src, 99) <= time < expected.get(dst, 99):
+            expected[dst] = time
+    assert len(expected) > 40
+    edges = literal_table(spark, links, "src int, dst int, time int")
+    with Scratch(spark, "test") as scratch:
+        assert dict(graph.earliest_arrivals(edges, starts, scratch).collect()) == expected
+
+
 def test_a_hub_is_spread_over_tasks_without_adaptive_execution(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
