@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay, as do repeated rows. Without labels nothing is dropped.
     """
     model = ToxicityModel.fit(labelled(docs, queries.load(spark, sf_dir, "labels"), "toxic"))
-    return docs.where(model.score() < queries.SCORE_THRESHOLD)
+    return model.drop_toxic(docs, queries.SCORE_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,149 +1,129 @@
-"""A pair of interpolated Kneser-Ney word-pair models, one ordinary and one toxic, as arrays.
+"""A pair of interpolated Kneser-Ney word-pair models, one ordinary and one toxic, as tables.
 
-Words are 32-bit hashes and a pair is two of them in one number. The upper bits of a word hash its
-stem alone, and with the others cleared they stand for all rare words of that stem. Every array
-with a leading axis of two holds the ordinary class first.
+Spark smooths the counts, so the models grow with the corpus and need not fit on one machine.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.llm.characters import Characters, in_categories
+from riskloom.functions.aggregates import sums
+from riskloom.functions.numeric import or_zero
+from riskloom.llm.word_pairs import WORD_BITS, WORD_MASK
+from riskloom.operators.skew import lookup_join
+from riskloom.sources.records import literal_table
+from riskloom.sources.workspace import Scratch
 
-WORD_BITS = 32
-WORD_MASK = (1 << WORD_BITS) - 1
-# Reserved words. A pair that starts with ANY_WORD counts the documents that hold its last word.
-ANY_WORD, BOUNDARY = 0, 1
-STEM_LETTERS = 5
-STEM_MASK = 0xFFFFF800
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # The weight of a class's own count against the shared one, unless the expression is distinctive.
 OWN_WEIGHT = 0.02
-
-
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word, and each text's end, paired with what precedes it; and the pairs per text."""
-    characters = Characters(pc.utf8_lower(texts))
-    begins, ends, counts = characters.runs(characters.where(in_categories("LMN")))
-    stops = np.array([np.minimum(ends, begins + STEM_LETTERS), ends])
-    stem, whole = (characters.hashes(begins, stops) >> np.uint64(WORD_BITS)).astype(np.int64)
-    hashes = np.maximum(stem & STEM_MASK | np.maximum(whole & ~STEM_MASK, 1), BOUNDARY + 1)
-    words = np.insert(hashes, np.cumsum(counts), BOUNDARY)
-    return np.roll(words, 1) << WORD_BITS | words, counts + 1
-
-
-def count_pairs(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """(pair, ordinary, toxic, tilt): how many texts of each class hold each pair.
-
-    Each toxic text adds 1 or -1 to ``tilt``, by a bit of the word before the pair. These cancel
-    out if the pair keeps varied company, and pile up if it is always in the same passage.
-    """
-    pairs, lengths = word_pairs(texts)
-    previous = pairs >> WORD_BITS
-    before = np.append(np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1)), previous)
-    text = np.tile(np.repeat(np.arange(len(texts)), lengths), 2)
-    distinct, number = np.unique(np.append(pairs, pairs & WORD_MASK), return_inverse=True)
-    _, first = np.unique(number * len(texts) + text, return_index=True)
-    is_toxic = labels[text[first]]
-    tallies = [
-        np.bincount(number[first], weights, len(distinct)).astype(np.int64)
-        for weights in (1 - is_toxic, is_toxic, is_toxic * (before[first] % 2 * 2 - 1))
-    ]
-    return pa.record_batch([distinct, *tallies], ["pair", "ordinary", "toxic", "tilt"])
+_WORD_COUNTS = (
+    "key long, ordinary double, toxic double, distinctive boolean, documents long, uses long"
+)
+_UNKNOWN_WORD = (None, 0.0, 0.0, False, 0, 0)
 
 
 @dataclass(frozen=True)
 class ClassModels:
     """P(word | previous) = (pair mass + backoff mass of previous * P(word)) / total of previous.
 
-    Words and pairs are sorted. The arrays about them have one more entry, for all unknown ones.
+    ``words`` has (key, documents, backoff) and per class P(word) and ``<class>_total``; its row
+    with a null key stands for all unknown words. ``pairs`` has (key, documents) and per class the
+    pair's mass and the ``<class>_backed_off`` mass that it gets anyway.
     """
 
-    words: np.ndarray
-    word_probability: np.ndarray
-    backoff_mass: np.ndarray
-    total_mass: np.ndarray
-    pairs: np.ndarray
-    pair_mass: np.ndarray
+    words: DataFrame
+    pairs: DataFrame
 
     @classmethod
-    def from_counts(cls, words: pa.Table, pairs: pa.Table) -> "ClassModels":
-        """Smooth counts given as (key, ordinary, toxic, distinctive).
+    def from_counts(cls, words: DataFrame, pairs: DataFrame, scratch: Scratch) -> "ClassModels":
+        """Smooth counts given as (key, ordinary, toxic, distinctive, documents).
 
-        The counts of ``words`` are continuation counts, and ``uses`` is their plain count.
+        The counts of ``words`` are continuation counts, and ``uses`` is their plain count. Pairs
+        with a distinctive word are left to the backoff, where that word speaks for itself.
         """
-        words, pairs = words.sort_by("key"), pairs.sort_by("key")
-        word_keys, pair_keys = words["key"].to_numpy(), pairs["key"].to_numpy()
-        continuations, pair_counts = _class_counts(words), _class_counts(pairs)
-        class_share = (continuations.sum(axis=1, keepdims=True) + 1) / (continuations.sum() + 2)
-
-        def discounted(counts: np.ndarray, distinctive: np.ndarray) -> np.ndarray:
-            own = np.maximum(counts - DISCOUNT, 0) / class_share
-            pooled = np.maximum(counts.sum(axis=0) - DISCOUNT, 0)
-            return pooled + np.where(distinctive, 1, OWN_WEIGHT) * (own - pooled)
-
-        word_differs, pair_differs = _padded(words, "distinctive"), _padded(pairs, "distinctive")
-        shared = continuations.sum(axis=0) + 1
-        word_mass = discounted(continuations, word_differs) + DISCOUNT * shared / shared.mean()
-
-        # Pairs with a distinctive word are left to the backoff, where that word speaks for itself.
-        previous = _find(word_keys, pair_keys >> WORD_BITS & WORD_MASK)
-        last = _find(word_keys, pair_keys & WORD_MASK)
-        are_listed = np.maximum(previous, last) < len(word_keys)
-        kept = are_listed & ~word_differs[previous] & ~word_differs[last]
-        pair_mass = discounted(pair_counts, pair_differs)[:, np.append(kept, True)]
-
-        def per_previous(mass: np.ndarray) -> np.ndarray:
-            return np.bincount(previous[kept], mass, len(word_keys) + 1)
-
-        seen = per_previous(pair_counts.sum(axis=0)[:-1][kept])
-        unlisted = np.maximum(_padded(words, "uses") - seen, 1)
-        backoff_mass = unlisted + per_previous(np.full(kept.sum(), DISCOUNT))
-        return cls(
-            word_keys,
-            (word_mass / word_mass.sum(axis=1, keepdims=True)).astype(np.float32),
-            backoff_mass.astype(np.float32),
-            (backoff_mass + [per_previous(mass[:-1]) for mass in pair_mass]).astype(np.float32),
-            pair_keys[kept],
-            pair_mass.astype(np.float32),
+        unknown = literal_table(words.sparkSession, [_UNKNOWN_WORD], _WORD_COUNTS)
+        words = scratch.save(words.unionByName(unknown))
+        size, *totals = words.agg(F.count("*"), *sums(*CLASSES)).first()
+        shares = {name: (total + 1) / (sum(totals) + 2) for name, total in zip(CLASSES, totals)}
+        words = _with_word_probabilities(words, shares, mean_count=sum(totals) / size)
+
+        def with_plain_word(rows: DataFrame, role: str, table: DataFrame, *wanted) -> DataFrame:
+            plain = table.where(~F.col("distinctive")).select(F.col("key").alias(role), *wanted)
+            return lookup_join(rows, plain, size, [role], spread_by="key")
+
+        pairs = pairs.select(
+            "key",
+            "documents",
+            F.shiftrightunsigned("key", WORD_BITS).alias("previous"),
+            F.col("key").bitwiseAND(WORD_MASK).alias("last"),
+            *[_discounted(name, shares[name]).alias(name) for name in CLASSES],
         )
+        of_last = [F.col(name).alias(f"{name}_last") for name in CLASSES]
+        pairs = with_plain_word(pairs, "last", words, *of_last)
+        words = scratch.save(_with_context_masses(words, pairs))
+        pairs = with_plain_word(pairs, "previous", words, "backoff").withColumns(
+            {f"{name}_backed_off": F.col("backoff") * F.col(f"{name}_last") for name in CLASSES}
+        )
+        return cls(words, pairs)
 
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """Under each class, the probability that a pair's first word is followed by its last."""
-        previous, last = (self._entries(words & WORD_MASK) for words in (pairs >> WORD_BITS, pairs))
-        backed_off = self.backoff_mass[previous] * self.word_probability.take(last, axis=1)
-        mass = self.pair_mass.take(_find(self.pairs, pairs), axis=1) + backed_off
-        return mass / self.total_mass.take(previous, axis=1)
-
-    def log_ratio(self, texts: pa.Array) -> pa.Array:
-        """Toxic minus ordinary log-likelihood per predicted word; null for a text without words."""
-        pairs, lengths = word_pairs(texts)
-        distinct, number = np.unique(pairs, return_inverse=True)
-        ordinary, toxic = self.probabilities(distinct).astype(np.float64)
-        totals = np.add.reduceat(np.log(toxic / ordinary)[number], np.cumsum(lengths) - lengths)
-        return pa.array(totals / lengths, mask=lengths == 1)
-
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        entries = _find(self.words, words)
-        unlisted = np.flatnonzero(entries == len(self.words))
-        entries[unlisted] = _find(self.words, words[unlisted] & STEM_MASK)
-        return entries
-
-
-def _padded(table: pa.Table, name: str) -> np.ndarray:
-    return np.pad(table[name].to_numpy(), (0, 1))
-
-
-def _class_counts(table: pa.Table) -> np.ndarray:
-    return np.array([_padded(table, "ordinary"), _padded(table, "toxic")], np.float64)
+    def log_ratio_terms(self) -> DataFrame:
+        """(key, documents, term): what each use of a word or pair adds to a text's log ratio.
 
+        Every word, and the boundary of the text, is predicted once and is the context once, so
+        one term covers both roles. A pair's term is what it gains over backing off.
+        """
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The positions in the sorted ``keys``, or one past the last for what is not among them."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    positions = np.searchsorted(keys, wanted)
-    return np.where(keys.take(positions, mode="clip") == wanted, positions, len(keys))
+        def toxic_over_ordinary(table: DataFrame, factors: list[Column]) -> DataFrame:
+            ordinary, toxic = factors
+            return table.select("key", "documents", F.log(toxic / ordinary).alias("term"))
+
+        of_words = [F.col(name) / F.col(f"{name}_total") for name in CLASSES]
+        of_pairs = [1 + F.col(name) / F.col(f"{name}_backed_off") for name in CLASSES]
+        words = toxic_over_ordinary(self.words, of_words)
+        return words.union(toxic_over_ordinary(self.pairs, of_pairs))
+
+
+def _discounted(name: str, class_share: float) -> Column:
+    """A class's discounted count on the scale of both, drawn to theirs unless it is distinctive."""
+    own = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / class_share
+    pooled = F.greatest(sum(map(F.col, CLASSES)) - DISCOUNT, F.lit(0.0))
+    trust = F.when(F.col("distinctive"), 1.0).otherwise(OWN_WEIGHT)
+    return _summable(pooled + trust * (own - pooled))
+
+
+def _summable(mass: Column) -> Column:
+    """Rounded to a binary fraction, so that sums do not depend on the order of the rows."""
+    return F.rint(mass * 2**16) / 2**16
+
+
+def _with_word_probabilities(
+    words: DataFrame, shares: dict[str, float], mean_count: float
+) -> DataFrame:
+    """Replace each class's continuation counts by a distribution over the words."""
+    shared = _summable(DISCOUNT * (sum(map(F.col, CLASSES)) + 1) / (mean_count + 1)) + 2**-16
+    masses = words.withColumns({name: _discounted(name, shares[name]) + shared for name in CLASSES})
+    totals = masses.agg(*sums(*CLASSES)).first()
+    return masses.withColumns({name: F.col(name) / totals[name] for name in CLASSES})
+
+
+def _with_context_masses(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the mass that each word leaves to the backoff, and its total mass in each class."""
+    followers = pairs.groupBy("previous").agg(
+        F.sum("documents").alias("seen"),
+        F.count("*").alias("kinds"),
+        *[F.sum(name).alias(f"{name}_listed") for name in CLASSES],
+    )
+    is_context = (F.col("key") == F.col("previous")) & ~F.col("distinctive")
+    unlisted = F.greatest(F.col("uses") - or_zero(F.col("seen")), F.lit(1))
+    backoff = unlisted + DISCOUNT * or_zero(F.col("kinds"))
+    return words.join(followers, is_context, "left").select(
+        "key",
+        "documents",
+        "distinctive",
+        *CLASSES,
+        backoff.alias("backoff"),
+        *[(backoff + or_zero(F.col(f"{name}_listed"))).alias(f"{name}_total") for name in CLASSES],
+    )

@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the held-out quarter's labels."""
     docs, held_out = load(spark, data_dir, "documents"), is_held_out(folds=4, fold=2)
     examples = labelled(docs, load(spark, data_dir, "labels").where(~held_out), "toxic")
-    return _predictions(docs, held_out, ToxicityModel.fit(examples).score())
+    return _predictions(ToxicityModel.fit(examples).scores(docs), held_out)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from a model that has not seen the held-out fifth's labels."""
     docs, held_out = load(spark, data_dir, "documents"), is_held_out(folds=5, fold=0)
     examples = labelled(docs, load(spark, data_dir, "labels").where(~held_out), "quality")
-    return _predictions(docs, held_out, QualityModel.fit(examples).score())
+    score = QualityModel.fit(examples).score()
+    return _predictions(docs.select("doc_id", score.alias("score")), held_out)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +134,6 @@ def pack_and_read_back(docs: DataFrame, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
-    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    scored = scores.select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))

@@ -8,7 +8,8 @@ and in varied company. All others are smoothed almost wholly through counts that
 and a rare word takes after its stem if that is distinctive. Asking for varied company also keeps
 thousands of copies of one toxic page from tainting its ordinary words.
 
-Spark counts over all labelled documents. Only the model, pruned to a fixed size, leaves it.
+Spark counts over all labelled documents and smooths the counts. The models have no limit of size:
+what is too much to send to every task is joined (see ``term_table``).
 """
 
 from collections.abc import Callable, Iterator
@@ -21,16 +22,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import sums
 from riskloom.functions.numeric import or_zero
-from riskloom.llm.batches import apply_to_text, text_or_empty, text_slices
-from riskloom.llm.documents import collect_examples
-from riskloom.llm.kneser_ney import (
-    ANY_WORD,
-    STEM_MASK,
-    WORD_BITS,
-    WORD_MASK,
-    ClassModels,
-    count_pairs,
-)
+from riskloom.llm.batches import text_or_empty, text_slices
+from riskloom.llm.documents import collect_examples, sample
+from riskloom.llm.kneser_ney import ClassModels
+from riskloom.llm.term_table import MAX_SHIPPED_TERMS, TermTable
+from riskloom.llm.word_pairs import ANY_WORD, STEM_MASK, WORD_BITS, WORD_MASK, count_pairs
 from riskloom.sources.workspace import Scratch
 
 # What makes a word distinctive: a G statistic that chance reaches once in 10,000 times, a rate so
@@ -47,9 +43,9 @@ MIN_DOCUMENTS = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their ratio into a probability."""
+    """The terms of the log-likelihood ratio, and the logistic curve that makes it a probability."""
 
-    models: ClassModels
+    terms: TermTable
     slope: float
     intercept: float
 
@@ -57,30 +53,41 @@ class ToxicityModel:
     def fit(
         cls,
         examples: DataFrame,
-        max_words: int = 300_000,
-        max_pairs: int = 500_000,
         calibration_rows: int = 20_000,
+        max_shipped: int = MAX_SHIPPED_TERMS,
     ) -> "ToxicityModel":
         """Learn from (doc_id, text, label), where the label is 1 for toxic and 0 for ordinary.
 
-        The model lists at most ``max_words`` words and ``max_pairs`` pairs, distinctive ones
-        first and then the most common; the rest is covered by backing off. The curve is fitted
-        to a sample of at most ``calibration_rows`` examples. Repeated rows count as often as
-        they occur. Without examples of both classes all scores are low, unless all are toxic.
+        The curve is fitted to a sample of at most ``calibration_rows`` examples. ``max_shipped``
+        bounds the words and pairs that tasks hold in memory, and changes no score. Repeated rows
+        count as often as they occur. Without examples of both classes all scores are low, unless
+        all are toxic.
         """
         with Scratch(examples.sparkSession, "toxicity") as scratch:
-            words, pairs = _mark_distinctive(scratch.save(_count(examples)), scratch)
-            models = ClassModels.from_counts(
-                _collect_best(words, max_words), _collect_best(pairs, max_pairs)
-            )
-        ratio = apply_to_text(models.log_ratio, "double", "text")
-        scored = collect_examples(examples, ratio, calibration_rows).drop_null()
-        return cls(models, *_fit_curve(scored["value"].to_numpy(), scored["label"].to_numpy()))
+            terms = TermTable.build(class_models(examples, scratch).log_ratio_terms(), max_shipped)
+        ratios = terms.averages(sample(examples, calibration_rows), "label")
+        scored = collect_examples(ratios, F.col("average"), calibration_rows).drop_null()
+        return cls(terms, *_fit_curve(scored["value"].to_numpy(), scored["label"].to_numpy()))
 
-    def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic; 0 if it is null or has no words."""
-        logit = apply_to_text(self.models.log_ratio, "double", text) * self.slope + self.intercept
-        return F.coalesce((1 + F.tanh(logit / 2)) / 2, F.lit(0.0))
+    def scores(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
+        """(doc_id, *carried, score) for every row, repeats and null ids included.
+
+        The score is the probability that the whole text is toxic; 0 if it is null or has no words.
+        """
+        logit = F.col("average") * self.slope + self.intercept
+        score = F.coalesce((1 + F.tanh(logit / 2)) / 2, F.lit(0.0))
+        return self.terms.averages(docs, *carried).withColumn("score", score).drop("average")
+
+    def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows that score below ``threshold``, with their repeats and all their columns."""
+        scored = self.scores(docs, F.struct("*").alias("row"))
+        return scored.where(F.col("score") < threshold).select("row.*")
+
+
+def class_models(examples: DataFrame, scratch: Scratch) -> ClassModels:
+    """The ordinary and the toxic language model of (text, label), as tables in ``scratch``."""
+    words, pairs = _mark_distinctive(scratch.save(_count(examples)), scratch)
+    return ClassModels.from_counts(words, pairs, scratch)
 
 
 def _count(examples: DataFrame) -> DataFrame:
@@ -185,21 +192,6 @@ def _leans_toxic(
     return is_far_above & (evidence >= min_evidence)
 
 
-def _collect_best(expressions: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows, distinctive ones first and then by number of documents.
-
-    A histogram of a few thousand grades finds the cut-off, so nothing needs to be sorted.
-    """
-    commonness = F.floor(F.log2("documents") * 16)
-    grade = F.when(F.col("distinctive"), commonness + 1024).otherwise(commonness)
-    lowest, room = 2048, limit
-    for value, rows in sorted(expressions.groupBy(grade).count().collect(), reverse=True):
-        if rows > room:
-            break
-        lowest, room = value, room - rows
-    return expressions.where(grade >= lowest).drop("documents").toArrow()
-
-
 def _fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a logistic regression, by Newton's method with step halving.
 

@@ -8,12 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import documents, kneser_ney, queries
+from riskloom.llm import documents, queries
 from riskloom.llm.additive_model import AdditiveModel
+from riskloom.llm.kneser_ney import CLASSES
 from riskloom.llm.quality import QualityModel
 from riskloom.llm.text_features import FEATURES, text_features
-from riskloom.llm.toxicity import ToxicityModel
+from riskloom.llm.toxicity import ToxicityModel, class_models
+from riskloom.llm.word_pairs import STEM_MASK, WORD_BITS, WORD_MASK, word_pairs
+from riskloom.operators import skew
 from riskloom.sources.records import literal_table
+from riskloom.sources.workspace import Scratch
 from tests.llm.corpora import insulting, odd_documents, prose, read_rows, table, write_corpus
 
 # Each query with the label column that it learns, and its held-out fold.
@@ -31,7 +35,9 @@ def examples(spark, labelled_texts):
 
 def scores(spark, model, texts):
     docs = table(spark, "documents", list(enumerate(texts)))
-    return [score for _, score in sorted(docs.select("doc_id", model.score()).collect())]
+    is_column = isinstance(model, QualityModel)
+    scored = docs.select("doc_id", model.score()) if is_column else model.scores(docs)
+    return [score for _, score in sorted(scored.collect())]
 
 
 @pytest.mark.parametrize("query", CLASSIFIERS)
@@ -97,12 +103,49 @@ def test_what_counts_as_toxic(spark, toxicity):
     assert found[-3:] == [0, 0, 0]
 
 
-def test_both_language_models_are_proper_distributions(toxicity):
-    models, unknown = toxicity.models, 12_345
-    pairs, _ = kneser_ney.word_pairs(pa.array(["go grubnoz ta unheard"]))
-    for previous in pairs & kneser_ney.WORD_MASK:
-        continuations = previous << kneser_ney.WORD_BITS | np.append(models.words, unknown)
-        assert models.probabilities(continuations).sum(axis=1) == pytest.approx([1, 1], abs=1e-4)
+def neighbouring_words(text):
+    pairs, _ = word_pairs(pa.array([text]))
+    return [(pair >> WORD_BITS & WORD_MASK, pair & WORD_MASK) for pair in pairs.tolist()]
+
+
+class PlainModels:
+    """The Kneser-Ney formula, worked out word by word from the models' tables."""
+
+    def __init__(self, models):
+        self.words = {row.key: row for row in models.words.collect()}
+        self.pairs = {(row.previous, row.last): row for row in models.pairs.collect()}
+
+    def entry(self, word):
+        return self.words.get(word) or self.words.get(word & STEM_MASK) or self.words[None]
+
+    def probability(self, name, previous, word):
+        context, pair = self.entry(previous), self.pairs.get((previous, word))
+        mass = (pair[name] if pair else 0) + context.backoff * self.entry(word)[name]
+        return mass / context[f"{name}_total"]
+
+
+@pytest.fixture(scope="module")
+def plain_models(spark, toxic_examples):
+    with Scratch(spark, "plain-models") as scratch:
+        return PlainModels(class_models(toxic_examples, scratch))
+
+
+@pytest.mark.parametrize("name", CLASSES)
+def test_both_language_models_are_proper_distributions(plain_models, name):
+    for previous, _ in neighbouring_words("go grubnoz ta unheard"):
+        shares = [plain_models.probability(name, previous, word) for word in plain_models.words]
+        assert sum(shares) == pytest.approx(1, abs=1e-9)
+
+
+def test_the_terms_add_up_to_the_log_likelihood_ratio(spark, toxicity, plain_models):
+    texts = [insulting(1000), prose(3), "go away go away", "blorgheads unheard", "go"]
+    docs = table(spark, "documents", list(enumerate(texts)))
+    for text, (_, average) in zip(texts, sorted(toxicity.terms.averages(docs).collect())):
+        ordinary, toxic = (
+            np.log([plain_models.probability(name, *pair) for pair in neighbouring_words(text)])
+            for name in CLASSES
+        )
+        assert average == pytest.approx((toxic - ordinary).mean(), abs=1e-6)
 
 
 def test_a_mild_difference_in_wording_still_ranks_texts(spark):
@@ -116,10 +159,28 @@ def test_a_mild_difference_in_wording_still_ranks_texts(spark):
     assert grumpy > 0.5 > mild
 
 
-def test_a_small_model_keeps_the_distinctive_words(spark, toxic_examples):
-    model = ToxicityModel.fit(toxic_examples, max_words=40, max_pairs=30, calibration_rows=500)
-    assert len(model.models.words) <= 40
-    assert len(model.models.pairs) <= 30
+@pytest.mark.parametrize("max_shipped, max_broadcast", [(0, 500_000), (70, 0)])
+def test_a_model_too_large_to_ship_gives_the_same_scores(
+    spark, toxic_examples, toxicity, monkeypatch, max_shipped, max_broadcast
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(skew, "MIN_SKEWED_ROWS", 1)
+    joined = ToxicityModel.fit(toxic_examples, max_shipped=max_shipped)
+    keys = joined.terms.shipped.keys
+    assert (keys != keys & STEM_MASK).sum() <= max_shipped
+    assert len(keys) + joined.terms.rest_count == len(toxicity.terms.shipped.keys)
+
+    texts = [prose(5000), "go away go away blorgheads", *[insulting(5000)] * 300]
+    docs = table(spark, "documents", [*enumerate(texts), *(row[:2] for row in odd_documents())])
+    assert Counter(joined.scores(docs).collect()) == Counter(toxicity.scores(docs).collect())
+
+    clashing = docs.withColumns({name: docs.doc_id for name in ("row", "score", "_digest", "key")})
+    harmless = Counter(row for row in clashing.collect() if row.text != insulting(5000))
+    assert Counter(joined.drop_toxic(clashing, 0.3).collect()) == harmless
+
+
+def test_a_small_sample_is_enough_for_the_curve(spark, toxic_examples):
+    model = ToxicityModel.fit(toxic_examples, calibration_rows=500)
     toxic, harmless = scores(spark, model, [insulting(5000), prose(5000)])
     assert toxic >= 0.3 > harmless
 

@@ -12,7 +12,11 @@ from riskloom.llm.toxicity import ToxicityModel
 from riskloom.sources.records import literal_table
 from tests.llm.corpora import insulting, prose, table
 
-USES = {ToxicityModel: "score", QualityModel: "score", LanguageModel: "identify"}
+USES = {
+    ToxicityModel: lambda model, docs: model.scores(docs),
+    QualityModel: lambda model, docs: docs.select("doc_id", model.score()),
+    LanguageModel: lambda model, docs: docs.select("doc_id", model.identify()),
+}
 
 
 @pytest.mark.parametrize("kind", USES)
@@ -20,13 +24,12 @@ def test_a_loaded_model_scores_as_before(spark, tmp_path, kind):
     rows = [(n, prose(n, lang="bb"), "bb", 0) for n in range(90)]
     rows += [(n, insulting(n), "aa", 1) for n in range(100, 130)]
     docs = literal_table(spark, rows, "doc_id long, text string, lang string, label int")
-    fitted = kind.fit(docs)
+    fitted = kind.fit(docs, max_shipped=50) if kind is ToxicityModel else kind.fit(docs)
     save_model(spark, fitted, str(tmp_path))
     loaded = load_model(spark, kind, str(tmp_path))
-    results = docs.select(*[getattr(model, USES[kind])() for model in (fitted, loaded)])
-    before, after = zip(*results.collect())
+    before, after = (dict(USES[kind](model, docs).collect()) for model in (fitted, loaded))
     assert before == after
-    assert before[0] != before[-1]
+    assert before[0] != before[129]
 
 
 def test_a_loaded_index_finds_the_same_neighbours(spark, tmp_path):
