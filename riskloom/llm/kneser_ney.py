@@ -95,15 +95,15 @@ def _discounted(name: str, class_share: float) -> Column:
 
 
 def _summable(mass: Column) -> Column:
-    """Rounded to a binary fraction, so that sums do not depend on the order of the rows."""
-    return F.rint(mass * 2**16) / 2**16
+    """Rounded up to a binary fraction, so that sums do not depend on the order of the rows."""
+    return F.ceil(mass * 2**16) / 2**16
 
 
 def _with_word_probabilities(
     words: DataFrame, shares: dict[str, float], mean_count: float
 ) -> DataFrame:
     """Replace each class's continuation counts by a distribution over the words."""
-    shared = _summable(DISCOUNT * (sum(map(F.col, CLASSES)) + 1) / (mean_count + 1)) + 2**-16
+    shared = _summable(DISCOUNT * (sum(map(F.col, CLASSES)) + 1) / (mean_count + 1))
     masses = words.withColumns({name: _discounted(name, shares[name]) + shared for name in CLASSES})
     totals = masses.agg(*sums(*CLASSES)).first()
     return masses.withColumns({name: F.col(name) / totals[name] for name in CLASSES})

@@ -1,8 +1,8 @@
-"""Averaging the terms of words and word pairs over texts, from a table of any size.
+"""Adding up the terms of words and word pairs over texts, from a table of any size.
 
 The commonest expressions are sent to every task and looked up as the texts are scanned. Those that
-exceed this bound stay in a table and are joined. Terms are whole numbers, so a text gets exactly the
-same average wherever the table is divided.
+exceed this bound stay in a table and are joined. Terms are whole numbers, so a text gets exactly
+the same total wherever the table is divided.
 """
 
 from dataclasses import dataclass
@@ -34,13 +34,13 @@ class ShippedTerms:
     unknown_word: int
 
     def totals(self, texts: pa.Array) -> pa.Array:
-        """Per text, the sum of these terms and the number of words, its end counted as one."""
+        """Per text, the sum of these terms and the number of words."""
         pairs, lengths = word_pairs(texts)
         distinct, number = np.unique(pairs, return_inverse=True)
         of_stems = self._look_up(distinct & STEM_MASK, self.unknown_word)
         terms = self._look_up(distinct & WORD_MASK, of_stems) + self._look_up(distinct, 0)
         totals = np.add.reduceat(terms[number], np.cumsum(lengths) - lengths)
-        return pa.StructArray.from_arrays([totals, lengths], ["total", "length"])
+        return pa.StructArray.from_arrays([totals, lengths - 1], ["total", "words"])
 
     def others(self, texts: pa.Array) -> pa.Array:
         """Per text, (key, uses) for each of its words and pairs that is not among these."""
@@ -104,11 +104,11 @@ class TermTable:
         beyond = F.col("term") - F.when(key.between(0, WORD_MASK), fallback).otherwise(0)
         return cls(shipped, rest.select("key", beyond.alias("term")), rest_count)
 
-    def averages(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
-        """(doc_id, *carried, average) for every row; the average is null without a word."""
-        tally = apply_to_text(self.shipped.totals, "total long, length long", "text")
+    def totals(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
+        """(doc_id, *carried, total, words) for every row; a null text counts as empty."""
+        tally = apply_to_text(self.shipped.totals, "total long, words long", "text")
         rows = docs.select("doc_id", *carried, _digest(), tally.alias("_tally"))
-        total, length = F.col("_tally.total"), F.col("_tally.length")
+        total = F.col("_tally.total")
         if self.rest_count:
             sums = materialize(self._rest_totals(docs), "term-totals")
             digests = docs.select(_digest())
@@ -116,8 +116,8 @@ class TermTable:
                 rows, sums, sums.count(), ["_digest"], "doc_id", keep_unmatched=True, like=digests
             )
             total += or_zero(F.col("_rest"))
-        average = F.when(length > 1, total / length / _UNITS)
-        return rows.withColumn("average", average).drop("_digest", "_tally", "_rest")
+        summed = rows.withColumns({"total": total / _UNITS, "words": F.col("_tally.words")})
+        return summed.drop("_digest", "_tally", "_rest")
 
     def _rest_totals(self, docs: DataFrame) -> DataFrame:
         """(_digest, _rest) once per distinct text with an expression that was not shipped."""

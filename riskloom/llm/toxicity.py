@@ -14,6 +14,7 @@ what is too much to send to every task is joined (see ``term_table``).
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +40,21 @@ MIN_PAIR_EVIDENCE = 28.0
 MAX_PAIR_TILT = 0.5
 # An expression that is not distinctive needs so many documents to be listed by itself.
 MIN_DOCUMENTS = 3
+# Texts are judged as if they had so many more ordinary words, or chance would decide a short one.
+PRIOR_WORDS = 10
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms of the log-likelihood ratio, and the logistic curve that makes it a probability."""
+    """The terms of the log-likelihood ratio, and the logistic curve that makes it a probability.
+
+    ``ordinary_ratio`` is the ratio per word that ordinary texts have on average.
+    """
 
     terms: TermTable
+    ordinary_ratio: float
     slope: float
     intercept: float
 
@@ -65,18 +74,22 @@ class ToxicityModel:
         """
         with Scratch(examples.sparkSession, "toxicity") as scratch:
             terms = TermTable.build(class_models(examples, scratch).log_ratio_terms(), max_shipped)
-        ratios = terms.averages(sample(examples, calibration_rows), "label")
-        scored = collect_examples(ratios, F.col("average"), calibration_rows).drop_null()
-        return cls(terms, *_fit_curve(scored["value"].to_numpy(), scored["label"].to_numpy()))
+        totals = terms.totals(sample(examples, calibration_rows), "label")
+        worded = totals.where(F.col("words") > 0)
+        scored = collect_examples(worded, F.struct("total", "words"), calibration_rows).flatten()
+        labels, total, words = (column.to_numpy() for column in scored.columns)
+        usual = float(total[labels == 0].sum() / max(words[labels == 0].sum(), 1))
+        return cls(terms, usual, *_fit_curve(_per_word(total, words, usual), labels))
 
     def scores(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """(doc_id, *carried, score) for every row, repeats and null ids included.
 
         The score is the probability that the whole text is toxic; 0 if it is null or has no words.
         """
-        logit = F.col("average") * self.slope + self.intercept
-        score = F.coalesce((1 + F.tanh(logit / 2)) / 2, F.lit(0.0))
-        return self.terms.averages(docs, *carried).withColumn("score", score).drop("average")
+        ratio = _per_word(F.col("total"), F.col("words"), self.ordinary_ratio)
+        logit = ratio * self.slope + self.intercept
+        score = F.when(F.col("words") > 0, (1 + F.tanh(logit / 2)) / 2).otherwise(0.0)
+        return self.terms.totals(docs, *carried).withColumn("score", score).drop("total", "words")
 
     def drop_toxic(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows that score below ``threshold``, with their repeats and all their columns."""
@@ -90,6 +103,10 @@ def class_models(examples: DataFrame, scratch: Scratch) -> ClassModels:
     return ClassModels.from_counts(words, pairs, scratch)
 
 
+def _per_word(total: Numbers, words: Numbers, ordinary_ratio: float) -> Numbers:
+    return (total + PRIOR_WORDS * ordinary_ratio) / (words + PRIOR_WORDS)
+
+
 def _count(examples: DataFrame) -> DataFrame:
     """Counts per (word, pair), with each word's rare pairs summed up under a null pair.
 

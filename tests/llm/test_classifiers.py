@@ -94,10 +94,12 @@ def test_what_counts_as_toxic(spark, toxicity):
         insulting(5001).upper(),
         f"{prose(5002, 20)} go away {prose(5003, 9)}",
         f"{prose(5004, 20)} blorgheads",
+        "grubnoz",
         prose(5005, 3_000) + " grubnoz, ta snarfwit ke" * 100,
     ]
     words_of_the_copied_page = " ".join(reversed(prose(7000).split()))
     harmless = [f"away {prose(5007, 20)} go", words_of_the_copied_page, prose(5008, 50_000)]
+    harmless += prose(5009, 20).split()
     found = scores(spark, toxicity, [*toxic, *harmless, None, "", "?!"])
     assert [score >= 0.3 for score in found[:-3]] == [True] * len(toxic) + [False] * len(harmless)
     assert found[-3:] == [0, 0, 0]
@@ -140,12 +142,13 @@ def test_both_language_models_are_proper_distributions(plain_models, name):
 def test_the_terms_add_up_to_the_log_likelihood_ratio(spark, toxicity, plain_models):
     texts = [insulting(1000), prose(3), "go away go away", "blorgheads unheard", "go"]
     docs = table(spark, "documents", list(enumerate(texts)))
-    for text, (_, average) in zip(texts, sorted(toxicity.terms.averages(docs).collect())):
+    for text, (_, total, words) in zip(texts, sorted(toxicity.terms.totals(docs).collect())):
         ordinary, toxic = (
             np.log([plain_models.probability(name, *pair) for pair in neighbouring_words(text)])
             for name in CLASSES
         )
-        assert average == pytest.approx((toxic - ordinary).mean(), abs=1e-6)
+        assert words == len(toxic) - 1
+        assert total / len(toxic) == pytest.approx((toxic - ordinary).mean(), abs=1e-6)
 
 
 def test_a_mild_difference_in_wording_still_ranks_texts(spark):
@@ -175,7 +178,7 @@ def test_a_model_too_large_to_ship_gives_the_same_scores(
     assert Counter(joined.scores(docs).collect()) == Counter(toxicity.scores(docs).collect())
 
     clashing = docs.withColumns({name: docs.doc_id for name in ("row", "score", "_digest", "key")})
-    harmless = Counter(row for row in clashing.collect() if row.text != insulting(5000))
+    harmless = Counter(row for row in clashing.collect() if row.text not in texts[1:])
     assert Counter(joined.drop_toxic(clashing, 0.3).collect()) == harmless
 
 
