@@ -51,7 +51,12 @@ def sample(docs: DataFrame, rows: int) -> DataFrame:
 
 def collect_examples(examples: DataFrame, value: Column, limit: int) -> pa.Table:
     """(label, value) for a repeatable sample of at most ``limit`` distinct labelled documents."""
-    values = sample(examples, limit).select("doc_id", "label", value.alias("value")).distinct()
+    return collect_sample(sample(examples, limit), value, limit)
+
+
+def collect_sample(sampled: DataFrame, value: Column, limit: int) -> pa.Table:
+    """As ``collect_examples``, for rows that were sampled before an expensive step."""
+    values = sampled.select("doc_id", "label", value.alias("value")).distinct()
     return values.orderBy(_draw(), "label", "value").limit(limit).drop("doc_id").toArrow()
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import sums
 from riskloom.functions.numeric import or_zero
 from riskloom.llm.batches import text_or_empty, text_slices
-from riskloom.llm.documents import collect_examples, sample
+from riskloom.llm.documents import collect_sample, sample
 from riskloom.llm.kneser_ney import ClassModels
 from riskloom.llm.term_table import MAX_SHIPPED_TERMS, TermTable
 from riskloom.llm.word_pairs import ANY_WORD, STEM_MASK, WORD_BITS, WORD_MASK, count_pairs
@@ -75,9 +75,9 @@ class ToxicityModel:
         with Scratch(examples.sparkSession, "toxicity") as scratch:
             terms = TermTable.build(class_models(examples, scratch).log_ratio_terms(), max_shipped)
         totals = terms.totals(sample(examples, calibration_rows), "label")
-        worded = totals.where(F.col("words") > 0)
-        scored = collect_examples(worded, F.struct("total", "words"), calibration_rows).flatten()
-        labels, total, words = (column.to_numpy() for column in scored.columns)
+        scored = collect_sample(totals, F.struct("total", "words"), calibration_rows).flatten()
+        worded = scored.filter(scored["value.words"].to_numpy() > 0)
+        labels, total, words = (column.to_numpy() for column in worded.columns)
         usual = float(total[labels == 0].sum() / max(words[labels == 0].sum(), 1))
         return cls(terms, usual, *_fit_curve(_per_word(total, words, usual), labels))
 
