@@ -1,11 +1,13 @@
 """Adding up the terms of words and word pairs over texts, from a table of any size.
 
 The commonest expressions are sent to every task and looked up as the texts are scanned. Those that
-exceed this bound stay in a table and are joined. Terms are whole numbers, so a text gets exactly
-the same total wherever the table is divided.
+exceed this bound stay in a table and are joined; a Bloom filter keeps the many expressions that
+have no term out of that shuffle. Terms are whole numbers, so a text gets exactly the same total
+wherever the table is divided.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import or_zero
 from riskloom.llm.batches import apply_to_text, list_array, text_or_empty
+from riskloom.llm.key_filter import KeyFilter
 from riskloom.llm.word_pairs import STEM_MASK, WORD_MASK, word_pairs
 from riskloom.operators.skew import lookup_join
 from riskloom.policy import SEED
@@ -42,13 +45,14 @@ class ShippedTerms:
         totals = np.add.reduceat(terms[number], np.cumsum(lengths) - lengths)
         return pa.StructArray.from_arrays([totals, lengths - 1], ["total", "words"])
 
-    def others(self, texts: pa.Array) -> pa.Array:
-        """Per text, (key, uses) for each of its words and pairs that is not among these."""
+    def others(self, texts: pa.Array, wanted: KeyFilter) -> pa.Array:
+        """Per text, (key, uses) for each ``wanted`` word and pair that is not among these."""
         pairs, lengths = word_pairs(texts)
         keys, number = np.unique(np.append(pairs, pairs & WORD_MASK), return_inverse=True)
         text = np.tile(np.repeat(np.arange(len(texts)), lengths), 2)
-        is_other = ~self._find(keys)[1][number]
-        cells, uses = np.unique((text * len(keys) + number)[is_other], return_counts=True)
+        is_other = wanted.accepts(keys)
+        is_other[np.flatnonzero(is_other)] = ~self._find(keys[is_other])[1]
+        cells, uses = np.unique((text * len(keys) + number)[is_other[number]], return_counts=True)
         entries = pa.StructArray.from_arrays([keys[cells % len(keys)], uses], ["key", "uses"])
         return list_array(entries, np.bincount(cells // len(keys), minlength=len(texts)))
 
@@ -72,6 +76,7 @@ class TermTable:
     shipped: ShippedTerms
     rest: DataFrame
     rest_count: int
+    rest_filter: KeyFilter
 
     @classmethod
     def build(cls, terms: DataFrame, max_shipped: int = MAX_SHIPPED_TERMS) -> "TermTable":
@@ -97,12 +102,12 @@ class TermTable:
         stems = graded.where(F.col("grade") == _TOP_GRADE).select(
             key.alias("stem"), F.col("term").alias("of_stem")
         )
-        rest = graded.where(F.col("grade") < lowest).join(
-            F.broadcast(stems), key.bitwiseAND(STEM_MASK) == F.col("stem"), "left"
-        )
+        rare = graded.where(F.col("grade") < lowest)
+        stemmed = rare.withColumn("stem", key.bitwiseAND(STEM_MASK))
         fallback = F.coalesce("of_stem", F.lit(shipped.unknown_word))
         beyond = F.col("term") - F.when(key.between(0, WORD_MASK), fallback).otherwise(0)
-        return cls(shipped, rest.select("key", beyond.alias("term")), rest_count)
+        rest = stemmed.join(F.broadcast(stems), "stem", "left").select("key", beyond.alias("term"))
+        return cls(shipped, rest, rest_count, KeyFilter.build(rare, rest_count))
 
     def totals(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """(doc_id, *carried, total, words) for every row; a null text counts as empty."""
@@ -121,7 +126,8 @@ class TermTable:
 
     def _rest_totals(self, docs: DataFrame) -> DataFrame:
         """(_digest, _rest) once per distinct text with an expression that was not shipped."""
-        others = apply_to_text(self.shipped.others, "array<struct<key: long, uses: long>>", "text")
+        kernel = partial(self.shipped.others, wanted=self.rest_filter)
+        others = apply_to_text(kernel, "array<struct<key: long, uses: long>>", "text")
         wanted, like = (
             texts.select("doc_id", _digest(), others.alias("others")).select(
                 "doc_id", "_digest", F.inline_outer("others")
