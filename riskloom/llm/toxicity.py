@@ -6,7 +6,8 @@ word, and that noise would bury a few insults in a long text. So a model trusts
 expression only if that is *distinctive*: far more common in the toxic class, across many documents
 and in varied company. All others are smoothed almost wholly through counts that both models share,
 and a rare word takes after its stem if that is distinctive. Asking for varied company also keeps
-thousands of copies of one toxic page from tainting its ordinary words.
+thousands of copies of one toxic page from tainting its ordinary words. Where such copies outnumber
+the other documents of an expression, it is judged by those others.
 
 Spark counts over all labelled documents and smooths the counts. The models have no limit of size:
 what is too much to send to every task is joined (see ``term_table``).
@@ -27,15 +28,16 @@ from riskloom.llm.batches import text_or_empty, text_slices
 from riskloom.llm.documents import collect_sample, sample
 from riskloom.llm.kneser_ney import ClassModels
 from riskloom.llm.term_table import MAX_SHIPPED_TERMS, TermTable
-from riskloom.llm.word_pairs import ANY_WORD, STEM_MASK, WORD_BITS, WORD_MASK, count_pairs
+from riskloom.llm.word_pairs import ANY_WORD, QUARTERS, STEM_MASK, WORD_BITS, WORD_MASK, count_pairs
 from riskloom.sources.workspace import Scratch
 
 # What makes a word distinctive: a G statistic that chance reaches once in 10,000 times, a rate so
-# many times the ordinary one, and no single preceding word that accounts for nearly all of it.
+# many times the ordinary one, and varied company. If nearly all its documents only repeat a
+# preceding word, as copies do, its other contexts must give the evidence.
 MIN_EVIDENCE = 14.0
 MIN_RATE_RATIO = 5.0
-MAX_TILT = 0.9
-# Pairs are far more numerous, and only their tilt tells a phrase from a copied passage.
+MAX_REPEATED = 0.9
+# Pairs are far more numerous, and only their company tells a phrase from a copied passage.
 MIN_PAIR_EVIDENCE = 28.0
 MAX_PAIR_TILT = 0.5
 # An expression that is not distinctive needs so many documents to be listed by itself.
@@ -112,6 +114,11 @@ def _count(examples: DataFrame) -> DataFrame:
 
     ``kinds`` is the number of distinct pairs in a row, and ``toxic_kinds`` the toxic class's part
     of that, where each pair is split between the classes as its documents are.
+
+    Each toxic text adds 1 or -1 to ``tilt`` by the word before the pair, and to ``tilt_after`` by
+    the word after it; these cancel out in varied company. ``kinds_tilt`` is ``tilt_after`` with one
+    vote per distinct pair. ``scattered`` estimates the toxic texts that are no copies of one
+    passage from the emptiest quarter, so more copies never lower it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,17 +127,29 @@ def _count(examples: DataFrame) -> DataFrame:
                 yield count_pairs(batch["text"][part], batch["label"][part].to_numpy())
 
     texts = examples.select(text_or_empty("text").alias("text"), F.col("label").cast("long"))
-    sightings = texts.mapInArrow(count, "pair long, ordinary long, toxic long, tilt long")
-    pairs = sightings.groupBy("pair").agg(*sums("ordinary", "toxic", "tilt"))
-
+    schema = ", ".join(f"{name} long" for name in ("pair", "ordinary", *QUARTERS))
+    tallies = texts.mapInArrow(count, schema).groupBy("pair").agg(*sums("ordinary", *QUARTERS))
+    even_even, even_odd, odd_even, odd_odd = map(F.col, QUARTERS)
+    measures = {
+        "toxic": even_even + even_odd + odd_even + odd_odd,
+        "tilt": odd_even + odd_odd - even_even - even_odd,
+        "tilt_after": even_odd + odd_odd - even_even - odd_even,
+        "scattered": len(QUARTERS) * F.least(*QUARTERS),
+    }
+    pairs = tallies.withColumns(measures)
     documents = F.col("ordinary") + F.col("toxic")
+
+    def once_per_pair(name: str) -> Column:
+        # Whole sixteenths add up exactly, so the order of the rows cannot tip a decision.
+        return F.sum(F.rint(16 * F.col(name) / documents).cast("long")) / 16
+
     word = F.col("pair").bitwiseAND(WORD_MASK).alias("word")
     unless_rare = F.when((documents >= MIN_DOCUMENTS) | _is_any_word(), F.col("pair")).alias("pair")
     return pairs.groupBy(word, unless_rare).agg(
-        *sums("ordinary", "toxic", "tilt"),
+        *sums("ordinary", *measures),
         F.count("*").alias("kinds"),
-        # Whole sixteenths add up exactly, so the order of the rows cannot tip a decision.
-        (F.sum(F.rint(16 * F.col("toxic") / documents).cast("long")) / 16).alias("toxic_kinds"),
+        once_per_pair("toxic").alias("toxic_kinds"),
+        once_per_pair("tilt_after").alias("kinds_tilt"),
     )
 
 
@@ -146,14 +165,17 @@ def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, D
     def total(value: Column, of_documents: bool) -> Column:
         return F.sum(F.when(_is_any_word() == of_documents, value))
 
-    words = scratch.save(
-        counts.groupBy(F.col("word").alias("key")).agg(
-            *[total(F.col(name), True).alias(name) for name in ("ordinary", "toxic", "tilt")],
-            total(F.col("kinds") - F.col("toxic_kinds"), False).alias("ordinary_kinds"),
-            total(F.col("toxic_kinds"), False).alias("toxic_kinds"),
-            total(ordinary + toxic, False).alias("uses"),
-        )
+    words = counts.groupBy(F.col("word").alias("key")).agg(
+        *[total(F.col(name), True).alias(name) for name in ("ordinary", "toxic")],
+        total(F.col("kinds") - F.col("toxic_kinds"), False).alias("ordinary_kinds"),
+        *[total(F.col(name), False).alias(name) for name in ("toxic_kinds", "kinds_tilt")],
+        total(ordinary + toxic, False).alias("uses"),
     )
+    # Edits give a word of a copied page many preceding words, but the same word follows them all.
+    # Their votes pile up in the tilt and are set aside; those of other documents cancel out.
+    is_repeated = toxic - F.col("toxic_kinds") > MAX_REPEATED * toxic
+    varied = F.col("toxic_kinds") - F.when(is_repeated, F.abs("kinds_tilt")).otherwise(0)
+    words = scratch.save(words.withColumn("varied_kinds", varied).drop("kinds_tilt"))
 
     def toxic_share(measure: Callable[[str], Column], suffix: str = "") -> Column:
         part, rest = (or_zero(measure(name + suffix)) + 0.5 for name in ("toxic", "ordinary"))
@@ -161,12 +183,8 @@ def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, D
 
     # The end of the text is a word that every document has, so the maxima count the documents.
     of_documents, of_kinds = words.agg(toxic_share(F.max), toxic_share(F.sum, "_kinds")).first()
-    is_varied = F.abs("tilt") <= MAX_TILT * toxic + 1
-    stands_out = (
-        _leans_toxic(ordinary, toxic, of_documents, MIN_EVIDENCE)
-        & _leans_toxic(F.col("ordinary_kinds"), F.col("toxic_kinds"), of_kinds, MIN_EVIDENCE)
-        & is_varied
-    )
+    is_varied = _leans_toxic(F.col("ordinary_kinds"), F.col("varied_kinds"), of_kinds, MIN_EVIDENCE)
+    stands_out = _leans_toxic(ordinary, toxic, of_documents, MIN_EVIDENCE) & is_varied
     is_established = ordinary >= MIN_DOCUMENTS
     stems = (
         words.where(stands_out | ~is_established)
@@ -175,6 +193,8 @@ def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, D
     )
     listed = words.where(stands_out | is_established).union(stems.where(stands_out))
     is_phrase = F.abs("tilt") <= MAX_PAIR_TILT * toxic
+    # Copies swell the toxic share of the documents, but hardly that of the distinct pairs.
+    is_phrase |= _leans_toxic(ordinary, F.col("scattered"), of_kinds, MIN_PAIR_EVIDENCE)
     pair_stands_out = _leans_toxic(ordinary, toxic, of_documents, MIN_PAIR_EVIDENCE) & is_phrase
     pairs = counts.where(F.col("pair").isNotNull() & ~_is_any_word())
     return (

@@ -17,6 +17,8 @@ WORD_MASK = (1 << WORD_BITS) - 1
 ANY_WORD, BOUNDARY = 0, 1
 STEM_LETTERS = 5
 STEM_MASK = 0xFFFFF800
+# Toxic texts are counted in four quarters, by one bit of the word on either side of an expression.
+QUARTERS = ("even_even", "even_odd", "odd_even", "odd_odd")
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,20 +33,28 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_pairs(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
-    """(pair, ordinary, toxic, tilt): how many texts of each class hold each pair.
+    """(pair, ordinary, *QUARTERS): how many ordinary and toxic texts hold each pair.
 
-    Each toxic text adds 1 or -1 to ``tilt``, by a bit of the word before the pair. These cancel
-    out if the pair keeps varied company, and pile up if it is always in the same passage.
+    The quarters fill evenly if the pair keeps varied company. Copies of a passage all fall into
+    one of them, and an edit on one side of the pair cannot move a copy to the opposite one.
     """
     pairs, lengths = word_pairs(texts)
-    previous = pairs >> WORD_BITS
-    before = np.append(np.where(previous == BOUNDARY, BOUNDARY, np.roll(previous, 1)), previous)
+    previous, last = pairs >> WORD_BITS, pairs & WORD_MASK
+    before, following = _neighbours(previous, 1), _neighbours(last, -1)
+    # The end of a text is no company, so an earlier word stands in for it.
+    after = np.where(following == BOUNDARY, _neighbours(before, 1), following)
     text = np.tile(np.repeat(np.arange(len(texts)), lengths), 2)
-    distinct, number = np.unique(np.append(pairs, pairs & WORD_MASK), return_inverse=True)
-    _, first = np.unique(number * len(texts) + text, return_index=True)
-    is_toxic = labels[text[first]]
-    tallies = [
-        np.bincount(number[first], weights, len(distinct)).astype(np.int64)
-        for weights in (1 - is_toxic, is_toxic, is_toxic * (before[first] % 2 * 2 - 1))
-    ]
-    return pa.record_batch([distinct, *tallies], ["pair", "ordinary", "toxic", "tilt"])
+    distinct, number = np.unique(np.append(pairs, last), return_inverse=True)
+    _, first, same = np.unique(number * len(texts) + text, return_index=True, return_inverse=True)
+    # All uses of a word in a text go by the first, or a page that repeats it would look varied.
+    after = np.tile(after, 2)[first[same[len(pairs) :]]]
+    quarter = np.append(before, previous) % 2 * 2 + np.tile(after % 2, 2)
+    names = ["ordinary", *QUARTERS]
+    cells = labels[text[first]] * (1 + quarter[first]) * len(distinct) + number[first]
+    tallies = np.bincount(cells, minlength=len(names) * len(distinct))
+    return pa.record_batch([distinct, *np.split(tallies, len(names))], ["pair", *names])
+
+
+def _neighbours(words: np.ndarray, shift: int) -> np.ndarray:
+    """The word before each word (shift 1) or after it (-1), never from another text."""
+    return np.where(words == BOUNDARY, BOUNDARY, np.roll(words, shift))

@@ -18,7 +18,15 @@ from riskloom.llm.word_pairs import STEM_MASK, WORD_BITS, WORD_MASK, word_pairs
 from riskloom.operators import skew
 from riskloom.sources.records import literal_table
 from riskloom.sources.workspace import Scratch
-from tests.llm.corpora import insulting, odd_documents, prose, read_rows, table, write_corpus
+from tests.llm.corpora import (
+    INSULTS,
+    insulting,
+    odd_documents,
+    prose,
+    read_rows,
+    table,
+    write_corpus,
+)
 
 # Each query with the label column that it learns, and its held-out fold.
 CLASSIFIERS = {queries.toxicity_scores: (2, 4, 2), queries.quality_scores: (1, 5, 0)}
@@ -105,6 +113,28 @@ def test_what_counts_as_toxic(spark, toxicity):
     assert found[-3:] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_copies_of_a_page_neither_hide_its_insults_nor_taint_its_other_words(spark, edits):
+    # All texts and insults are made up for the test.
+    passage = prose(7000, 30, "bb")
+
+    def copy(seed):
+        words = f"{passage} {' ta '.join(INSULTS)} ke go away {prose(7001, 5)}".split()
+        for place in random.Random(seed).sample(range(len(words)), edits):
+            words[place] = prose(seed, 1)
+        return " ".join(words)
+
+    texts = [(f"{prose(n)} go {prose(-n, 9)} away", 0) for n in range(1200)]
+    texts += [(insulting(n), 1) for n in range(2000, 2040)]
+    texts += [(f"{prose(n, 20)} go away {prose(-n, 20)}", 1) for n in range(3000, 3040)]
+    texts += [(copy(n), 1) for n in range(len(texts) // 2)]
+    model = ToxicityModel.fit(examples(spark, texts))
+    toxic = [f"{prose(5000, 9)} {words} {prose(5001, 9)}" for words in (*INSULTS, "go away")]
+    harmless = [prose(5002), passage, " ".join(reversed(passage.split()))]
+    found = scores(spark, model, toxic + harmless)
+    assert [score >= 0.3 for score in found] == [True] * len(toxic) + [False] * len(harmless)
+
+
 def neighbouring_words(text):
     pairs, _ = word_pairs(pa.array([text]))
     return [(pair >> WORD_BITS & WORD_MASK, pair & WORD_MASK) for pair in pairs.tolist()]
