@@ -190,9 +190,19 @@ def _mark_distinctive(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, D
         words.where(stands_out | ~is_established)
         .groupBy(F.col("key").bitwiseAND(STEM_MASK).alias("key"))
         .agg(*sums(*words.columns[1:]))
+        .where(stands_out)
     )
-    listed = words.where(stands_out | is_established).union(stems.where(stands_out))
-    is_phrase = F.abs("tilt") <= MAX_PAIR_TILT * toxic
+    # A pair counts only if both its words are listed, so toxic documents list a word as well,
+    # unless it takes after a distinctive stem.
+    takes_after = (F.col("key").bitwiseAND(STEM_MASK) == F.col("stem")) & ~is_established
+    stem_keys = F.broadcast(stems.select(F.col("key").alias("stem")))
+    listed = (
+        words.where(stands_out | (ordinary + toxic >= MIN_DOCUMENTS))
+        .join(stem_keys, takes_after & ~stands_out, "anti")
+        .union(stems)
+    )
+    # The last pair of a longer phrase has varied company only after it.
+    is_phrase = F.least(F.abs("tilt"), F.abs("tilt_after")) <= MAX_PAIR_TILT * toxic
     # Copies swell the toxic share of the documents, but hardly that of the distinct pairs.
     is_phrase |= _leans_toxic(ordinary, F.col("scattered"), of_kinds, MIN_PAIR_EVIDENCE)
     pair_stands_out = _leans_toxic(ordinary, toxic, of_documents, MIN_PAIR_EVIDENCE) & is_phrase

@@ -135,6 +135,22 @@ def test_copies_of_a_page_neither_hide_its_insults_nor_taint_its_other_words(spa
     assert [score >= 0.3 for score in found] == [True] * len(toxic) + [False] * len(harmless)
 
 
+@pytest.mark.parametrize("lead", ["you", "you are a"])
+def test_a_word_that_only_toxic_texts_have_counts_in_a_fixed_phrase(spark, lead):
+    # All texts and insults are made up for the test.
+    def around(seed, words):
+        return f"{prose(seed, 15)} {words} {prose(-seed, 15)}"
+
+    texts = [(around(n, lead), 0) for n in range(600)]
+    texts += [(insulting(n), 1) for n in range(1000, 1080)]
+    texts += [(around(2000 + n, f"{lead} zibbernak"), 1) for n in range(40)]
+    texts += [(around(3000 + n, "ta blorgheads"), 1) for n in range(3)]
+    model = ToxicityModel.fit(examples(spark, texts))
+    unseen = [around(5000, words) for words in (f"{lead} zibbernak", "blorgheads", lead)]
+    phrase, of_a_toxic_stem, harmless = scores(spark, model, unseen)
+    assert min(phrase, of_a_toxic_stem) >= 0.3 > harmless
+
+
 def neighbouring_words(text):
     pairs, _ = word_pairs(pa.array([text]))
     return [(pair >> WORD_BITS & WORD_MASK, pair & WORD_MASK) for pair in pairs.tolist()]
