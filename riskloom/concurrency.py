@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
     """Run the actions side by side and return their results in order.
 
     A job that writes a dozen small reports one after another leaves most executors idle. The
     threads inherit the caller's job group, so cancelling the job cancels all of them. A failure
     is raised once the actions that had already started have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

@@ -6,14 +6,16 @@ from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.functions import transactions
 from riskloom.functions.draws import uniform_draw
+from riskloom.models.binning import MAX_BINS, FeatureBins
 from riskloom.models.settings import ModelSettings
 from riskloom.sources.records import literal_table
+from riskloom.sources.workspace import Scratch
 
 # Multiples of 1/64 add up without rounding, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 64
@@ -21,6 +23,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # The trees are grown in so many groves, each over partitions of up to so many rows.
 _GROVES = 8
 _PARTITION_ROWS = 250_000
+# Each partition sends counts for every node, so the fuller trees of large tables get larger ones.
+_PARTITION_EXAMPLES = 500_000
 
 
 class Forest(RandomForestClassificationModel):
@@ -48,6 +52,18 @@ class Forest(RandomForestClassificationModel):
         ).copy(first.extractParamMap())
         return cls(forest.set(forest.numTrees(), len(trees)))
 
+    def unbinned(self, spark: SparkSession, bins: FeatureBins) -> "Forest":
+        """The forest that decides on features exactly as this one does on their bin numbers."""
+        feature, limits = F.col("nodeData.split.featureIndex"), "split.leftCategoriesOrThreshold"
+        edges = F.transform(f"nodeData.{limits}", lambda limit: bins.upper_edge(feature, limit))
+        node = F.col("nodeData").withField(limits, edges)
+        with Scratch(spark, "forest") as scratch:
+            path = scratch.new_path()
+            self.write().save(path)
+            nodes = scratch.save(spark.read.parquet(f"{path}/data").withColumn("nodeData", node))
+            nodes.write.parquet(f"{path}/data", mode="overwrite")
+            return self.load_from(spark, path)
+
 
 class _Trainer(RandomForestClassifier):
     def _create_model(self, java_model) -> Forest:
@@ -61,9 +77,9 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     and order by the rows alone gives the same model however the input is stored and however many
     cores there are, and the same draws when a lost partition is recomputed.
 
-    Spark ML grows all trees a level at a time and waits for the slowest task after each. Trees are
-    independent, so they are grown as several small forests side by side: no core waits, and the
-    nodes that a task counts into fit the processor's cache.
+    Where the rows fill more than one partition, those that no split could tell apart are first
+    merged into weighted examples (see ``binning``). Every row still counts; the rows of an example
+    enter a tree's bootstrap sample together.
     """
     if settings.legitimate_share < 1:
         is_drawn = uniform_draw("legitimate", settings.seed, "txn_id") < settings.legitimate_share
@@ -75,16 +91,54 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
     weights = [
         round(max(class_sizes) / max(size, 1) * _WEIGHT_GRID) / _WEIGHT_GRID for size in class_sizes
     ]
-    dealt = vectors.repartition(math.ceil(row_count / _PARTITION_ROWS), "txn_id")
-    examples = similar_rows_together(dealt).select(
+    class_weight = F.get(F.lit(weights), "is_fraud")
+    if row_count <= _PARTITION_ROWS:
+        ordered = similar_rows_together(vectors.repartition(1, "txn_id"))
+        forest = _grow(ordered, class_weight, 1, settings)
+    else:
+        bins = FeatureBins.fit(vectors, class_sizes, settings.seed)
+        forest = _grow_on_bins(vectors, bins, class_weight, settings)
+    return forest.setRawPredictionCol("").setPredictionCol("")
+
+
+def _grow_on_bins(
+    vectors: DataFrame, bins: FeatureBins, class_weight: Column, settings: ModelSettings
+) -> Forest:
+    spark = vectors.sparkSession
+    with Scratch(spark, "examples") as scratch:
+        merged = scratch.save(bins.merge(vectors))
+        partitions = math.ceil(scratch.count(merged) / _PARTITION_EXAMPLES)
+        dealt = merged.repartition(partitions, *merged.columns).sortWithinPartitions(merged.columns)
+        examples = dealt.withColumn("features", F.col("bins").cast("array<double>"))
+        # Spark ML may set a bin aside for zero, which no bin number is.
+        forest = _grow(examples, class_weight * F.col("rows"), partitions, settings, MAX_BINS + 1)
+    return forest.unbinned(spark, bins)
+
+
+def _grow(
+    rows: DataFrame,
+    weight: Column,
+    partitions: int,
+    settings: ModelSettings,
+    max_bins: int = MAX_BINS,
+) -> Forest:
+    """Grow all trees on rows that are already dealt into so many partitions.
+
+    Spark ML grows all trees a level at a time and waits for the slowest task after each. Trees are
+    independent, so they are grown as several small forests side by side: no core waits, and the
+    nodes that a task counts into fit the processor's cache. Each of those forests caches its own
+    copy of the rows, so only as many run at once as keep the cores busy.
+    """
+    examples = rows.select(
         array_to_vector("features").alias("vector"),
         F.col("is_fraud").cast("double").alias("label", metadata=_TWO_CLASSES),
-        F.get(F.lit(weights), "is_fraud").alias("weight"),
+        weight.alias("weight"),
     )
     trainer = _Trainer(
         featuresCol="vector",
         weightCol="weight",
         maxDepth=settings.classifier_depth,
+        maxBins=max_bins,
         cacheNodeIds=True,
         checkpointInterval=2 * settings.classifier_depth,
     )
@@ -94,14 +148,14 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
         # Partitions add their number to the seed, so the groves' seeds must lie far apart.
         return trainer.copy().setNumTrees(size).setSeed(settings.seed + (grove << 32)).fit(examples)
 
-    spark, numbers = vectors.sparkSession, range(min(_GROVES, settings.classifier_trees))
+    spark, numbers = rows.sparkSession, range(min(_GROVES, settings.classifier_trees))
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / partitions) + 1
     try:
         examples.persist().count()
-        groves = run_together(spark, *[partial(grow, number) for number in numbers])
+        groves = run_together(spark, *[partial(grow, grove) for grove in numbers], at_once=at_once)
     finally:
         examples.unpersist()
-    forest = Forest.of_groves(spark, groves)
-    return forest.setRawPredictionCol("").setPredictionCol("")
+    return Forest.of_groves(spark, groves)
 
 
 def with_probability(forest: Forest, vectors: DataFrame) -> DataFrame:

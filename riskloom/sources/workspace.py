@@ -50,9 +50,13 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._remove(self._folder)
 
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as stored."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[stored] = path
