@@ -46,10 +46,18 @@ def spikes_against(
     totals: DataFrame,
     factor: int = policy.SPIKE_FACTOR,
     like: DataFrame | None = None,
+    is_even: bool = False,
 ) -> DataFrame:
-    """The rows far above their sender's average in ``totals``."""
+    """The rows far above their sender's average in ``totals``.
+
+    ``is_even`` says that no sender has too many rows for one task. Rows that are bucketed by
+    sender are then joined where they are.
+    """
     known = rows.dropna(subset=["name_orig", "amount"])
-    joined = salted_join(known, totals, ["name_orig"], "txn_id", like=like)
+    if is_even:
+        joined = known.join(totals, "name_orig")
+    else:
+        joined = salted_join(known, totals, ["name_orig"], "txn_id", like=like)
     return joined.where(is_spike(factor)).select(*rows.columns, average_amount())
 
 

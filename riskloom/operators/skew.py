@@ -42,16 +42,25 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) ->
     return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
+def has_heavy_key(rows: DataFrame, key: str, row_count: int) -> Column | None:
+    """Whether ``key`` is too frequent in ``rows`` for one task; None if no value is.
+
+    The condition is never null, and simple enough for a scan to skip whole files by it.
+    """
+    values = _frequent_values(rows, F.col(key), row_count)
+    if not values:
+        return None
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return F.isnull(key) | is_listed if None in values else F.isnotnull(key) & is_listed
+
+
 class HeavyKeys:
     """The keys that a sample of ``rows`` shows to be too frequent for one task."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
-        self._pieces, self._hashes = _piece_count(rows.sparkSession), []
+        self._pieces = _piece_count(rows.sparkSession)
         row_count = rows.count() if row_count is None else row_count
-        if row_count >= MIN_SKEWED_ROWS:
-            sampled = _sample(rows.select(F.xxhash64(*keys).alias("key")), row_count)
-            frequent = sampled.groupBy("key").count().where(f"count >= {SAMPLED_ROWS_PER_PIECE}")
-            self._hashes = [row.key for row in frequent.collect()]
+        self._hashes = _frequent_values(rows, F.xxhash64(*keys), row_count)
 
     def join(
         self,
@@ -223,6 +232,14 @@ def _sample(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.sample(wanted / max(row_count, wanted), SEED)
 
 
+def _frequent_values(rows: DataFrame, key: Column, row_count: int) -> list:
+    if row_count < MIN_SKEWED_ROWS:
+        return []
+    sampled = _sample(rows.select(key.alias("key")), row_count)
+    frequent = sampled.groupBy("key").count().where(f"count >= {SAMPLED_ROWS_PER_PIECE}")
+    return [row.key for row in frequent.collect()]
+
+
 def _choose_cuts(rows: DataFrame, place: Column) -> tuple[list[str], list[int]]:
     """Evenly spaced sampled places in ascending order, as JSON, and the groups that they cut.
 

@@ -1,15 +1,17 @@
 """Answering every monitoring question from one clean table and exporting the answers."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from riskloom.concurrency import run_together
 from riskloom.operators import behaviour, cleaning, monitoring
+from riskloom.operators.skew import has_heavy_key
 from riskloom.plans.clean_table import CLEAN_TABLE
-from riskloom.sources.records import row_counts
-from riskloom.sources.tables import read_csv, write_csv, write_table
+from riskloom.sources.records import row_counts, stack
+from riskloom.sources.tables import read_csv, write_bucketed, write_csv
 
 EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monitor_running_totals": partial(behaviour.running_totals, is_stored=True),
@@ -38,6 +40,15 @@ EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monitor_flag_versus_fraud": monitoring.flag_versus_fraud,
     "monitor_missed_fraud": monitoring.missed_fraud,
 }
+# The questions that are answered for each sender from that sender's rows alone.
+_BY_SENDER = (
+    "monitor_running_totals",
+    "monitor_amount_ranks",
+    "monitor_previous_amounts",
+    "monitor_structuring_days",
+    "monitor_sender_error_counts",
+)
+_BUCKET_ROWS = 1_000_000
 
 
 def run(raw: DataFrame, output: str) -> DataFrame:
@@ -45,13 +56,31 @@ def run(raw: DataFrame, output: str) -> DataFrame:
 
     The log is cleaned once, so all exports describe the same rows. The totals per sender, pair
     and hour are cached first, and Spark answers every question that starts from one of them out
-    of that cache. Returns the number of rows that each export holds when read back.
+    of that cache. The clean table is bucketed by sender, so questions about a sender's history
+    shuffle only the rows of accounts that are too busy for one task. Returns the number of rows
+    that each export holds when read back.
     """
-    spark = raw.sparkSession
-    clean = write_table(cleaning.clean(raw), f"{output}/{CLEAN_TABLE}")
+    spark, row_count = raw.sparkSession, raw.count()
+    is_busy = has_heavy_key(raw, "name_orig", row_count)
+    bucketed = _write_clean_table(raw, row_count, is_busy, f"{output}/{CLEAN_TABLE}")
+    # Read without its buckets, the table is split evenly over tasks, however busy a sender is.
+    clean = spark.read.schema(bucketed.schema).parquet(f"{output}/{CLEAN_TABLE}")
+
+    def by_sender(of_ordinary: Callable, of_busy: Callable) -> DataFrame:
+        if is_busy is None:
+            return of_ordinary(bucketed)
+        return stack([of_ordinary(bucketed.where(~is_busy)), of_busy(clean.where(is_busy))])
+
+    def answer_to(name: str) -> DataFrame:
+        question = EXPORTS[name]
+        if question is behaviour.amount_spikes:
+            totals = monitoring.per_sender(clean)
+            in_place = partial(behaviour.spikes_against, totals=totals, is_even=True)
+            return by_sender(in_place, question)
+        return by_sender(question, question) if name in _BY_SENDER else question(clean)
 
     def export(name: str) -> DataFrame:
-        answer, path = EXPORTS[name](clean), f"{output}/exports/{name}"
+        answer, path = answer_to(name), f"{output}/exports/{name}"
         write_csv(answer, path)
         return read_csv(spark, path, answer.schema, multi_line=True)
 
@@ -64,3 +93,16 @@ def run(raw: DataFrame, output: str) -> DataFrame:
         for totals in shared:
             totals.unpersist()
     return row_counts(dict(zip(EXPORTS, exported)), "export_name")
+
+
+def _write_clean_table(
+    raw: DataFrame, row_count: int, is_busy: Column | None, path: str
+) -> DataFrame:
+    """Copies share their sender, so one shuffle serves both to remove them and to fill buckets."""
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, math.ceil(row_count / _BUCKET_ROWS))
+    ordinary = raw if is_busy is None else raw.where(~is_busy)
+    clean = cleaning.clean(ordinary.repartition(buckets, "name_orig"))
+    if is_busy is not None:
+        clean = clean.union(cleaning.clean(raw.where(is_busy)))
+    return write_bucketed(clean, path, "name_orig", buckets)

@@ -57,6 +57,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """As ``write_table``, but grouping or joining the result by ``key`` needs no shuffle.
+
+    Spark learns of buckets only from a catalog, so the files are listed there for a moment as an
+    external table. To any other reader they are a plain Parquet table.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    # The catalog would look for a relative path inside the warehouse.
+    full_path = files.qualified(spark, path)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "overwrite", path=full_path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def append(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add rows to the Parquet table at ``path`` as a new ``load`` partition.
 
