@@ -7,10 +7,11 @@ wherever the table is divided.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,21 @@ class ShippedTerms:
     terms: np.ndarray
     unknown_word: int
 
+    @classmethod
+    def collect(cls, terms: DataFrame) -> "ShippedTerms":
+        """Fetch (key, term), in which the one null key stands for unknown words.
+
+        They are sorted by numpy, since Arrow's memory pool would hold on to every working copy.
+        """
+        table = terms.select(or_zero(F.col("key")).alias("key"), "term", F.isnull("key")).toArrow()
+        keys, values, is_unknown = (
+            np.concatenate([chunk.to_numpy(zero_copy_only=False) for chunk in column.chunks])
+            for column in table.columns
+        )
+        del table
+        order = np.lexsort([keys, is_unknown])
+        return cls(keys[order[:-1]], values[order[:-1]], int(values[order[-1]]))
+
     def totals(self, texts: pa.Array) -> pa.Array:
         """Per text, the sum of these terms and the number of words."""
         pairs, lengths = word_pairs(texts)
@@ -94,10 +110,7 @@ class TermTable:
         )
         graded = materialize(graded, "terms")
         lowest, rest_count = _lowest_shipped_grade(graded, max_shipped)
-        # Nulls sort last, which is where the term of unknown words is then found.
-        common = graded.where(F.col("grade") >= lowest).drop("grade").toArrow().sort_by("key")
-        keys, values = common["key"][:-1].combine_chunks(), common["term"].to_numpy()
-        shipped = ShippedTerms(keys.to_numpy(), values[:-1], int(values[-1]))
+        shipped = ShippedTerms.collect(graded.where(F.col("grade") >= lowest))
 
         stems = graded.where(F.col("grade") == _TOP_GRADE).select(
             key.alias("stem"), F.col("term").alias("of_stem")
@@ -111,7 +124,12 @@ class TermTable:
 
     def totals(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """(doc_id, *carried, total, words) for every row; a null text counts as empty."""
-        tally = apply_to_text(self.shipped.totals, "total long, words long", "text")
+        shared = self._shared_terms
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            return ShippedTerms(**shared.value).totals(texts)
+
+        tally = apply_to_text(kernel, "total long, words long", "text")
         rows = docs.select("doc_id", *carried, _digest(), tally.alias("_tally"))
         total = F.col("_tally.total")
         if self.rest_count:
@@ -124,9 +142,22 @@ class TermTable:
         summed = rows.withColumns({"total": total / _UNITS, "words": F.col("_tally.words")})
         return summed.drop("_digest", "_tally", "_rest")
 
+    @cached_property
+    def _shared_terms(self) -> Broadcast:
+        """One broadcast for all plans; a function that held the arrays would carry its own copy."""
+        return self.rest.sparkSession.sparkContext.broadcast(vars(self.shipped))
+
+    @cached_property
+    def _shared_filter(self) -> Broadcast:
+        return self.rest.sparkSession.sparkContext.broadcast(self.rest_filter.blocks)
+
     def _rest_totals(self, docs: DataFrame) -> DataFrame:
         """(_digest, _rest) once per distinct text with an expression that was not shipped."""
-        kernel = partial(self.shipped.others, wanted=self.rest_filter)
+        shared, blocks = self._shared_terms, self._shared_filter
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            return ShippedTerms(**shared.value).others(texts, KeyFilter(blocks.value))
+
         others = apply_to_text(kernel, "array<struct<key: long, uses: long>>", "text")
         wanted, like = (
             texts.select("doc_id", _digest(), others.alias("others")).select(
