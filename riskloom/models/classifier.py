@@ -4,6 +4,9 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +15,16 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_together
 from riskloom.functions import transactions
 from riskloom.functions.draws import uniform_draw
+from riskloom.models import histogram_forest, tree_walk
 from riskloom.models.binning import MAX_BINS, FeatureBins
 from riskloom.models.settings import ModelSettings
 from riskloom.sources.records import literal_table
 from riskloom.sources.workspace import Scratch
 
+# The tree code travels with the tasks, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(histogram_forest)
+cloudpickle.register_pickle_by_value(tree_walk)
+
 # Multiples of 1/64 add up without rounding, so the order in which tasks finish cannot tip a split.
 _WEIGHT_GRID = 64
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -25,6 +33,8 @@ _GROVES = 8
 _PARTITION_ROWS = 250_000
 # Each partition sends counts for every node, so the fuller trees of large tables get larger ones.
 _PARTITION_EXAMPLES = 500_000
+# Spark ML counts one example at a time, which pays only while there are few.
+_FEW_EXAMPLES = 50_000
 
 
 class Forest(RandomForestClassificationModel):
@@ -52,6 +62,49 @@ class Forest(RandomForestClassificationModel):
         ).copy(first.extractParamMap())
         return cls(forest.set(forest.numTrees(), len(trees)))
 
+    @classmethod
+    def of_nodes(cls, nodes: DataFrame, bins: FeatureBins, settings: ModelSettings) -> "Forest":
+        """The forest whose nodes ``histogram_forest`` grew on these bins.
+
+        Spark ML takes finished trees only from its files, so they replace those of a blank forest.
+        """
+        spark, is_leaf = nodes.sparkSession, F.col("left") < 0
+        edge = bins.upper_edge(F.col("feature"), F.col("limit"))
+        split = F.struct(
+            F.col("feature").alias("featureIndex"),
+            F.when(is_leaf, F.array()).otherwise(F.array(edge)).alias("leftCategoriesOrThreshold"),
+            F.lit(-1).alias("numCategories"),
+        )
+        node = F.struct(
+            "id",
+            (F.col("fraud") > F.col("legitimate")).cast("double").alias("prediction"),
+            "impurity",
+            F.array("legitimate", "fraud").alias("impurityStats"),
+            F.ceil(F.col("legitimate") + F.col("fraud")).alias("rawCount"),
+            "gain",
+            F.col("left").alias("leftChild"),
+            F.when(is_leaf, -1).otherwise(F.col("left") + 1).alias("rightChild"),
+            split.alias("split"),
+        )
+        one_example = spark.range(0, 1, 1, 1).select(
+            array_to_vector(F.array_repeat(F.lit(0.0), len(bins.edges))).alias("vector"),
+            F.lit(0.0).alias("label", metadata=_TWO_CLASSES),
+        )
+        trainer = _Trainer(
+            featuresCol="vector",
+            numTrees=settings.classifier_trees,
+            maxDepth=settings.classifier_depth,
+            seed=settings.seed,
+        )
+        with Scratch(spark, "forest") as scratch:
+            path = scratch.new_path()
+            trainer.fit(one_example).write().save(path)
+            # Without a shuffle, the planner would work out this small table itself, and slowly.
+            dealt = nodes.repartition("tree").withColumnRenamed("tree", "treeID")
+            stored = dealt.select("treeID", node.alias("nodeData"))
+            stored.write.parquet(f"{path}/data", mode="overwrite")
+            return cls.load_from(spark, path)
+
     def unbinned(self, spark: SparkSession, bins: FeatureBins) -> "Forest":
         """The forest that decides on features exactly as this one does on their bin numbers."""
         feature, limits = F.col("nodeData.split.featureIndex"), "split.leftCategoriesOrThreshold"
@@ -79,7 +132,8 @@ def fit(vectors: DataFrame, settings: ModelSettings) -> Forest:
 
     Where the rows fill more than one partition, those that no split could tell apart are first
     merged into weighted examples (see ``binning``). Every row still counts; the rows of an example
-    enter a tree's bootstrap sample together.
+    enter a tree's bootstrap sample together. Many examples are counted in blocks rather than one by
+    one (see ``histogram_forest``).
     """
     if settings.legitimate_share < 1:
         is_drawn = uniform_draw("legitimate", settings.seed, "txn_id") < settings.legitimate_share
@@ -107,11 +161,17 @@ def _grow_on_bins(
     spark = vectors.sparkSession
     with Scratch(spark, "examples") as scratch:
         merged = scratch.save(bins.merge(vectors))
-        partitions = math.ceil(scratch.count(merged) / _PARTITION_EXAMPLES)
+        count, weight = scratch.count(merged), class_weight * F.col("rows")
+        if count > _FEW_EXAMPLES and 0 < settings.classifier_depth <= tree_walk.MAX_DEPTH:
+            ticket = F.xxhash64("bins", "is_fraud", "part").alias("ticket")
+            examples = merged.select("bins", "is_fraud", weight.alias("weight"), ticket)
+            nodes = histogram_forest.grow(examples, count, len(bins.edges), settings)
+            return Forest.of_nodes(nodes, bins, settings)
+        partitions = math.ceil(count / _PARTITION_EXAMPLES)
         dealt = merged.repartition(partitions, *merged.columns).sortWithinPartitions(merged.columns)
         examples = dealt.withColumn("features", F.col("bins").cast("array<double>"))
         # Spark ML may set a bin aside for zero, which no bin number is.
-        forest = _grow(examples, class_weight * F.col("rows"), partitions, settings, MAX_BINS + 1)
+        forest = _grow(examples, weight, partitions, settings, MAX_BINS + 1)
     return forest.unbinned(spark, bins)
 
 
