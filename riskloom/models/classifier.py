@@ -1,7 +1,7 @@
 """The fraud classifier: Spark ML's random forest with balanced class weights."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import run_together
 from riskloom.functions import transactions
 from riskloom.functions.draws import uniform_draw
+from riskloom.functions.numeric import or_zero, ratio
 from riskloom.models import histogram_forest, tree_walk
 from riskloom.models.binning import MAX_BINS, FeatureBins
 from riskloom.models.settings import ModelSettings
@@ -44,6 +45,7 @@ class Forest(RandomForestClassificationModel):
     """
 
     trees = None
+    _vote: Callable[[str], Column] | None = None
 
     @classmethod
     def load_from(cls, spark: SparkSession, path: str) -> "Forest":
@@ -117,6 +119,53 @@ class Forest(RandomForestClassificationModel):
             nodes.write.parquet(f"{path}/data", mode="overwrite")
             return self.load_from(spark, path)
 
+    def fraud_probability(self, spark: SparkSession) -> Column:
+        """What ``transform`` gives for ``features``, to the last digit, a whole batch at a time."""
+        if self._vote is None:
+            walk, shares = _as_heaps(self._nodes(spark))
+
+            @F.arrow_udf("double")
+            def vote(features: pa.Array) -> pa.Array:
+                points = features.flatten().to_numpy().reshape(len(features), -1)
+                legitimate, fraud = walk.total(points.T, shares).T
+                return pa.array(fraud / (legitimate + fraud))
+
+            self._vote = vote
+        return self._vote("features")
+
+    def _nodes(self, spark: SparkSession) -> pa.Table:
+        """All nodes by tree and id, from Spark ML's files; asking the JVM for each is far slower."""
+        legitimate, fraud = (F.col("impurityStats")[label] for label in (0, 1))
+        with Scratch(spark, "forest") as scratch:
+            path = scratch.new_path()
+            self.write().save(path)
+            stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+            nodes = stored.select(
+                "treeID",
+                "id",
+                "leftChild",
+                "rightChild",
+                "split.featureIndex",
+                or_zero(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+                or_zero(ratio(legitimate, legitimate + fraud)).alias("legitimate"),
+                or_zero(ratio(fraud, legitimate + fraud)).alias("fraud"),
+            )
+            return nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+
+def _as_heaps(nodes: pa.Table) -> tuple[tree_walk.TreeWalk, np.ndarray]:
+    """The walk through the trees, and both classes' shares at each of their bottom places."""
+    _, ids, left, right, features, thresholds, *shares = (part.to_numpy() for part in nodes.columns)
+    own = np.arange(len(ids))
+    children = np.stack([np.where(side < 0, own, own - ids + side) for side in (left, right)], 1)
+    # The roots also fill place 0 of the heaps, which is unused.
+    levels = [np.flatnonzero(ids == 0)[:, None]] * 2
+    while (left[levels[-1]] >= 0).any():
+        levels.append(children[levels[-1]].reshape(len(levels[0]), -1))
+    heaps = np.hstack(levels[:-1])
+    walk = tree_walk.TreeWalk(features[heaps], thresholds[heaps], len(levels) - 2)
+    return walk, np.stack(shares, 1)[levels[-1]]
+
 
 class _Trainer(RandomForestClassifier):
     def _create_model(self, java_model) -> Forest:
@@ -220,6 +269,9 @@ def _grow(
 
 def with_probability(forest: Forest, vectors: DataFrame) -> DataFrame:
     """Add ``fraud_probability`` to transactions that carry ``features``."""
+    if forest.getMaxDepth() <= tree_walk.MAX_DEPTH:
+        probability = forest.fraud_probability(vectors.sparkSession)
+        return vectors.withColumn("fraud_probability", probability)
     ordered = similar_rows_together(vectors)
     predicted = forest.transform(ordered.withColumn("vector", array_to_vector("features")))
     return predicted.select(
