@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import uniform_draw
-from riskloom.models import isolation_tree
+from riskloom.models import isolation_tree, tree_walk
 from riskloom.models.settings import ModelSettings
 from riskloom.sources.records import literal_table
 from riskloom.sources.tables import write_table
 
 # The tree code travels with the tasks, so executors need numpy and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(isolation_tree)
+cloudpickle.register_pickle_by_value(tree_walk)
 
 _TREE_SCHEMA = (
     "tree int, sample_size int, "
@@ -54,15 +55,13 @@ class IsolationForest:
 
     def with_score(self, vectors: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` in (0, 1]: the fewer splits isolate a row, the higher it is."""
-        trees = self.trees
-        usual_total = len(trees) * max(isolation_tree.expected_depth(self.sample_size), 1.0)
+        total_lengths = isolation_tree.total_lengths(self.trees)
+        usual_total = len(self.trees) * max(isolation_tree.expected_depth(self.sample_size), 1.0)
 
         @F.arrow_udf("double")
         def anomaly_score(features: pa.Array) -> pa.Array:
             points = features.flatten().to_numpy().reshape(len(features), -1)
-            columns = np.ascontiguousarray(points.T)
-            total = sum(isolation_tree.path_lengths(columns, *tree) for tree in trees)
-            return pa.array(np.exp2(-total / usual_total))
+            return pa.array(np.exp2(-total_lengths(points.T) / usual_total))
 
         return vectors.withColumn("anomaly_score", anomaly_score("features"))
 

@@ -4,8 +4,12 @@ A tree is stored as a complete binary heap: node ``i`` has the children ``2i`` a
 Every row then takes the same number of steps, so a whole batch walks down at once.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 
+from riskloom.models.tree_walk import TreeWalk
+
 
 def expected_depth(size: int) -> float:
     """How many random splits it takes on average to isolate one of ``size`` points."""
@@ -43,14 +47,16 @@ def grow(points: np.ndarray, height: int, random: np.random.Generator) -> tuple[
     return features, thresholds, lengths
 
 
+def total_lengths(trees: Sequence[tuple[np.ndarray, ...]]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points, with one row per feature, to their summed path lengths."""
+    features, thresholds, lengths = map(np.stack, zip(*trees))
+    height = lengths.shape[1].bit_length() - 1
+    walk = TreeWalk(np.where(thresholds < np.inf, features, -1), thresholds, height)
+    return lambda columns: walk.total(columns, lengths)
+
+
 def path_lengths(
     columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """The path length of every point in one tree; ``columns`` has one row per feature."""
-    width, point_count = len(lengths), columns.shape[1]
-    points, column_starts = np.arange(point_count), features * point_count
-    nodes = np.ones(point_count, np.intp)
-    for _ in range(width.bit_length() - 1):
-        above = columns.take(column_starts.take(nodes) + points) > thresholds.take(nodes)
-        nodes += nodes + above
-    return lengths.take(nodes - width)
+    return total_lengths([(features, thresholds, lengths)])(columns)
