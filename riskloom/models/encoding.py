@@ -1,9 +1,12 @@
 """Turning transactions into the fixed-length number arrays that the models read."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,11 +91,14 @@ class Scaler:
     @classmethod
     def fit(cls, vectors: DataFrame) -> "Scaler":
         """Measure every feature in one pass. Without rows, the scaler has no entries."""
-        is_constant = F.min("value") == F.max("value")
-        entries = vectors.select(F.posexplode("features").alias("position", "value"))
-        per_feature = entries.groupBy("position").agg(
-            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-            F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")).alias("scale"),
+        size, mean, same_feature = F.col("size"), F.col("mean"), Window.partitionBy("position")
+        overall = F.sum(size * mean).over(same_feature) / F.sum(size).over(same_feature)
+        parts = _batch_moments(vectors).withColumn("overall", overall)
+        variance = F.sum(F.col("squares") + size * (mean - F.col("overall")) ** 2) / F.sum(size)
+        is_constant = F.min("low") == F.max("high")
+        per_feature = parts.groupBy("position").agg(
+            F.when(is_constant, F.min("low")).otherwise(F.min("overall")).alias("mean"),
+            F.when(is_constant, 1.0).otherwise(F.sqrt(variance)).alias("scale"),
         )
         measured = sorted(per_feature.collect())
         return cls(tuple(row.mean for row in measured), tuple(row.scale for row in measured))
@@ -106,11 +112,18 @@ class Scaler:
         return Scaler(shorten(self.means), shorten(self.scales))
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Standardise ``features``."""
-        means, scales = constant_array(self.means, "double"), constant_array(self.scales, "double")
-        centred = F.zip_with("features", means, lambda value, mean: value - mean)
-        scaled = F.zip_with(centred, scales, lambda value, scale: value / scale)
-        return vectors.withColumn("features", scaled)
+        """Standardise ``features``. A scaler without entries makes every one null."""
+        means, scales = np.array(self.means), np.array(self.scales)
+
+        @F.arrow_udf("array<double>")
+        def standardise(features: pa.Array) -> pa.Array:
+            points = features.flatten().to_numpy().reshape(len(features), -1)
+            starts = np.arange(0, points.size + 1, points.shape[1], dtype=np.int32)
+            if not len(means):
+                return pa.ListArray.from_arrays(starts, pa.nulls(points.size, pa.float64()))
+            return pa.ListArray.from_arrays(starts, ((points - means) / scales).ravel())
+
+        return vectors.withColumn("features", standardise("features"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the means and scales as JSON."""
@@ -120,3 +133,19 @@ class Scaler:
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
         """Read a saved scaler."""
         return cls(*map(tuple, read_record(spark, path, _SCALER_RECORD).first()))
+
+
+def _batch_moments(vectors: DataFrame) -> DataFrame:
+    """Per batch of rows and feature: its size, mean, sum of squared deviations and extremes."""
+    fields = ["size", "mean", "squares", "low", "high"]
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch["features"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+            sizes = np.full(len(columns), float(len(batch)))
+            moments = [sizes, columns.mean(1), columns.var(1) * sizes]
+            cells = [np.arange(len(columns)), *moments, columns.min(1), columns.max(1)]
+            yield pa.record_batch(cells, ["position", *fields])
+
+    schema = ", ".join(["position long", *(f"{field} double" for field in fields)])
+    return vectors.select("features").mapInArrow(summarise, schema)
