@@ -134,7 +134,7 @@ class Forest(RandomForestClassificationModel):
         return self._vote("features")
 
     def _nodes(self, spark: SparkSession) -> pa.Table:
-        """All nodes by tree and id, from Spark ML's files; asking the JVM for each is far slower."""
+        """All nodes by tree and id, from Spark ML's files; asking for each is far slower."""
         legitimate, fraud = (F.col("impurityStats")[label] for label in (0, 1))
         with Scratch(spark, "forest") as scratch:
             path = scratch.new_path()

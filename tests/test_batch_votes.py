@@ -27,3 +27,10 @@ def test_batches_get_exactly_the_probabilities_of_spark_ml(vectors, depth, monke
         monkeypatch.setattr(forest, "transform", None)
     found = classifier.with_probability(forest, vectors).select("txn_id", "fraud_probability")
     assert dict(found.collect()) == dict(expected.collect())
+
+
+def test_later_batches_reuse_the_trees_that_the_first_one_read(vectors, monkeypatch):
+    forest = classifier.fit(vectors, SMALL_MODELS)
+    first = classifier.with_probability(forest, vectors).take(100)
+    monkeypatch.setattr(forest, "_nodes", None)
+    assert classifier.with_probability(forest, vectors).take(100) == first
