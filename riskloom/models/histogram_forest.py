@@ -5,6 +5,9 @@ the features for each node, and the split with the largest decrease in Gini impu
 the class weights per node, feature and bin, a block of examples at a time; Spark then brings each
 tree's sums together, and only the chosen splits reach the driver.
 
+Most splits set only a few examples apart. So each level's sums are stored, and the next level adds
+up only the smaller child of each split: the sums of the other are what is left of their parent's.
+
 Draws are hashes of the examples and the sums are exact, so the forest does not depend on how the
 examples are partitioned.
 """
@@ -13,36 +16,52 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models.binning import MAX_BINS
 from riskloom.models.settings import ModelSettings
 from riskloom.models.tree_walk import TreeWalk
+from riskloom.sources.workspace import Scratch
 
 _TASK_EXAMPLES = 1_000_000
-_BATCHES_PER_BLOCK = 4
+_BLOCK_EXAMPLES = 65_000
+# So many examples are added up at once, which keeps their cells in the processor's cache.
+_STRETCH_EXAMPLES = 3_000
 _DRAW_BITS = 16
-_BLOCKS = "bins binary, labels binary, weights binary, tickets binary"
-_SUMS = "tree long, cells binary, weights binary"
-_SPLITS = "tree long, node long, feature long, limit long, children array<double>"
+# Flags that form more patterns than this are counted one by one, like any other feature.
+_MAX_PATTERNS = 4096
+_BLOCKS = "bins binary, labels binary, weights binary, tickets binary, top_bins array<long>"
+_SUMS = "tree long, of_parents boolean, cells binary, weights binary"
+_SPLITS = "node array<long>, feature array<long>, limit array<long>, children array<double>"
 
 
 @dataclass(frozen=True)
 class _Tree:
-    """The hash that draws a tree's sample, its nodes to split next and their choice of features."""
+    """The hash that draws a tree's sample, its nodes to split next and their choice of features.
+
+    ``counted`` are the nodes whose examples are added up, and ``parents`` those of the level before
+    whose sums are stored. All nodes are ascending places within their level.
+    """
 
     multiplier: np.uint64
     open_nodes: np.ndarray
     candidates: np.ndarray
+    counted: np.ndarray
+    parents: np.ndarray
+
 
-    @property
-    def sums_shape(self) -> tuple[int, ...]:
-        """Candidate feature, open node, class, bin."""
-        return (*self.candidates.shape, 2, MAX_BINS)
+class _Cells:
+    """The ``numbers`` by feature, class and bin of a node's sums. Unused bins share an empty 0."""
+
+    def __init__(self, top_bins: np.ndarray):
+        is_used = np.repeat(np.arange(MAX_BINS) < top_bins[:, None, None], 2, axis=1)
+        self.numbers = is_used.cumsum(dtype=np.int32).reshape(is_used.shape) * is_used
+        self.count = int(is_used.sum()) + 1
+        self.is_flag = top_bins <= 2
 
 
 def grow(
@@ -50,6 +69,8 @@ def grow(
 ) -> DataFrame:
     """The nodes of all trees, from examples with ``bins``, ``is_fraud``, ``weight`` and ``ticket``.
 
+    The weights must add up without rounding, as multiples of a power of two do.
+
     A node has its ``tree``, its ``id``, the weights ``legitimate`` and ``fraud``, its ``impurity``
     and ``gain``. Rows with a bin of ``feature`` up to ``limit`` go to the node ``left`` and others
     to the next one; for a leaf, ``left`` is -1.
@@ -62,29 +83,41 @@ def grow(
     limits = np.full(features.shape, MAX_BINS, np.int8)
     weights = np.zeros((len(features), 2 << depth, 2))
     multipliers = random.integers(1 << 64, size=len(features), dtype=np.uint64) | np.uint64(1)
+    mean_weights = dict(examples.groupBy("is_fraud").avg("weight").collect())
+    examples_per_weight = 1 / np.array([mean_weights.get(label) or 1 for label in (0, 1)])
+
+    def open_nodes(number: int, level: int) -> np.ndarray:
+        is_mixed = (weights[number, 1 << level : 2 << level] > 0).all(axis=1)
+        return np.flatnonzero(is_mixed | (level == 0))
 
-    def with_candidates(multiplier: np.uint64, is_open: np.ndarray) -> _Tree:
-        shuffled = random.random((feature_count, is_open.sum())).argsort(axis=0)
-        candidates = shuffled[: math.ceil(math.sqrt(feature_count))].copy()
-        return _Tree(multiplier, np.flatnonzero(is_open), candidates)
+    def at_level(number: int, level: int) -> _Tree:
+        nodes = open_nodes(number, level)
+        shuffled = random.random((feature_count, len(nodes))).argsort(axis=0)
+        candidates = shuffled[: math.ceil(math.sqrt(feature_count))].astype(np.int32)
+        if level == 0:
+            return _Tree(multipliers[number], nodes, candidates, nodes, nodes[:0])
+        sizes = weights[number, 1 << level : 2 << level] @ examples_per_weight
+        left = np.unique(nodes & ~1)
+        smaller = left + (sizes[left + 1] < sizes[left])
+        return _Tree(multipliers[number], nodes, candidates, smaller, open_nodes(number, level - 1))
 
     blocks = examples.repartition(tasks, "ticket").mapInArrow(_pack, _BLOCKS).persist()
     try:
-        for level in range(depth):
-            is_open = (weights[:, 1 << level : 2 << level] > 0).all(axis=2) | (level == 0)
-            if not is_open.any():
-                break
-            walk = TreeWalk(features, limits, level)
-            trees = list(map(with_candidates, multipliers, is_open))
-            sums = blocks.mapInArrow(partial(_add_up, walk, trees, level), _SUMS)
-            splits = _best_splits(sums.repartition(cores, "tree"), trees).toArrow()
-            number, node = splits["tree"].to_numpy(), splits["node"].to_numpy() + (1 << level)
-            children = splits["children"].combine_chunks().flatten().to_numpy().reshape(-1, 2, 2)
-            features[number, node], limits[number, node] = splits["feature"], splits["limit"]
-            weights[number, node] = children.sum(axis=1)
-            is_split = features[number, node, None] >= 0
-            for side in (0, 1):
-                weights[number, 2 * node + side] = children[:, side] * is_split
+        top_bins = blocks.select(F.posexplode("top_bins")).groupBy("pos").max("col").collect()
+        cells, stored = _Cells(np.array([top for _, top in sorted(top_bins)])), None
+        with Scratch(spark, "node-sums") as scratch:
+            for level in range(depth):
+                trees = [at_level(number, level) for number in range(len(features))]
+                if not any(len(tree.open_nodes) for tree in trees):
+                    break
+                walk = TreeWalk(features, limits, level)
+                sums = blocks.mapInArrow(partial(_add_up, walk, trees, cells), _SUMS)
+                if (parents := stored) is not None:
+                    sums = sums.union(parents.select(sums.columns))
+                stored = scratch.save(_best_splits(sums.repartition(cores, "tree"), trees, cells))
+                if parents is not None:
+                    scratch.drop(parents)
+                _enter_splits(stored, level, features, limits, weights)
     finally:
         blocks.unpersist()
     _prune(features, weights)
@@ -92,70 +125,125 @@ def grow(
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of examples, with its bins laid out feature by feature."""
-    while stretch := list(islice(batches, _BATCHES_PER_BLOCK)):
-        table = pa.Table.from_batches(stretch)
-        bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        labels = table["is_fraud"].to_numpy().astype(np.int8)
-        arrays = bins.T, labels, table["weight"].to_numpy(), table["ticket"].to_numpy()
-        columns = [[array.tobytes()] for array in arrays]
-        yield pa.record_batch(columns, ["bins", "labels", "weights", "tickets"])
+    """One row per block of examples, with its bins laid out feature by feature.
+
+    The task's examples are sorted by class and then by the coarsest features, so that those of one
+    block reach few nodes.
+    """
+    if not (batches := list(batches)):
+        return
+    table = pa.Table.from_batches(batches)
+    bins = table["bins"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).T.copy()
+    labels, top_bins = table["is_fraud"].to_numpy().astype(np.int8), bins.max(axis=1)
+    arrays = bins, labels, table["weight"].to_numpy(), table["ticket"].to_numpy()
+    order = np.lexsort([*bins[top_bins.argsort(kind="stable")[::-1]], labels])
+    for block in np.array_split(order, math.ceil(len(order) / _BLOCK_EXAMPLES)):
+        columns = [[array.take(block, -1).tobytes()] for array in arrays] + [[top_bins.tolist()]]
+        yield pa.record_batch(columns, ["bins", "labels", "weights", "tickets", "top_bins"])
 
 
 def _add_up(
-    walk: TreeWalk, trees: Sequence[_Tree], level: int, batches: Iterator[pa.RecordBatch]
+    walk: TreeWalk, trees: Sequence[_Tree], cells: _Cells, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each tree, the non-zero sums of this task's part of its bootstrap sample."""
-    kinds = np.int8, np.int8, np.float64, np.uint64
-    blocks = [
-        list(map(np.frombuffer, block.values(), kinds))
-        for batch in batches
-        for block in batch.to_pylist()
-    ]
+    """For each tree's counted nodes, the non-zero sums of this task's part of its sample."""
+    blocks = [_Block(row, cells) for batch in batches for row in batch.to_pylist()]
     poisson_shares = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
     copies = np.searchsorted(poisson_shares * (1 << _DRAW_BITS), np.arange(1 << _DRAW_BITS) + 0.5)
-    copies, first_drawn = copies.astype(np.int8), np.count_nonzero(copies == 0)
-    compared = [walk.compare(bins.reshape(-1, len(labels))) for bins, labels, *_ in blocks]
+    copies = copies.astype(np.int8)
+    compared = [walk.compare(block.bins) for block in blocks]
     for number, tree in enumerate(trees):
-        if not (blocks and len(tree.open_nodes)):
+        if not (blocks and len(tree.counted)):
             continue
-        sums = np.zeros(tree.sums_shape).reshape(len(tree.candidates), -1)
-        slots = np.full(1 << level, -1, np.int16)
-        slots[tree.open_nodes] = np.arange(len(tree.open_nodes))
-        for (bins, labels, weights, tickets), above in zip(blocks, compared):
-            draws = (tickets * tree.multiplier >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-            slot = _at(slots, walk.places(number, above)[: len(labels)])
-            points = np.flatnonzero((slot >= 0) & (draws >= first_drawn))
-            slot = _at(slot, points).astype(np.intp)
-            drawn = _at(weights, points) * _at(copies, _at(draws, points))
-            before_first_bin = slot * (2 * MAX_BINS) + (_at(labels, points) * MAX_BINS - 1)
-            for totals, starts in zip(sums, tree.candidates * len(labels)):
-                cells = _at(starts, slot)
-                cells += points
-                np.add(before_first_bin, _at(bins, cells), out=cells)
-                totals += np.bincount(cells, drawn, len(totals))
-        cells = np.flatnonzero(sums > 0).astype(np.int32)
-        columns = [[number], [cells.tobytes()], [sums.take(cells).tobytes()]]
-        yield pa.record_batch(columns, ["tree", "cells", "weights"])
+        sums = np.zeros((len(tree.counted), cells.count))
+        for block, above in zip(blocks, compared):
+            slots, sets = walk.reaching(number, above, len(block.weights), tree.counted)
+            if len(slots):
+                sums[slots] += block.sums(sets, tree.multiplier, copies)
+        yield pa.RecordBatch.from_pylist([{"tree": number, "of_parents": False, **_sparse(sums)}])
+
+
+class _Block:
+    """A packed block, with the cells that each of its examples adds to.
+
+    Most features are flags with two bins, such as the type indicators, and together they form few
+    patterns. An example adds to one extra cell for its pattern instead of a cell for every flag.
+    """
+
+    def __init__(self, row: dict, cells: _Cells):
+        labels = np.frombuffer(row["labels"], np.int8)
+        self.bins = np.frombuffer(row["bins"], np.int8).reshape(-1, len(labels))
+        self.weights = np.frombuffer(row["weights"])
+        self._tickets = np.frombuffer(row["tickets"], np.uint64)
+
+        def cells_of(features: np.ndarray, points: np.ndarray | slice) -> np.ndarray:
+            bins = self.bins[features][:, points].T
+            return cells.numbers[features, labels[points, None], bins - 1]
+
+        # The block is sorted by class and flags, so each pattern is one stretch of examples.
+        marks = np.vstack([labels, self.bins[cells.is_flag]])
+        is_first = np.diff(marks, prepend=np.int8(-1)).any(axis=0)
+        is_bundled = cells.is_flag & (is_first.sum() <= _MAX_PATTERNS)
+        is_first[1:] &= is_bundled.any()
+        members = cells_of(np.flatnonzero(is_bundled), np.flatnonzero(is_first))
+        self._flag_cells = np.unique(members)
+        self._patterns = np.zeros((len(members), len(self._flag_cells)))
+        np.put_along_axis(self._patterns, self._flag_cells.searchsorted(members), 1, axis=1)
+        pattern_cells = is_first.cumsum(dtype=np.int32) + (cells.count - 1)
+        own_cells = cells_of(np.flatnonzero(~is_bundled), slice(None))
+        self._cells = np.ascontiguousarray(np.column_stack([own_cells, pattern_cells]))
+        self._cell_count = cells.count
+
+    def sums(self, sets: np.ndarray, multiplier: np.uint64, copies: np.ndarray) -> np.ndarray:
+        """Per bit set of examples and cell: their weight, times their ``copies`` in the sample."""
+        which, points = _members(sets)
+        draws = _at(self._tickets, points) * multiplier >> np.uint64(64 - _DRAW_BITS)
+        times = _at(copies, draws.view(np.int64))
+        drawn = np.flatnonzero(times > 0)
+        which, points, times = (_at(values, drawn) for values in (which, points, times))
+        width, additions = self._cell_count + len(self._patterns), self._cells.shape[1]
+        weights, sums = _at(self.weights, points) * times, np.zeros((len(sets), width))
+        for start in range(0, len(points), _STRETCH_EXAMPLES):
+            stretch, first = slice(start, start + _STRETCH_EXAMPLES), which[start]
+            cells = np.repeat((which[stretch] - first) * width, additions)
+            cells += _at(self._cells, points[stretch]).ravel()
+            added = np.bincount(cells, np.repeat(weights[stretch], additions))
+            sums[first:].ravel()[: len(added)] += added
+        sums[:, self._flag_cells] = sums[:, self._cell_count :] @ self._patterns
+        return sums[:, : self._cell_count]
+
+
+def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every bit that is set, the number of its bit set and its position there."""
+    words = np.flatnonzero(sets != 0)
+    bits = np.unpackbits(_at(sets.ravel(), words).view(np.uint8), bitorder="little")
+    bits = np.flatnonzero(bits.view(bool))
+    (which, word), source = np.divmod(words, sets.shape[1]), bits >> 6
+    return _at(which, source), _at(word << 6, source) + (bits & 63)
 
 
 def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]`` without the cost of checking the bounds."""
-    return values.take(positions, mode="clip")
+    return values.take(positions, 0, mode="clip")
+
+
+def _sparse(sums: np.ndarray) -> dict[str, bytes]:
+    """The ``cells`` of the non-zero sums and their ``weights``."""
+    cells = np.flatnonzero(sums > 0).astype(np.int32)
+    return {"cells": cells.tobytes(), "weights": _at(sums.ravel(), cells).tobytes()}
 
 
-def _best_splits(partial_sums: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
-    """Each open node's split and its children's class weights; the feature is -1 if none gains."""
+def _best_splits(partial_sums: DataFrame, trees: Sequence[_Tree], cells: _Cells) -> DataFrame:
+    """Per tree: the sums of its open nodes, their splits and their children's class weights.
+
+    The feature is -1 where none gains.
+    """
 
     def choose(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = key[0].as_py()
         tree = trees[number]
-        sums = np.zeros(tree.sums_shape)
-        for batch in parts:
-            for part in batch.to_pylist():
-                cells = np.frombuffer(part["cells"], np.int32)
-                sums.ravel()[cells] += np.frombuffer(part["weights"])
-        slots = np.arange(len(tree.open_nodes))
+        whole, slots = _open_sums(tree, cells, parts), np.arange(len(tree.open_nodes))
+        # Candidate feature, open node, class, bin.
+        sums = whole[slots[:, None, None], cells.numbers[tree.candidates]]
         left = sums.cumsum(axis=3).transpose(2, 1, 0, 3).reshape(2, len(slots), -1)
         right = left[:, :, -1:] - left
         # Within a node, this is in proportion to the decrease in Gini impurity.
@@ -163,17 +251,46 @@ def _best_splits(partial_sums: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
         merit = contrast**2 / np.where(sizes > 0, sizes, 1)
         best = merit.argmax(axis=1)
         gains = merit[slots, best] > 0
-        children = np.concatenate([left[:, slots, best], right[:, slots, best]]).T
-        columns = {
-            "tree": np.full(len(slots), number),
+        splits = {
             "node": tree.open_nodes,
-            "feature": np.where(gains, tree.candidates[best // MAX_BINS, slots], -1),
+            "feature": np.where(gains, tree.candidates[best // MAX_BINS, slots].astype(int), -1),
             "limit": np.where(gains, best % MAX_BINS + 1, MAX_BINS),
-            "children": children.tolist(),
+            "children": np.concatenate([left[:, slots, best], right[:, slots, best]]).T.ravel(),
         }
-        yield pa.RecordBatch.from_pydict(columns)
+        row = {"tree": number, "of_parents": True, **_sparse(whole), **splits}
+        yield pa.RecordBatch.from_pylist([row])
+
+    return partial_sums.groupBy("tree").applyInArrow(choose, f"{_SUMS}, {_SPLITS}")
+
 
-    return partial_sums.groupBy("tree").applyInArrow(choose, _SPLITS)
+def _open_sums(tree: _Tree, cells: _Cells, parts: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The sums of each open node: as counted, or its parent's less those of its sibling."""
+    counted, parents = (np.zeros((len(own), cells.count)) for own in (tree.counted, tree.parents))
+    for batch in parts:
+        for part in batch.to_pylist():
+            sums = (parents if part["of_parents"] else counted).ravel()
+            sums[np.frombuffer(part["cells"], np.int32)] += np.frombuffer(part["weights"])
+    pairs = np.searchsorted(tree.counted // 2, tree.open_nodes // 2)
+    sums, is_rest = counted[pairs], tree.counted[pairs] != tree.open_nodes
+    above = tree.parents.searchsorted(tree.open_nodes[is_rest] // 2)
+    sums[is_rest] = parents[above] - sums[is_rest]
+    return sums
+
+
+def _enter_splits(
+    chosen: DataFrame, level: int, features: np.ndarray, limits: np.ndarray, weights: np.ndarray
+) -> None:
+    """Write a level's splits and the class weights of their children into the heaps."""
+    numbers = F.array_repeat("tree", F.size("node"))
+    splits = chosen.select(numbers, "node", "feature", "limit", "children").toArrow()
+    number, place, feature, limit, children = (
+        column.combine_chunks().flatten().to_numpy() for column in splits.columns
+    )
+    node, children = place + (1 << level), children.reshape(-1, 2, 2)
+    features[number, node], limits[number, node] = feature, limit
+    weights[number, node] = children.sum(axis=1)
+    for side in (0, 1):
+        weights[number, 2 * node + side] = children[:, side] * (feature[:, None] >= 0)
 
 
 def _prune(features: np.ndarray, weights: np.ndarray) -> None:

@@ -31,7 +31,7 @@ class TreeWalk:
             numbers[asked == feature] = self._question_count + ranks
             self._edges[feature] = edges
             self._question_count += len(edges)
-        questions = np.full(features.shape, -1)
+        self._questions = questions = np.full(features.shape, -1, np.int32)
         questions[splits] = numbers
         self._depth, self._routes = depth, [_route(tree, depth) for tree in questions]
 
@@ -52,13 +52,8 @@ class TreeWalk:
         turns = np.zeros((self._depth, above.shape[1]), _WORD)
         reached = ~turns[:1]
         for turn, (sources, questions) in zip(turns, self._routes[tree]):
-            left, right = children = np.empty((2, len(sources), len(turn)), _WORD)
-            reached.take(sources, 0, left, "clip")
-            above.take(questions, 0, right, "clip")
-            right &= left
-            left ^= right
-            np.bitwise_or.reduce(right, out=turn)
-            reached = children.reshape(-1, len(turn))
+            reached = _split(reached, sources, above, questions)
+            np.bitwise_or.reduce(reached[len(sources) :], out=turn)
         # With a byte for every row, eight levels can be shifted together without a carry.
         spread = np.unpackbits(turns.view(np.uint8), axis=1, bitorder="little").view(_WORD)
         places = np.zeros(64 * above.shape[1], np.min_scalar_type(1 << self._depth))
@@ -69,6 +64,25 @@ class TreeWalk:
             places += np.bitwise_or.reduce(levels).view(np.uint8)
         return places
 
+    def reaching(
+        self, tree: int, above: np.ndarray, count: int, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``wanted`` places any of the ``count`` rows reach, and the rows' bit sets.
+
+        The places ascend and are children of splits. Branches without a row are not followed.
+        """
+        nodes, reached = np.ones(1, np.intp), ~np.zeros((1, above.shape[1]), _WORD)
+        reached[0, -1] = (1 << count % 64) - 1
+        for _ in range(self._depth):
+            questions = self._questions[tree].take(nodes)
+            [sources] = np.logical_and(questions >= 0, reached.max(axis=1)).nonzero()
+            reached, left = _split(reached, sources, above, questions[sources]), 2 * nodes[sources]
+            nodes = np.concatenate([left, left + 1])
+        places = nodes - (1 << self._depth)
+        slots = wanted.searchsorted(places)
+        is_found = np.logical_and(wanted.take(slots, mode="clip") == places, reached.max(axis=1))
+        return slots[is_found], reached[is_found]
+
     def total(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For each row, the sum over the trees of their value at the place where it ends."""
         above, count = self.compare(columns), columns.shape[1]
@@ -78,6 +92,18 @@ class TreeWalk:
         return total
 
 
+def _split(
+    reached: np.ndarray, sources: np.ndarray, above: np.ndarray, questions: np.ndarray
+) -> np.ndarray:
+    """The bit sets of the children of ``reached[sources]``, left ones first."""
+    left, right = children = np.empty((2, len(sources), above.shape[1]), _WORD)
+    reached.take(sources, 0, left, "clip")
+    above.take(questions, 0, right, "clip")
+    right &= left
+    left ^= right
+    return children.reshape(-1, above.shape[1])
+
+
 def _route(questions: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per level: which children of the level before split, left ones first, and by what."""
     route, nodes = [], np.ones(1, np.intp)

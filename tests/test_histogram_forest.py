@@ -48,6 +48,65 @@ def test_the_forest_depends_on_neither_layout_nor_cores(examples, monkeypatch):
     assert forests[0] == forests[1]
 
 
+@pytest.fixture(scope="module")
+def flagged(examples):
+    """The same with six rare flags, one of which rules fraud out, and a constant feature."""
+    flags = [f"tinyint(if(pmod(hash(ticket, {n}), 12) = 0, 2, 1))" for n in range(6)]
+    wider = examples.withColumn("bins", F.expr(f"concat(bins, array({', '.join(flags)}, 1Y))"))
+    return wider.withColumn("is_fraud", F.expr("if(bins[2] = 2, 0, is_fraud)"))
+
+
+def test_adding_up_the_smaller_children_gives_the_best_splits_of_both(flagged, monkeypatch):
+    levels, heaps, choose = [], [], histogram_forest._best_splits
+    node_table = histogram_forest._node_table
+
+    def note_level(sums, trees, *rest):
+        levels.append(trees)
+        return choose(sums, trees, *rest)
+
+    def note_heaps(*grown):
+        heaps.extend(grown)
+        return node_table(*grown)
+
+    monkeypatch.setattr(histogram_forest, "_best_splits", note_level)
+    monkeypatch.setattr(histogram_forest, "_node_table", note_heaps)
+    monkeypatch.setattr(histogram_forest, "_prune", lambda *_: None)
+    histogram_forest.grow(flagged, ROWS, 9, SMALL_MODELS)
+
+    bins, labels, weights, tickets = map(np.array, zip(*flagged.collect()))
+    poisson_shares = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+    visits = []
+    for number, (features, limits, class_weights) in enumerate(zip(*heaps)):
+        draws = tickets.view(np.uint64) * levels[0][number].multiplier >> np.uint64(48)
+        drawn = weights * poisson_shares.searchsorted((draws + 0.5) / 65_536)
+        by_class, nodes = np.eye(2)[labels] * drawn[:, None], np.ones(ROWS, int)
+        for level, trees in enumerate(levels):
+            tree = trees[number]
+            visits.append(np.isin(nodes, tree.counted + (1 << level)).sum())
+            for node, candidates in zip(tree.open_nodes + (1 << level), tree.candidates.T):
+                own_bins, own = bins[nodes == node], by_class[nodes == node]
+                splits = [own_bins[:, n] <= limit for n in candidates for limit in range(1, 33)]
+                chosen = disorder(own, own_bins[:, features[node]] <= limits[node])
+                assert class_weights[node].tolist() == own.sum(0).tolist()
+                assert chosen == pytest.approx(min(disorder(own, split) for split in splits))
+            nodes = 2 * nodes + (bins[np.arange(ROWS), features[nodes]] > limits[nodes])
+    assert np.mean(visits) < ROWS / 2
+
+
+def disorder(class_weights, goes_left):
+    """The Gini impurities of both sides of a split, each times its weight."""
+    sides = [side @ class_weights for side in (goes_left, ~goes_left)]
+    return sum(2 * side.prod() / side.sum() for side in sides if side.any())
+
+
+def test_flags_count_the_same_together_and_one_by_one(flagged, monkeypatch):
+    together = histogram_forest.grow(flagged, ROWS, 9, SMALL_MODELS).collect()
+    monkeypatch.setattr(histogram_forest, "_MAX_PATTERNS", 1)
+    monkeypatch.setattr(histogram_forest, "_BLOCK_EXAMPLES", 640)
+    monkeypatch.setattr(histogram_forest, "_STRETCH_EXAMPLES", 50)
+    assert histogram_forest.grow(flagged, ROWS, 9, SMALL_MODELS).collect() == together
+
+
 def test_a_single_class_gives_trees_of_one_leaf(examples):
     grown = histogram_forest.grow(examples.where("is_fraud = 1"), ROWS, 2, SMALL_MODELS).collect()
     assert len(grown) == SMALL_MODELS.classifier_trees
