@@ -10,6 +10,8 @@ import numpy as np
 # A heap doubles with every level, whether or not the tree fills it.
 MAX_DEPTH = 14
 
+# Up to so many thresholds, comparing with each is cheaper than ranking the rows among them.
+_FEW_EDGES = 32
 _WORD = np.dtype("<u8")
 _SHIFTS = np.arange(8, dtype=_WORD)[::-1, None]
 
@@ -39,11 +41,16 @@ class TreeWalk:
         """The bit set of the rows above each threshold; ``columns`` has one row per feature."""
         words, bits = np.divmod(np.arange(columns.shape[1]), 64)
         bits, width = np.uint64(1) << bits.astype(_WORD), columns.shape[1] // 64 + 1
-        above, start = np.empty((self._question_count, width), _WORD), 0
+        above, start = np.zeros((self._question_count, width), _WORD), 0
         for feature, edges in self._edges.items():
-            by_rank = np.zeros((len(edges) + 1, width), _WORD)
-            np.add.at(by_rank.ravel(), edges.searchsorted(columns[feature]) * width + words, bits)
-            np.bitwise_or.accumulate(by_rank[:0:-1], out=above[start : start + len(edges)][::-1])
+            values, sets = np.ascontiguousarray(columns[feature]), above[start : start + len(edges)]
+            if len(edges) <= _FEW_EDGES:
+                packed = np.packbits(~(values <= edges[:, None]), axis=1, bitorder="little")
+                sets.view(np.uint8)[:, : packed.shape[1]] = packed
+            else:
+                by_rank = np.zeros((len(edges) + 1, width), _WORD)
+                np.add.at(by_rank.ravel(), edges.searchsorted(values) * width + words, bits)
+                np.bitwise_or.accumulate(by_rank[:0:-1], out=sets[::-1])
             start += len(edges)
         return above
 
