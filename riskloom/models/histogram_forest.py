@@ -108,12 +108,14 @@ def grow(
         with Scratch(spark, "node-sums") as scratch:
             for level in range(depth):
                 trees = [at_level(number, level) for number in range(len(features))]
-                if not any(len(tree.open_nodes) for tree in trees):
+                growing = [number for number, tree in enumerate(trees) if len(tree.open_nodes)]
+                if not growing:
                     break
                 walk = TreeWalk(features, limits, level)
                 sums = blocks.mapInArrow(partial(_add_up, walk, trees, cells), _SUMS)
                 if (parents := stored) is not None:
-                    sums = sums.union(parents.select(sums.columns))
+                    needed = parents.where(F.col("tree").isin(growing))
+                    sums = sums.union(needed.select(sums.columns))
                 stored = scratch.save(_best_splits(sums.repartition(cores, "tree"), trees, cells))
                 if parents is not None:
                     scratch.drop(parents)
