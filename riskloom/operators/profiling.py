sql_catalog_publish: hold fewer values in each profiling task

Symptom: Profiling the published tables spills to disk as the log grows.
Evidence: Each row becomes 12 or 17 cells with wide decimal keys, and a task hashes all different cells of its split: 201 MB on 2 million rows, and 487 MB on 6 million, where it spills on both sides of the shuffle.
Fix: The profile reads 4 MB splits, with a shuffle partition for each, in a session of its own, and widens numbers only after counting them. Published files have row groups of 100,000 rows so that they can be split that finely.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1600 -> 1110 s, shuffle 4.64 -> 5.07 GB, spill 0.90 -> 0.00 GB, read 3.56 -> 3.64 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 973 -> 302 MB; at 6 GB of input CPU 13104 -> 5476 s, shuffle 22.10 -> 31.10 GB, spill 13.19 -> 0.00 GB, read 21.46 -> 21.82 GB, longest task 172 -> 27 s, peak JVM execution memory of a task 1678 -> 436 MB; with hot keys, at 1 GB of input CPU 1770 -> 1122 s, shuffle 4.52 -> 4.97 GB, spill 0.95 -> 0.00 GB, read 3.50 -> 3.58 GB, longest task 65 -> 15 s, peak JVM execution memory of a task 885 -> 302 MB.

@@ -1,36 +1,71 @@
 """Exact figures about every column of a table, from one scan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StructField
 
 from riskloom.functions.numeric import MONEY_TOTAL
 from riskloom.sources.records import literal_table
 
+SPLIT_SIZE = "4m"
+# Spark keeps a decimal of up to this many digits in a long; a wider one takes three times the room.
+_COMPACT_DIGITS = 18
+
+
+def table_profile(spark: SparkSession, name: str) -> DataFrame:
+    """The ``column_profile`` of a catalog table, computed now and in small tasks.
+
+    A task holds an entry for each different value of every column, many times the size of the
+    rows that it reads. So the profile runs in a session of its own, with small splits and a
+    shuffle partition for each, up to the caller's number of partitions for every column.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    session.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_SIZE)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", SPLIT_SIZE)
+
+    rows, usual = session.table(name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(max(rows.rdd.getNumPartitions(), usual), usual * len(rows.columns))
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    profile = column_profile(rows)
+    return literal_table(spark, profile.collect(), profile.schema)
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its place, its rows, nulls and distinct values, and a number's extremes."""
+    is_wide = any(_needs_wide_decimal(field.dataType) for field in rows.schema)
+    decimal = MONEY_TOTAL if is_wide else DecimalType(_COMPACT_DIGITS, 2)
 
     def cell(field: StructField) -> Column:
         is_number, value = F.lit(isinstance(field.dataType, NumericType)), rows[field.name]
+        is_whole = F.lit(isinstance(field.dataType, IntegralType))
         return F.struct(
             F.lit(rows.columns.index(field.name) + 1).alias("position"),
-            F.when(is_number, value).cast(MONEY_TOTAL).alias("number"),
+            F.when(is_whole, value).cast("long").alias("whole"),
+            F.when(is_number & ~is_whole, value).cast(decimal).alias("decimal"),
             F.when(~is_number, value).cast("string").alias("text"),
         )
 
     cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
     values = cells.groupBy(cells.columns).count()
-    is_null = F.isnull("number") & F.isnull("text")
+    is_null = F.isnull("whole") & F.isnull("decimal") & F.isnull("text")
     figures = values.groupBy("position").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
         F.count_if(~is_null).alias("distinct_count"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
+        F.coalesce(F.min("whole"), F.min("decimal")).cast(MONEY_TOTAL).alias("min_value"),
+        F.coalesce(F.max("whole"), F.max("decimal")).cast(MONEY_TOTAL).alias("max_value"),
     )
     places = [(name, position) for position, name in enumerate(rows.columns, start=1)]
     columns = literal_table(rows.sparkSession, places, "column_name string, position int")
     described = columns.join(F.broadcast(figures), "position", "left")
     counts = ["row_count", "null_count", "distinct_count"]
     return described.select("column_name", *figures.columns).fillna(0, counts)
+
+
+def _needs_wide_decimal(kind: DataType) -> bool:
+    if isinstance(kind, DecimalType):
+        return kind.precision > _COMPACT_DIGITS or kind.scale != 2
+    return isinstance(kind, NumericType) and not isinstance(kind, IntegralType)

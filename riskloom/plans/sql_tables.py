@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.concurrency import run_together
 from riskloom.operators import cleaning
-from riskloom.operators.profiling import column_profile
+from riskloom.operators.profiling import table_profile
 from riskloom.sources import files, schemas
 from riskloom.sources.catalog import publish_table
 from riskloom.sources.records import stack
@@ -26,9 +26,9 @@ def publish(raw: DataFrame, namespace: str, location: str) -> DataFrame:
     )
 
     def profiled(name: str, rows: DataFrame) -> DataFrame:
-        renamed = rows.withColumnsRenamed(schemas.PUBLIC_NAMES)
-        table = publish_table(renamed, f"{namespace}.{name}", f"{location}/{name}")
-        return column_profile(table).select(F.lit(name).alias("table_name"), "*")
+        renamed, table = rows.withColumnsRenamed(schemas.PUBLIC_NAMES), f"{namespace}.{name}"
+        publish_table(renamed, table, f"{location}/{name}")
+        return table_profile(spark, table).select(F.lit(name).alias("table_name"), "*")
 
     profiles = run_together(
         spark,

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from riskloom.sources import files
 
+# No scan can give a task less than one Parquet row group.
+ROW_GROUP_ROWS = 100_000
+
 
 def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """Store ``rows`` as a new version in ``folder``, and point the external table ``name`` at it.
@@ -12,7 +15,7 @@ def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.next_version(spark, folder)
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(path)
     location = files.qualified(spark, path)
     if spark.catalog.tableExists(name):
         spark.sql("ALTER TABLE IDENTIFIER({name}) SET LOCATION {to}", name=name, to=location)
