@@ -49,6 +49,12 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
+def utc_midnight(instant: Column) -> Column:
+    """The timestamp at which a timestamp's UTC date begins."""
+    days = F.unix_date(utc_date(instant)).cast("long")
+    return F.timestamp_seconds(days * (HOURS_PER_DAY * SECONDS_PER_HOUR))
+
+
 def is_on_utc_date(instant: Column, *wanted: date) -> Column:
     """Whether a timestamp lies on any of the UTC dates, as ranges that a scan can skip files by."""
     midnights = {datetime.combine(day, time(), UTC) for day in wanted}

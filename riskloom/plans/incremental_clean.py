@@ -12,6 +12,7 @@ from riskloom.operators.skew import narrowed_to
 from riskloom.sources import files, schemas
 from riskloom.sources.records import literal_table
 from riskloom.sources.tables import append, not_in, read_or_empty
+from riskloom.sources.workspace import Scratch
 
 
 class IncrementalCleanTable:
@@ -38,24 +39,42 @@ class IncrementalCleanTable:
             writer.parquet(history, mode="overwrite", partitionBy="delivered_on")
 
     def merge_feed(self, feed: DataFrame) -> None:
-        """Merge the feed as one delivery per UTC date of ``sent_at``, oldest first."""
-        [dates] = feed.agg(F.collect_set(clock.utc_date(F.col("sent_at")))).first()
-        for delivered_on in sorted(dates):
-            delivery = feed.where(clock.is_on_utc_date(F.col("sent_at"), delivered_on))
-            self.merge(delivery, delivered_on)
+        """Merge the feed as one delivery per UTC date of ``sent_at``, oldest first.
 
-    def merge(self, delivery: DataFrame, delivered_on: date) -> None:
+        The feed is read once and filed by date, so each merge reads only its own delivery.
+        """
+        sent_at = F.col("sent_at")
+        with Scratch(self._spark, "deliveries") as scratch:
+            filed = _filed_by_date(feed, scratch.new_path())
+            touched = filed.groupBy(clock.utc_date(sent_at)).agg(F.collect_set(clock.ledger_day()))
+            for delivered_on, days in sorted(touched.collect()):
+                delivery = filed.where(clock.is_on_utc_date(sent_at, delivered_on))
+                self.merge(delivery, delivered_on, days)
+
+    def merge(self, delivery: DataFrame, delivered_on: date, days: list[int] | None = None) -> None:
         """Add the delivery's new transactions; among its own copies the lowest ``txn_id`` wins.
 
         Copies share their day, so only the stored days that the delivery touches are read.
+        A caller that knows all of those ``days`` saves a scan by naming them.
         """
-        [days] = delivery.agg(F.collect_set(clock.ledger_day())).first()
+        if days is None:
+            [days] = delivery.agg(F.collect_set(clock.ledger_day())).first()
         same_days = self.read().where(F.col("day").isin(days) | F.col("day").isNull())
         stored = narrowed_to(same_days, delivery, DUPLICATE_KEY)
         new = not_in(_cleaned(delivery, delivered_on), stored, DUPLICATE_KEY)
         append(_by_day(new), self._path, partition_by="delivered_on")
 
 
+def _filed_by_date(feed: DataFrame, path: str) -> DataFrame:
+    """The feed's dated rows in a folder per UTC date, with ``sent_at`` cut to its midnight."""
+    dated = feed.dropna(subset="sent_at").select(
+        *schemas.TXN_LOG.names, clock.utc_midnight(F.col("sent_at")).alias("sent_at")
+    )
+    # Folder names in local time would be ambiguous when the clocks go back.
+    dated.write.option("timeZone", "UTC").parquet(path, partitionBy="sent_at")
+    return feed.sparkSession.read.schema(dated.schema).option("timeZone", "UTC").parquet(path)
+
+
 def _by_day(rows: DataFrame) -> DataFrame:
     """Order each file by day, so that Parquet's statistics let a scan skip the other days."""
     return rows.sortWithinPartitions("delivered_on", "day")

@@ -1,6 +1,6 @@
 """Stored tables end up the same however deliveries are split, repeated or interrupted."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from riskloom.queries.reporting import DASHBOARD_SUMMARY_SQL
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import load
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.samples import frame, txn
 
 DAYS = [date(2026, 3, day) for day in (2, 3, 4)]
 
@@ -35,6 +36,38 @@ def test_a_partly_stored_delivery_is_completed_by_merging_again(spark, awkward_d
     assert_matches_sql(table.read(), MERGED_DELIVERIES_SQL, awkward_dir)
 
 
+def test_the_feed_is_read_once_for_all_deliveries(spark, awkward_dir, tmp_path):
+    feed, rows_read = load(spark, awkward_dir, "txn_feed"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    IncrementalCleanTable(spark, str(tmp_path)).merge_feed(feed.mapInArrow(tally, feed.schema))
+    assert rows_read.value == feed.count()
+
+
+def test_deliveries_go_by_utc_date_and_skip_undated_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Europe/Chisinau")
+    # The clocks of that zone go back at this moment.
+    midnight = datetime(2020, 10, 25, tzinfo=UTC)
+    unknown = dict.fromkeys(["step", "amount", "name_orig", "name_dest"])
+    rows = [
+        txn(1, sent_at=None),
+        txn(2, sent_at=midnight, **unknown),
+        txn(3, sent_at=midnight - timedelta(microseconds=1), **unknown),
+        *[txn(4, sent_at=midnight)] * 2,
+        txn(5, sent_at=midnight + timedelta(days=1), amount=0),
+    ]
+    table = IncrementalCleanTable(session, str(tmp_path))
+    for feed in ([], rows):
+        table.merge_feed(frame(session, "txn_feed", feed))
+    stored = sorted(table.read().select("txn_id", "delivered_on").collect())
+    assert stored == [(3, date(2020, 10, 24)), (4, date(2020, 10, 25))]
+
+
 def test_dashboard_runs_apply_once_and_in_any_order(spark, awkward_dir, tmp_path):
     scores = load(spark, awkward_dir, "score_log")
     summary = DashboardSummary(spark, str(tmp_path))
