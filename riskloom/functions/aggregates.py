@@ -21,12 +21,14 @@ def total_amount(name: str = "total_amount") -> Column:
     return F.sum("amount").alias(name)
 
 
-def mean_amount(name: str = "avg_amount") -> Column:
+def mean_amount(name: str = "avg_amount", from_totals: bool = False) -> Column:
     """The mean amount, rounded half up to cents; null without any.
 
     Spark's ``avg`` would round to six decimals first, and rounding twice can cost a cent.
+    With ``from_totals``, the sum and count are the columns ``amount_total`` and ``amount_count``.
     """
-    total, count = F.sum("amount"), F.nullif(F.count("amount"), F.lit(0))
+    total = F.col("amount_total") if from_totals else F.sum("amount")
+    count = F.nullif(F.col("amount_count") if from_totals else F.count("amount"), F.lit(0))
     cents = F.call_function("div", F.abs(total) * 200 + count, count * 2)
     signed = F.when(total < 0, -cents).otherwise(cents)
     return (signed.cast("decimal(20,0)") / 100).cast("decimal(15,2)").alias(name)

@@ -1,7 +1,7 @@
 """Rules that set a transaction against the rest of its sender's history.
 
 One account may send a third of all rows, so nothing here puts a sender's rows in one task. For
-the options ``like`` and ``is_stored``, see ``skew``.
+the options ``like``, ``is_stored`` and ``is_even``, see ``skew``.
 """
 
 from functools import reduce
@@ -92,25 +92,27 @@ def _step_with_null_last() -> Column:
     return F.coalesce(F.col("step").cast("long"), F.lit(2**31))
 
 
-def running_totals(clean: DataFrame, is_stored: bool = False) -> DataFrame:
+def running_totals(clean: DataFrame, is_stored: bool = False, is_even: bool = False) -> DataFrame:
     """What each sender has sent up to and including the transaction's hour."""
     sent = clean.select("txn_id", "name_orig", "step", "amount")
-    window = SlicedWindow(sent, ["name_orig"], [_step_with_null_last()], "txn_id", is_stored)
+    order = [_step_with_null_last()]
+    window = SlicedWindow(sent, ["name_orig"], order, "txn_id", is_stored, is_even)
     totals = window.running_sums(running_total="amount")
     return totals.select("txn_id", "name_orig", "step", F.col("running_total").cast(MONEY_TOTAL))
 
 
-def amount_ranks(clean: DataFrame, is_stored: bool = False) -> DataFrame:
+def amount_ranks(clean: DataFrame, is_stored: bool = False, is_even: bool = False) -> DataFrame:
     """Each transaction's rank among its sender's, largest first and unknown amounts on top."""
     sent = clean.select("txn_id", "name_orig", "amount")
-    return SlicedWindow(sent, ["name_orig"], [-F.col("amount")], "txn_id", is_stored).rank("rank")
+    window = SlicedWindow(sent, ["name_orig"], [-F.col("amount")], "txn_id", is_stored, is_even)
+    return window.rank("rank")
 
 
-def previous_amounts(clean: DataFrame, is_stored: bool = False) -> DataFrame:
+def previous_amounts(clean: DataFrame, is_stored: bool = False, is_even: bool = False) -> DataFrame:
     """Each transaction beside the amount of the same sender's previous one."""
     sent = clean.select("txn_id", "name_orig", "step", "amount")
     order = [_step_with_null_last(), F.col("txn_id")]
-    window = SlicedWindow(sent, ["name_orig"], order, is_stored=is_stored)
+    window = SlicedWindow(sent, ["name_orig"], order, is_stored=is_stored, is_even=is_even)
     return window.lag("amount", "prev_amount")
 
 

@@ -41,6 +41,34 @@ def per_hour(clean: DataFrame) -> DataFrame:
     return clean.groupBy("step", "day").agg(txn_count(), fraud_count())
 
 
+def per_segment(clean: DataFrame) -> DataFrame:
+    """The totals that the reports by channel, by amount range and by label share.
+
+    Each of those reports accepts them in place of the clean table.
+    """
+    channel, labels = ("txn_type", "suspicious_type_flag"), ("is_fraud", "is_flagged_fraud")
+    return _volumes(clean, *channel, "amount_range", *labels)
+
+
+def _volumes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Totals by ``keys``, counted from clean rows or rolled up from their ``per_segment``."""
+    if "txn_count" in rows.columns:
+        return rows.groupBy(*keys).agg(
+            *sums("txn_count", "fraud_count", "amount_total", "amount_count"),
+            F.max("max_amount").alias("max_amount"),
+        )
+    amount = F.col("amount")
+    band = F.when(amount < MEDIUM_RANGE_START, "Low").when(amount < HIGH_RANGE_START, "Medium")
+    banded = rows.withColumn("amount_range", band.otherwise("High"))
+    return banded.groupBy(*keys).agg(
+        txn_count(),
+        fraud_count(),
+        total_amount("amount_total"),
+        F.count(amount).alias("amount_count"),
+        F.max(amount).alias("max_amount"),
+    )
+
+
 def large_transactions(clean: DataFrame, limit: float = policy.REPORTING_LIMIT) -> DataFrame:
     """Transactions above the reporting limit."""
     return clean.where(F.col("amount") > limit)
@@ -53,8 +81,16 @@ def large_high_risk_transactions(
     return large_transactions(clean, limit).where(is_high_risk_type())
 
 
-def top_amounts(clean: DataFrame, k: int = 10) -> DataFrame:
-    """The largest transactions."""
+def top_amounts(clean: DataFrame, k: int = 10, segments: DataFrame | None = None) -> DataFrame:
+    """The largest transactions.
+
+    The ``k`` highest maxima in ``segments``, the table's ``per_segment``, belong to ``k`` different
+    rows, so the scan can skip every smaller amount.
+    """
+    if segments is not None:
+        maxima = segments.select("max_amount").dropna().orderBy(F.desc("max_amount")).take(k)
+        if maxima and len(maxima) == k:
+            clean = clean.where(F.col("amount") >= maxima[-1].max_amount)
     return top(clean.dropna(subset="amount"), k, F.desc("amount"), F.asc("txn_id"))
 
 
@@ -178,9 +214,11 @@ def sender_risk_scores(clean: DataFrame) -> DataFrame:
 
 def fraud_by_type(clean: DataFrame) -> DataFrame:
     """Volume, fraud and average amount per channel."""
-    fraud_rate = percent(F.count_if(is_fraud()), F.count("*")).alias("fraud_rate")
-    channels = clean.groupBy("txn_type", "suspicious_type_flag")
-    return channels.agg(txn_count(), fraud_count(), fraud_rate, mean_amount())
+    keys = ("txn_type", "suspicious_type_flag")
+    fraud_rate = percent(F.col("fraud_count"), F.col("txn_count")).alias("fraud_rate")
+    return _volumes(clean, *keys).select(
+        *keys, "txn_count", "fraud_count", fraud_rate, mean_amount(from_totals=True)
+    )
 
 
 def channel_ranking(rows: DataFrame) -> DataFrame:
@@ -195,11 +233,7 @@ def channel_ranking(rows: DataFrame) -> DataFrame:
 
 def fraud_by_amount_range(clean: DataFrame) -> DataFrame:
     """Volume and fraud in three amount ranges. An unknown amount is treated as high."""
-    amount = F.col("amount")
-    band = F.when(amount < MEDIUM_RANGE_START, "Low").when(amount < HIGH_RANGE_START, "Medium")
-    return clean.groupBy(band.otherwise("High").alias("amount_range")).agg(
-        txn_count(), fraud_count()
-    )
+    return _volumes(clean, "amount_range").select("amount_range", "txn_count", "fraud_count")
 
 
 def hourly_volume(clean: DataFrame) -> DataFrame:
@@ -227,7 +261,8 @@ def fraud_trend(clean: DataFrame) -> DataFrame:
 
 def flag_versus_fraud(clean: DataFrame) -> DataFrame:
     """How the bank's old rule flag lines up with the fraud label."""
-    return clean.groupBy("is_fraud", "is_flagged_fraud").agg(txn_count())
+    labels = ("is_fraud", "is_flagged_fraud")
+    return _volumes(clean, *labels).select(*labels, "txn_count")
 
 
 def missed_fraud(clean: DataFrame) -> DataFrame:

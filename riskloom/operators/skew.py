@@ -125,7 +125,8 @@ class SlicedWindow:
 
     ``order`` is ascending with nulls first; negate a number to reverse it. ``by`` may be empty.
     The sample, the table of slices and the windows all read the rows, so these are computed once
-    and stored, unless ``is_stored`` says that they come straight from a table.
+    and stored, unless ``is_stored`` says that they come straight from a table. ``is_even`` says
+    that no key has too many rows for one task; every key is then one slice, without a sample.
     """
 
     def __init__(
@@ -135,6 +136,7 @@ class SlicedWindow:
         order: Sequence[Column],
         spread_by: str | None = None,
         is_stored: bool = False,
+        is_even: bool = False,
     ):
         rows = rows if is_stored else materialize(rows, "window")
         self._columns = rows.columns
@@ -144,7 +146,7 @@ class SlicedWindow:
         place = F.struct(
             group.alias("group"), *[key.alias(f"key{i}") for i, key in enumerate(order)]
         )
-        cuts, cut_groups = _choose_cuts(rows, place)
+        cuts, cut_groups = ([], []) if is_even else _choose_cuts(rows, place)
         self._is_cut = group.isin(cut_groups)
         self._rows = _with_slice(rows, F.when(self._is_cut, place), cuts)
         self._is_tie = F.col("_slice") % 2 == 1

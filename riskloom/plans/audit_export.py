@@ -12,6 +12,7 @@ from riskloom.operators.skew import has_heavy_key
 from riskloom.plans.clean_table import CLEAN_TABLE
 from riskloom.sources.records import row_counts, stack
 from riskloom.sources.tables import read_csv, write_bucketed, write_csv
+from riskloom.sources.workspace import Scratch
 
 EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monitor_running_totals": partial(behaviour.running_totals, is_stored=True),
@@ -41,12 +42,13 @@ EXPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monitor_missed_fraud": monitoring.missed_fraud,
 }
 # The questions that are answered for each sender from that sender's rows alone.
-_BY_SENDER = (
-    "monitor_running_totals",
-    "monitor_amount_ranks",
-    "monitor_previous_amounts",
-    "monitor_structuring_days",
-    "monitor_sender_error_counts",
+_SENDER_HISTORIES = ("monitor_running_totals", "monitor_amount_ranks", "monitor_previous_amounts")
+_BY_SENDER = ("monitor_structuring_days", "monitor_sender_error_counts")
+# The questions that are rolled up from the totals per segment.
+_BY_SEGMENT = (
+    "monitor_fraud_by_type",
+    "monitor_fraud_by_amount_range",
+    "monitor_flag_versus_fraud",
 )
 _BUCKET_ROWS = 1_000_000
 
@@ -56,7 +58,8 @@ def run(raw: DataFrame, output: str) -> DataFrame:
 
     The log is cleaned once, so all exports describe the same rows. The totals per sender, pair
     and hour are cached first, and Spark answers every question that starts from one of them out
-    of that cache. The clean table is bucketed by sender, so questions about a sender's history
+    of that cache. The reports by channel, amount range and label share a small stored table of
+    totals. The clean table is bucketed by sender, so questions about a sender's history sample and
     shuffle only the rows of accounts that are too busy for one task. Returns the number of rows
     that each export holds when read back.
     """
@@ -71,27 +74,35 @@ def run(raw: DataFrame, output: str) -> DataFrame:
             return of_ordinary(bucketed)
         return stack([of_ordinary(bucketed.where(~is_busy)), of_busy(clean.where(is_busy))])
 
-    def answer_to(name: str) -> DataFrame:
+    def answer_to(name: str, segments: DataFrame) -> DataFrame:
         question = EXPORTS[name]
+        if name in _BY_SEGMENT:
+            return question(segments)
+        if name in _SENDER_HISTORIES:
+            return by_sender(partial(question, is_even=True), question)
+        if question is monitoring.top_amounts:
+            return question(clean, segments=segments)
         if question is behaviour.amount_spikes:
             totals = monitoring.per_sender(clean)
             in_place = partial(behaviour.spikes_against, totals=totals, is_even=True)
             return by_sender(in_place, question)
         return by_sender(question, question) if name in _BY_SENDER else question(clean)
 
-    def export(name: str) -> DataFrame:
-        answer, path = answer_to(name), f"{output}/exports/{name}"
+    def export(name: str, segments: DataFrame) -> DataFrame:
+        answer, path = answer_to(name, segments), f"{output}/exports/{name}"
         write_csv(answer, path)
         return read_csv(spark, path, answer.schema, multi_line=True)
 
     grains = (monitoring.per_sender, monitoring.per_pair, monitoring.per_hour)
-    shared = [totals(clean).persist() for totals in grains]
-    try:
-        run_together(spark, *[totals.count for totals in shared])
-        exported = run_together(spark, *[partial(export, name) for name in EXPORTS])
-    finally:
-        for totals in shared:
-            totals.unpersist()
+    with Scratch(spark, "audit-totals") as scratch:
+        segments = scratch.save(monitoring.per_segment(clean))
+        shared = [totals(clean).persist() for totals in grains]
+        try:
+            run_together(spark, *[totals.count for totals in shared])
+            exported = run_together(spark, *[partial(export, name, segments) for name in EXPORTS])
+        finally:
+            for totals in shared:
+                totals.unpersist()
     return row_counts(dict(zip(EXPORTS, exported)), "export_name")
 
 
